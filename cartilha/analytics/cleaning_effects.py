@@ -13,8 +13,8 @@ from cartilha.operators.keys import lookup
 
 def row_accounts(lines: DataFrame, measure: str) -> DataFrame:
     """The audit of cleaning each file, without the cost of filling it."""
-    keyed = cleaning.parse_keys(lines).select(*LINE, *KEY, measure)
-    return cleaning.audit(cleaning.deduplicate_and_type(keyed, CleaningRules([measure])), measure)
+    kept = cleaning.deduplicate(lines, CleaningRules([measure]))
+    return cleaning.audit(kept, lines.groupBy(SRC_FILE).count(), measure)
 
 
 def superseded(indicator_lines: DataFrame) -> DataFrame:
@@ -43,11 +43,12 @@ def bad_keys(lines: DataFrame) -> DataFrame:
     """The lines whose code or year is unusable, once each, with all their cells and a `reason`."""
     reason = (
         F.when(cells.is_missing(CODE), "MISSING_CODE")
-        .when(~cells.is_valid_code(cells.trim(CODE)), "BAD_CODE")
+        .when(~cells.is_valid_code("code"), "BAD_CODE")
         .when(cells.is_missing(YEAR), "MISSING_YEAR")
         .when(cells.year().isNull(), "BAD_YEAR")
     )
-    return lines.withColumn("reason", reason).dropna(subset=["reason"]).distinct()
+    judged = lines.withColumn("code", cells.code()).withColumn("reason", reason).drop("code")
+    return judged.dropna(subset=["reason"]).distinct()
 
 
 def comma_rates(indicator_lines: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def settled_names(indicator_lines: DataFrame, target_lines: DataFrame) -> DataFr
     """Each municipality's most frequent name and state, and how many variants there are."""
     lines = (
         _pool(indicator_lines, target_lines)
-        .withColumn(CODE, cells.trim(CODE))
+        .withColumn(CODE, cells.code())
         .where(cells.is_valid_code())
         .select("is_indicator", *LINE, CODE, NAME, STATE)
         .distinct()

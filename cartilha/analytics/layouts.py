@@ -36,7 +36,7 @@ def layouts(lake_objects: DataFrame) -> DataFrame:
         F.max("modified_at").alias("last_seen"),
         feed_files.has_key_columns().alias("has_keys"),
         F.array_contains("names", STATE).alias("has_uf"),
-        F.array_contains("names", feed_files.measure_name()).alias("has_measure"),
+        feed_files.measure_position().isNotNull().alias("has_measure"),
     ).drop("names")
 
 

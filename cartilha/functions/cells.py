@@ -1,10 +1,12 @@
-"""What a raw text cell means: missing, a number, a municipality code or a year."""
+"""What a raw text cell means: missing, a number, a municipality code or a year.
 
-import math
+Functions take the name of a text column. Those ending in `_sql` take and return SQL text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartilha.functions.sql import literal, quoted
 from cartilha.model import CODE, NOT_REPORTED, YEAR
 
 # Cell values that stand for "no value". They must match exactly, without trimming.
@@ -19,64 +21,86 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 )
 
 # Spark's own cast also accepts `1d`, `NaN` and hexadecimal, so the text is checked first.
-NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-CODE_PATTERN = r"\A[0-9]{7}\z"
+_NUMBER = literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
+_CODE = literal(r"\A[0-9]{7}\z")
 
-_MISSING_ARRAY = "array({})".format(", ".join(f"'{token}'" for token in MISSING_TOKENS))
-_PADDED_NUMBER = rf"(?U)\A\s*+{NUMBER_PATTERN}\s*+\z"
+# Nearly all numbers and years look like this. They need no trimming and cannot overflow.
+_PLAIN_NUMBER = literal(r"\A[0-9]{1,99}+\.?+[0-9]{0,99}+\z")
+_PLAIN_YEAR = literal(r"\A[0-9]{4}\z")
 
 
-def trim(cell: Column | str) -> Column:
+def trim_sql(cell: str) -> str:
     """The cell without white space at either end, tabs and no-break spaces included."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    return f"btrim({cell}, {literal(WHITE_SPACE)})"
 
 
-def is_missing(cell: Column | str, if_null: bool = True) -> Column:
+def missing_token_sql(cell: str) -> str:
+    return f"{cell} IN ({', '.join(map(literal, MISSING_TOKENS))})"
+
+
+def number_sql(cell: str) -> str:
+    value = f"try_cast({trim_sql(cell)} AS DOUBLE)"
+    return f"""CASE
+        WHEN {cell} RLIKE {_PLAIN_NUMBER} THEN try_cast({cell} AS DOUBLE)
+        WHEN {trim_sql(cell)} RLIKE {_NUMBER} AND abs({value}) < double('inf') THEN {value}
+    END"""
+
+
+def bad_text_sql(cell: str) -> str:
+    return f"({cell} IS NOT NULL AND NOT {missing_token_sql(cell)} AND {number_sql(cell)} IS NULL)"
+
+
+def is_missing(name: str, if_null: bool = True) -> Column:
     """Whether the cell holds a missing-value token. Never null."""
-    return F.coalesce(F.array_contains(F.expr(_MISSING_ARRAY), _column(cell)), F.lit(if_null))
+    return F.expr(f"coalesce({missing_token_sql(quoted(name))}, {if_null})")
 
 
-def present(cell: Column | str) -> Column:
+def present(name: str) -> Column:
     """The cell unchanged, or null if it is missing."""
-    return F.when(~is_missing(cell), _column(cell))
+    cell = quoted(name)
+    return F.expr(f"IF({missing_token_sql(cell)}, NULL, {cell})")
 
 
-def or_not_reported(cell: Column | str, fill_null: bool = True) -> Column:
+def or_not_reported(name: str, fill_null: bool = True) -> Column:
     """The cell unchanged, or the not-reported marker if it is missing."""
-    return F.when(is_missing(cell, fill_null), NOT_REPORTED).otherwise(_column(cell))
+    cell, marker = quoted(name), literal(NOT_REPORTED)
+    return F.expr(f"IF(coalesce({missing_token_sql(cell)}, {fill_null}), {marker}, {cell})")
 
 
-def number(cell: Column | str, decimal_comma: bool = False) -> Column:
+def number(name: str, decimal_comma: bool = False) -> Column:
     """The cell as a finite double, or null if it is missing or other text."""
-    text = F.translate(cell, ",", ".") if decimal_comma else _column(cell)
-    value = F.when(text.rlike(_PADDED_NUMBER), trim(text).try_cast("double"))
-    return F.when(F.abs(value) < math.inf, value)
+    cell = quoted(name)
+    return F.expr(number_sql(f"replace({cell}, ',', '.')" if decimal_comma else cell))
 
 
-def is_bad_text(cell: Column | str) -> Column:
-    """Whether the cell holds something that is neither missing nor a number."""
-    return ~is_missing(cell) & number(cell).isNull()
+def is_bad_text(name: str) -> Column:
+    """Whether the cell holds something that is neither missing nor a number. Never null."""
+    return F.expr(bad_text_sql(quoted(name)))
 
 
-def code(cell: Column | str = CODE) -> Column:
+def code(name: str = CODE) -> Column:
     """The trimmed municipality code. It stays text, so that leading zeros count."""
-    return trim(present(cell))
+    cell = quoted(name)
+    return F.expr(f"""CASE
+        WHEN {cell} RLIKE {_CODE} THEN {cell}
+        WHEN NOT {missing_token_sql(cell)} THEN {trim_sql(cell)}
+    END""")
 
 
-def year(cell: Column | str = YEAR) -> Column:
+def year(name: str = YEAR) -> Column:
     """The cell's number cut toward zero, or null if that gives no 32-bit integer."""
-    return number(cell).try_cast("int")
+    cell = quoted(name)
+    return F.expr(f"""CASE
+        WHEN {cell} RLIKE {_PLAIN_YEAR} THEN try_cast({cell} AS INT)
+        ELSE try_cast({number_sql(cell)} AS INT)
+    END""")
 
 
-def is_valid_code(value: Column | str = CODE) -> Column:
+def is_valid_code(name: str = CODE) -> Column:
     """Whether the value is exactly seven ASCII digits, as it stands. Never null."""
-    return F.coalesce(_column(value).rlike(CODE_PATTERN), F.lit(False))
+    return F.expr(f"coalesce({quoted(name)} RLIKE {_CODE}, false)")
 
 
 def has_valid_key() -> Column:
-    """Whether a row with a parsed code and year can be loaded."""
-    return is_valid_code() & F.col(YEAR).isNotNull()
-
-
-def _column(cell: Column | str) -> Column:
-    return F.col(cell) if isinstance(cell, str) else cell
+    """Whether a row with a parsed code and year can be loaded. Never null."""
+    return F.expr(f"coalesce({CODE} RLIKE {_CODE}, false) AND {YEAR} IS NOT NULL")

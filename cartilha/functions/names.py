@@ -6,7 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartilha.functions.cells import WHITE_SPACE, trim
+from cartilha.functions.cells import WHITE_SPACE
 
 # Accented letters and the plain letters they fold to. Any other symbol becomes an underscore.
 ACCENTED = "àáâãäèéêëìíîïòóôõöùúûüç"
@@ -19,7 +19,8 @@ _SYMBOL = "[^a-z0-9_]"
 
 def column_name(header: Column) -> Column:
     """The name for a header that is data, as when each file brings its own."""
-    return F.regexp_replace(F.translate(trim(header), _FOLD_FROM, _FOLD_TO), _SYMBOL, "_")
+    folded = F.translate(F.btrim(header, F.lit(WHITE_SPACE)), _FOLD_FROM, _FOLD_TO)
+    return F.regexp_replace(folded, _SYMBOL, "_")
 
 
 def plain_name(header: str) -> str:

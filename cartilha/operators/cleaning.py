@@ -3,21 +3,22 @@
 The order matters. Lines with an invalid key are dropped last, so they do feed the medians.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions import cells
+from cartilha.functions.sql import quoted
 from cartilha.model import CODE, KEY, LINE, SRC_FILE, STATE, YEAR
 from cartilha.operators import impute
 from cartilha.operators.keys import keep_last, lookup
+from cartilha.runtime import parallelism, stage
 
 # Files up to this many lines are cleaned within one task; longer ones are spread over many.
 TASK_LINES = 500_000
 
-COPIES = "line:copies"
 VALID = "line:valid"
 _GROUP = "line:state"
 
@@ -74,7 +75,7 @@ def accepted(reviewed: DataFrame, rules: CleaningRules) -> DataFrame:
 def review(lines: DataFrame, rules: CleaningRules, sizes: DataFrame | None = None) -> DataFrame:
     """One cleaned row per key, valid or not, with the evidence that audits need.
 
-    Besides `rules.columns` there are `COPIES`, `VALID` and the columns that `impute` describes.
+    Besides `rules.columns` there are `VALID` and the columns that `impute` describes.
 
     The lines of each scope are counted first, unless `sizes` has that `count` already. Scopes
     that fit a task take a single shuffle for all steps. Any larger scope is shuffled by key and
@@ -82,39 +83,32 @@ def review(lines: DataFrame, rules: CleaningRules, sizes: DataFrame | None = Non
     """
     scope = list(rules.scope)
     state = cells.present(STATE) if STATE in lines.columns else F.lit(None).cast("string")
-    keyed = parse_keys(lines).select(*rules.columns, state.alias(_GROUP))
-    if not scope:
-        return _review(keyed, rules, impute.fill_large_scopes)
-
-    sizes = lines.groupBy(*scope).count() if sizes is None else sizes
-    oversized = sizes.where(F.col("count") > rules.task_lines).select(scope)
-    if oversized.isEmpty():
-        return _review(keyed.repartition(*scope), rules, impute.fill_small_scopes)
+    lines = lines.select(*rules.columns, state.alias(_GROUP))
 
-    small = lookup(keyed, oversized, scope, "left_anti").repartition(*scope)
-    large = lookup(keyed, oversized, scope, "left_semi")
-    return _review(small, rules, impute.fill_small_scopes).unionByName(
-        _review(large, rules, impute.fill_large_scopes)
-    )
+    def in_one_task_each(small: DataFrame) -> DataFrame:
+        kept = deduplicate(small.repartition(parallelism(small.sparkSession), *scope), rules)
+        return impute.fill_small_scopes(kept, rules.numbers, scope, _GROUP)
 
+    def over_many_tasks(large: DataFrame) -> DataFrame:
+        kept = stage(deduplicate(large, rules))
+        return impute.fill_large_scopes(kept, rules.numbers, scope, _GROUP)
 
-def audit(reviewed: DataFrame, measure: str) -> DataFrame:
-    """Per file, where each row read went, and how many kept rows came without a usable measure."""
-    valid, gap = F.col(VALID), F.col(impute.gap_of(measure))
-    return reviewed.groupBy(SRC_FILE).agg(
-        F.sum(COPIES).alias("rows_read"),
-        (F.sum(COPIES) - F.count("*")).alias("duplicates_removed"),
-        F.count_if(~valid).alias("invalid_removed"),
-        F.count_if(valid).alias("rows_kept"),
-        F.count_if(valid & gap).alias("missing_measures"),
-        F.count_if(valid & ~gap & F.col(measure).isNull()).alias("bad_measures"),
+    if not scope:
+        return over_many_tasks(lines)
+    sizes = lines.groupBy(scope).count() if sizes is None else sizes
+    oversized = sizes.where(f"count > {rules.task_lines}").select(scope)
+    if oversized.isEmpty():
+        return in_one_task_each(lines)
+    oversized = stage(oversized)
+    return in_one_task_each(lookup(lines, oversized, scope, "left_anti")).unionByName(
+        over_many_tasks(lookup(lines, oversized, scope, "left_semi"))
     )
 
 
-def deduplicate_and_type(keyed: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The steps of `review` that come before filling, for lines with parsed keys."""
+def deduplicate(lines: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The last line of each scope and key, typed and flagged but with its gaps still open."""
     order = [name for name in LINE if name not in rules.scope]
-    kept = keep_last(keyed, [*rules.scope, *KEY], order, count_as=COPIES)
+    kept = keep_last(parse_keys(lines), [*KEY, *rules.scope], order)
 
     typed = {VALID: cells.has_valid_key()}
     for name in rules.texts:
@@ -125,5 +119,22 @@ def deduplicate_and_type(keyed: DataFrame, rules: CleaningRules) -> DataFrame:
     return kept.withColumns(typed)
 
 
-def _review(keyed: DataFrame, rules: CleaningRules, fill: Callable[..., DataFrame]) -> DataFrame:
-    return fill(deduplicate_and_type(keyed, rules), rules.numbers, rules.scope, _GROUP)
+def audit(reviewed: DataFrame, file_sizes: DataFrame, measure: str) -> DataFrame:
+    """Per file, where its `count` of rows went, and how many kept rows lacked a usable measure."""
+    valid, gap = quoted(VALID), quoted(impute.gap_of(measure))
+    outcomes = reviewed.groupBy(SRC_FILE).agg(
+        F.expr(f"count_if(NOT {valid}) AS invalid_removed"),
+        F.expr(f"count_if({valid}) AS rows_kept"),
+        F.expr(f"count_if({valid} AND {gap}) AS missing_measures"),
+        F.expr(f"count_if({valid} AND NOT {gap} AND {quoted(measure)} IS NULL) AS bad_measures"),
+    )
+    return (
+        file_sizes.join(outcomes, SRC_FILE, "left")
+        .fillna(0)
+        .selectExpr(
+            SRC_FILE,
+            "count AS rows_read",
+            "count - invalid_removed - rows_kept AS duplicates_removed",
+            *outcomes.columns[1:],
+        )
+    )

@@ -11,9 +11,10 @@ unless they are selected.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.sql import listed, literal, quoted
 from cartilha.operators.keys import lookup
 from cartilha.operators.ordering import medians
 from cartilha.runtime import checkpoint
@@ -42,17 +43,22 @@ def fill_small_scopes(
     rows: DataFrame, columns: Sequence[str], scope: Sequence[str], group: str
 ) -> DataFrame:
     """Fill by windows. Needs no shuffle for rows already partitioned by scope."""
-    in_group, in_scope = Window.partitionBy(*scope, group), Window.partitionBy(*scope)
-    has_group = F.col(group).isNotNull()
-    by_group, by_scope = {}, {}
+    in_group = f"OVER (PARTITION BY {listed([*scope, group])})"
+    in_scope = f"OVER (PARTITION BY {listed(scope)})"
+    by_group, by_scope = [], []
     for column in columns:
-        group_median, group_total, scope_median, scope_total = _statistics_of(column)
-        by_group[group_median] = F.when(has_group, F.median(column).over(in_group))
-        by_group[group_total] = F.count(column).over(in_group)
-        so_far = F.when(F.col(gap_of(column)), F.col(group_median)).otherwise(F.col(column))
-        by_scope[scope_median] = F.median(so_far).over(in_scope)
-        by_scope[scope_total] = F.count(so_far).over(in_scope)
-    return _fill(rows.withColumns(by_group).withColumns(by_scope), columns)
+        value, gap = quoted(column), quoted(gap_of(column))
+        group_median, group_total, scope_median, scope_total = map(quoted, _statistics_of(column))
+        so_far = f"IF({gap}, {group_median}, {value})"
+        by_group += [
+            f"IF({quoted(group)} IS NULL, NULL, median({value}) {in_group}) AS {group_median}",
+            f"count({value}) {in_group} AS {group_total}",
+        ]
+        by_scope += [
+            f"median({so_far}) {in_scope} AS {scope_median}",
+            f"count({so_far}) {in_scope} AS {scope_total}",
+        ]
+    return _fill(rows.selectExpr("*", *by_group).selectExpr("*", *by_scope), columns)
 
 
 def fill_large_scopes(
@@ -60,16 +66,12 @@ def fill_large_scopes(
 ) -> DataFrame:
     """Fill from a table of value counts, so that no task ever holds a whole scope or group."""
     in_scope, in_group = [*scope, "column"], [*scope, "column", group]
-    cells = [
-        F.struct(
-            F.lit(column).alias("column"),
-            F.col(column).alias("value"),
-            F.col(gap_of(column)).alias("gap"),
-        )
-        for column in columns
-    ]
+    cells = ", ".join(
+        f"named_struct('column', {literal(it)}, 'value', {quoted(it)}, 'gap', {quoted(gap_of(it))})"
+        for it in columns
+    )
     counts = checkpoint(
-        rows.select(*scope, group, F.inline(F.array(*cells)))
+        rows.select(*scope, group, F.expr(f"inline(array({cells}))"))
         .where("gap OR value IS NOT NULL")
         .groupBy(*in_group, "value")
         .count()
@@ -100,15 +102,20 @@ def _statistics_of(column: str) -> list[str]:
 def _fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     results, spent = {}, []
     for column in columns:
-        group_median, group_total, scope_median, scope_total = map(F.col, _statistics_of(column))
-        gap = F.col(gap_of(column))
-        by_group, by_scope = gap & group_median.isNotNull(), gap & scope_median.isNotNull()
-        results[column] = F.coalesce(column, F.when(gap, F.coalesce(group_median, scope_median)))
-        results[source_of(column)] = (
-            F.when(by_group, FROM_GROUP).when(by_scope, FROM_SCOPE).when(gap, UNFILLED)
-        )
-        results[donors_of(column)] = (
-            F.when(by_group, group_total).when(by_scope, scope_total).when(gap, 0)
-        )
+        value, gap = quoted(column), quoted(gap_of(column))
+        group_median, group_total, scope_median, scope_total = map(quoted, _statistics_of(column))
+        # What each output is: without a gap, filled by group, filled by scope, and left open.
+        outputs = {
+            column: (value, group_median, scope_median, "NULL"),
+            source_of(column): ("NULL", *map(literal, (FROM_GROUP, FROM_SCOPE, UNFILLED))),
+            donors_of(column): ("NULL", group_total, scope_total, "0"),
+        }
+        for name, (no_gap, by_group, by_scope, left_open) in outputs.items():
+            results[name] = F.expr(f"""CASE
+                WHEN NOT {gap} THEN {no_gap}
+                WHEN {group_median} IS NOT NULL THEN {by_group}
+                WHEN {scope_median} IS NOT NULL THEN {by_scope}
+                ELSE {left_open}
+            END""")
         spent += _statistics_of(column)
     return rows.withColumns(results).drop(*spent)

@@ -2,34 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """One row per key: the greatest by `order`, with the key's row count as `count_as`.
-
-    This is an aggregation, so each map task sends on one row per key however hot the key is.
-    Rows that tie on `order` must be copies of each other.
-    """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picks = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
-    if count_as:
-        picks.append(F.count("*").alias(count_as))
-    return rows.groupBy(*keys).agg(*picks)
+from cartilha.functions.sql import listed, quoted
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, place_as: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    count: int,
+    place_as: str,
+    descending: bool = False,
 ) -> DataFrame:
     """The first `count` rows of each key by `order`, numbered from 1 as `place_as`.
 
-    Spark applies the limit before the shuffle as well, so a hot key is never gathered whole.
+    Spark applies the limit before the shuffle as well (`WindowGroupLimit`), so each map task
+    sends on at most `count` rows per key, however hot the key is.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(place_as, place).where(F.col(place_as) <= count)
+    ordering = ", ".join(quoted(name) + (" DESC" if descending else "") for name in order)
+    place = F.expr(f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {ordering})")
+    return rows.withColumn(place_as, place).where(f"{quoted(place_as)} <= {count}")
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by `order`. Rows that tie must be copies of each other."""
+    return first_per_key(rows, keys, order, 1, "key:place", descending=True).drop("key:place")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,8 +39,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     else split a hot key of `rows` over many tasks.
     """
     renamed = {key: f"{key}:lookup" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = F.expr(" AND ".join(f"{quoted(a)} <=> {quoted(b)}" for a, b in renamed.items()))
+    table = table.toDF(*[renamed.get(name, name) for name in table.columns])
+    return rows.join(table, same_key, how).drop(*renamed.values())
 
 
 def flag_repeated(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

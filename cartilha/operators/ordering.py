@@ -7,9 +7,10 @@ number line. Each slice is sorted on its own, and only the slice totals meet in
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.sql import listed, quoted
 from cartilha.operators.keys import lookup
 
 # Slices per unit of log(1 + |value|). Around a rate of 50 a slice is 0.003 points wide, and all
@@ -25,34 +26,33 @@ def value_positions(
     Returns the groups, the value and three row counts: `ties` with that value, `below` it, and
     the group's `total`. A row counts `weight` times.
     """
-    in_slice = [*groups, "slice"]
+    in_slice, number = [*groups, "slice"], quoted(value)
     counts = (
-        rows.where(F.col(value).isNotNull())
+        rows.where(f"{number} IS NOT NULL")
         .groupBy(*groups, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("ties"))
-        .withColumn("slice", _slice(value))
-        .withColumn("so_far", F.sum("ties").over(_running(in_slice, value)))
+        .agg(F.expr(f"sum({quoted(weight) if weight else 1}) AS ties"))
+        .selectExpr("*", f"floor(sign({number}) * log1p(abs({number})) * {SLICE_DENSITY}) AS slice")
+        .selectExpr("*", f"sum(ties) OVER ({_running(in_slice, value)}) AS so_far")
     )
-    sizes = counts.groupBy(*in_slice).agg(F.max("so_far").alias("size"))
-    slices = sizes.select(
-        *in_slice,
-        (F.sum("size").over(_running(groups, "slice")) - F.col("size")).alias("offset"),
-        F.sum("size").over(Window.partitionBy(*groups)).alias("total"),
+    sizes = counts.groupBy(*in_slice).agg(F.expr("max(so_far) AS size"))
+    slices = sizes.selectExpr(
+        "*",
+        f"sum(size) OVER ({_running(groups, 'slice')}) - size AS before",
+        f"sum(size) OVER (PARTITION BY {listed(groups)}) AS total",
     )
-    below = F.col("offset") + F.col("so_far") - F.col("ties")
-    return lookup(counts, slices, in_slice).select(
-        *groups, value, "ties", below.alias("below"), "total"
+    return lookup(counts, slices, in_slice).selectExpr(
+        *map(quoted, groups), number, "ties", "before + so_far - ties AS below", "total"
     )
 
 
 def rank_from_top() -> Column:
     """Over `value_positions`: 1 for the greatest value; ties share a rank and leave gaps."""
-    return F.col("total") - F.col("below") - F.col("ties") + 1
+    return F.expr("total - below - ties + 1")
 
 
 def average_rank() -> Column:
     """Over `value_positions`: 1 for the least value; ties get the mean of their places."""
-    return F.col("below") + (F.col("ties") + 1) / 2
+    return F.expr("below + (ties + 1) / 2")
 
 
 def with_rank(
@@ -82,18 +82,15 @@ def quantiles(
 
     The quantile for p is the value at position p * (total - 1), interpolated linearly.
     """
-    last = F.col("total") - 1
-    first_place = F.col("below")
-    last_place = first_place + F.col("ties") - 1
 
-    def value_at(place: Column) -> Column:
-        return F.max(F.when(place.between(first_place, last_place), F.col(value)))
+    def value_at(place: str) -> str:
+        return f"max({quoted(value)}) FILTER (WHERE {place} >= below AND {place} < below + ties)"
 
     def quantile(fraction: float) -> Column:
-        place = last * fraction
-        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-        share = place - F.floor(place)
-        return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)
+        place = f"(total - 1) * {fraction}D"
+        lower, upper = value_at(f"floor({place})"), value_at(f"ceil({place})")
+        share = f"({place} - floor({place}))"
+        return F.expr(f"IF({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})")
 
     return (
         value_positions(rows, groups, value, weight)
@@ -109,10 +106,5 @@ def medians(
     return quantiles(rows, groups, value, {"median": 0.5}, weight)
 
 
-def _slice(value: str) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * SLICE_DENSITY)
-
-
-def _running(groups: Sequence[str], order: str):
-    ordered = Window.partitionBy(*groups).orderBy(order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _running(groups: Sequence[str], order: str) -> str:
+    return f"PARTITION BY {listed(groups)} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"

@@ -7,8 +7,8 @@ from cartilha.model import CODE, KEY, RATE, YEAR
 
 
 def latest_year(rows: DataFrame) -> Column:
-    """The table's greatest year, as a subquery that also prunes year partitions."""
-    return rows.agg(F.max(YEAR)).scalar()
+    """The table's greatest year, looked up now, so that filters on it reach the file scan."""
+    return F.lit(rows.agg(F.max(YEAR)).first()[0]).cast("int")
 
 
 def in_latest_year(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartilha.functions import cells
@@ -130,11 +130,15 @@ def clean_feed(
     sizes: DataFrame | None = None,
 ) -> CleanedFeed:
     """Clean a feed's lines, stamp them with the run's time, and store an audit per file."""
-    evidence = [cleaning.COPIES, cleaning.VALID, gap_of(feed.measure)]
+    sizes = lines.groupBy(SRC_FILE).count() if sizes is None else sizes
+    evidence = [cleaning.VALID, gap_of(feed.measure)]
     reviewed = stage(cleaning.review(lines, rules, sizes).select(*rules.columns, *evidence))
-    audit = lake.report(f"cleaning_{feed.name}").store(cleaning.audit(reviewed, feed.measure))
-    totals = audit.agg(F.sum("duplicates_removed"), F.sum("invalid_removed")).first()
-    duplicates, invalid = (total or 0 for total in totals)
+
+    removed = Observation()
+    audit = cleaning.audit(reviewed, sizes, feed.measure)
+    audit = audit.observe(removed, F.sum("duplicates_removed"), F.sum("invalid_removed"))
+    lake.report(f"cleaning_{feed.name}").write(audit)
+    duplicates, invalid = (total or 0 for total in removed.get.values())
     log.info("%s: removed %d duplicates and %d invalid keys", feed.name, duplicates, invalid)
     stamp = F.lit(processed_at or utc_now())
     rows = cleaning.accepted(reviewed, rules).withColumn(PROCESSED_AT, stamp)

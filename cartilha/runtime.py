@@ -28,6 +28,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session set up for these jobs. Master and resources come from `spark-submit`."""
@@ -40,9 +45,9 @@ def utc_now() -> datetime:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a stage needs to occupy the cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """Tasks for a stage that is heavy for its bytes: one per core, or the configured number."""
+    configured = [int(spark.conf.get(key, None) or 0) for key in _PARTITION_SETTINGS]
+    return max(spark.sparkContext.defaultParallelism, *configured)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartilha.functions.sql import listed, literal, quoted
 from cartilha.sources.table import Table
 
 
 def create_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
 
 
 def register_table(
@@ -28,12 +29,12 @@ def register_table(
             spark.sql(f"DROP TABLE {full_name}")
 
     is_plain = table.has_files() and not table.is_partitioned()
-    partitions = "" if is_plain else ", ".join(map(_identifier, table.partitions))
+    partitions = "" if is_plain else listed(table.partitions)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {full_name} ({schema.toNullable().toDDL()}) "
         f"USING {table.format} OPTIONS (pathGlobFilter '*.{table.format}') "
         + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-        + f"LOCATION {_text(table.location.uri)} COMMENT {_text(comment)}"
+        + f"LOCATION {literal(table.location.uri)} COMMENT {literal(comment)}"
     )
     if table.is_partitioned():
         spark.catalog.recoverPartitions(full_name)
@@ -51,16 +52,8 @@ def query_in(spark: SparkSession, database: str, statement: str) -> DataFrame:
 
 
 def qualified_name(database: str, name: str) -> str:
-    return f"{_identifier(database)}.{_identifier(name)}"
+    return f"{quoted(database)}.{quoted(name)}"
 
 
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

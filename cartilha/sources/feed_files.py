@@ -9,17 +9,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions import cells, csv_text, paths
 from cartilha.functions.names import column_name
+from cartilha.functions.sql import literal, quoted
 from cartilha.lake import BRONZE
 from cartilha.location import Location
 from cartilha.model import CODE, FEEDS, KEY, LINE, NAME, SRC_FILE, SRC_POS, STATE, YEAR
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
-from cartilha.sources.file_parts import PART_BYTES, file_parts
+from cartilha.sources.file_parts import PART_BYTES, file_parts, file_starts
 from cartilha.sources.objects import under
 
 OK = "OK"
@@ -28,6 +29,10 @@ UNROUTED = "UNROUTED"
 # A table cannot be built from more distinct column names than this.
 MAX_COLUMNS = 2_000
 
+_MEASURE_NAME = "CASE feed {} END".format(
+    " ".join(f"WHEN '{feed.name}' THEN '{feed.measure}'" for feed in FEEDS)
+)
+
 
 def route(objects: DataFrame) -> DataFrame:
     """The CSV objects in Bronze, each with the `feed` that its path names."""
@@ -37,10 +42,10 @@ def route(objects: DataFrame) -> DataFrame:
 
 def headers(objects: DataFrame) -> DataFrame:
     """Feed files that have a header, with its raw `headers` and their column `names`."""
-    first_parts = file_parts(_feed_files(objects)).where("part = 0")
-    files = _computed_once(first_parts, header=csv_text.first_record("text")).where("header <> ''")
+    starts = file_starts(_feed_files(objects))
+    files = _computed_once(starts, header=csv_text.first_record("text")).where("header <> ''")
     files = _computed_once(files, headers=csv_text.fields(F.col("header")))
-    return _computed_once(files, names=F.transform("headers", column_name)).drop("part", "text")
+    return _computed_once(files, names=F.transform("headers", column_name)).drop("text")
 
 
 def parse(objects: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -79,20 +84,20 @@ def has_key_columns() -> Column:
     return F.array_contains("names", CODE) & F.array_contains("names", YEAR)
 
 
-def measure_name() -> Column:
-    """The name of the measure of a row's feed."""
-    return F.coalesce(*[F.when(F.col("feed") == feed.name, feed.measure) for feed in FEEDS])
-
-
-def position(name: Column | str, is_text: bool | None = None) -> Column:
+def position(name: str, is_text: bool | None = None) -> Column:
     """Where a file has the named column, for `FeedScan.lines`; null if it has none.
 
     With `is_text`, an extra column counts only in files where it is text, or where it is not.
     """
-    found = F.array_contains("names", name)
-    if is_text is not None:
-        found &= F.array_contains("text_extras", name) == is_text
-    return F.when(found, F.array_position("names", name).cast("int") - 1)
+    index = _index_of(literal(name))
+    if is_text is None:
+        return F.expr(index)
+    return F.expr(f"IF(array_contains(text_extras, {literal(name)}) = {is_text}, {index}, NULL)")
+
+
+def measure_position() -> Column:
+    """Where a file has the measure of its own feed; null if it has none."""
+    return F.expr(_index_of(_MEASURE_NAME))
 
 
 @dataclass(frozen=True)
@@ -113,15 +118,15 @@ class FeedScan:
     def of(
         cls, objects: DataFrame, scratch: Location | None = None, part_bytes: int = PART_BYTES
     ) -> FeedScan:
-        def is_text_extra(name: Column, index: Column) -> Column:
-            has_text = F.exists("records", lambda record: cells.is_bad_text(F.get(record, index)))
-            return _is_extra(name) & has_text
-
-        parts = parse(objects, part_bytes).withColumns(
-            {"text_extras": F.filter("names", is_text_extra), "before": F.lit(0).cast("long")}
+        has_text = f"exists(records, record -> {cells.bad_text_sql('get(record, index)')})"
+        parts = parse(objects, part_bytes).selectExpr(
+            "*",
+            f"filter(names, (name, index) -> {_is_extra('name')} AND {has_text}) AS text_extras",
+            "0L AS before",
         )
-        parts = stage(parts, scratch)
-        return cls(parts if parts.where("part > 0").isEmpty() else _agree_across_parts(parts))
+        seen = Observation()
+        parts = stage(parts.observe(seen, F.max("part").alias("last_part")), scratch)
+        return cls(_agree_across_parts(parts) if seen.get["last_part"] else parts)
 
     @property
     def usable(self) -> DataFrame:
@@ -168,12 +173,10 @@ class FeedScan:
 
         The raw cell is `number_value` if the file's whole column is numeric, else `text_value`.
         """
-
-        def describe(name: Column, index: Column) -> Column:
-            is_text = F.array_contains("text_extras", name).alias("is_text")
-            return F.struct(name.alias("column_name"), index.alias("index"), is_text)
-
-        extras = F.filter(F.transform("names", describe), lambda it: _is_extra(it.column_name))
+        extras = F.expr(f"""filter(
+            transform(names, (name, index) -> named_struct(
+                'column_name', name, 'index', index, 'is_text', array_contains(text_extras, name))),
+            it -> {_is_extra("it.column_name")})""")
         records = FeedScan(self.parts.withColumn("extras", extras))._records(
             {name: position(name) for name in (*KEY, STATE)}
         )
@@ -198,12 +201,16 @@ def _feed_files(objects: DataFrame) -> DataFrame:
     return route(objects).where(F.col("feed") != UNROUTED)
 
 
-def _is_extra(name: Column) -> Column:
-    return ~name.isin(CODE, NAME, STATE, YEAR) & (name != measure_name())
+def _is_extra(name: str) -> str:
+    return f"{name} NOT IN ('{CODE}', '{NAME}', '{STATE}', '{YEAR}', {_MEASURE_NAME})"
+
+
+def _index_of(name: str) -> str:
+    return f"int(nullif(array_position(names, {name}), 0)) - 1"
 
 
 def _cell(index: str) -> Column:
-    return F.when(F.col(index).isNotNull(), F.coalesce(F.get("record", index), F.lit("")))
+    return F.expr(f"IF({quoted(index)} IS NULL, NULL, coalesce(get(record, {quoted(index)}), ''))")
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

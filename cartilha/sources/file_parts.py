@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions import csv_text
+from cartilha.runtime import parallelism
 from cartilha.sources import objects
 
 PART_BYTES = 2**20
@@ -35,16 +36,26 @@ def file_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     return cut(files, part_bytes).select(*carried, "part", "text")
 
 
+def file_starts(files: DataFrame) -> DataFrame:
+    """Replace each file's body by `text` that reaches at least to the end of its header."""
+    if objects.body_of(files) == "uri":
+        files = objects.read_bodies(files, lambda uri: [(_read_header(uri),)], "content binary")
+    return files.withColumn("text", csv_text.decode("content")).drop("content")
+
+
 def _cut_content(files: DataFrame, part_bytes: int) -> DataFrame:
     """Bytes that a table holds in one cell are at hand whole, so one scan finds the cuts."""
     text, is_large = csv_text.decode("content"), F.col("size") > part_bytes
     from_header = F.regexp_replace(text, rf"\A{csv_text.BLANK_LINES}", "")
     runs = csv_text.runs_of_records(from_header, max(part_bytes // _TYPICAL_LINE_BYTES, 1))
-    parts = files.withColumn("header", F.when(is_large, csv_text.first_record(text))).select(
-        "*", F.posexplode_outer(F.when(is_large, runs).otherwise(F.array(text))).alias("part", "run")
+    runs = F.when(is_large, runs).otherwise(F.array(text))
+    return (
+        files.withColumn("header", F.when(is_large, csv_text.first_record(text)))
+        .select("*", F.posexplode_outer(runs).alias("part", "run"))
+        .withColumn("text", F.expr(r"concat_ws('\n', IF(part > 0, header, NULL), run)"))
+        .fillna({"part": 0})
+        .repartition(parallelism(files.sparkSession), "path", "part")
     )
-    header = F.when(F.col("part") > 0, F.col("header"))
-    return parts.withColumn("text", F.concat_ws("\n", header, "run")).fillna({"part": 0})
 
 
 def _read_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
@@ -67,7 +78,9 @@ def _read_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
 
 def _record_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
     """Byte ranges, `start` to `end`, that together hold each record after the header once."""
-    files = objects.expand_rows(objects.spread(files), _find_header, ["uri"], "header_end long")
+    files = objects.expand_rows(
+        objects.spread(files), lambda uri: [(len(_read_header(uri)),)], ["uri"], "header_end long"
+    )
     last_part = F.expr(f"(size - header_end) DIV {part_bytes}").cast("int")
     blocks = files.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
     blocks = objects.expand_rows(
@@ -93,12 +106,12 @@ def _record_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
     )
 
 
-def _find_header(uri: str):
+def _read_header(uri: str) -> bytes:
     with objects.open_body(uri) as source:
         head = source.read(_LOOK_AHEAD)
         while (end := _HEADER.match(head).end()) == len(head) < source.size():
             head += source.read(len(head))
-    yield (end,)
+    return head[:end]
 
 
 def _examine(uri: str, offset: int, length: int):

@@ -38,6 +38,7 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Add or replace rows, given at most one per key. Repeating an upsert changes nothing."""
+        changes = changes.select(self.schema.names)
         self.table.recover()
         if not self.table.has_files():
             self.table.write(changes)

@@ -10,7 +10,7 @@ from cartilha.operators.cleaning import CleaningRules, clean
 from cartilha.operators.keys import keep_last
 from cartilha.plans.bronze import with_destinations
 from cartilha.runtime import short_lived_folder, stage, utc_now
-from cartilha.sources.feed_files import FeedScan, measure_name, position
+from cartilha.sources.feed_files import FeedScan, measure_position, position
 from cartilha.sources.manifest import manifest_of, manifest_records
 from cartilha.sources.objects import copy_objects
 from cartilha.streaming.job import AppendTable, StreamJob
@@ -57,7 +57,7 @@ def file_cleaning(lake_objects: DataFrame, lake: Lake) -> StreamJob:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         positions = {name: position(name) for name in (*KEY, NAME, STATE)}
-        positions["measure_value"] = position(measure_name())
+        positions["measure_value"] = measure_position()
         with short_lived_folder(lake.spark) as scratch:
             scan = FeedScan.of(batch, scratch)
             rejects.append(scan.broken(), batch_id)

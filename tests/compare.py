@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cartilha.sources.inputs import SCHEMAS
@@ -28,6 +29,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stored_rows(folder: Path, columns: list[str] | None = None) -> list[tuple]:
+    """The rows of a folder's Parquet files, in the order in which they are stored."""
+    tables = [pq.read_table(file, columns=columns) for file in sorted(folder.glob("*.parquet"))]
+    return [tuple(row.values()) for table in tables for row in table.to_pylist()]
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
