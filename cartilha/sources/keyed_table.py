@@ -45,7 +45,7 @@ class KeyedTable:
             return
         if len(self._waiting()) == self.slots:
             self.compact()
-        number = self._last(_WRITTEN) + 1
+        number = max(self._marked(_WRITTEN), default=0) + 1
         self._slot(number).write(changes)
         (self._slot(number).location / f"{_WRITTEN}{number}").touch()
 
@@ -75,14 +75,18 @@ class KeyedTable:
     def _slot(self, number: int) -> Table:
         return Table(self._folder / str(number % self.slots))
 
-    def _last(self, marker: str) -> int:
-        markers = self._folder.glob(f"*/{marker}*")
-        return max((int(found.name.removeprefix(marker)) for found in markers), default=0)
+    def _marked(self, marker: str) -> list[int]:
+        return [int(found.name.removeprefix(marker)) for found in self._folder.glob(f"*/{marker}*")]
 
-    def _waiting(self) -> range:
-        return range(self._last(_MERGED) + 1, self._last(_WRITTEN) + 1)
+    def _waiting(self) -> list[int]:
+        """The numbers of the upserts that are written but not merged.
 
-    def _changes(self, numbers: range) -> DataFrame:
+        A merge mark goes when its folder is used again, but by then so have all older upserts.
+        """
+        merged = max(self._marked(_MERGED), default=0)
+        return sorted(number for number in self._marked(_WRITTEN) if number > merged)
+
+    def _changes(self, numbers: list[int]) -> DataFrame:
         numbered = union_all(
             self._slot(number).read_or_empty(self.schema).withColumn("upsert", F.lit(number))
             for number in numbers
