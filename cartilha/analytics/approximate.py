@@ -11,7 +11,7 @@ from cartilha.operators.areas import AREA, in_areas
 from cartilha.operators.cleaning import with_valid_keys
 from cartilha.operators.keys import lookup
 from cartilha.operators.years import yearly_rates
-from cartilha.runtime import checkpoint
+from cartilha.runtime import checkpoint, stage
 
 # A quantile is off by at most one in this many of its group's rows.
 QUANTILE_ACCURACY = 2_000
@@ -45,10 +45,8 @@ def fill_with_medians(rows: DataFrame, value: str) -> DataFrame:
     """Fill nulls with their state's median, else with that of the column as filled so far."""
     median = F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
     # A sketch depends on the order of merging, so both readers must share one evaluation.
-    by_state = checkpoint(rows.dropna(subset=[STATE]).groupBy(STATE).agg(median.alias("median")))
-    source = (
-        F.when(F.col(value).isNotNull(), "OBSERVED").when(F.col("median").isNotNull(), "STATE")
-    )
+    by_state = stage(rows.dropna(subset=[STATE]).groupBy(STATE).agg(median.alias("median")))
+    source = F.when(F.col(value).isNotNull(), "OBSERVED").when(F.col("median").isNotNull(), "STATE")
     so_far = (
         lookup(rows, by_state, [STATE])
         .withColumns({value: F.coalesce(value, "median"), "fill_source": source})
@@ -89,7 +87,7 @@ def national_ranks(silver: DataFrame) -> DataFrame:
         F.count("*").alias("ranked_count"),
         F.percentile_approx(RATE, fractions, QUANTILE_ACCURACY).alias("cuts"),
     )
-    placed = lookup(rates, years, [YEAR]).withColumn("passed", F.lit(0))
+    placed = lookup(rates, stage(years), [YEAR]).withColumn("passed", F.lit(0))
     for step in (2**bit for bit in reversed(range(RANK_BITS))):
         # One halving of a binary search for the number of cuts that do not exceed the rate.
         further = f"IF(cuts[passed + {step - 1}] <= {RATE}, passed + {step}, passed)"

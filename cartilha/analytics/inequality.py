@@ -8,6 +8,7 @@ from cartilha.model import CODE, RATE, REGION, STATE, YEAR
 from cartilha.operators.areas import AREA, in_areas
 from cartilha.operators.keys import lookup
 from cartilha.operators.ordering import medians, quantiles, value_positions
+from cartilha.runtime import stage
 
 QUARTILES = {"lower_quartile": 0.25, "median_rate": 0.5, "upper_quartile": 0.75}
 
@@ -20,7 +21,7 @@ def quartiles(silver: DataFrame) -> DataFrame:
 
 def distance_to_state_median(silver: DataFrame) -> DataFrame:
     """Every row beside the median rate of its state over all years."""
-    by_state = medians(silver.dropna(subset=[STATE]), [STATE], RATE)
+    by_state = stage(medians(silver.dropna(subset=[STATE]), [STATE], RATE))
     median = F.col("median")
     return lookup(silver, by_state, [STATE]).select(
         CODE,

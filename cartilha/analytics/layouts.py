@@ -66,7 +66,7 @@ def column_types(lake_objects: DataFrame) -> DataFrame:
 
 
 def cleaned_extras(scan: FeedScan) -> DataFrame:
-    """The cleaned values of undeclared columns, one per row, however many such columns there are."""
+    """The cleaned values of undeclared columns, one per row, however many there are."""
     rules = CleaningRules(
         ["number_value"], ["text_value"], scope=(SRC_FILE, "column_name"), null_is_missing=False
     )

@@ -68,6 +68,11 @@ def _upsert(lake: Lake, args: argparse.Namespace) -> None:
     silver.upsert_rates(silver.rate_changes(delivered), lake)
 
 
+def _harmonize(lake: Lake, _: argparse.Namespace) -> None:
+    """Rewrite the Silver files with one schema."""
+    log.info("Rewrote %d rows of %s", lake.silver.harmonize(), lake.silver.location)
+
+
 def _gold(lake: Lake, _: argparse.Namespace) -> None:
     """Publish the analytical datasets from Silver."""
     gold.run(lake)
@@ -151,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_reconcile)
     add(_silver, cleaning)
     add(_upsert).add_argument("tables", help="folder that holds indicator_lines.parquet")
+    add(_harmonize)
     add(_gold)
     add(_catalog, database)
     add(_sql, database).add_argument("statement")

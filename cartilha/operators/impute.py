@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.sql import listed, literal, quoted
 from cartilha.operators.keys import lookup
 from cartilha.operators.ordering import medians
-from cartilha.runtime import checkpoint
+from cartilha.runtime import checkpoint, stage
 
 FROM_GROUP = "STATE"
 FROM_SCOPE = "FILE"
@@ -91,7 +91,7 @@ def fill_large_scopes(
         for statistic, name in zip(statistics, _statistics_of(column), strict=True)
     ]
     fills = lookup(gaps, by_scope, in_scope).groupBy(*scope, group).agg(*side_by_side)
-    return _fill(lookup(rows, fills, [*scope, group]), columns)
+    return _fill(lookup(rows, stage(fills), [*scope, group]), columns)
 
 
 def _statistics_of(column: str) -> list[str]:

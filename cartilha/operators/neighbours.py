@@ -163,7 +163,7 @@ def _compare(visitors: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
 
 def _by_cell(rows: DataFrame):
     """Cells are few bytes but much arithmetic, so the task count is not left to their size."""
-    return rows.toDF(*rows.columns).repartition(parallelism(rows.sparkSession), *_CELL).groupBy(*_CELL)
+    return rows.repartition(parallelism(rows.sparkSession), *_CELL).groupBy(*_CELL)
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

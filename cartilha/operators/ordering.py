@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles for groups of any size.
+"""Exact ranks, quantiles and sorts for groups of any size.
 
 `rank()` sorts a whole group in one task and `median()` holds its distinct values in one task's
 memory. Here equal values are first counted, and the counts are cut into narrow slices of the
@@ -90,7 +90,8 @@ def quantiles(
         place = f"(total - 1) * {fraction}D"
         lower, upper = value_at(f"floor({place})"), value_at(f"ceil({place})")
         share = f"({place} - floor({place}))"
-        return F.expr(f"IF({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})")
+        between = f"{lower} * (1 - {share}) + {upper} * {share}"
+        return F.expr(f"IF({lower} = {upper}, {lower}, {between})")
 
     return (
         value_positions(rows, groups, value, weight)
@@ -106,5 +107,11 @@ def medians(
     return quantiles(rows, groups, value, {"median": 0.5}, weight)
 
 
+def sort_evenly(stored: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows that are read from storage, such that even a mass of ties is shared among tasks."""
+    numbered = stored.withColumn("row:id", F.monotonically_increasing_id())
+    return numbered.orderBy(*order, "row:id").drop("row:id")
+
+
 def _running(groups: Sequence[str], order: str) -> str:
     return f"PARTITION BY {listed(groups)} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"

@@ -38,8 +38,8 @@ def run_landing(lake: Lake, download_folder: str) -> DataFrame:
     """Land the ZIPs of a folder. The feed is the folder that holds each, or else its own name."""
     found = objects.under(objects.list_objects(_existing(lake, download_folder)), "", ".zip")
     folder = F.nullif(paths.parent_name("path"), F.lit(""))
-    fonte = F.coalesce(folder, F.regexp_replace("path", r"\.zip\z", "")).alias("fonte")
-    return land_archives(found.select(F.col("path").alias("archive_id"), fonte, "uri"), lake)
+    fonte = F.coalesce(folder, F.regexp_replace("path", r"\.zip\z", ""))
+    return land_archives(found.withColumns({"archive_id": F.col("path"), "fonte": fonte}), lake)
 
 
 def run_ingestion(lake: Lake, drop_folder: str) -> DataFrame:
@@ -60,19 +60,20 @@ def run_reconciliation(lake: Lake) -> DataFrame:
 
 
 def land_archives(archives: DataFrame, lake: Lake) -> DataFrame:
-    """Unpack archives, given as `archive_id`, `fonte` and a body, and report on every member.
+    """Unpack archives, given as `archive_id`, `fonte`, `size` and a body; report on each member.
 
     Folders inside an archive are flattened. A damaged archive lands nothing.
     """
-    archives = archives.select("archive_id", "fonte", objects.body_of(archives))
+    archives = archives.select("archive_id", "fonte", "size", objects.body_of(archives))
     destination = _destination(F.col("fonte"), paths.base_name("member_name"))
-    members = checkpoint(zips.list_members(archives).withColumn("destination", destination))
+    members = zips.list_members(archives).withColumn("destination", destination)
     status = (
         F.when(F.col("member_index").isNull(), UNREADABLE)
         .when(F.col("collides"), COLLISION)
         .otherwise(LANDED)
     )
-    planned = flag_repeated(members, ["destination"], "collides").withColumn("status", status)
+    flagged = flag_repeated(members, ["destination"], "collides")
+    planned = checkpoint(flagged.withColumn("status", status))
 
     chosen = planned.where(F.col("status") == LANDED)
     failures = checkpoint(zips.store_members(archives, chosen, lake.root))

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartilha.functions import cells
 from cartilha.functions.names import free_name
@@ -173,20 +174,21 @@ def rate_changes(indicator_lines: DataFrame) -> DataFrame:
     return last.select(*KEY, RATE, *[cells.or_not_reported(it).alias(it) for it in (NAME, STATE)])
 
 
-def upsert_rates(changes: DataFrame, lake: Lake) -> DataFrame:
+def upsert_rates(changes: DataFrame, lake: Lake, schema: StructType | None = None) -> DataFrame:
     """Merge one rate per key into Silver, and return each key's `outcome`.
 
     Stored rows of that key take the rate and keep their other values; an unknown key adds a row.
-    Only the partitions that hold or gain such a row are rewritten.
+    Only the partitions that hold or gain such a row are rewritten. Giving the table's full
+    `schema` saves looking into every file, and allows for a table that has none yet.
     """
     table = lake.silver
     table.recover()
-    silver = table.read()
+    silver = table.read() if schema is None else table.read_or_empty(schema)
     partitions = [name for name in table.partitions if name in silver.columns]
     changes = checkpoint(select_existing(changes, silver.columns))
 
-    homes = silver.select(*dict.fromkeys([*KEY, *partitions])).join(changes, list(KEY), "left_semi")
-    homes = checkpoint(homes.distinct())
+    places = silver.select(*dict.fromkeys([*KEY, *partitions])).distinct()
+    homes = checkpoint(places.join(changes, list(KEY), "left_semi"))
     inserts = changes.join(homes, list(KEY), "left_anti")
     new_rates = changes.select(*KEY, F.col(RATE).alias("rate:new"))
 

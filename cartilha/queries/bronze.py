@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.analytics.storage import storage_tiers
 from cartilha.lake import BRONZE, Lake
 from cartilha.plans import bronze
 from cartilha.queries.tables import lake_objects
@@ -38,3 +39,9 @@ def reconcile_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sidecar ingestion records in Bronze with the objects that are stored."""
     stored = lake_objects(spark, data_dir)
     return bronze.reconcile(stored, sidecar_records(stored))
+
+
+def lake_storage_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each layer was old enough for cheaper storage when the lake last changed."""
+    stored = lake_objects(spark, data_dir)
+    return storage_tiers(stored, as_of=stored.agg(F.max("modified_at")).scalar())

@@ -43,3 +43,15 @@ SELECT path, octet_length(content) AS actual_bytes,
 FROM bronze FULL JOIN records USING (path)
 WHERE sound IS NOT NULL OR NOT ends_with(path, '.json')
 """
+
+STORAGE_TIERS = """
+SELECT string_split(path, '/')[1] AS layer,
+       CASE WHEN layer = 'bronze' AND days >= 90 THEN 'ARCHIVE'
+            WHEN layer = 'silver' AND days >= 180 THEN 'INFREQUENT'
+            ELSE 'STANDARD' END AS tier,
+       count(*) AS file_count, sum(octet_length(content))::BIGINT AS total_bytes
+FROM (SELECT *, (epoch_us(max(modified_at) OVER ()) - epoch_us(modified_at)) // 86400000000 AS days
+      FROM lake_objects)
+WHERE starts_with(path, 'bronze/')
+GROUP BY ALL
+"""

@@ -45,7 +45,8 @@ def trimmed(cell: str) -> str:
 def number(cell: str) -> str:
     text = trimmed(cell)
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{_NUMBER}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 def typed_lines(table: str, measure: str) -> str:

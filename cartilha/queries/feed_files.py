@@ -46,7 +46,7 @@ def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known cells of every record of the usable feed files, null where missing."""
     names = (CODE, NAME, STATE, YEAR, RATE, TARGET)
     scan = silver.scan_and_report(lake_objects(spark, data_dir), Lake.scratch(spark))
-    lines = scan.lines({name: feed_files.position(name) for name in names})
+    lines = scan.numbered().lines({name: feed_files.position(name) for name in names})
     return lines.withColumns({name: cells.present(name) for name in names})
 
 

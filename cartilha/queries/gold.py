@@ -7,6 +7,7 @@ from cartilha.lake import Lake
 from cartilha.model import RATE, STATE, YEAR
 from cartilha.operators.columns import union_all
 from cartilha.operators.keys import lookup
+from cartilha.operators.ordering import sort_evenly
 from cartilha.plans import bronze, end_to_end, gold, silver
 from cartilha.queries.serving import scratch_database
 from cartilha.queries.tables import both_feeds, history
@@ -81,4 +82,4 @@ def _published(dataset: gold.Dataset, silver_rows: DataFrame) -> DataFrame:
     table.publish(rows, order)
     # Spark reads a folder's files in order of size, so their order has to be asked for again.
     stored = table.read_or_empty(rows.schema)
-    return stored.orderBy(order) if order else stored
+    return sort_evenly(stored, order) if order else stored

@@ -10,6 +10,7 @@ from cartilha.model import (
     KEY,
     LINE,
     NAME,
+    PUPILS,
     RATE,
     REMARK,
     SILVER_COLUMNS,
@@ -22,15 +23,17 @@ from cartilha.model import (
 )
 from cartilha.operators.integrate import join_feeds, with_target_gap
 from cartilha.operators.keys import lookup
-from cartilha.plans import silver
+from cartilha.plans import bronze, silver
 from cartilha.queries.tables import both_feeds, history, indicator_lines, lake_objects
 from cartilha.runtime import stage
 from cartilha.sources.mixed_parquet import read_parquet_objects
+from cartilha.sources.objects import under
 
 _MEASURED = (
     f"{CODE} string, {NAME} string, {STATE} string, {YEAR} int, {RATE} double, {TARGET} double"
 )
 _SILVER_SCHEMA = f"{_MEASURED}, diferenca_meta double, atingiu_meta boolean"
+_EARLIER_SCHEMA = f"{_MEASURED}, {PUPILS} bigint"
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,8 @@ def refresh_silver_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     table.write(existing)
     table.write(load)
 
-    partitions = table.read(_SILVER_SCHEMA).groupBy(partition).agg(
+    stored = table.read_or_empty(_SILVER_SCHEMA)
+    partitions = stored.groupBy(partition).agg(
         F.count("*").alias("row_count"),
         F.sum(RATE).alias("rate_sum"),
         F.sum(TARGET).alias("target_sum"),
@@ -89,14 +93,22 @@ def refresh_silver_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered rates into the existing Silver table and show all its rows."""
-    lake = Lake.scratch(spark)
-    lake.silver.write(history(spark, data_dir))
-    outcomes = silver.upsert_rates(silver.rate_changes(indicator_lines(spark, data_dir)), lake)
-    merged = lake.silver.read(_SILVER_SCHEMA).select(*SILVER_COLUMNS)
+    lake, existing = Lake.scratch(spark), history(spark, data_dir)
+    lake.silver.write(existing)
+    changes = silver.rate_changes(indicator_lines(spark, data_dir))
+    outcomes = silver.upsert_rates(changes, lake, existing.schema)
+    merged = lake.silver.read_or_empty(_SILVER_SCHEMA).select(*SILVER_COLUMNS)
     return lookup(merged, outcomes, KEY).fillna({"outcome": "KEPT"})
 
 
 def read_mixed_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver files of earlier loads as one table, whatever columns and types each has."""
-    schema = f"{_MEASURED}, alunos_avaliados bigint"
-    return read_parquet_objects(lake_objects(spark, data_dir), SILVER, schema)
+    return read_parquet_objects(lake_objects(spark, data_dir), SILVER, _EARLIER_SCHEMA)
+
+
+def harmonize_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the Silver folder of earlier loads with one schema, so that SQL can read it."""
+    lake = Lake.scratch(spark)
+    bronze.restore_objects(under(lake_objects(spark, data_dir), SILVER), lake)
+    lake.silver.harmonize()
+    return lake.silver.read_or_empty(_EARLIER_SCHEMA).select(*SILVER_COLUMNS[:6], PUPILS)

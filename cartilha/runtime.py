@@ -79,7 +79,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
-    """Compute `rows` once, into scratch Parquet. Suits wide results that are read by column."""
+    """Compute `rows` once, into scratch Parquet.
+
+    Unlike a checkpoint, the result is read by column and has a measured size. Spark then
+    broadcasts it in a join only if it is in fact small, and in that case shuffles neither side.
+    """
     scratch = scratch or scratch_folder(rows.sparkSession)
     folder = scratch / uuid.uuid4().hex
     rows.write.parquet(folder.uri)

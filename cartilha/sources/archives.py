@@ -2,6 +2,7 @@
 
 Archives are read twice: once to list and verify their members, and once to store those that were
 chosen. Unpacked bytes are only ever streamed, so neither a shuffle nor a task has to hold them.
+A large archive is shared among tasks, each taking the members that start in its part of the file.
 """
 
 import hashlib
@@ -14,8 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.location import Location
+from cartilha.operators.keys import keep_last
+from cartilha.runtime import stage
 from cartilha.sources import objects
 
+PART_BYTES = 64 * 2**20
+
 # All that `zipfile` raises for an archive that is cut short, corrupt, encrypted or no ZIP at all.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -30,25 +35,30 @@ _DAMAGE = (
 )
 
 
-def list_members(archives: DataFrame) -> DataFrame:
+def list_members(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per file in each archive: `member_index`, `member_name`, `size` and `sha256`.
 
     An archive with any damage gives a single row instead, which has only the `error`.
     """
 
-    def members(body):
+    def members(body, part):
         try:
             with objects.open_body(body) as source, zipfile.ZipFile(source) as archive:
+                last_byte = source.size() - 1
                 return [
                     (index, member.filename, *_measure(archive, member), None)
                     for index, member in enumerate(archive.infolist())
-                    if not member.filename.endswith("/")
+                    if min(max(member.header_offset, 0), last_byte) // part_bytes == part
+                    and not member.filename.endswith("/")
                 ]
         except _DAMAGE as error:
             return [(None, None, None, None, repr(error))]
 
     adds = "member_index int, member_name string, size bigint, sha256 string, error string"
-    return objects.read_bodies(archives, members, adds)
+    parts = objects.in_parts(archives, part_bytes).drop("size")
+    found = stage(objects.read_bodies(parts, members, adds, ["part"]))
+    damaged = keep_last(found.where("error IS NOT NULL"), ["archive_id"], ["part"])
+    return found.join(damaged, "archive_id", "left_anti").unionByName(damaged)
 
 
 def store_members(archives: DataFrame, members: DataFrame, root: Location) -> DataFrame:
@@ -69,12 +79,13 @@ def store_members(archives: DataFrame, members: DataFrame, root: Location) -> Da
                     yield member["member_index"], repr(error)
 
     # No longer than the archive's own directory, which the task that opens it reads anyway.
-    wanted = members.groupBy("archive_id").agg(
+    wanted = members.groupBy("archive_id", "part").agg(
         F.collect_list(F.struct("member_index", "destination")).alias("wanted")
     )
     inputs = [objects.body_of(archives), "wanted"]
-    work = objects.spread(archives.join(wanted, "archive_id").select("archive_id", *inputs))
-    return objects.expand_rows(work, unpack, inputs, "member_index int, error string", inputs)
+    work = objects.spread(archives.join(wanted, "archive_id").select("archive_id", "part", *inputs))
+    failures = objects.expand_rows(work, unpack, inputs, "member_index int, error string", inputs)
+    return failures.drop("part")
 
 
 def _measure(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> tuple[int, str]:

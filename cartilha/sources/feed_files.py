@@ -7,9 +7,9 @@ layouts, aligning cells by name.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartilha.functions import cells, csv_text, paths
@@ -17,7 +17,7 @@ from cartilha.functions.names import column_name
 from cartilha.functions.sql import literal, quoted
 from cartilha.lake import BRONZE
 from cartilha.location import Location
-from cartilha.model import CODE, FEEDS, KEY, LINE, NAME, SRC_FILE, SRC_POS, STATE, YEAR
+from cartilha.model import CODE, FEEDS, KEY, LINE, MAX_COLUMNS, NAME, SRC_FILE, SRC_POS, STATE, YEAR
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
 from cartilha.sources.file_parts import PART_BYTES, file_parts, file_starts
@@ -26,9 +26,6 @@ from cartilha.sources.objects import under
 OK = "OK"
 UNROUTED = "UNROUTED"
 
-# A table cannot be built from more distinct column names than this.
-MAX_COLUMNS = 2_000
-
 _MEASURE_NAME = "CASE feed {} END".format(
     " ".join(f"WHEN '{feed.name}' THEN '{feed.measure}'" for feed in FEEDS)
 )
@@ -113,6 +110,7 @@ class FeedScan:
     """Feed files that were read and parsed once, to be looked at in several ways."""
 
     parts: DataFrame
+    is_split: bool
 
     @classmethod
     def of(
@@ -122,18 +120,27 @@ class FeedScan:
         parts = parse(objects, part_bytes).selectExpr(
             "*",
             f"filter(names, (name, index) -> {_is_extra('name')} AND {has_text}) AS text_extras",
-            "0L AS before",
+            "shiftleft(bigint(part), 32) AS before",
         )
         seen = Observation()
         parts = stage(parts.observe(seen, F.max("part").alias("last_part")), scratch)
-        return cls(_agree_across_parts(parts) if seen.get["last_part"] else parts)
+        is_split = bool(seen.get["last_part"])
+        return cls(_agree_across_parts(parts, scratch) if is_split else parts, is_split)
+
+    def numbered(self) -> FeedScan:
+        """Make line positions consecutive; otherwise they are in order but jump between parts."""
+        if not self.is_split:
+            return self
+        before = "sum(record_count) OVER (PARTITION BY path ORDER BY part) - record_count AS before"
+        offsets = self.parts.selectExpr("path", "part", before)
+        return replace(self, parts=lookup(self.parts.drop("before"), offsets, ["path", "part"]))
 
     @property
     def usable(self) -> DataFrame:
         return self.parts.where("problem IS NULL")
 
     def only(self, feed: str) -> FeedScan:
-        return FeedScan(self.parts.where(F.col("feed") == feed))
+        return replace(self, parts=self.parts.where(F.col("feed") == feed))
 
     def broken(self) -> DataFrame:
         """The `path`, `feed` and `status` of each file that cannot be loaded."""
@@ -177,7 +184,7 @@ class FeedScan:
             transform(names, (name, index) -> named_struct(
                 'column_name', name, 'index', index, 'is_text', array_contains(text_extras, name))),
             it -> {_is_extra("it.column_name")})""")
-        records = FeedScan(self.parts.withColumn("extras", extras))._records(
+        records = replace(self, parts=self.parts.withColumn("extras", extras))._records(
             {name: position(name) for name in (*KEY, STATE)}
         )
         return records.select("*", F.inline("extras")).select(
@@ -219,14 +226,25 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(added)))
 
 
-def _agree_across_parts(parts: DataFrame) -> DataFrame:
-    """Give every part its file's problem and text columns, and the count of records before it."""
-    earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("record_count").over(earlier), F.lit(0)).alias("before")
-    files = (
-        parts.select("path", "problem", F.explode_outer("text_extras").alias("name"))
+def _agree_across_parts(parts: DataFrame, scratch: Location | None) -> DataFrame:
+    """Let a problem or a text column that shows in one part count for all parts of the file.
+
+    Only the files whose parts disagree are joined back. They tend to be few enough to broadcast.
+    """
+    findings = parts.select("path", "problem", "text_extras").distinct()
+    disputed = (
+        findings.select("path", "problem", F.posexplode_outer("text_extras").alias("n", "name"))
         .groupBy("path")
-        .agg(F.max("problem").alias("problem"), F.collect_set("name").alias("text_extras"))
+        .agg(
+            F.max("problem").alias("file_problem"),
+            F.collect_set("name").alias("file_texts"),
+            F.expr("count_if(coalesce(n, 0) = 0) AS findings"),
+        )
+        .where("findings > 1")
     )
-    facts = lookup(parts.select("path", "part", before), files, ["path"])
-    return lookup(parts.drop("problem", "text_extras", "before"), facts, ["path", "part"])
+    settled = {
+        "problem": F.coalesce("file_problem", "problem"),
+        "text_extras": F.coalesce("file_texts", "text_extras"),
+    }
+    patched = lookup(parts, stage(disputed, scratch), ["path"])
+    return patched.withColumns(settled).select(parts.columns)

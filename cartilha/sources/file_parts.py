@@ -72,7 +72,7 @@ def _read_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
             yield (source.read_at(header_end, 0) + source.read_at(end - start, start),)
 
     inputs = ["uri", "header_end", "start", "end"]
-    parts = objects.expand_rows(objects.spread(ranges, "part"), read, inputs, "content binary")
+    parts = objects.expand_rows(objects.spread(ranges), read, inputs, "content binary")
     return parts.withColumn("text", csv_text.decode("content"))
 
 
@@ -81,10 +81,8 @@ def _record_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
     files = objects.expand_rows(
         objects.spread(files), lambda uri: [(len(_read_header(uri)),)], ["uri"], "header_end long"
     )
-    last_part = F.expr(f"(size - header_end) DIV {part_bytes}").cast("int")
-    blocks = files.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
     blocks = objects.expand_rows(
-        objects.spread(blocks, "part"),
+        objects.spread(objects.in_parts(files, part_bytes)),
         lambda uri, header_end, part: _examine(uri, header_end + part * part_bytes, part_bytes),
         ["uri", "header_end", "part"],
         "start long, end long, opens boolean, stays_open boolean, resume long",

@@ -94,4 +94,5 @@ class KeyedTable:
         return keep_last(numbered, self.keys, ["upsert"]).drop("upsert")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return lookup(stored, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+        unchanged = lookup(stored, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(changes)

@@ -4,6 +4,7 @@ Spark's own reader refuses a column that is an integer in one file and a double
 it cannot read files that a table holds as bytes. Here tasks read and cast each file with Arrow.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,16 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartilha.model import MAX_COLUMNS
 from cartilha.sources import objects
 
-MAX_COLUMNS = 2_000
+# A file is read by one task per this many bytes, which take its row groups in turn.
+PART_BYTES = 128 * 2**20
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _NUMBERS = _INTEGERS | {"float", "double"}
 
 
 def read_parquet_objects(
-    lake_objects: DataFrame, prefix: str, schema: str | None = None, lenient: bool = False
+    lake_objects: DataFrame,
+    prefix: str,
+    schema: str | None = None,
+    lenient: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Every row of the `.parquet` objects under `prefix`, after the `path` of its file.
 
@@ -33,24 +40,29 @@ def read_parquet_objects(
     files = objects.under(lake_objects, prefix, ".parquet")
     if not lenient and files.isEmpty():
         raise FileNotFoundError(f"There is no Parquet file under {prefix!r}")
-    files = files.select("path", objects.body_of(files))
+    files = files.select("path", "size", objects.body_of(files))
     columns = StructType.fromDDL(", ".join(filter(None, ["path string", schema or _widest(files)])))
     target = to_arrow_schema(columns)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, body in zip(*batch.columns, strict=True):
-                yield from _read_file(path.as_py(), body.as_py(), target)
+            for row in zip(*batch.columns, strict=True):
+                path, size, body, part = (cell.as_py() for cell in row)
+                turns = slice(part, None, max(math.ceil(size / part_bytes), 1))
+                yield from _read_row_groups(path, body, turns, target)
 
-    return objects.spread(files).mapInArrow(read, columns)
+    return objects.spread(objects.in_parts(files, part_bytes)).mapInArrow(read, columns)
 
 
-def _read_file(path: str, body: bytes | str, target: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_row_groups(
+    path: str, body: bytes | str, turns: slice, target: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     try:
         with objects.open_body(body) as source:
             file = pq.ParquetFile(source)
-            stored = [name for name in target.names[1:] if name in file.schema_arrow.names]
-            for batch in file.iter_batches(columns=stored, use_threads=False):
+            stored = sorted(set(target.names[1:]) & set(file.schema_arrow.names))
+            groups = list(range(file.num_row_groups))[turns]
+            for batch in file.iter_batches(row_groups=groups, columns=stored) if groups else ():
                 columns = [
                     batch[field.name] if field.name in stored else pa.nulls(len(batch))
                     for field in list(target)[1:]

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartilha.location import Location
-from cartilha.runtime import checkpoint, parallelism
+from cartilha.runtime import parallelism, stage
 
 _IN_FLIGHT = "._COPYING_"
 _CHUNK_BYTES = 2**20
@@ -63,7 +63,7 @@ def list_objects(root: Location, folder: str = "") -> DataFrame:
     files = _open_folders(entries, recursive=True).where("size IS NOT NULL")
     path = F.substr("uri", F.lit(len(root.uri) + 2)).alias("path")
     modified_at = F.timestamp_micros("micros").alias("modified_at")
-    return checkpoint(files.select(path, modified_at, "size", "uri"))
+    return stage(files.select(path, modified_at, "size", "uri"))
 
 
 def copy_objects(objects: DataFrame, root: Location, destination: str) -> DataFrame:
@@ -102,8 +102,8 @@ def compare_with_stored(objects: DataFrame, root: Location, destination: str) ->
                 same_digest = stored_digest
         yield stored_size, same_digest
 
-    inputs = [body_of(objects), destination, "size"]
-    return expand_rows(spread(objects), compare, inputs, "previous_bytes bigint, same_sha256 string")
+    adds = "previous_bytes bigint, same_sha256 string"
+    return expand_rows(spread(objects), compare, [body_of(objects), destination, "size"], adds)
 
 
 def with_content(objects: DataFrame) -> DataFrame:
@@ -121,11 +121,18 @@ def with_digest(objects: DataFrame) -> DataFrame:
     return read_bodies(objects, lambda body: [(_digest(body),)], "sha256 string")
 
 
-def spread(objects: DataFrame, *also_by: str) -> DataFrame:
+def in_parts(objects: DataFrame, part_bytes: int) -> DataFrame:
+    """Each object once per `part_bytes` of its size, numbered as `part`, for a task each."""
+    last_part = f"int(greatest(size - 1, 0) DIV {part_bytes})"
+    return objects.withColumn("part", F.expr(f"explode(sequence(0, {last_part}))"))
+
+
+def spread(objects: DataFrame) -> DataFrame:
     """Deal rows that only point at their bytes over all cores, however small the rows are."""
     if body_of(objects) == "content":
         return objects
-    return objects.repartition(parallelism(objects.sparkSession), "uri", *also_by)
+    unit = [name for name in ("uri", "part") if name in objects.columns]
+    return objects.repartition(parallelism(objects.sparkSession), *unit)
 
 
 def read_bodies(

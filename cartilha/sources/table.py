@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from cartilha.location import Location
 from cartilha.operators.columns import has_columns
-from cartilha.runtime import checkpoint, tuned
+from cartilha.operators.ordering import sort_evenly
+from cartilha.runtime import checkpoint, stage, tuned
 from cartilha.sources.mixed_parquet import read_parquet_objects
 from cartilha.sources.objects import list_objects
 
@@ -87,14 +88,14 @@ class Table:
         except FileNotFoundError:
             return self.spark.createDataFrame([], schema or StructType()).limit(0)
 
-    def write(self, rows: DataFrame, order_by: Order = ()) -> int:
+    def write(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` holds, leave all others, and count the rows.
 
         Rows without the partition columns replace the whole table with plain files, unless it is
         partitioned already; then they go to the partitions for null.
         """
         self.recover()
-        return self._overwrite(rows, order_by)
+        return self._overwrite(rows)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and return the table as it is stored afterwards."""
@@ -102,11 +103,12 @@ class Table:
         return self.read_or_empty(rows.schema).select(rows.columns)
 
     def publish(self, rows: DataFrame, order_by: Order = ()) -> int:
-        """As `write`, but no rows leave the earlier version in place."""
+        """As `write`, in the given order. Without rows, the earlier version stays in place."""
+        self.recover()
         if order_by:
             # The test for rows, the sampling for the sort and the sort would each compute them.
             rows = checkpoint(rows)
-        return 0 if rows.isEmpty() else self.write(rows, order_by)
+        return 0 if rows.isEmpty() else self._overwrite(rows, order_by)
 
     def rewrite(self, rows: DataFrame, order_by: Order = ()) -> int:
         """As `write`, for rows derived from the table itself. Call `recover` before reading it.
@@ -125,6 +127,11 @@ class Table:
         file_system.delete(folder, True)
         return count
 
+    def harmonize(self) -> int:
+        """Rewrite all files with one schema and in as few files as their size allows."""
+        self.recover()
+        return self.rewrite(self.read())
+
     def recover(self) -> None:
         """Finish a rewrite that an earlier run left half done."""
         for ready in self._pending.glob("*/_READY"):
@@ -160,7 +167,7 @@ class Table:
             folder = F.regexp_extract("path", f"(?:^|/){name}=([^/]*)/", 1)
             value = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
             rows = rows.withColumn(name, F.nullif(value, F.lit(_NULL_PARTITION)).try_cast(type_))
-        return rows.drop("path")
+        return stage(rows.drop("path"))
 
     def _overwrite(self, rows: DataFrame, order_by: Order = ()) -> int:
         by = list(self.partitions)
@@ -168,15 +175,17 @@ class Table:
         if keep_others:
             absent = [name for name in by if name not in rows.columns]
             rows = rows.withColumns({n: F.lit(None).cast(self.partitions[n]) for n in absent})
-        if by and has_columns(rows, by):
+        if not has_columns(rows, by):
+            by = []
+        if by:
             # Gathers small partitions into one file each and spreads large ones over many tasks.
-            rows, settings = rows.hint("rebalance", *by), _WRITE_SETTINGS
-        else:
-            rows, by, settings = rows.orderBy(*order_by) if order_by else rows, [], {}
+            rows = rows.hint("rebalance", *by)
+        elif order_by:
+            rows = sort_evenly(rows, order_by)
 
         written = Observation()
         writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(by)
         writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        with tuned(rows.sparkSession, settings):
+        with tuned(rows.sparkSession, _WRITE_SETTINGS if by else {}):
             writer.save(self.location.uri, self.format, "overwrite", **_FORMAT_OPTIONS[self.format])
         return written.get["rows"]

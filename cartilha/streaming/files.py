@@ -53,7 +53,8 @@ def file_cleaning(lake_objects: DataFrame, lake: Lake) -> StreamJob:
     """Clean each feed file as it appears. Files are cleaned alone, so no state is needed."""
     table = AppendTable(lake.root / f"{SILVER}arquivos_limpos", StructType.fromDDL(_CLEANED))
     rejects = rejected_files(lake)
-    rules = CleaningRules(["measure_value"], [NAME, STATE], ("feed", SRC_FILE), null_is_missing=False)
+    scope = ("feed", SRC_FILE)
+    rules = CleaningRules(["measure_value"], [NAME, STATE], scope, null_is_missing=False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         positions = {name: position(name) for name in (*KEY, NAME, STATE)}

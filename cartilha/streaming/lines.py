@@ -73,7 +73,8 @@ def state_trend(lines: DataFrame, lake: Lake) -> StreamJob:
     stored = Table(lake.gold("evolucao_atual_uf").location, _BY_YEAR)
 
     def summarize(latest: DataFrame) -> DataFrame:
-        return latest.groupBy(STATE, YEAR).agg(*rate_summary(), F.count("*").alias("qtd_municipios"))
+        municipalities = F.count("*").alias("qtd_municipios")
+        return latest.groupBy(STATE, YEAR).agg(*rate_summary(), municipalities)
 
     def write_batch(batch: DataFrame, _: int) -> None:
         with short_lived_folder(lake.spark) as scratch:

@@ -15,7 +15,8 @@ from cartilha.sources.inputs import SCHEMAS
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
 CODES = [f"{number:07}" for number in range(100_001, 100_031)]
-ODD_CODES = [None, "", "NA", " NA", " ", " 0100001", "0100002\xa0", "0100003\n", "123456", "12A4567"]
+PADDED_CODES = [" 0100001", "0100002\xa0", "0100003\n"]
+ODD_CODES = [None, "", "NA", " NA", " ", *PADDED_CODES, "123456", "12A4567"]
 STATES = ["SP"] * 6 + ["RJ"] * 4 + ["AC", "sp", "SP ", "01", "a/b=%20", "NAO_INFORMADO", None]
 NAMES = ["São Paulo", "SÃO PAULO", "Águas; sede", 'A "Velha"', "Z", "𝔸", "￮", "", "n/a", None]
 YEARS = ["2021", "2022", "2023"] * 6 + ["2025", "2023.0", "\t2022", "2022.9", "2.023e3"]
@@ -58,7 +59,8 @@ def write_table(folder: Path, name: str, rows: list[tuple], part: int = 0) -> No
     """Add one Parquet file to the named input table."""
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[type_]) for column, type_ in columns])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
 
@@ -101,7 +103,10 @@ def write_tables(folder: Path) -> None:
         "literacy_history": _history(chance),
         "municipality_profiles": _profiles(chance),
         "state_regions": [
-            ("SP", "Um", "Sul"), ("RJ", "Dois", "Sul"), ("AC", "Três", "Norte"), ("XX", "-", "Oeste")
+            ("SP", "Um", "Sul"),
+            ("RJ", "Dois", "Sul"),
+            ("AC", "Três", "Norte"),
+            ("XX", "Sem dados", "Oeste"),
         ],
         "source_archives": _archives(chance),
         "landing_files": _dated(chance, _landing_files()),
@@ -163,14 +168,16 @@ def _lines(chance: random.Random, prefix: str, numbers: int) -> list[tuple]:
 
 def _history(chance: random.Random) -> list[tuple]:
     def percent() -> float | None:
-        return chance.choice([chance.randrange(401) / 4] * 9 + [None, 0.0, 100.0, 50.0, -1.0, 150.0])
+        usual = chance.randrange(401) / 4
+        return chance.choice([usual] * 9 + [None, 0.0, 100.0, 50.0, -1.0, 150.0])
 
     rows = []
     for _ in range(260):
         code = chance.choice([*CODES, None, " 0100001", "0100003\n", "12"])
         year = chance.choice([2015, 2017, 2018, 2019, 2020, 2021, 2022] * 3 + [None])
         pupils = chance.choice([None, 0, -5, 10, 200, 3000])
-        row = (code, chance.choice(NAMES), chance.choice(STATES), year, percent(), percent(), pupils)
+        name, state = chance.choice(NAMES), chance.choice(STATES)
+        row = (code, name, state, year, percent(), percent(), pupils)
         rows += [(*row, START + timedelta(days=chance.randrange(2)))] * chance.choice([1] * 7 + [2])
     return rows
 
@@ -205,7 +212,7 @@ def _archives(chance: random.Random) -> list[tuple]:
         (targets, sound[:-30]),
         (targets, b""),
     ]
-    return [(n, feed, "d.zip", _time(chance), content) for n, (feed, content) in enumerate(archives)]
+    return [(n, feed, "d.zip", _time(chance), body) for n, (feed, body) in enumerate(archives)]
 
 
 def _landing_files() -> dict[str, bytes]:

@@ -137,7 +137,8 @@ def archive_members(archives: Iterable[dict]) -> list[dict]:
     for archive in archives:
         try:
             with zipfile.ZipFile(io.BytesIO(archive["content"])) as opened:
-                found = [(it.filename, opened.read(it)) for it in opened.infolist() if not it.is_dir()]
+                files = [it for it in opened.infolist() if not it.is_dir()]
+                found = [(it.filename, opened.read(it)) for it in files]
         except zipfile.BadZipFile:
             members.append({**archive, "name": None, "path": None, "content": None})
             continue
@@ -179,7 +180,10 @@ def _read(path: str, feed: str, text: str) -> FeedFile:
 def _filled(records: list[dict], name: str) -> list[float | None]:
     states = grouped(records, lambda record: present(record.get("uf")))
     by_state = {uf: median(number(it[name]) for it in rows) for uf, rows in states.items() if uf}
-    so_far = [number(it[name]) if present(it[name]) else by_state.get(it.get("uf")) for it in records]
+    so_far = [
+        number(record[name]) if present(record[name]) else by_state.get(record.get("uf"))
+        for record in records
+    ]
     overall = median(so_far)
     return [
         overall if value is None and not present(record[name]) else value

@@ -1,11 +1,13 @@
 import hashlib
 import json
+import zipfile
 
 import pytest
 
 from cartilha.location import Location
 from cartilha.plans import bronze
 from cartilha.queries.bronze import land_archives
+from cartilha.sources import archives
 from cartilha.sources.objects import list_objects
 from tests import awkward, brute_force
 from tests.awkward import read_files, write_files, zipped
@@ -23,8 +25,8 @@ def manifest_lines(lake_dir) -> list[str]:
 
 def test_every_archive_member_is_accounted_for(spark, awkward_dir):
     def describe(member: dict) -> tuple:
-        content = member["content"]
-        facts = [None] * 2 if content is None else [len(content), hashlib.sha256(content).hexdigest()]
+        body = member["content"]
+        facts = [None, None] if body is None else [len(body), hashlib.sha256(body).hexdigest()]
         names = [member[key] for key in ("archive_id", "fonte", "name", "path")]
         return (*names, *facts, member["status"])
 
@@ -46,10 +48,31 @@ def test_members_land_byte_for_byte_and_only_inside_bronze(lake, lake_dir, tmp_p
     assert list(tmp_path.rglob("out.csv")) == [lake_dir / "bronze/feed/out.csv"]
     assert_same_rows(
         report.where("status <> 'LANDED'").select("member_name", "status"),
-        [("d/..", "FAILED"), ("x/y.csv", "COLLISION"), ("z/y.csv", "COLLISION"), (None, "UNREADABLE")],
+        [
+            ("d/..", "FAILED"),
+            ("x/y.csv", "COLLISION"),
+            ("z/y.csv", "COLLISION"),
+            (None, "UNREADABLE"),
+        ],
     )
 
 
+def test_a_large_archive_is_shared_among_tasks_and_fails_as_a_whole(lake, lake_dir, tmp_path):
+    members = {f"{n}.csv": f"member {n};".encode() * 9 for n in range(20)}
+    sound = zipped(members, zipfile.ZIP_STORED)
+    # Deliberately corrupted in one member, which only one of the tasks reads.
+    downloads = write_files(tmp_path / "in", {"a": sound, "b": sound.replace(b"r 17;", b"r 71;")})
+    found = list_objects(Location.of(lake.spark, downloads)).withColumnRenamed("path", "archive_id")
+
+    listed = archives.list_members(found, part_bytes=300)
+    chosen = listed.where("error IS NULL").selectExpr("*", "member_name AS destination")
+
+    assert [row.member_name for row in listed.where("archive_id = 'b'").collect()] == [None]
+    assert chosen.select("part").distinct().count() > 5
+    assert archives.store_members(found, chosen, lake.root).collect() == []
+    assert read_files(lake_dir) == members
+
+
 def test_ingestion_copies_only_what_is_new_or_changed(lake, lake_dir, tmp_path):
     files = {"a/b/c/d/feed/revisão.csv": b"one", "feed/_empty.xlsx": b"", "feed/notes.txt": b"x"}
     drop = write_files(tmp_path / "drop", files)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.model import INDICATORS, NAME, PUPILS, RATE, REMARK, STATE
+from cartilha.model import INDICATORS, KEY, LINE, NAME, PUPILS, RATE, REMARK, STATE
 from cartilha.operators import cleaning
 from cartilha.operators.cleaning import CleaningRules
 from cartilha.operators.integrate import join_feeds, with_target_gap
@@ -13,8 +13,7 @@ from tests.compare import assert_same_rows
 
 def lines_of(spark, *cells: tuple):
     rows = [("f.csv", place, *line) for place, line in enumerate(cells, 1)]
-    schema = f"src_file string, src_pos long, co_municipio string, ano string, uf string, {RATE} string"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, [*LINE, *KEY, STATE, RATE])
 
 
 @pytest.mark.parametrize("task_lines", [0, 50])
@@ -53,7 +52,8 @@ def test_only_missing_cells_are_filled(spark, lake):
 
 def test_columns_of_both_feeds_get_suffixes_that_are_free(spark):
     shared = "'1' AS co_municipio, 2023 AS ano, 'SP' AS uf, 1 AS rede"
-    joined = join_feeds(spark.sql(f"SELECT {shared}, 2 AS rede_meta"), spark.sql(f"SELECT {shared}"))
+    rates, targets = spark.sql(f"SELECT {shared}, 2 AS rede_meta"), spark.sql(f"SELECT {shared}")
+    joined = join_feeds(rates, targets)
     assert joined.columns[2:] == ["uf", "rede_indicador", "rede_meta", "rede_meta_meta"]
 
 

@@ -108,7 +108,7 @@ def test_all_checks_pass(built):
 
 
 def test_sql_results_get_folders_of_their_own(spark, built):
-    statement = "SELECT uf, UF, NULL, count(*) FROM alfabetizacao_integrado GROUP BY 1, 2 ORDER BY 1"
+    statement = "SELECT uf, UF, NULL, count(*) FROM alfabetizacao_integrado GROUP BY 1 ORDER BY 1"
     first, second = (serving.export_sql(Lake(spark, built), statement, "built") for _ in range(2))
     expected = [("AC", "AC", None, 1), ("RJ", "RJ", None, 2), ("SP", "SP", None, 4)]
     assert first.location != second.location

@@ -4,6 +4,7 @@ import pytest
 
 from cartilha.analytics import layouts
 from cartilha.location import Location
+from cartilha.model import KEY
 from cartilha.queries import feed_files, silver
 from cartilha.sources.feed_files import FeedScan, parse, position, screen
 from cartilha.sources.objects import list_objects, with_content
@@ -88,11 +89,12 @@ def test_column_types(spark, data_dir, files):
 def test_layouts(spark, data_dir, files):
     objects = {item["path"]: item for item in awkward.read_table(data_dir, "lake_objects")}
     with_header = [file for file in files if file.headers]
+    by_layout = brute_force.grouped(with_header, lambda file: (file.feed, *file.names))
     expected = []
-    for (feed, *names), users in brute_force.grouped(with_header, lambda f: (f.feed, *f.names)).items():
+    for (feed, *names), users in by_layout.items():
         times = [objects[file.path]["modified_at"] for file in users]
         size = sum(len(objects[file.path]["content"]) for file in users)
-        has = [set(it) <= set(names) for it in (KNOWN[:4:3], ["uf"], [brute_force.MEASURES[feed]])]
+        has = [set(it) <= set(names) for it in (KEY, ["uf"], [brute_force.MEASURES[feed]])]
         expected.append((feed, ";".join(names), len(users), size, min(times), max(times), *has))
     assert_same_rows(feed_files.header_layouts(spark, data_dir), expected)
 
@@ -121,7 +123,7 @@ def test_files_cut_into_parts_read_as_whole_files_do(spark, tmp_path, body):
     assert_same_rows(screen(parse(objects, part_bytes=16)), expected_screening(whole))
     assert_same_rows(layouts.cleaned_extras(scan), expected_extras(whole))
     assert_same_rows(
-        scan.lines({name: position(name) for name in ("co_municipio", "ano", "a")}),
+        scan.numbered().lines({name: position(name) for name in ("co_municipio", "ano", "a")}),
         [
             (file.feed, file.path, place, record["co_municipio"], record["ano"], record.get("a"))
             for file in whole

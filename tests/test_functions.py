@@ -22,8 +22,8 @@ def assert_maps(spark, function, cases: dict, type_: str = "string") -> None:
 
 def test_numbers_are_finite_decimals_only(spark):
     good = {"70.25": 70.25, "\t7.\xa0": 7.0, "-.5": -0.5, "+1E2": 100.0, "1" + "0" * 120: 1e120}
-    bad = dict.fromkeys([None, "", " ", ".", "85,5", "1d", "NaN", "inf", "0x1A", "1e999", "9" * 400])
-    assert_maps(spark, cells.number, good | bad)
+    bad = [None, "", " ", ".", "85,5", "1d", "NaN", "inf", "0x1A", "1e999", "9" * 400]
+    assert_maps(spark, cells.number, good | dict.fromkeys(bad))
 
 
 def test_decimal_comma_is_an_option(spark):

@@ -8,7 +8,7 @@ from tests.awkward import read_files
 from tests.compare import assert_same_rows
 
 
-def test_an_empty_dataset_leaves_the_published_one_alone(spark, awkward_dir, lake, lake_dir, caplog):
+def test_an_empty_dataset_spares_the_published_one(spark, awkward_dir, lake, lake_dir, caplog):
     silver, datasets = history(spark, awkward_dir), [gold.MUNICIPALITY_YEAR, gold.TARGET_COMPARISON]
     gold.publish(silver, lake, datasets)
     before = read_files(lake_dir / "gold/comparacao_meta_resultado")
@@ -41,7 +41,8 @@ def test_a_refreshed_trend_equals_a_full_rebuild(spark, awkward_dir, lake):
 
 def test_sorted_datasets_come_back_in_order_from_many_files(spark, awkward_dir, settings):
     settings({"spark.sql.files.maxRecordsPerFile": "7"})
-    for query, key in ((gold_target_comparison, GAP), (gold_municipality_ranking, gold.NATIONAL_RANK)):
+    orders = {gold_target_comparison: GAP, gold_municipality_ranking: gold.NATIONAL_RANK}
+    for query, key in orders.items():
         values = [row[key] for row in query(spark, awkward_dir).collect()]
         known = sorted(value for value in values if value is not None)
         assert None in values

@@ -74,7 +74,8 @@ def test_like_for_like_trend_matches_a_fit_on_dummies(spark, awkward_dir):
 
 
 def test_like_for_like_trend_needs_a_chain_to_the_latest_year(spark):
-    rows = [("z", 2019, 9.0), ("a", 2020, 1.0), ("a", 2021, 3.0), ("b", 2021, 7.0), ("b", 2022, 8.0)]
+    chain = [("a", 2020, 1.0), ("a", 2021, 3.0), ("b", 2021, 7.0), ("b", 2022, 8.0)]
+    rows = [("z", 2019, 9.0), *chain]
     trend = like_for_like.adjusted_trend(spark.createDataFrame(rows, SILVER))
     expected = [(2019, None), (2020, 5.0), (2021, 7.0), (2022, 8.0)]
     assert_same_rows(trend.select("ano", "adjusted_mean"), expected)

@@ -63,6 +63,7 @@ def test_a_hot_value_is_split_when_it_is_ranked(skewed, settings, executed_plan)
 def test_partition_filters_reach_the_scan(spark, awkward_dir, lake, executed_plan):
     lake.silver.write(history(spark, awkward_dir))
     silver = lake.silver.read()
-    assert re.search(r"PartitionFilters: \[[^\]]*= 2022", executed_plan(gold.target_comparison(silver)))
+    latest_year = executed_plan(gold.target_comparison(silver))
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2022", latest_year)
     touched = lake.silver.in_partitions_of(silver, spark.sql("SELECT 2021 AS ano, 'SP' AS uf"))
     assert "PartitionFilters: []" not in executed_plan(touched)

@@ -28,6 +28,7 @@ STATEMENTS = {
     bronze.ingest_bronze: bronze_sql.INGESTED_FILES,
     bronze.resume_bronze_ingest: bronze_sql.INGESTION_OUTCOMES,
     bronze.reconcile_manifests: bronze_sql.RECONCILED_RECORDS,
+    bronze.lake_storage_tiers: bronze_sql.STORAGE_TIERS,
     feed_files.route_feed_files: feed_files_sql.ROUTED_FILES,
     feeds.clean_indicators: feeds_sql.CLEANED_INDICATORS,
     feeds.clean_targets: feeds_sql.CLEANED_TARGETS,

@@ -14,6 +14,7 @@ from cartilha.queries.tables import target_lines
 from cartilha.sources.inputs import follow
 from cartilha.streaming import files, lines
 from tests import awkward, brute_force
+from tests.brute_force import MEASURES
 from tests.compare import assert_matches_sql, assert_same_rows
 
 DELIVERIES = 3
@@ -87,7 +88,7 @@ def test_bronze_ingestion(replay, awkward_dir, lake_dir):
 def test_file_cleaning(replay, awkward_dir, lake):
     found = brute_force.feed_files(awkward.read_table(awkward_dir, "lake_objects"))
     expected = [
-        (it.feed, it.path, *key, *map(row.get, ("no_municipio", "uf", brute_force.MEASURES[it.feed])))
+        (it.feed, it.path, *key, *map(row.get, ("no_municipio", "uf", MEASURES[it.feed])))
         for it in found
         for key, row in it.cleaned().items()
     ]

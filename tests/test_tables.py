@@ -1,15 +1,19 @@
+import io
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from cartilha.queries.silver import read_mixed_silver_files
+from cartilha.queries.silver import harmonize_silver_files, read_mixed_silver_files
 from cartilha.sources import catalog
 from cartilha.sources.keyed_table import KeyedTable
 from cartilha.sources.mixed_parquet import read_parquet_objects
 from cartilha.sources.objects import list_objects
 from cartilha.sources.table import Table
-from tests.awkward import parquet_bytes, read_files, write_files
+from tests.awkward import parquet_bytes, read_files, read_table, write_files
 from tests.compare import assert_same_rows
 
 SCHEMA = "n int, ano int, uf string"
@@ -95,6 +99,28 @@ def test_mixed_silver_files_keep_their_own_values(spark, awkward_dir):
     )
 
 
+def test_harmonized_silver_has_the_rows_of_the_mixed_files(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    found = harmonize_silver_files(spark, data_dir)
+    expected = [
+        [row.get(name) for name in found.columns]
+        for item in read_table(data_dir, "lake_objects")
+        if item["path"].startswith("silver/") and item["path"].endswith(".parquet")
+        for row in pq.read_table(io.BytesIO(item["content"])).to_pylist()
+    ]
+    for row in expected:
+        row[4:6] = [None if measure is None else float(measure) for measure in row[4:6]]
+    assert_same_rows(found, expected)
+
+
+def test_row_groups_of_a_large_file_are_each_read_once(lake, lake_dir):
+    lake_dir.mkdir()
+    pq.write_table(pa.table({"n": range(100)}), lake_dir / "large.parquet", row_group_size=30)
+    for part_bytes in (50, 700):
+        found = read_parquet_objects(list_objects(lake.root), "", "n int", part_bytes=part_bytes)
+        assert sorted(row.n for row in found.collect()) == list(range(100))
+
+
 def test_reading_parquet_objects_fails_clearly(lake, lake_dir):
     write_files(lake_dir, {"silver/cut.parquet": parquet_bytes(n=[1])[:-4]})
     objects = list_objects(lake.root)
@@ -111,9 +137,10 @@ def test_upserts_are_visible_before_and_after_compaction(lake, rows):
     table = KeyedTable(Table(lake.root / "t", {"ano": "int"}), ["ano", "uf"], first.schema, slots=2)
     table.upsert(first)
     expected = {row[1:]: tuple(row) for row in first.collect()}
-    for change in [(1, 2022, None), (2, 2022, None), (3, 2023, "SP"), (4, 2022, None), (5, 2023, "RJ")]:
-        table.upsert(rows(change))
-        expected[change[1:]] = change
+    keys = [(2022, None), (2022, None), (2023, "SP"), (2022, None), (2023, "RJ")]
+    for number, key in enumerate(keys, 1):
+        expected[key] = (number, *key)
+        table.upsert(rows(expected[key]))
         assert_same_rows(table.read(), expected.values())
     table.compact()
     assert_same_rows(table.table.read().select(first.columns), expected.values())
@@ -121,7 +148,8 @@ def test_upserts_are_visible_before_and_after_compaction(lake, rows):
 
 def test_registering_again_picks_up_partitions_and_columns(spark, lake, rows):
     catalog.create_database(spark, "again")
-    loads = [rows((1, 2022, "SP")), rows((2, 2023, "sp")), rows((3, None, None)).selectExpr("*", "7 x")]
+    wider = rows((3, None, None)).withColumn("x", F.lit(7))
+    loads = [rows((1, 2022, "SP")), rows((2, 2023, "sp")), wider]
     for count, load in enumerate(loads, 1):
         lake.silver.write(load)
         catalog.register_table(lake.silver, "again", "silver")
