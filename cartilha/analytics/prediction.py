@@ -28,7 +28,7 @@ from cartilha.model import (
 )
 from cartilha.operators.ordering import average_rank, with_rank
 from cartilha.operators.years import latest_year, timeline, yearly_rates
-from cartilha.runtime import checkpoint
+from cartilha.runtime import checkpoint, new_id
 
 log = logging.getLogger(__name__)
 
@@ -148,16 +148,18 @@ def _train(examples: DataFrame, family: str, lake: Lake, name: str) -> Model | N
         return None
     estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
     model = estimator.fit(_as_vectors(training))
-    model.write().overwrite().save(_model_folder(lake, name))
+    version = lake.root / "models" / name / new_id()
+    model.save(version.uri)
+    (version / "_COMPLETE").touch()
     return model
 
 
 def _load(lake: Lake, name: str) -> Model:
-    return Model.load(_model_folder(lake, name))
-
-
-def _model_folder(lake: Lake, name: str) -> str:
-    return (lake.root / "models" / name).uri
+    """The newest version that was saved in full."""
+    saved = (lake.root / "models" / name).glob("*/_COMPLETE")
+    if not saved:
+        raise FileNotFoundError(f"No {name} model has been trained in {lake.root}")
+    return Model.load(max(mark.parent.uri for mark in saved))
 
 
 def _score(examples: DataFrame, model: Model | None) -> DataFrame:

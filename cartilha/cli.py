@@ -4,12 +4,14 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from cartilha.lake import Lake
+from cartilha.lake import BRONZE, Lake
+from cartilha.location import Location
 from cartilha.model import TARGET
 from cartilha.operators.cleaning import latest_measures
 from cartilha.plans import bronze, end_to_end, gold, quality, serving, silver
 from cartilha.runtime import build_session
 from cartilha.sources.inputs import follow, load
+from cartilha.sources.objects import follow_objects
 from cartilha.streaming import files, lines
 from cartilha.streaming.job import StreamJob
 
@@ -20,8 +22,6 @@ INPUT_MISSING = 2
 
 # Each stream's job and the input tables that it follows.
 _STREAMS = {
-    "bronze-ingestion": (files.bronze_ingestion, ["landing_files"]),
-    "file-cleaning": (files.file_cleaning, ["lake_objects"]),
     "latest-indicators": (lines.latest_indicators, ["indicator_lines"]),
     "state-trend": (lines.state_trend, ["indicator_lines"]),
     "integrated-feeds": (lines.integrated_feeds, ["indicator_lines", "target_lines"]),
@@ -108,15 +108,29 @@ def _run(lake: Lake, args: argparse.Namespace) -> int:
     return _verdict(gate) if gate else 0
 
 
+def _watch_drop(lake: Lake, args: argparse.Namespace) -> None:
+    """Ingest files as they appear in a drop folder, keeping the newest edition of each."""
+    dropped = follow_objects(Location.of(lake.spark, args.drop_folder))
+    _keep_current(files.bronze_ingestion(dropped, lake), args.every)
+
+
+def _watch_bronze(lake: Lake, args: argparse.Namespace) -> None:
+    """Clean each feed file as it appears in Bronze."""
+    _keep_current(files.file_cleaning(follow_objects(lake.root, BRONZE), lake), args.every)
+
+
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
-    """Keep a table current from the input tables of a folder."""
+    """Keep a table current as lines are added to the feed tables of a folder."""
     build, followed = _STREAMS[args.name]
     inputs = [follow(lake.spark, args.tables, name) for name in followed]
     if build is lines.below_target_alerts:
         inputs.append(latest_measures(load(lake.spark, args.tables, "target_lines"), TARGET))
-    job: StreamJob = build(*inputs, lake)
-    if args.every:
-        job.start(args.every).awaitTermination()
+    _keep_current(build(*inputs, lake), args.every)
+
+
+def _keep_current(job: StreamJob, every: str | None) -> None:
+    if every:
+        job.start(every).awaitTermination()
     else:
         job.catch_up()
 
@@ -137,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
 
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", default=serving.DATABASE, help="catalog database")
+    interval = argparse.ArgumentParser(add_help=False)
+    interval.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     cleaning = argparse.ArgumentParser(add_help=False)
     for flag, purpose in {
         "--whole-feed": "clean each feed as a whole, so that later files win",
@@ -146,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         cleaning.add_argument(flag, action="store_true", help=purpose)
 
     def add(command: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        name, purpose = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose, parents=options)
         added.set_defaults(command=command)
         return added
@@ -168,8 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--layers", nargs="+", choices=end_to_end.LAYERS, default=end_to_end.LAYERS)
     run.add_argument("--run-id", help="give the id of a stopped run to resume it")
 
-    stream = add(_stream)
+    add(_watch_drop, interval).add_argument("drop_folder")
+    add(_watch_bronze, interval)
+    stream = add(_stream, interval)
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("tables", help="folder that holds the input tables")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("tables", help="folder that holds the feed tables")
     return parser

@@ -23,7 +23,7 @@ class Lake:
     gold/NAME             analytical datasets
     reports/NAME          what each job rejected, removed or checked on its last run
     results/ID            saved results of SQL statements
-    models/NAME           trained models
+    models/NAME/ID        every trained version of each model
     runs/ID               progress of end-to-end runs
     checkpoints/NAME      progress and state of streams
     """

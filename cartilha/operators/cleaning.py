@@ -16,8 +16,11 @@ from cartilha.operators import impute
 from cartilha.operators.keys import keep_last, lookup
 from cartilha.runtime import parallelism, stage
 
-# Files up to this many lines are cleaned within one task; longer ones are spread over many.
-TASK_LINES = 500_000
+# A file is cleaned within one task unless it would hold the others up by having more than twice
+# a task's share of all lines. Below the first number that is never worth splitting for, and above
+# the second a file is always split, which bounds what a task keeps in memory for its medians.
+MIN_TASK_LINES = 200_000
+MAX_TASK_LINES = 2_000_000
 
 VALID = "line:valid"
 _GROUP = "line:state"
@@ -33,6 +36,7 @@ class CleaningRules:
         scope the feed is cleaned as a whole, and the greatest file name wins.
     decimal_comma: also accept `85,5` as a number.
     null_is_missing: turn off where null means that the file has no such column, which stays null.
+    task_lines: the most lines of one scope that a single task may be given.
     """
 
     numbers: Sequence[str]
@@ -40,7 +44,7 @@ class CleaningRules:
     scope: Sequence[str] = (SRC_FILE,)
     decimal_comma: bool = False
     null_is_missing: bool = True
-    task_lines: int = TASK_LINES
+    task_lines: int = MAX_TASK_LINES
 
     @property
     def columns(self) -> list[str]:
@@ -81,12 +85,12 @@ def review(lines: DataFrame, rules: CleaningRules, sizes: DataFrame | None = Non
     that fit a task take a single shuffle for all steps. Any larger scope is shuffled by key and
     filled from value counts.
     """
-    scope = list(rules.scope)
+    scope, tasks = list(rules.scope), parallelism(lines.sparkSession)
     state = cells.present(STATE) if STATE in lines.columns else F.lit(None).cast("string")
     lines = lines.select(*rules.columns, state.alias(_GROUP))
 
     def in_one_task_each(small: DataFrame) -> DataFrame:
-        kept = deduplicate(small.repartition(parallelism(small.sparkSession), *scope), rules)
+        kept = deduplicate(small.repartition(tasks, *scope), rules)
         return impute.fill_small_scopes(kept, rules.numbers, scope, _GROUP)
 
     def over_many_tasks(large: DataFrame) -> DataFrame:
@@ -96,10 +100,11 @@ def review(lines: DataFrame, rules: CleaningRules, sizes: DataFrame | None = Non
     if not scope:
         return over_many_tasks(lines)
     sizes = lines.groupBy(scope).count() if sizes is None else sizes
-    oversized = sizes.where(f"count > {rules.task_lines}").select(scope)
-    if oversized.isEmpty():
+    total, longest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    limit = min(max(2 * total // tasks, MIN_TASK_LINES), rules.task_lines)
+    if longest <= limit:
         return in_one_task_each(lines)
-    oversized = stage(oversized)
+    oversized = stage(sizes.where(f"count > {limit}").select(scope))
     return in_one_task_each(lookup(lines, oversized, scope, "left_anti")).unionByName(
         over_many_tasks(lookup(lines, oversized, scope, "left_semi"))
     )

@@ -1,12 +1,11 @@
 """All layers in order, from downloaded archives to the quality report."""
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 
 from cartilha.lake import Lake
 from cartilha.plans import gold, quality, serving, silver
-from cartilha.runtime import utc_now
+from cartilha.runtime import new_id
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,7 @@ def run(
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {', '.join(LAYERS)}")
-    run_id = run_id or f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_id = run_id or new_id()
     log.info("Run %s on %s", run_id, lake.root)
 
     def once(layer: str, work: Callable[[], object]) -> None:

@@ -1,7 +1,6 @@
 """Serving: Silver and Gold as catalog tables, and SQL over them."""
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from cartilha.functions.names import free_name
 from cartilha.lake import SILVER_TABLE, Lake
 from cartilha.location import Location
 from cartilha.plans import gold
-from cartilha.runtime import concurrently, tuned, utc_now
+from cartilha.runtime import concurrently, new_id, tuned
 from cartilha.sources import catalog
 from cartilha.sources.table import LISTING_SETTINGS, Table
 
@@ -42,7 +41,7 @@ def register_tables(
     def register(name: str) -> None:
         catalog.register_table(tables[name], database, name, schemas.get(name))
 
-    catalog.create_database(lake.spark, database)
+    catalog.create_database(database, lake.root / "warehouse")
     concurrently(lake.spark, register, names)
     log.info("Registered in %s: %s", database, ", ".join(names) or "nothing")
     return names
@@ -50,7 +49,7 @@ def register_tables(
 
 def export_sql(lake: Lake, statement: str, database: str = DATABASE) -> Export:
     """Run a query over the registered tables and save its result in a new folder."""
-    table = Table(lake.root / "results" / f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+    table = Table(lake.root / "results" / new_id())
     with tuned(lake.spark, LISTING_SETTINGS):
         saved = table.store(_storable(catalog.query_in(lake.spark, database, statement)))
     log.info("Saved the result in %s", table.location)

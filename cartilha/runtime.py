@@ -44,6 +44,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
+def new_id() -> str:
+    """A unique name for a folder. Later ones sort after earlier ones."""
+    return f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage that is heavy for its bytes: one per core, or the configured number."""
     configured = [int(spark.conf.get(key, None) or 0) for key in _PARTITION_SETTINGS]

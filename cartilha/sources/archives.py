@@ -11,16 +11,19 @@ import struct
 import zipfile
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.location import Location
 from cartilha.operators.keys import keep_last
-from cartilha.runtime import stage
+from cartilha.runtime import parallelism, stage
 from cartilha.sources import objects
 
 PART_BYTES = 64 * 2**20
 
+_MEMBER_MARK = b"PK\x03\x04"
+
 # All that `zipfile` raises for an archive that is cut short, corrupt, encrypted or no ZIP at all.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -44,6 +47,7 @@ def list_members(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
     def members(body, part):
         try:
             with objects.open_body(body) as source, zipfile.ZipFile(source) as archive:
+                _check_whole(source, archive)
                 last_byte = source.size() - 1
                 return [
                     (index, member.filename, *_measure(archive, member), None)
@@ -83,11 +87,22 @@ def store_members(archives: DataFrame, members: DataFrame, root: Location) -> Da
         F.collect_list(F.struct("member_index", "destination")).alias("wanted")
     )
     inputs = [objects.body_of(archives), "wanted"]
-    work = objects.spread(archives.join(wanted, "archive_id").select("archive_id", "part", *inputs))
+    work = (
+        archives.join(wanted, "archive_id")
+        .select("archive_id", "part", *inputs)
+        .repartition(parallelism(root.spark), "archive_id", "part")
+    )
     failures = objects.expand_rows(work, unpack, inputs, "member_index int, error string", inputs)
     return failures.drop("part")
 
 
+def _check_whole(source: pa.NativeFile, archive: zipfile.ZipFile) -> None:
+    """An archive that was cut short may end in an inner ZIP, which `zipfile` takes for it."""
+    starts_with_member = source.read_at(len(_MEMBER_MARK), 0) == _MEMBER_MARK
+    if starts_with_member and all(member.header_offset for member in archive.infolist()):
+        raise zipfile.BadZipFile("The directory does not list the archive's first member")
+
+
 def _measure(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> tuple[int, str]:
     size, digest = 0, hashlib.sha256()
     with archive.open(member) as unpacked:

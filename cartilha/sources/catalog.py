@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartilha.functions.sql import listed, literal, quoted
+from cartilha.location import Location
 from cartilha.sources.table import Table
 
 
-def create_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+def create_database(database: str, folder: Location) -> None:
+    """Create the database unless it exists. Tables that users create in it will go to `folder`."""
+    name, location = quoted(database), literal(folder.uri)
+    folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
 
 
 def register_table(

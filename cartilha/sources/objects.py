@@ -4,8 +4,8 @@ An *object table* has one row per file: its relative `path`, `modified_at`, `siz
 The body is either the bytes themselves, as `content`, or the `uri` where they lie. Jobs accept
 both kinds. With `uri` only metadata is shuffled, and bytes are streamed, so files of any size pass.
 
-Spark's `binaryFile` source is not used because it hides empty files and names that start with
-`_`, both of which a lake holds and its checks must see.
+Batch jobs do not use Spark's `binaryFile` source, because it hides empty files and names that
+start with `_`, both of which a lake holds and its checks must see.
 """
 
 import hashlib
@@ -66,6 +66,27 @@ def list_objects(root: Location, folder: str = "") -> DataFrame:
     return stage(files.select(path, modified_at, "size", "uri"))
 
 
+def follow_objects(root: Location, folder: str = "") -> DataFrame:
+    """A stream of the files that appear in `folder`, with paths relative to `root`.
+
+    Spark's file stream sees each path once, and passes over empty files and names that start
+    with `_` or `.`. The batch jobs find those too.
+    """
+    found = root.spark.readStream.load(
+        (root / folder).uri,
+        "binaryFile",
+        "path string, modificationTime timestamp, length long, content binary",
+        recursiveFileLookup=True,
+        maxFileAge="36500d",
+    )
+    return found.selectExpr(
+        f"substr(path, {len(root.uri) + 2}) AS path",
+        "modificationTime AS modified_at",
+        "length AS size",
+        "path AS uri",
+    )
+
+
 def copy_objects(objects: DataFrame, root: Location, destination: str) -> DataFrame:
     """Copy each body to the path in column `destination` under `root`, once the result is used.
 

@@ -57,6 +57,15 @@ def test_members_land_byte_for_byte_and_only_inside_bronze(lake, lake_dir, tmp_p
     )
 
 
+def test_a_cut_archive_is_not_mistaken_for_the_one_inside_it(spark):
+    outer = zipped({"a.csv": b"a", "inner.zip": zipped({"b.csv": b"b"})}, zipfile.ZIP_STORED)
+    downloads = [(n, len(body), body) for n, body in enumerate([outer, outer[:-40], zipped({})])]
+    columns = ["archive_id", "size", "content"]
+    listed = archives.list_members(spark.createDataFrame(downloads, columns))
+    expected = [(0, "a.csv"), (0, "inner.zip"), (1, None)]
+    assert_same_rows(listed.select("archive_id", "member_name"), expected)
+
+
 def test_a_large_archive_is_shared_among_tasks_and_fails_as_a_whole(lake, lake_dir, tmp_path):
     members = {f"{n}.csv": f"member {n};".encode() * 9 for n in range(20)}
     sound = zipped(members, zipfile.ZIP_STORED)

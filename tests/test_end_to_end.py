@@ -7,7 +7,7 @@ from cartilha.lake import Lake
 from cartilha.plans import bronze, end_to_end, gold, serving
 from cartilha.queries.gold import archives_to_gold
 from tests import awkward, brute_force
-from tests.awkward import write_files, zipped
+from tests.awkward import read_files, write_files, zipped
 from tests.compare import assert_same_rows, stored_rows
 
 RATES = """CO_MUNICIPIO;No Município;UF;Ano;Taxa Alfabetização
@@ -136,6 +136,19 @@ def test_a_stopped_run_resumes_where_it_was(lake, downloads, monkeypatch):
     assert lake.silver.read().count() == 7
 
 
+def test_watched_folders_are_ingested_and_cleaned_once(spark, lake_dir, tmp_path):
+    drop = tmp_path / "drop folder"
+    deliveries = {"indicador_alfabetizacao/ação 1.csv": RATES, "metas_compromisso/m.csv": TARGETS}
+    for path, text in deliveries.items():
+        write_files(drop, {path: text.encode("latin-1")})
+        assert cli.main([str(lake_dir), "watch-drop", str(drop)]) == 0
+        assert cli.main([str(lake_dir), "watch-bronze"]) == 0
+
+    assert read_files(lake_dir / "bronze") == read_files(drop)
+    cleaned = spark.read.parquet(str(lake_dir / "silver/arquivos_limpos"))
+    assert_same_rows(cleaned.groupBy("path").count(), [(f"bronze/{it}", 7) for it in deliveries])
+
+
 def test_exit_status_tells_of_failure(spark, lake_dir):
     assert cli.main([str(lake_dir), "gold"]) == cli.INPUT_MISSING
     assert not lake_dir.exists()

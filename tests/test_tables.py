@@ -147,7 +147,7 @@ def test_upserts_are_visible_before_and_after_compaction(lake, rows):
 
 
 def test_registering_again_picks_up_partitions_and_columns(spark, lake, rows):
-    catalog.create_database(spark, "again")
+    catalog.create_database("again", lake.root / "warehouse")
     wider = rows((3, None, None)).withColumn("x", F.lit(7))
     loads = [rows((1, 2022, "SP")), rows((2, 2023, "sp")), wider]
     for count, load in enumerate(loads, 1):
@@ -159,7 +159,7 @@ def test_registering_again_picks_up_partitions_and_columns(spark, lake, rows):
 
 
 def test_a_managed_table_is_never_replaced(spark, lake, rows):
-    catalog.create_database(spark, "owned")
+    catalog.create_database("owned", lake.root / "warehouse")
     rows((1, 2022, "SP")).write.saveAsTable("owned.silver")
     lake.silver.write(rows((2, 2023, "RJ")))
     with pytest.raises(ValueError, match="not an external table"):
