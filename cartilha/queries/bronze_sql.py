@@ -52,6 +52,5 @@ SELECT string_split(path, '/')[1] AS layer,
        count(*) AS file_count, sum(octet_length(content))::BIGINT AS total_bytes
 FROM (SELECT *, (epoch_us(max(modified_at) OVER ()) - epoch_us(modified_at)) // 86400000000 AS days
       FROM lake_objects)
-WHERE starts_with(path, 'bronze/')
 GROUP BY ALL
 """

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,10 +29,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_PARTITION_SETTINGS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-)
+_PARTITION_SETTINGS = (SHUFFLE_SETTING, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,8 +48,13 @@ def new_id() -> str:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Tasks for a stage that is heavy for its bytes: one per core, or the configured number."""
+    """Tasks for a stage that is heavy for its bytes: one per core, or the configured number.
+
+    A cluster may not have its executors yet, so there Spark's default number counts as well.
+    """
     configured = [int(spark.conf.get(key, None) or 0) for key in _PARTITION_SETTINGS]
+    if not _is_local(spark):
+        configured.append(int(spark.conf.get(SHUFFLE_SETTING)))
     return max(spark.sparkContext.defaultParallelism, *configured)
 
 
@@ -60,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cartilha-")
     if not context.getCheckpointDir():
@@ -125,3 +128,7 @@ def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.lake import Lake
 from cartilha.location import Location
-from cartilha.runtime import tuned
+from cartilha.runtime import SHUFFLE_SETTING, parallelism, tuned
 from cartilha.sources.keyed_table import KeyedTable
 from cartilha.sources.table import Table
 
@@ -60,7 +60,8 @@ class StreamJob:
             .option("checkpointLocation", (self.lake.root / "checkpoints" / self.name).uri)
             .trigger(**trigger)
         )
-        with tuned(self.rows.sparkSession, _STATE_SETTINGS):
+        spark = self.rows.sparkSession
+        with tuned(spark, {**_STATE_SETTINGS, SHUFFLE_SETTING: str(parallelism(spark))}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
