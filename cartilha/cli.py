@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from cartilha.lake import BRONZE, Lake
 from cartilha.location import Location
@@ -65,12 +66,13 @@ def _silver(lake: Lake, args: argparse.Namespace) -> None:
 def _upsert(lake: Lake, args: argparse.Namespace) -> None:
     """Merge the rates of a table of indicator lines into Silver."""
     delivered = load(lake.spark, args.tables, "indicator_lines")
-    silver.upsert_rates(silver.rate_changes(delivered), lake)
+    silver.upsert_rates(silver.rate_changes(delivered), lake, unknown_is_miss=not args.keep_unknown)
 
 
 def _harmonize(lake: Lake, _: argparse.Namespace) -> None:
     """Rewrite the Silver files with one schema."""
-    log.info("Rewrote %d rows of %s", lake.silver.harmonize(), lake.silver.location)
+    rewritten = lake.silver.harmonize()
+    log.info("Rewrote %d rows of %s", rewritten, lake.silver.location)
 
 
 def _gold(lake: Lake, _: argparse.Namespace) -> None:
@@ -149,17 +151,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("lake", help="root folder or URI of the lake")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    database = argparse.ArgumentParser(add_help=False)
-    database.add_argument("--database", default=serving.DATABASE, help="catalog database")
-    interval = argparse.ArgumentParser(add_help=False)
-    interval.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    cleaning = argparse.ArgumentParser(add_help=False)
-    for flag, purpose in {
-        "--whole-feed": "clean each feed as a whole, so that later files win",
-        "--decimal-comma": "accept numbers such as 85,5",
-        "--keep-unknown": "do not count a row without a rate or target as below target",
-    }.items():
-        cleaning.add_argument(flag, action="store_true", help=purpose)
+    def option(flag: str, purpose: str, **details: str) -> argparse.ArgumentParser:
+        holder = argparse.ArgumentParser(add_help=False)
+        holder.add_argument(flag, help=purpose, **details)
+        return holder
+
+    switch = partial(option, action="store_true")
+    database = option("--database", "catalog database", default=serving.DATABASE)
+    interval = option("--every", "keep running at this interval, such as '1 minute'")
+    unknown = switch("--keep-unknown", "do not count a row without rate or target as below target")
+    cleaning = (
+        switch("--whole-feed", "clean each feed as a whole, so that later files win"),
+        switch("--decimal-comma", "accept numbers such as 85,5"),
+        unknown,
+    )
 
     def add(command: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
@@ -170,15 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     add(_land).add_argument("downloads", help="folder of FEED.zip or FEED/NAME.zip files")
     add(_ingest).add_argument("drop_folder")
     add(_reconcile)
-    add(_silver, cleaning)
-    add(_upsert).add_argument("tables", help="folder that holds indicator_lines.parquet")
+    add(_silver, *cleaning)
+    add(_upsert, unknown).add_argument("tables", help="folder that holds indicator_lines.parquet")
     add(_harmonize)
     add(_gold)
     add(_catalog, database)
     add(_sql, database).add_argument("statement")
     add(_quality)
 
-    run = add(_run, cleaning, database)
+    run = add(_run, *cleaning, database)
     run.add_argument("--downloads", help="folder of ZIPs to land first")
     run.add_argument("--drop-folder", help="folder of files to ingest first")
     run.add_argument("--layers", nargs="+", choices=end_to_end.LAYERS, default=end_to_end.LAYERS)

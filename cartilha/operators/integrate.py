@@ -40,3 +40,14 @@ def with_target_gap(rows: DataFrame, unknown_is_miss: bool = True) -> DataFrame:
     gap = F.col(RATE) - F.col(TARGET)
     met = F.coalesce(gap >= 0, F.lit(False)) if unknown_is_miss else gap >= 0
     return rows.withColumns({GAP: gap, MET: met})
+
+
+def complete_target_gap(silver: DataFrame) -> DataFrame:
+    """Derive gap and flag for rows that an earlier load stored without them.
+
+    Where there is no gap to go by, a stored flag stands, be it false or null.
+    """
+    if not has_columns(silver, (RATE, TARGET, MET)):
+        return with_target_gap(silver)
+    gap = F.col(RATE) - F.col(TARGET)
+    return silver.withColumns({GAP: gap, MET: F.coalesce(gap >= 0, MET)})

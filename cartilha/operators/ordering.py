@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cartilha.functions.sql import listed, quoted
 from cartilha.operators.keys import lookup
 
-# Slices per unit of log(1 + |value|). Around a rate of 50 a slice is 0.003 points wide, and all
-# of 0 to 100 takes some 75,000 slices however many rows there are.
+# Slices per unit of the logarithm, so each is 0.006% wide at any magnitude. The range 1 to 100
+# takes some 75,000 of them, however many rows there are.
 SLICE_DENSITY = 2**14
 
 
@@ -31,7 +31,7 @@ def value_positions(
         rows.where(f"{number} IS NOT NULL")
         .groupBy(*groups, value)
         .agg(F.expr(f"sum({quoted(weight) if weight else 1}) AS ties"))
-        .selectExpr("*", f"floor(sign({number}) * log1p(abs({number})) * {SLICE_DENSITY}) AS slice")
+        .selectExpr("*", f"{_slice(number)} AS slice")
         .selectExpr("*", f"sum(ties) OVER ({_running(in_slice, value)}) AS so_far")
     )
     sizes = counts.groupBy(*in_slice).agg(F.expr("max(so_far) AS size"))
@@ -113,5 +113,11 @@ def sort_evenly(stored: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return numbered.orderBy(*order, "row:id").drop("row:id")
 
 
+def _slice(number: str) -> str:
+    """Never falls as the number rises. Adding 750 makes the logarithm of any double positive."""
+    magnitude = f"floor((ln(abs({number})) + 750) * {SLICE_DENSITY})"
+    return f"IF({number} = 0, 0, bigint(sign({number})) * {magnitude})"
+
+
 def _running(groups: Sequence[str], order: str) -> str:
     return f"PARTITION BY {listed(groups)} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"

@@ -8,14 +8,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.measures import target_status, two_places
 from cartilha.lake import Lake
 from cartilha.model import CODE, GAP, MET, RATE, SILVER_COLUMNS, STATE, YEAR
 from cartilha.operators.columns import has_columns, select_existing
-from cartilha.operators.integrate import with_target_gap
+from cartilha.operators.integrate import complete_target_gap
 from cartilha.operators.ordering import rank_from_top, with_rank
 from cartilha.operators.years import in_latest_year
 from cartilha.runtime import checkpoint, concurrently
@@ -56,7 +56,7 @@ def state_trend(silver: DataFrame) -> DataFrame:
     )
 
 
-def rate_summary() -> list:
+def rate_summary() -> list[Column]:
     """The aggregates by which a group's rates are published."""
     return [
         two_places(F.avg(RATE)).alias(MEAN_RATE),
@@ -94,7 +94,7 @@ class Dataset:
     build: Callable[[DataFrame], DataFrame]
     order: Sequence[str] = ()
 
-    def sort_keys(self, rows: DataFrame) -> list:
+    def sort_keys(self, rows: DataFrame) -> list[Column]:
         return [F.asc_nulls_last(name) for name in self.order if name in rows.columns]
 
 
@@ -112,7 +112,7 @@ def run(lake: Lake) -> dict[str, int]:
         silver = lake.silver.read()
     except FileNotFoundError as error:
         raise FileNotFoundError(f"{error}; run the Silver job first") from error
-    return publish(silver if MET in silver.columns else with_target_gap(silver), lake)
+    return publish(complete_target_gap(silver), lake)
 
 
 def publish(

@@ -31,7 +31,7 @@ from cartilha.operators.impute import gap_of
 from cartilha.operators.integrate import join_feeds, with_target_gap
 from cartilha.operators.keys import keep_last, lookup
 from cartilha.plans.reports import file_report
-from cartilha.runtime import checkpoint, concurrently, stage, utc_now
+from cartilha.runtime import checkpoint, concurrently, scratch_scope, stage, utc_now
 from cartilha.sources.feed_files import ColumnUse, FeedScan, position
 from cartilha.sources.objects import list_objects
 
@@ -87,28 +87,9 @@ def load_files(
 
     Broken files are reported and left out. Nothing is written unless each feed has a usable file.
     """
-    options, processed_at = options or SilverOptions(), processed_at or utc_now()
-    scan = scan_and_report(lake_objects, lake)
-    columns = scan.columns()
-    if lacking := [feed.name for feed in FEEDS if feed.name not in columns]:
-        log.warning("Silver was not written: no usable file of %s", " or ".join(lacking))
-        return SilverLoad()
-
-    def clean(feed: Feed) -> CleanedFeed:
-        files = scan.only(feed.name)
-        return _clean_files(files, columns[feed.name], feed, lake, options, processed_at)
-
-    indicators, targets = concurrently(lake.spark, clean, FEEDS)
-    rows = with_target_gap(join_feeds(indicators.rows, targets.rows), options.unknown_is_miss)
-    if STATE not in columns[INDICATORS.name]:
-        rows = rows.drop(STATE)
-    load = SilverLoad(
-        lake.silver.write(rows),
-        indicators.duplicates_removed + targets.duplicates_removed,
-        indicators.invalid_removed + targets.invalid_removed,
-    )
-    log.info("Wrote %d rows to %s", load.rows_written, lake.silver.location)
-    return load
+    with scratch_scope(lake.spark):
+        scan = scan_and_report(lake_objects, lake)
+        return _load_scan(scan, lake, options or SilverOptions(), processed_at or utc_now())
 
 
 def scan_and_report(lake_objects: DataFrame, lake: Lake) -> FeedScan:
@@ -174,7 +155,9 @@ def rate_changes(indicator_lines: DataFrame) -> DataFrame:
     return last.select(*KEY, RATE, *[cells.or_not_reported(it).alias(it) for it in (NAME, STATE)])
 
 
-def upsert_rates(changes: DataFrame, lake: Lake, schema: StructType | None = None) -> DataFrame:
+def upsert_rates(
+    changes: DataFrame, lake: Lake, schema: StructType | None = None, unknown_is_miss: bool = True
+) -> DataFrame:
     """Merge one rate per key into Silver, and return each key's `outcome`.
 
     Stored rows of that key take the rate and keep their other values; an unknown key adds a row.
@@ -195,13 +178,39 @@ def upsert_rates(changes: DataFrame, lake: Lake, schema: StructType | None = Non
     if table.is_partitioned():
         silver = table.in_partitions_of(silver, union_all([homes, inserts]))
     updated = lookup(silver, new_rates, KEY).withColumn(RATE, F.coalesce("rate:new", RATE))
-    rewritten = table.rewrite(with_target_gap(union_all([updated.drop("rate:new"), inserts])))
+    merged = with_target_gap(union_all([updated.drop("rate:new"), inserts]), unknown_is_miss)
+    rewritten = table.rewrite(merged)
     log.info("Rewrote %d rows of %s", rewritten, table.location)
 
     updates = homes.select(*KEY).distinct().withColumn("outcome", F.lit(UPDATED))
     return updates.unionByName(inserts.select(*KEY, F.lit(INSERTED).alias("outcome")))
 
 
+def _load_scan(
+    scan: FeedScan, lake: Lake, options: SilverOptions, processed_at: datetime
+) -> SilverLoad:
+    columns = scan.columns()
+    if lacking := [feed.name for feed in FEEDS if feed.name not in columns]:
+        log.warning("Silver was not written: no usable file of %s", " or ".join(lacking))
+        return SilverLoad()
+
+    def clean(feed: Feed) -> CleanedFeed:
+        files = scan.only(feed.name)
+        return _clean_files(files, columns[feed.name], feed, lake, options, processed_at)
+
+    indicators, targets = concurrently(lake.spark, clean, FEEDS)
+    rows = with_target_gap(join_feeds(indicators.rows, targets.rows), options.unknown_is_miss)
+    if STATE not in columns[INDICATORS.name]:
+        rows = rows.drop(STATE)
+    load = SilverLoad(
+        lake.silver.write(rows),
+        indicators.duplicates_removed + targets.duplicates_removed,
+        indicators.invalid_removed + targets.invalid_removed,
+    )
+    log.info("Wrote %d rows to %s", load.rows_written, lake.silver.location)
+    return load
+
+
 def _clean_files(
     scan: FeedScan,
     columns: dict[str, ColumnUse],
@@ -226,7 +235,7 @@ def _clean_files(
         if use.text:
             texts.append(as_text)
             positions[as_text] = position(name, is_text=True)
-        stored_name = free_name(name, feed.suffix, _RESERVED | {*columns, *extras} - {name})
+        stored_name = free_name(name, feed.suffix, _RESERVED | ({*columns, *extras} - {name}))
         if use.numeric and use.text:
             extras[stored_name] = F.coalesce(as_text, F.col(as_number).cast("string"))
         else:

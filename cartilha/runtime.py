@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
@@ -25,11 +26,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _PARTITION_SETTINGS = (SHUFFLE_SETTING, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -86,25 +89,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
+def stage(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute `rows` once, into scratch Parquet.
 
     Unlike a checkpoint, the result is read by column and has a measured size. Spark then
     broadcasts it in a join only if it is in fact small, and in that case shuffles neither side.
     """
-    scratch = scratch or scratch_folder(rows.sparkSession)
+    scratch = _scope.get() or scratch_folder(rows.sparkSession)
     folder = scratch / uuid.uuid4().hex
-    rows.write.parquet(folder.uri)
+    rows.write.options(**(options or {})).parquet(folder.uri)
     return scratch.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager
-def short_lived_folder(spark: SparkSession) -> Iterator[Location]:
-    """A new scratch folder that is removed on leaving the block, for jobs that never end."""
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what is staged within the block in one new folder, and remove that folder afterwards.
+
+    Staged tables belong to `spark`, also where they were computed by a stream's own session.
+    """
     folder = scratch_folder(spark)
+    outer = _scope.set(folder)
     try:
-        yield folder
+        yield
     finally:
+        _scope.reset(outer)
         file_system, path = folder.hadoop()
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
@@ -126,7 +134,10 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, so that one's tail leaves no core idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

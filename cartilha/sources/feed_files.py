@@ -16,7 +16,6 @@ from cartilha.functions import cells, csv_text, paths
 from cartilha.functions.names import column_name
 from cartilha.functions.sql import literal, quoted
 from cartilha.lake import BRONZE
-from cartilha.location import Location
 from cartilha.model import CODE, FEEDS, KEY, LINE, MAX_COLUMNS, NAME, SRC_FILE, SRC_POS, STATE, YEAR
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
@@ -26,6 +25,9 @@ from cartilha.sources.objects import under
 OK = "OK"
 UNROUTED = "UNROUTED"
 
+# A row of parsed records can be a megabyte, and a reader holds a whole row group in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+
 _MEASURE_NAME = "CASE feed {} END".format(
     " ".join(f"WHEN '{feed.name}' THEN '{feed.measure}'" for feed in FEEDS)
 )
@@ -107,15 +109,18 @@ class ColumnUse:
 
 @dataclass(frozen=True)
 class FeedScan:
-    """Feed files that were read and parsed once, to be looked at in several ways."""
+    """Feed files that were read and parsed once, to be looked at in several ways.
+
+    `parts` is the result of `parse`, plus `text_extras`, the file's extra columns that hold text,
+    and `before`, the position after which the part's lines are counted. `is_split` tells whether
+    any file has more than one part.
+    """
 
     parts: DataFrame
     is_split: bool
 
     @classmethod
-    def of(
-        cls, objects: DataFrame, scratch: Location | None = None, part_bytes: int = PART_BYTES
-    ) -> FeedScan:
+    def of(cls, objects: DataFrame, part_bytes: int = PART_BYTES) -> FeedScan:
         has_text = f"exists(records, record -> {cells.bad_text_sql('get(record, index)')})"
         parts = parse(objects, part_bytes).selectExpr(
             "*",
@@ -123,9 +128,9 @@ class FeedScan:
             "shiftleft(bigint(part), 32) AS before",
         )
         seen = Observation()
-        parts = stage(parts.observe(seen, F.max("part").alias("last_part")), scratch)
+        parts = stage(parts.observe(seen, F.max("part").alias("last_part")), _SMALL_ROW_GROUPS)
         is_split = bool(seen.get["last_part"])
-        return cls(_agree_across_parts(parts, scratch) if is_split else parts, is_split)
+        return cls(_agree_across_parts(parts) if is_split else parts, is_split)
 
     def numbered(self) -> FeedScan:
         """Make line positions consecutive; otherwise they are in order but jump between parts."""
@@ -226,7 +231,7 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(added)))
 
 
-def _agree_across_parts(parts: DataFrame, scratch: Location | None) -> DataFrame:
+def _agree_across_parts(parts: DataFrame) -> DataFrame:
     """Let a problem or a text column that shows in one part count for all parts of the file.
 
     Only the files whose parts disagree are joined back. They tend to be few enough to broadcast.
@@ -246,5 +251,5 @@ def _agree_across_parts(parts: DataFrame, scratch: Location | None) -> DataFrame
         "problem": F.coalesce("file_problem", "problem"),
         "text_extras": F.coalesce("file_texts", "text_extras"),
     }
-    patched = lookup(parts, stage(disputed, scratch), ["path"])
+    patched = lookup(parts, stage(disputed), ["path"])
     return patched.withColumns(settled).select(parts.columns)

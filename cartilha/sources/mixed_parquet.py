@@ -5,7 +5,7 @@ it cannot read files that a table holds as bytes. Here tasks read and cast each
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartilha.location import Location
 from cartilha.model import MAX_COLUMNS
+from cartilha.runtime import stage
 from cartilha.sources import objects
 
 # A file is read by one task per this many bytes, which take its row groups in turn.
 PART_BYTES = 128 * 2**20
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _NUMBERS = _INTEGERS | {"float", "double"}
 
@@ -54,6 +57,16 @@ def read_parquet_objects(
     return objects.spread(objects.in_parts(files, part_bytes)).mapInArrow(read, columns)
 
 
+def read_mixed_folder(folder: Location, partitions: Mapping[str, str]) -> DataFrame:
+    """A table's folder read with the widest types. As in Spark, folder names give partitions."""
+    rows = read_parquet_objects(objects.list_objects(folder).where("path NOT RLIKE '^[._]'"), "")
+    for name, type_ in partitions.items():
+        escaped = F.regexp_extract("path", f"(?:^|/){name}=([^/]*)/", 1)
+        value = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        rows = rows.withColumn(name, F.nullif(value, F.lit(_NULL_PARTITION)).try_cast(type_))
+    return stage(rows.drop("path"))
+
+
 def _read_row_groups(
     path: str, body: bytes | str, turns: slice, target: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -17,9 +17,8 @@ from pyspark.sql.types import StructType
 from cartilha.location import Location
 from cartilha.operators.columns import has_columns
 from cartilha.operators.ordering import sort_evenly
-from cartilha.runtime import checkpoint, stage, tuned
-from cartilha.sources.mixed_parquet import read_parquet_objects
-from cartilha.sources.objects import list_objects
+from cartilha.runtime import checkpoint, tuned
+from cartilha.sources.mixed_parquet import read_mixed_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +32,6 @@ _FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy", "mergeSchema": "true"},
     "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"},
 }
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Order = Sequence[Column | str]
 
@@ -65,6 +63,7 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.location}")
         if schema is not None:
             return self._load(schema)
+        partitions = self.partitions if self.partitions and self.is_partitioned() else {}
         try:
             inferred = self._load(None)
         except AnalysisException as error:
@@ -74,11 +73,11 @@ class Table:
         except Py4JJavaError as error:
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
-            return self._load_mixed()
-        if not self.partitions or not self.is_partitioned():
+            return read_mixed_folder(self.location, partitions)
+        if not partitions:
             return inferred
         # Read again rather than cast: inference would have turned a folder `uf=01` into 1.
-        declared = {name: F.col(name).cast(type_) for name, type_ in self.partitions.items()}
+        declared = {name: F.col(name).cast(type_) for name, type_ in partitions.items()}
         return self._load(inferred.withColumns(declared).schema)
 
     def read_or_empty(self, schema: StructType | str | None = None) -> DataFrame:
@@ -122,6 +121,7 @@ class Table:
         (pending / "_READY").touch()
         count = self._overwrite(self.spark.read.schema(rows.schema).parquet(pending.uri), order_by)
 
+        # Only the folder made above is removed, and its mark first, lest half of it be replayed.
         file_system, folder = pending.hadoop()
         file_system.delete((pending / "_READY").hadoop()[1], False)
         file_system.delete(folder, True)
@@ -161,14 +161,6 @@ class Table:
         with tuned(self.spark, LISTING_SETTINGS):
             return self.spark.read.load(self.location.uri, self.format, schema, **options)
 
-    def _load_mixed(self) -> DataFrame:
-        rows = read_parquet_objects(list_objects(self.location).where("path NOT RLIKE '^[._]'"), "")
-        for name, type_ in self.partitions.items() if self.is_partitioned() else ():
-            folder = F.regexp_extract("path", f"(?:^|/){name}=([^/]*)/", 1)
-            value = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-            rows = rows.withColumn(name, F.nullif(value, F.lit(_NULL_PARTITION)).try_cast(type_))
-        return stage(rows.drop("path"))
-
     def _overwrite(self, rows: DataFrame, order_by: Order = ()) -> int:
         by = list(self.partitions)
         keep_others = bool(by) and self.is_partitioned()

@@ -9,7 +9,7 @@ from cartilha.model import KEY, NAME, SRC_FILE, STATE
 from cartilha.operators.cleaning import CleaningRules, clean
 from cartilha.operators.keys import keep_last
 from cartilha.plans.bronze import with_destinations
-from cartilha.runtime import short_lived_folder, stage, utc_now
+from cartilha.runtime import scratch_scope, stage, utc_now
 from cartilha.sources.feed_files import FeedScan, measure_position, position
 from cartilha.sources.manifest import manifest_of, manifest_records
 from cartilha.sources.objects import copy_objects
@@ -39,8 +39,8 @@ def bronze_ingestion(files: DataFrame, lake: Lake) -> StreamJob:
             .where("stored IS NULL OR struct(modified_at, path) > stored")
             .drop("stored")
         )
-        with short_lived_folder(lake.spark) as scratch:
-            copied = stage(copy_objects(newer, lake.root, "destination"), scratch)
+        with scratch_scope(lake.spark):
+            copied = stage(copy_objects(newer, lake.root, "destination"))
             failed = copied.where("error IS NOT NULL").select(failures.schema.names)
             if not failed.isEmpty():
                 failures.append(failed, batch_id)
@@ -59,8 +59,8 @@ def file_cleaning(lake_objects: DataFrame, lake: Lake) -> StreamJob:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         positions = {name: position(name) for name in (*KEY, NAME, STATE)}
         positions["measure_value"] = measure_position()
-        with short_lived_folder(lake.spark) as scratch:
-            scan = FeedScan.of(batch, scratch)
+        with scratch_scope(lake.spark):
+            scan = FeedScan.of(batch)
             rejects.append(scan.broken(), batch_id)
             rows = clean(scan.lines(positions), rules, scan.sizes())
             rows = rows.withColumnRenamed(SRC_FILE, "path").select(table.schema.names)

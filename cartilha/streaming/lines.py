@@ -26,7 +26,7 @@ from cartilha.operators.cleaning import parse_keys, with_valid_keys
 from cartilha.operators.columns import union_all
 from cartilha.operators.integrate import with_target_gap
 from cartilha.plans.gold import rate_summary
-from cartilha.runtime import short_lived_folder, stage
+from cartilha.runtime import scratch_scope, stage
 from cartilha.sources.keyed_table import KeyedTable
 from cartilha.sources.table import Table
 from cartilha.streaming.job import AppendTable, StreamJob
@@ -77,8 +77,8 @@ def state_trend(lines: DataFrame, lake: Lake) -> StreamJob:
         return latest.groupBy(STATE, YEAR).agg(*rate_summary(), municipalities)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        with short_lived_folder(lake.spark) as scratch:
-            changes = stage(batch, scratch)
+        with scratch_scope(lake.spark):
+            changes = stage(batch)
             rates.upsert(changes)
             stored.write(summarize(rates.table.in_partitions_of(rates.read(), changes)))
 
@@ -103,8 +103,8 @@ def below_target_alerts(lines: DataFrame, targets: DataFrame, lake: Lake) -> Str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream runs without adaptive execution. Joining a stored copy of the batch
         # brings it back, so that a municipality with very many lines is split over tasks.
-        with short_lived_folder(lake.spark) as scratch:
-            table.append(alerts(stage(batch, scratch)), batch_id)
+        with scratch_scope(lake.spark):
+            table.append(alerts(stage(batch)), batch_id)
 
     table = AppendTable(lake.gold("alertas_abaixo_da_meta").location, alerts(rates).schema)
     return StreamJob("below_target_alerts", lake, rates, write_batch, table)

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from cartilha.model import GAP, MET, RATE, STATE, TARGET, YEAR
+from cartilha.operators.integrate import with_target_gap
 from cartilha.plans import gold
 from cartilha.queries.gold import gold_municipality_ranking, gold_target_comparison
 from cartilha.queries.tables import history
@@ -29,6 +30,15 @@ def test_datasets_degrade_with_absent_columns(spark, awkward_dir):
     assert gold.municipality_ranking(silver.drop(STATE)).columns[-1] == gold.NATIONAL_RANK
 
 
+def test_partitions_of_earlier_loads_get_their_flag_derived(spark, lake):
+    row = f"'1' AS co_municipio, 'SP' AS uf, 60D AS {RATE}, 50D AS {TARGET}"
+    lake.silver.write(spark.sql(f"SELECT {row}, 2006 AS ano"))
+    lake.silver.write(with_target_gap(spark.sql(f"SELECT {row}, 2023 AS ano")))
+    gold.run(lake)
+    on_target = gold.stored_trend(lake).select(YEAR, "municipios_na_meta")
+    assert_same_rows(on_target, [(2006, 1), (2023, 1)])
+
+
 def test_a_refreshed_trend_equals_a_full_rebuild(spark, awkward_dir, lake):
     silver = history(spark, awkward_dir)
     gold.publish(silver, lake, [gold.STATE_TREND])

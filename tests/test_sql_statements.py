@@ -21,6 +21,8 @@ from cartilha.queries import (
     serving_sql,
     silver,
     silver_sql,
+    streams,
+    streams_sql,
 )
 from tests.compare import assert_matches_sql
 
@@ -62,6 +64,12 @@ STATEMENTS = {
     quality.quality_by_partition: quality_sql.SILVER_PARTITIONS,
     serving.register_lake_tables: serving_sql.TABLE_ROW_COUNTS,
     serving.lake_sql_export: serving_sql.STATE_SHORTFALL,
+    streams.stream_bronze_ingest: streams_sql.NEWEST_EDITIONS,
+    streams.stream_latest_indicator: streams_sql.LATEST_INDICATORS,
+    streams.stream_state_trend: streams_sql.LATEST_STATE_TREND,
+    streams.stream_below_target_alerts: streams_sql.BELOW_TARGET_ALERTS,
+    streams.stream_integrate_feeds: streams_sql.LATEST_INTEGRATED,
+    streams.stream_daily_quality: streams_sql.DAILY_QUALITY,
     analysis.rate_medians: analysis_sql.RATE_QUARTILES,
     analysis.gap_to_state_median: analysis_sql.DISTANCE_TO_STATE_MEDIAN,
     analysis.inequality_gini: analysis_sql.GINI,

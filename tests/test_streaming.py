@@ -85,7 +85,7 @@ def test_bronze_ingestion(replay, awkward_dir, lake_dir):
         assert (lake_dir / record.destination).read_bytes() == dropped[record.source_path]
 
 
-def test_file_cleaning(replay, awkward_dir, lake):
+def test_file_cleaning(spark, replay, awkward_dir, lake):
     found = brute_force.feed_files(awkward.read_table(awkward_dir, "lake_objects"))
     expected = [
         (it.feed, it.path, *key, *map(row.get, ("no_municipio", "uf", MEASURES[it.feed])))
@@ -93,6 +93,7 @@ def test_file_cleaning(replay, awkward_dir, lake):
         for key, row in it.cleaned().items()
     ]
     assert_same_rows(replay(files.file_cleaning, "lake_objects"), expected)
+    assert_same_rows(streams.stream_clean_files(spark, awkward_dir), expected)
     broken = [(it.path, it.feed, it.status) for it in found if it.status != "OK"]
     assert_same_rows(files.rejected_files(lake).read(), broken)
 
