@@ -5,7 +5,6 @@ chosen. Unpacked bytes are only ever streamed, so neither a shuffle nor a task h
 A large archive is shared among tasks, each taking the members that start in its part of the file.
 """
 
-import hashlib
 import lzma
 import struct
 import zipfile
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from cartilha.location import Location
 from cartilha.operators.keys import keep_last
 from cartilha.runtime import parallelism, stage
-from cartilha.sources import objects
+from cartilha.sources import file_io, objects
 
 PART_BYTES = 64 * 2**20
 
@@ -46,7 +45,7 @@ def list_members(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
 
     def members(body, part):
         try:
-            with objects.open_body(body) as source, zipfile.ZipFile(source) as archive:
+            with file_io.open_body(body) as source, zipfile.ZipFile(source) as archive:
                 _check_whole(source, archive)
                 last_byte = source.size() - 1
                 return [
@@ -73,12 +72,12 @@ def store_members(archives: DataFrame, members: DataFrame, root: Location) -> Da
     root_uri = root.uri
 
     def unpack(body, wanted):
-        with objects.open_body(body) as source, zipfile.ZipFile(source) as archive:
+        with file_io.open_body(body) as source, zipfile.ZipFile(source) as archive:
             listing = archive.infolist()
             for member in wanted:
                 try:
                     with archive.open(listing[member["member_index"]]) as unpacked:
-                        objects.store(unpacked, root_uri, member["destination"])
+                        file_io.store(unpacked, root_uri, member["destination"])
                 except (OSError, ValueError) as error:
                     yield member["member_index"], repr(error)
 
@@ -104,9 +103,5 @@ def _check_whole(source: pa.NativeFile, archive: zipfile.ZipFile) -> None:
 
 
 def _measure(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> tuple[int, str]:
-    size, digest = 0, hashlib.sha256()
     with archive.open(member) as unpacked:
-        for chunk in objects.chunks(unpacked):
-            size += len(chunk)
-            digest.update(chunk)
-    return size, digest.hexdigest()
+        return file_io.measure(unpacked)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions import csv_text
 from cartilha.runtime import parallelism
-from cartilha.sources import objects
+from cartilha.sources import file_io, objects
 
 PART_BYTES = 2**20
 
@@ -68,7 +68,7 @@ def _read_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
         ranges = ranges.unionByName(large.select(ranges.columns))
 
     def read(uri, header_end, start, end):
-        with objects.open_body(uri) as source:
+        with file_io.open_body(uri) as source:
             yield (source.read_at(header_end, 0) + source.read_at(end - start, start),)
 
     inputs = ["uri", "header_end", "start", "end"]
@@ -105,7 +105,7 @@ def _record_ranges(files: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _read_header(uri: str) -> bytes:
-    with objects.open_body(uri) as source:
+    with file_io.open_body(uri) as source:
         head = source.read(_LOOK_AHEAD)
         while (end := _HEADER.match(head).end()) == len(head) < source.size():
             head += source.read(len(head))
@@ -117,7 +117,7 @@ def _examine(uri: str, offset: int, length: int):
 
     In the second case, `resume` is where the record that was under way ends.
     """
-    with objects.open_body(uri) as source:
+    with file_io.open_body(uri) as source:
         start, end = _line_end(source, offset), _line_end(source, offset + length)
         block = source.read_at(end - start, start)
     if b'"' not in block:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from cartilha.location import Location
 from cartilha.model import MAX_COLUMNS
 from cartilha.runtime import stage
-from cartilha.sources import objects
+from cartilha.sources import file_io, objects
 
 # A file is read by one task per this many bytes, which take its row groups in turn.
 PART_BYTES = 128 * 2**20
@@ -71,7 +71,7 @@ def _read_row_groups(
     path: str, body: bytes | str, turns: slice, target: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     try:
-        with objects.open_body(body) as source:
+        with file_io.open_body(body) as source:
             file = pq.ParquetFile(source)
             stored = sorted(set(target.names[1:]) & set(file.schema_arrow.names))
             groups = list(range(file.num_row_groups))[turns]
@@ -94,7 +94,7 @@ def _cast(values: pa.Array, to: pa.DataType) -> pa.Array:
 def _widest(files: DataFrame) -> str:
     def columns(body, path):
         try:
-            with objects.open_body(body) as source:
+            with file_io.open_body(body) as source:
                 schema = pq.read_schema(source)
         except (pa.ArrowException, OSError) as error:
             raise _unreadable(path, error) from error

@@ -8,14 +8,10 @@ Batch jobs do not use Spark's `binaryFile` source, because it hides empty files
 start with `_`, both of which a lake holds and its checks must see.
 """
 
-import hashlib
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
-from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,18 +19,14 @@ from pyspark.sql.types import StructType
 
 from cartilha.location import Location
 from cartilha.runtime import parallelism, stage
+from cartilha.sources import file_io
 
-_IN_FLIGHT = "._COPYING_"
-_CHUNK_BYTES = 2**20
 _BATCH_BYTES = 32 * 2**20
 _BATCH_ROWS = 10_000
 
 # Folders this many levels below the root are handed to separate tasks for listing.
 _LISTING_LEVELS = 2
 
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
-
 
 def body_of(objects: DataFrame) -> str:
     return "content" if "content" in objects.columns else "uri"
@@ -96,8 +88,8 @@ def copy_objects(objects: DataFrame, root: Location, destination: str) -> DataFr
 
     def copy(body, path):
         try:
-            with open_body(body) as source:
-                outcome = store(source, root_uri, path), None
+            with file_io.open_body(body) as source:
+                outcome = file_io.store(source, root_uri, path), None
         except (OSError, ValueError) as error:
             outcome = None, repr(error)
         yield outcome
@@ -116,11 +108,11 @@ def compare_with_stored(objects: DataFrame, root: Location, destination: str) ->
     def compare(body, path, size):
         stored_size = same_digest = None
         with suppress(OSError, ValueError):
-            uri = child_uri(root_uri, path)
-            file_system, stored = _connect(uri)
-            stored_size = file_system.get_file_info(stored).size
-            if stored_size == size and (stored_digest := _digest(uri)) == _digest(body):
-                same_digest = stored_digest
+            uri = file_io.child_uri(root_uri, path)
+            stored_size = file_io.size_of(uri)
+            if stored_size == size:
+                digest = file_io.digest_of(body)
+                same_digest = digest if digest == file_io.digest_of(uri) else None
         yield stored_size, same_digest
 
     adds = "previous_bytes bigint, same_sha256 string"
@@ -131,7 +123,7 @@ def with_content(objects: DataFrame) -> DataFrame:
     """Make the body the bytes themselves. For files that are known to be small."""
 
     def read(uri):
-        with open_body(uri) as source:
+        with file_io.open_body(uri) as source:
             yield (source.read(),)
 
     return objects if "content" in objects.columns else read_bodies(objects, read, "content binary")
@@ -139,7 +131,7 @@ def with_content(objects: DataFrame) -> DataFrame:
 
 def with_digest(objects: DataFrame) -> DataFrame:
     """Replace the body by the `sha256` of its bytes."""
-    return read_bodies(objects, lambda body: [(_digest(body),)], "sha256 string")
+    return read_bodies(objects, lambda body: [(file_io.digest_of(body),)], "sha256 string")
 
 
 def in_parts(objects: DataFrame, part_bytes: int) -> DataFrame:
@@ -200,84 +192,11 @@ def expand_rows(
     return rows.mapInArrow(run, StructType(kept + added.fields))
 
 
-def open_body(body: bytes | str) -> pa.NativeFile:
-    """A seekable file over an object's body. For use in tasks."""
-    if isinstance(body, bytes):
-        return pa.BufferReader(body)
-    file_system, path = _connect(body)
-    return file_system.open_input_file(path)
-
-
-def chunks(source: BinaryIO) -> Iterator[bytes]:
-    while chunk := source.read(_CHUNK_BYTES):
-        yield chunk
-
-
-def store(source: BinaryIO, root_uri: str, path: str) -> str:
-    """Write a file under the root and return its SHA-256. For use in tasks.
-
-    The file appears whole or not at all, so a task that is lost, repeated or run twice at once
-    does no harm.
-    """
-    file_system, final = _connect(child_uri(root_uri, path))
-    folder = final.rpartition("/")[0]
-    in_flight = f"{folder}/{uuid.uuid4().hex}{_IN_FLIGHT}"
-    digest = hashlib.sha256()
-    file_system.create_dir(folder)
-    try:
-        with file_system.open_output_stream(in_flight, compression=None) as sink:
-            for chunk in chunks(source):
-                sink.write(chunk)
-                digest.update(chunk)
-        file_system.move(in_flight, final)
-    except Exception:
-        with suppress(OSError):
-            file_system.delete_file(in_flight)
-        raise
-    return digest.hexdigest()
-
-
-def child_uri(root_uri: str, path: str) -> str:
-    """The URI of a relative path that came from data. One that could leave the root is refused."""
-    parts = path.split("/")
-    if not parts[-1] or {".", ".."} & set(parts):
-        raise ValueError(f"{path!r} is not the name of a file inside the lake")
-    return "/".join([root_uri, *filter(None, parts)])
-
-
-def _digest(body: bytes | str) -> str:
-    digest = hashlib.sha256()
-    with open_body(body) as source:
-        for chunk in chunks(source):
-            digest.update(chunk)
-    return digest.hexdigest()
-
-
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a Hadoop URI, whose path is not percent-encoded."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.removeprefix("//").partition("/")
-    service = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-    if service not in _connections:
-        _connections[service] = fs.FileSystem.from_uri(service)
-    file_system, base = _connections[service]
-    return file_system, f"{base.rstrip('/')}/{path}".rstrip("/")
-
-
 def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
     """Replace each folder, which is an entry without a size, by what it holds."""
 
     def contents(uri, size, micros):
-        if size is not None:
-            yield uri, size, micros
-            return
-        file_system, folder = _connect(uri)
-        selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-        for info in file_system.get_file_info(selector):
-            if not info.path.endswith(_IN_FLIGHT):
-                yield uri + info.path[len(folder) :], info.size, (info.mtime_ns or 0) // 1000
+        return file_io.entries(uri, recursive) if size is None else [(uri, size, micros)]
 
     columns = entries.columns
     return expand_rows(entries, contents, columns, "uri string, size long, micros long", columns)
