@@ -18,8 +18,9 @@ from cartilha.streaming.job import StreamJob
 
 log = logging.getLogger("cartilha")
 
-GATE_FAILED = 1
-INPUT_MISSING = 2
+# Exit statuses, apart from those of a crash (1) and of wrong usage (2).
+GATE_FAILED = 3
+INPUT_MISSING = 4
 
 # Each stream's job and the input tables that it follows.
 _STREAMS = {
@@ -92,7 +93,7 @@ def _sql(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _quality(lake: Lake, _: argparse.Namespace) -> int:
-    """Check all layers, and exit with status 1 if any check fails."""
+    """Check all layers, and exit with status 3 if any check fails."""
     return _verdict(quality.run(lake))
 
 

@@ -25,8 +25,12 @@ from cartilha.sources.objects import under
 OK = "OK"
 UNROUTED = "UNROUTED"
 
-# A row of parsed records can be a megabyte, and a reader holds a whole row group in memory.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+# A staged row can be a megabyte of lines, and a reader unpacks a whole row group into memory.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 _MEASURE_NAME = "CASE feed {} END".format(
     " ".join(f"WHEN '{feed.name}' THEN '{feed.measure}'" for feed in FEEDS)
@@ -48,26 +52,28 @@ def headers(objects: DataFrame) -> DataFrame:
 
 
 def parse(objects: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """One row per part of each feed file, with its `names`, `records` and any `problem`."""
+    """One row per part of each feed file, with its column `names` and any `problem`.
+
+    `lines` has the text of each record after the header, and `records` has their fields.
+    """
     parts = file_parts(_feed_files(objects), part_bytes).select("path", "feed", "part", "text")
-    parts = _computed_once(parts, lines=csv_text.records("text"))
+    parts = _computed_once(parts, all_lines=csv_text.records("text"))
+    lines = F.expr("slice(all_lines, 2, size(all_lines))")
     parts = _computed_once(
         parts,
-        names=F.transform(csv_text.fields(F.get("lines", 0)), column_name),
-        records=F.transform(F.slice("lines", 2, F.size("lines")), csv_text.fields),
+        names=F.transform(csv_text.fields(F.expr("get(all_lines, 0)")), column_name),
+        records=F.transform(lines, csv_text.fields),
     )
-    width = F.size("names")
-    too_long = F.exists("records", lambda record: F.size(record) > width)
-    left_open = csv_text.has_open_quote(F.try_element_at("lines", F.lit(-1)))
+    too_long = F.expr("exists(records, record -> size(record) > size(names))")
+    left_open = csv_text.has_open_quote(F.expr("try_element_at(all_lines, -1)"))
     problem = (
-        F.when(F.size("lines") == 0, "NO_HEADER")
-        .when(F.size(F.array_distinct("names")) < width, "NAME_COLLISION")
+        F.when(F.expr("size(all_lines) = 0"), "NO_HEADER")
+        .when(F.expr("size(array_distinct(names)) < size(names)"), "NAME_COLLISION")
         .when(~has_key_columns(), "MISSING_KEY")
         .when(too_long | left_open, "MALFORMED")
     )
-    return parts.withColumns(
-        {"problem": problem, "record_count": F.size("records").cast("long")}
-    ).drop("text", "lines")
+    results = {"lines": lines, "problem": problem, "record_count": F.expr("bigint(size(records))")}
+    return parts.withColumns(results).drop("text", "all_lines")
 
 
 def screen(parts: DataFrame) -> DataFrame:
@@ -111,9 +117,9 @@ class ColumnUse:
 class FeedScan:
     """Feed files that were read and parsed once, to be looked at in several ways.
 
-    `parts` is the result of `parse`, plus `text_extras`, the file's extra columns that hold text,
-    and `before`, the position after which the part's lines are counted. `is_split` tells whether
-    any file has more than one part.
+    `parts` is the result of `parse` without `records`, which are cheaper to split again than to
+    store. It also has `text_extras`, the file's extra columns that hold text, and `before`, the
+    position after which the part's lines count. `is_split` is whether any file has several parts.
     """
 
     parts: DataFrame
@@ -128,7 +134,8 @@ class FeedScan:
             "shiftleft(bigint(part), 32) AS before",
         )
         seen = Observation()
-        parts = stage(parts.observe(seen, F.max("part").alias("last_part")), _SMALL_ROW_GROUPS)
+        parts = parts.drop("records").observe(seen, F.max("part").alias("last_part"))
+        parts = stage(parts, _SMALL_ROW_GROUPS)
         is_split = bool(seen.get["last_part"])
         return cls(_agree_across_parts(parts) if is_split else parts, is_split)
 
@@ -202,8 +209,10 @@ class FeedScan:
         )
 
     def _records(self, positions: Mapping[str, Column]) -> DataFrame:
-        records = self.usable.withColumns(dict(positions)).select(
-            "*", F.posexplode("records").alias("offset", "record")
+        records = (
+            self.usable.withColumns(dict(positions))
+            .select("*", F.posexplode("lines").alias("offset", "line"))
+            .withColumn("record", csv_text.fields(F.col("line")))
         )
         line = {SRC_FILE: F.col("path"), SRC_POS: F.col("before") + F.col("offset") + 1}
         return records.withColumns({**line, **{name: _cell(name) for name in positions}})
