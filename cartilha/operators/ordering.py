@@ -1,8 +1,11 @@
 """Exact ranks, quantiles and sorts for groups of any size.
 
 `rank()` sorts a whole group in one task and `median()` holds its distinct values in one task's
-memory. Here equal values are first counted, and the counts are cut into narrow slices of the
-number line. Each slice is sorted on its own, and only the slice totals meet in one place.
+memory. Here the number line is cut into narrow slices. A histogram of slices tells how many rows
+come before each, equal values are counted rather than sorted, and a task only ever orders the
+distinct values of one slice.
+
+Inputs are read more than once, so they must give the very same values each time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,37 +15,21 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.sql import listed, quoted
 from cartilha.operators.keys import lookup
+from cartilha.runtime import stage
 
-# Slices per unit of the logarithm, so each is 0.006% wide at any magnitude. The range 1 to 100
-# takes some 75,000 of them, however many rows there are.
-SLICE_DENSITY = 2**14
+# Slices per unit of the logarithm, so each is 0.024% wide at any magnitude. The range 1 to 100
+# takes some 19,000 of them, however many rows there are.
+SLICE_DENSITY = 2**12
 
 
-def value_positions(
-    rows: DataFrame, groups: Sequence[str], value: str, weight: str | None = None
-) -> DataFrame:
+def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Where each distinct non-null value stands in its group.
 
     Returns the groups, the value and three row counts: `ties` with that value, `below` it, and
-    the group's `total`. A row counts `weight` times.
+    the group's `total`.
     """
-    in_slice, number = [*groups, "slice"], quoted(value)
-    counts = (
-        rows.where(f"{number} IS NOT NULL")
-        .groupBy(*groups, value)
-        .agg(F.expr(f"sum({quoted(weight) if weight else 1}) AS ties"))
-        .selectExpr("*", f"{_slice(number)} AS slice")
-        .selectExpr("*", f"sum(ties) OVER ({_running(in_slice, value)}) AS so_far")
-    )
-    sizes = counts.groupBy(*in_slice).agg(F.expr("max(so_far) AS size"))
-    slices = sizes.selectExpr(
-        "*",
-        f"sum(size) OVER ({_running(groups, 'slice')}) - size AS before",
-        f"sum(size) OVER (PARTITION BY {listed(groups)}) AS total",
-    )
-    return lookup(counts, slices, in_slice).selectExpr(
-        *map(quoted, groups), number, "ties", "before + so_far - ties AS below", "total"
-    )
+    counts = _add_up(_sliced(rows, groups, value), [*groups, "slice", value])
+    return _place(_join_slices(counts, _histogram(counts, groups), groups), groups, value)
 
 
 def rank_from_top() -> Column:
@@ -68,7 +55,7 @@ def with_rank(
     original table there, so that later ranks do not wait for earlier ones.
     """
     positions = value_positions(rows if among is None else among, groups, value)
-    return lookup(rows, positions.select(*groups, value, rank), [*groups, value])
+    return lookup(rows, positions.select(*groups, value, rank), [value, *groups])
 
 
 def quantiles(
@@ -80,23 +67,30 @@ def quantiles(
 ) -> DataFrame:
     """One row per group with its `total` of values and a column per named fraction.
 
-    The quantile for p is the value at position p * (total - 1), interpolated linearly.
+    The quantile for p is the value at position p * (total - 1), interpolated linearly, where a
+    row counts `weight` times. Only the slices that hold such a position are looked into.
     """
+    places = {name: f"(total - 1) * {fraction}D" for name, fraction in fractions.items()}
+    holds_one = " OR ".join(
+        f"(before <= ceil({place}) AND floor({place}) < before + size)" for place in places.values()
+    )
+    values = _sliced(rows, groups, value, weight)
+    wanted = stage(_histogram(values, groups).where(holds_one))
+    counts = _add_up(_join_slices(values, wanted, groups), [*wanted.columns, value])
 
     def value_at(place: str) -> str:
         return f"max({quoted(value)}) FILTER (WHERE {place} >= below AND {place} < below + ties)"
 
-    def quantile(fraction: float) -> Column:
-        place = f"(total - 1) * {fraction}D"
+    def quantile(place: str) -> Column:
         lower, upper = value_at(f"floor({place})"), value_at(f"ceil({place})")
         share = f"({place} - floor({place}))"
         between = f"{lower} * (1 - {share}) + {upper} * {share}"
         return F.expr(f"IF({lower} = {upper}, {lower}, {between})")
 
     return (
-        value_positions(rows, groups, value, weight)
+        _place(counts, groups, value)
         .groupBy(*groups, "total")
-        .agg(*[quantile(fraction).alias(name) for name, fraction in fractions.items()])
+        .agg(*[quantile(place).alias(name) for name, place in places.items()])
     )
 
 
@@ -113,11 +107,42 @@ def sort_evenly(stored: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return numbered.orderBy(*order, "row:id").drop("row:id")
 
 
-def _slice(number: str) -> str:
-    """Never falls as the number rises. Adding 750 makes the logarithm of any double positive."""
+def _sliced(
+    rows: DataFrame, groups: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """The non-null values, with their weight as `ties` and a `slice` that rises with them."""
+    number = quoted(value)
+    # Adding 750 makes the logarithm of any double positive.
     magnitude = f"floor((ln(abs({number})) + 750) * {SLICE_DENSITY})"
-    return f"IF({number} = 0, 0, bigint(sign({number})) * {magnitude})"
+    return rows.where(f"{number} IS NOT NULL").selectExpr(
+        *map(quoted, groups),
+        number,
+        f"IF({number} = 0, 0, bigint(sign({number})) * {magnitude}) AS slice",
+        f"{quoted(weight) if weight else 1} AS ties",
+    )
+
+
+def _add_up(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys).agg(F.expr("sum(ties) AS ties"))
+
+
+def _histogram(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and slice: its `size` in rows, the rows `before` it and the group's `total`."""
+    in_group = f"PARTITION BY {listed(groups)}"
+    return _add_up(values, [*groups, "slice"]).selectExpr(
+        *map(quoted, groups),
+        "slice",
+        "ties AS size",
+        f"sum(ties) OVER ({in_group} ORDER BY slice ROWS UNBOUNDED PRECEDING) - ties AS before",
+        f"sum(ties) OVER ({in_group}) AS total",
+    )
+
+
+def _join_slices(values: DataFrame, histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return lookup(values, histogram, ["slice", *groups], "inner")
 
 
-def _running(groups: Sequence[str], order: str) -> str:
-    return f"PARTITION BY {listed(groups)} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"
+def _place(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    in_slice = f"PARTITION BY slice, {listed(groups)} ORDER BY {quoted(value)}"
+    below = f"before + sum(ties) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) - ties AS below"
+    return counts.selectExpr(*map(quoted, groups), quoted(value), "ties", below, "total")
