@@ -94,17 +94,19 @@ def keys_in_one_feed(indicator_lines: DataFrame, target_lines: DataFrame) -> Dat
 
 def settled_names(indicator_lines: DataFrame, target_lines: DataFrame) -> DataFrame:
     """Each municipality's most frequent name and state, and how many variants there are."""
+    # Neighbouring lines mostly say the same. As bits of one word they cross the shuffle as one
+    # row, and a line that arrives twice sets its bit only once.
     lines = (
         _pool(indicator_lines, target_lines)
+        .groupBy("is_indicator", SRC_FILE, F.shiftright(SRC_POS, 6), CODE, NAME, STATE)
+        .agg(F.expr(f"bit_count(bit_or(shiftleft(1L, int({SRC_POS} & 63)))) AS count"))
         .withColumn(CODE, cells.code())
         .where(cells.is_valid_code())
-        .select("is_indicator", *LINE, CODE, NAME, STATE)
-        .distinct()
     )
     votes = (
-        lines.unpivot(CODE, [NAME, STATE], "field", "cell")
+        lines.unpivot([CODE, "count"], [NAME, STATE], "field", "cell")
         .groupBy(CODE, "field", cells.present("cell").alias("cell"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
 
     def candidate(field: str) -> Column:

@@ -9,7 +9,7 @@ from cartilha.functions.measures import clip_percentage, is_percentage
 from cartilha.model import CODE, KEY, RATE, TARGET, YEAR
 from cartilha.operators.ordering import quantiles
 from cartilha.operators.years import latest_year, yearly_rates
-from cartilha.runtime import checkpoint
+from cartilha.runtime import checkpoint, stage
 
 HORIZON = 3
 COVERAGE = 0.8
@@ -60,7 +60,7 @@ def forecast(silver: DataFrame, horizon: int = HORIZON, coverage: float = COVERA
     slope = (F.col("sxy") + pull * common_slope) / (F.col("sxx") + pull)
     ahead = F.col(YEAR) - F.col("mean_year")
     uncertainty = F.sqrt(1 + 1 / F.col("n") + ahead * ahead / (F.col("sxx") + pull))
-    forecasts = (
+    forecasts = stage(
         lines.withColumn(YEAR, F.explode(F.sequence(F.col(_ORIGIN) + 1, F.col(_ORIGIN) + horizon)))
         .select(_ORIGIN, *KEY, _line_at(slope).alias("forecast_rate"), uncertainty.alias("unit"))
         .join(rates.withColumnRenamed(RATE, "actual_rate"), list(KEY), "left")

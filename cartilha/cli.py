@@ -5,6 +5,8 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from cartilha.lake import BRONZE, Lake
 from cartilha.location import Location
 from cartilha.model import TARGET
@@ -21,6 +23,7 @@ log = logging.getLogger("cartilha")
 # Exit statuses, apart from those of a crash (1) and of wrong usage (2).
 GATE_FAILED = 3
 INPUT_MISSING = 4
+COPY_FAILED = 5
 
 # Each stream's job and the input tables that it follows.
 _STREAMS = {
@@ -44,14 +47,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return INPUT_MISSING
 
 
-def _land(lake: Lake, args: argparse.Namespace) -> None:
+def _land(lake: Lake, args: argparse.Namespace) -> int:
     """Unpack a folder of downloaded ZIPs into Bronze."""
-    bronze.run_landing(lake, args.downloads)
+    return _copy_status(bronze.run_landing(lake, args.downloads), "status")
 
 
-def _ingest(lake: Lake, args: argparse.Namespace) -> None:
+def _ingest(lake: Lake, args: argparse.Namespace) -> int:
     """Copy the new and changed files of a drop folder into Bronze."""
-    bronze.run_ingestion(lake, args.drop_folder)
+    return _copy_status(bronze.run_ingestion(lake, args.drop_folder), "outcome")
 
 
 def _reconcile(lake: Lake, _: argparse.Namespace) -> None:
@@ -99,16 +102,17 @@ def _quality(lake: Lake, _: argparse.Namespace) -> int:
 
 def _run(lake: Lake, args: argparse.Namespace) -> int:
     """Run all layers in order, or the chosen ones."""
+    statuses = []
 
     def load_bronze(into: Lake) -> None:
         if args.downloads:
-            _land(into, args)
+            statuses.append(_land(into, args))
         if args.drop_folder:
-            _ingest(into, args)
+            statuses.append(_ingest(into, args))
 
     options = _silver_options(args)
     gate = end_to_end.run(lake, load_bronze, args.layers, args.run_id, args.database, options)
-    return _verdict(gate) if gate else 0
+    return max([*statuses, _verdict(gate) if gate else 0])
 
 
 def _watch_drop(lake: Lake, args: argparse.Namespace) -> None:
@@ -138,6 +142,13 @@ def _keep_current(job: StreamJob, every: str | None) -> None:
         job.catch_up()
 
 
+def _copy_status(report: DataFrame, label: str) -> int:
+    failed = report.where(report[label] == bronze.FAILED).count()
+    if failed:
+        log.error("%d files could not be stored; the others were", failed)
+    return COPY_FAILED if failed else 0
+
+
 def _verdict(gate: quality.Gate) -> int:
     gate.report.show(gate.passed + gate.failed + gate.skipped + 1, truncate=False)
     return 0 if gate.is_open else GATE_FAILED

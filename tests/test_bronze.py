@@ -4,6 +4,7 @@ import zipfile
 
 import pytest
 
+from cartilha import cli
 from cartilha.location import Location
 from cartilha.plans import bronze
 from cartilha.queries.bronze import land_archives
@@ -116,8 +117,9 @@ def test_a_failed_copy_does_not_stop_the_others(lake, lake_dir, tmp_path):
     write_files(lake_dir, {"bronze/blocked": b"not a folder", "bronze/_meta_blocked.json": sidecar})
     drop = write_files(tmp_path / "drop", {"blocked/a.csv": b"a", "free/b.csv": b"b"})
 
-    report = bronze.run_ingestion(lake, str(drop))
+    assert cli.main([str(lake_dir), "ingest", str(drop)]) == cli.COPY_FAILED
 
+    report = lake.report("ingestion").read()
     assert outcomes(report) == {"blocked/a.csv": "FAILED", "free/b.csv": "NEW"}
     older, ingested = bronze.run_reconciliation(lake).orderBy("path").collect()
     assert (ingested.path, ingested.status) == ("bronze/free/b.csv", "OK")

@@ -1,5 +1,7 @@
 """A small made-up delivery, from ZIP files to SQL, with results that were worked out by hand."""
 
+import shutil
+
 import pytest
 
 from cartilha import cli
@@ -149,6 +151,26 @@ def test_watched_folders_are_ingested_and_cleaned_once(spark, lake_dir, tmp_path
     assert_same_rows(cleaned.groupBy("path").count(), [(f"bronze/{it}", 7) for it in deliveries])
 
 
+def test_commands_on_feed_tables(spark, built, lake_dir, tmp_path, capsys):
+    shutil.copytree(built / "silver", lake_dir / "silver")
+    line = ("f.csv", 1, "3550308", None, None, "2022")
+    awkward.write_table(tmp_path, "indicator_lines", [(*line, "12.5", None, None, awkward.START)])
+    awkward.write_table(tmp_path, "target_lines", [(*line, "50", None, awkward.START)])
+    lowest = "SELECT min(diferenca_meta) FROM alfabetizacao_integrado"
+
+    for command in (
+        ["upsert", str(tmp_path)],
+        ["harmonize"],
+        ["sql", lowest, "--database", "corrected"],
+        ["stream", "below-target-alerts", str(tmp_path)],
+    ):
+        assert cli.main([str(lake_dir), *command]) == 0
+
+    assert "-59.5" in capsys.readouterr().out
+    alerts = lake_dir / "gold/alertas_abaixo_da_meta/batch_id=0"
+    assert stored_rows(alerts, ["diferenca_meta"]) == [(-37.5,)]
+
+
 def test_exit_status_tells_of_failure(spark, lake_dir):
     assert cli.main([str(lake_dir), "gold"]) == cli.INPUT_MISSING
     assert not lake_dir.exists()
