@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.lake import BRONZE, Lake
 from cartilha.location import Location
@@ -40,8 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        return args.command(Lake(build_session(), args.lake), args) or 0
+        return args.command(Lake(spark, args.lake), args) or 0
     except FileNotFoundError as error:
         log.error("%s", error)
         return INPUT_MISSING

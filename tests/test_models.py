@@ -133,6 +133,20 @@ def test_predictions_without_earlier_years(spark, awkward_dir, lake):
     assert {row[-1] for row in prediction.predict_misses(*inputs, lake).collect()} == {0.5}
 
 
+@pytest.mark.parametrize(
+    "earlier_rates", [[40.0], [40.0] * 6, [0.0, 0.0], [10.0, 20.0, 30.0, 70.0, 80.0, 90.0]]
+)
+def test_predictions_from_degenerate_training_years(spark, lake, earlier_rates):
+    rows = [(str(n), year, it) for n, it in enumerate(earlier_rates) for year in (2021, 2022)]
+    silver = spark.createDataFrame([*rows, ("9", 2022, 60.0)], SILVER)
+    known = spark.createDataFrame([(str(n), n / 10, 1.0, None) for n in range(10)], PROFILES)
+    inputs = silver.withColumn(TARGET, F.lit(50.0)), known.withColumn("populacao", F.lit(7))
+    for predict, greatest in ((prediction.predict_rates, 100), (prediction.predict_misses, 1)):
+        scores = [row[-1] for row in predict(*inputs, lake).collect()]
+        assert len(scores) == len(earlier_rates) + 1
+        assert all(0 <= score <= greatest for score in scores)
+
+
 def test_forecasts_beat_the_last_rate_and_cover_four_in_five(spark, medium_dir):
     rates = table(medium_dir, f"FROM {common_sql.YEARLY_RATES} WHERE rate BETWEEN 0 AND 100")
     origin = rates.ano.max() - 3
