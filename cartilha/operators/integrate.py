@@ -2,12 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.names import free_name
-from cartilha.model import GAP, INDICATORS, KEY, MET, NAME, RATE, STATE, TARGET, TARGETS
+from cartilha.model import GAP, INDICATORS, KEY, MET, NAME, RATE, SRC_FILE, STATE, TARGET, TARGETS
 from cartilha.operators.columns import has_columns
+from cartilha.operators.keys import lookup
+from cartilha.runtime import parallelism, stage
+
+# A key with more target lines than this is joined in several tasks.
+CROWDED_LINES = 32
+
+_SALT = "key:salt"
+
+
+def crowded_keys(targets: DataFrame) -> DataFrame | None:
+    """The keys with very many target lines, each with the salts of the files that report it.
+
+    Returns None if there is no such key. `targets` needs parsed keys, but may be otherwise raw:
+    cleaning keeps every valid key of every file.
+    """
+    if targets.groupBy(*KEY).count().where(f"count > {CROWDED_LINES}").isEmpty():
+        return None
+    lines_of_key = F.sum("count").over(Window.partitionBy(*KEY))
+    return stage(
+        targets.groupBy(*KEY, _salt(targets).alias(_SALT))
+        .count()
+        .withColumn("lines", lines_of_key)
+        .where(f"lines > {CROWDED_LINES}")
+        .select(*KEY, _SALT)
+    )
+
+
+def salt_crowded_keys(
+    indicators: DataFrame, targets: DataFrame, crowded: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare both sides so that `join_feeds` shares the pairs of a crowded key among tasks.
+
+    Adaptive execution cannot do this: it goes by the bytes that enter a join, not by the pairs
+    that come out, and it never splits the optional side. So such a key's targets are dealt out by
+    file, and its indicators are copied once to each share.
+    """
+    if crowded is None:
+        return indicators, targets
+    shares = crowded.withColumn("file:salt", F.col(_SALT))
+    dealt = lookup(targets.withColumn("file:salt", _salt(targets)), shares, [*KEY, "file:salt"])
+    copied = indicators.join(crowded, list(KEY), "left")
+    return copied.fillna({_SALT: 0}), dealt.drop("file:salt").fillna({_SALT: 0})
 
 
 def join_feeds(
@@ -20,13 +62,13 @@ def join_feeds(
     """
     targets = targets.drop(*shared)
     left, right = indicators.columns, targets.columns
-    taken = {*left, *right}
-    for name in [name for name in left if name in right and name not in KEY]:
+    taken, keys = {*left, *right}, [name for name in (*KEY, _SALT) if name in left]
+    for name in [name for name in left if name in right and name not in keys]:
         names = [free_name(name, feed.suffix, taken) for feed in (INDICATORS, TARGETS)]
         indicators = indicators.withColumnRenamed(name, names[0])
         targets = targets.withColumnRenamed(name, names[1])
         taken.update(names)
-    return indicators.join(targets, list(KEY), "left")
+    return indicators.join(targets, keys, "left").drop(_SALT)
 
 
 def with_target_gap(rows: DataFrame, unknown_is_miss: bool = True) -> DataFrame:
@@ -51,3 +93,7 @@ def complete_target_gap(silver: DataFrame) -> DataFrame:
         return with_target_gap(silver)
     gap = F.col(RATE) - F.col(TARGET)
     return silver.withColumns({GAP: gap, MET: F.coalesce(gap >= 0, MET)})
+
+
+def _salt(targets: DataFrame) -> Column:
+    return F.pmod(F.hash(SRC_FILE), F.lit(4 * parallelism(targets.sparkSession)))

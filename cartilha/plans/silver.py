@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,13 +23,19 @@ from cartilha.model import (
     SILVER_COLUMNS,
     SRC_FILE,
     STATE,
+    TARGETS,
     Feed,
 )
 from cartilha.operators import cleaning
 from cartilha.operators.cleaning import CleaningRules
 from cartilha.operators.columns import select_existing, union_all
 from cartilha.operators.impute import gap_of
-from cartilha.operators.integrate import join_feeds, with_target_gap
+from cartilha.operators.integrate import (
+    crowded_keys,
+    join_feeds,
+    salt_crowded_keys,
+    with_target_gap,
+)
 from cartilha.operators.keys import keep_last, lookup
 from cartilha.plans.reports import file_report
 from cartilha.runtime import checkpoint, concurrently, scratch_scope, stage, utc_now
@@ -129,16 +136,19 @@ def clean_feed(
 
 def clean_both_feeds(
     indicator_lines: DataFrame, target_lines: DataFrame, texts: tuple[str, ...] = (NAME, STATE)
-) -> list[DataFrame]:
-    """Each feed cleaned file by file, with its measure and those of `texts` that it has."""
+) -> tuple[DataFrame, DataFrame]:
+    """Each feed cleaned file by file and ready to join, with its measure and any of `texts`."""
 
-    def clean(side: tuple[Feed, DataFrame]) -> DataFrame:
-        feed, lines = side
+    def clean(lines: DataFrame, feed: Feed) -> DataFrame:
         kept = [name for name in texts if name in lines.columns]
         return cleaning.clean(lines, CleaningRules([feed.measure], kept))
 
-    sides = zip(FEEDS, (indicator_lines, target_lines), strict=True)
-    return concurrently(indicator_lines.sparkSession, clean, sides)
+    steps = [
+        lambda: clean(indicator_lines, INDICATORS),
+        lambda: clean(target_lines, TARGETS),
+        lambda: crowded_keys(cleaning.with_valid_keys(target_lines)),
+    ]
+    return salt_crowded_keys(*concurrently(indicator_lines.sparkSession, call, steps))
 
 
 def rows_from_lines(indicator_lines: DataFrame, target_lines: DataFrame) -> DataFrame:
@@ -199,7 +209,9 @@ def _load_scan(
         return _clean_files(files, columns[feed.name], feed, lake, options, processed_at)
 
     indicators, targets = concurrently(lake.spark, clean, FEEDS)
-    rows = with_target_gap(join_feeds(indicators.rows, targets.rows), options.unknown_is_miss)
+    sides = salt_crowded_keys(indicators.rows, targets.rows, crowded_keys(targets.rows))
+    joined = join_feeds(*[side.drop(SRC_FILE) for side in sides])
+    rows = with_target_gap(joined, options.unknown_is_miss)
     if STATE not in columns[INDICATORS.name]:
         rows = rows.drop(STATE)
     load = SilverLoad(
@@ -244,5 +256,5 @@ def _clean_files(
     scope = () if options.whole_feed else (SRC_FILE,)
     rules = CleaningRules(numbers, texts, scope, options.decimal_comma, null_is_missing=False)
     cleaned = clean_feed(scan.lines(positions), rules, feed, lake, processed_at, scan.sizes())
-    rows = cleaned.rows.withColumns(extras).select(*feed.known_columns, *extras, PROCESSED_AT)
-    return replace(cleaned, rows=rows)
+    kept = [SRC_FILE, *feed.known_columns, *extras, PROCESSED_AT]
+    return replace(cleaned, rows=cleaned.rows.withColumns(extras).select(kept))

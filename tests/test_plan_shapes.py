@@ -1,6 +1,7 @@
 """Properties of the executed plans that keep jobs working on large and skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -9,7 +10,11 @@ from cartilha.operators.cleaning import CleaningRules, clean
 from cartilha.operators.keys import flag_repeated, keep_last
 from cartilha.operators.ordering import rank_from_top, with_rank
 from cartilha.plans import gold
+from cartilha.queries.silver import integrate_feeds
+from cartilha.queries.silver_sql import INTEGRATED_FEEDS
 from cartilha.queries.tables import history, indicator_lines
+from tests.awkward import START, write_table
+from tests.compare import assert_matches_sql
 
 # Scaled down, so that a few thousand rows count as too large to broadcast and as skewed.
 LARGE_DATA = {
@@ -60,6 +65,25 @@ def test_a_hot_value_is_split_when_it_is_ranked(skewed, settings, executed_plan)
     assert "skew=true" in plan and "SinglePartition" not in plan
 
 
+def test_pairs_of_a_key_from_many_files_are_whole_and_spread(spark, tmp_path, settings):
+    def lines(files: int, own_codes: int, nulls: int) -> list[tuple]:
+        return [
+            (f"{file}.csv", place, code, None, "SP", "2023", str(file), *[None] * nulls, START)
+            for file in range(files)
+            for place, code in enumerate(["7777777", " 7777777", f"{file % own_codes:07}", "bad"])
+        ]
+
+    write_table(tmp_path, "indicator_lines", lines(files=40, own_codes=40, nulls=2))
+    write_table(tmp_path, "target_lines", lines(files=200, own_codes=30, nulls=1))
+    settings(LARGE_DATA | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    pairs = integrate_feeds(spark, str(tmp_path))
+
+    assert_matches_sql(pairs, INTEGRATED_FEEDS, str(tmp_path))
+    per_task = Counter(row[0] for row in pairs.selectExpr("spark_partition_id()").collect())
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_partition_filters_reach_the_scan(spark, awkward_dir, lake, executed_plan):
     lake.silver.write(history(spark, awkward_dir))
     silver = lake.silver.read()
