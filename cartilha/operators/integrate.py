@@ -9,10 +9,11 @@ from cartilha.functions.names import free_name
 from cartilha.model import GAP, INDICATORS, KEY, MET, NAME, RATE, SRC_FILE, STATE, TARGET, TARGETS
 from cartilha.operators.columns import has_columns
 from cartilha.operators.keys import lookup
-from cartilha.runtime import parallelism, stage
+from cartilha.runtime import stage
 
-# A key with more target lines than this is joined in several tasks.
+# A key with more target lines than this is joined in up to `SALTS` tasks.
 CROWDED_LINES = 32
+SALTS = 256
 
 _SALT = "key:salt"
 
@@ -27,7 +28,7 @@ def crowded_keys(targets: DataFrame) -> DataFrame | None:
         return None
     lines_of_key = F.sum("count").over(Window.partitionBy(*KEY))
     return stage(
-        targets.groupBy(*KEY, _salt(targets).alias(_SALT))
+        targets.groupBy(*KEY, _salt().alias(_SALT))
         .count()
         .withColumn("lines", lines_of_key)
         .where(f"lines > {CROWDED_LINES}")
@@ -47,7 +48,7 @@ def salt_crowded_keys(
     if crowded is None:
         return indicators, targets
     shares = crowded.withColumn("file:salt", F.col(_SALT))
-    dealt = lookup(targets.withColumn("file:salt", _salt(targets)), shares, [*KEY, "file:salt"])
+    dealt = lookup(targets.withColumn("file:salt", _salt()), shares, [*KEY, "file:salt"])
     copied = indicators.join(crowded, list(KEY), "left")
     return copied.fillna({_SALT: 0}), dealt.drop("file:salt").fillna({_SALT: 0})
 
@@ -95,5 +96,5 @@ def complete_target_gap(silver: DataFrame) -> DataFrame:
     return silver.withColumns({GAP: gap, MET: F.coalesce(gap >= 0, MET)})
 
 
-def _salt(targets: DataFrame) -> Column:
-    return F.pmod(F.hash(SRC_FILE), F.lit(4 * parallelism(targets.sparkSession)))
+def _salt() -> Column:
+    return F.pmod(F.hash(SRC_FILE), F.lit(SALTS))

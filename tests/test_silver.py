@@ -59,6 +59,19 @@ def test_options_let_corrections_and_decimal_commas_through(lake, objects):
     assert not lake.silver.is_partitioned()
 
 
+def test_a_key_in_very_many_target_files_meets_each_once(lake, objects):
+    header = "co_municipio;ano;meta_alfabetizacao\n"
+    files = {f"{TARGETS}/{n}.csv": f"{header}0000001;2023;{n}" for n in range(50)}
+    files[f"{RATES}/a.csv"] = "co_municipio;ano\n0000001;2023\n0000002;2023"
+    silver.load_files(objects(files), lake)
+    stored = lake.silver.read()
+    assert not [name for name in stored.columns if ":" in name or "src_" in name]
+    assert_same_rows(
+        stored.select("co_municipio", "meta_alfabetizacao"),
+        [("0000001", float(n)) for n in range(50)] + [("0000002", None)],
+    )
+
+
 def test_nothing_is_written_unless_both_feeds_have_a_usable_file(lake, objects):
     files = {f"{RATES}/a.csv": "co_municipio;ano\n0000001;2023", f"{TARGETS}/a.csv": "ano\n2023"}
     assert silver.load_files(objects(files), lake) == SilverLoad()
