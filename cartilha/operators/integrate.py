@@ -2,38 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.names import free_name
 from cartilha.model import GAP, INDICATORS, KEY, MET, NAME, RATE, SRC_FILE, STATE, TARGET, TARGETS
+from cartilha.operators.cleaning import with_valid_keys
 from cartilha.operators.columns import has_columns
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
 
-# A key with more target lines than this is joined in up to `SALTS` tasks.
-CROWDED_LINES = 32
-SALTS = 256
+# A key with more than about this many target lines is joined in up to `SALTS` tasks.
+CROWDED_LINES = 1_000
+SALTS = 128
 
+_PROBED_SHARE = 0.01
 _SALT = "key:salt"
 
 
-def crowded_keys(targets: DataFrame) -> DataFrame | None:
+def crowded_keys(target_lines: DataFrame) -> DataFrame | None:
     """The keys with very many target lines, each with the salts of the files that report it.
 
-    Returns None if there is no such key. `targets` needs parsed keys, but may be otherwise raw:
-    cleaning keeps every valid key of every file.
+    Returns None if there is no such key. Lines may be raw or cleaned, since cleaning keeps every
+    valid key of every file. A sample tells which keys are crowded; that only decides how the join
+    is divided, never which rows it gives.
     """
-    if targets.groupBy(*KEY).count().where(f"count > {CROWDED_LINES}").isEmpty():
+    lines = target_lines.selectExpr(SRC_FILE, *[f"string({name}) AS {name}" for name in KEY])
+    counts = with_valid_keys(lines.sample(_PROBED_SHARE, seed=0)).groupBy(*KEY).count()
+    frequent = counts.where(f"count > {CROWDED_LINES * _PROBED_SHARE}")
+    if frequent.isEmpty():
         return None
-    lines_of_key = F.sum("count").over(Window.partitionBy(*KEY))
-    return stage(
-        targets.groupBy(*KEY, _salt().alias(_SALT))
-        .count()
-        .withColumn("lines", lines_of_key)
-        .where(f"lines > {CROWDED_LINES}")
-        .select(*KEY, _SALT)
-    )
+    of_frequent = with_valid_keys(lines).join(stage(frequent), list(KEY), "left_semi")
+    return stage(of_frequent.select(*KEY, _salt().alias(_SALT)).distinct())
 
 
 def salt_crowded_keys(

@@ -7,6 +7,7 @@ import pytest
 
 from cartilha.model import RATE
 from cartilha.operators.cleaning import CleaningRules, clean
+from cartilha.operators.integrate import CROWDED_LINES
 from cartilha.operators.keys import flag_repeated, keep_last
 from cartilha.operators.ordering import rank_from_top, with_rank
 from cartilha.plans import gold
@@ -73,8 +74,8 @@ def test_pairs_of_a_key_from_many_files_are_whole_and_spread(spark, tmp_path, se
             for place, code in enumerate(["7777777", " 7777777", f"{file % own_codes:07}", "bad"])
         ]
 
-    write_table(tmp_path, "indicator_lines", lines(files=40, own_codes=40, nulls=2))
-    write_table(tmp_path, "target_lines", lines(files=200, own_codes=30, nulls=1))
+    write_table(tmp_path, "indicator_lines", lines(files=12, own_codes=12, nulls=2))
+    write_table(tmp_path, "target_lines", lines(files=CROWDED_LINES, own_codes=10, nulls=1))
     settings(LARGE_DATA | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
     pairs = integrate_feeds(spark, str(tmp_path))

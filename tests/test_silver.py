@@ -1,7 +1,7 @@
 import pytest
 
 from cartilha.model import KEY, RATE
-from cartilha.operators.integrate import with_target_gap
+from cartilha.operators.integrate import CROWDED_LINES, with_target_gap
 from cartilha.plans import silver
 from cartilha.plans.silver import SilverLoad, SilverOptions
 from tests.awkward import START, read_files
@@ -61,14 +61,15 @@ def test_options_let_corrections_and_decimal_commas_through(lake, objects):
 
 def test_a_key_in_very_many_target_files_meets_each_once(lake, objects):
     header = "co_municipio;ano;meta_alfabetizacao\n"
-    files = {f"{TARGETS}/{n}.csv": f"{header}0000001;2023;{n}" for n in range(50)}
+    numbers = range(3 * CROWDED_LINES)
+    files = {f"{TARGETS}/{n}.csv": f"{header}0000001;2023;{n}" for n in numbers}
     files[f"{RATES}/a.csv"] = "co_municipio;ano\n0000001;2023\n0000002;2023"
     silver.load_files(objects(files), lake)
     stored = lake.silver.read()
     assert not [name for name in stored.columns if ":" in name or "src_" in name]
     assert_same_rows(
         stored.select("co_municipio", "meta_alfabetizacao"),
-        [("0000001", float(n)) for n in range(50)] + [("0000002", None)],
+        [("0000001", float(n)) for n in numbers] + [("0000002", None)],
     )
 
 
