@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.names import free_name
 from cartilha.model import GAP, INDICATORS, KEY, MET, NAME, RATE, SRC_FILE, STATE, TARGET, TARGETS
-from cartilha.operators.cleaning import with_valid_keys
+from cartilha.operators.cleaning import parse_keys, with_valid_keys
 from cartilha.operators.columns import has_columns
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
@@ -32,7 +32,7 @@ def crowded_keys(target_lines: DataFrame) -> DataFrame | None:
     frequent = counts.where(f"count > {CROWDED_LINES * _PROBED_SHARE}")
     if frequent.isEmpty():
         return None
-    of_frequent = with_valid_keys(lines).join(stage(frequent), list(KEY), "left_semi")
+    of_frequent = lookup(parse_keys(lines), stage(frequent), KEY, "inner")
     return stage(of_frequent.select(*KEY, _salt().alias(_SALT)).distinct())
 
 
