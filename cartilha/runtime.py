@@ -32,6 +32,7 @@ SESSION_SETTINGS = {
 }
 
 _PARTITION_SETTINGS = (SHUFFLE_SETTING, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -118,6 +119,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and free the tables and shuffle files it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark), tuned(spark, _DROP_SHUFFLES):
+        return outside.run(stage, compute())
+
+
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply performance settings within the block, except those the session already chose."""
