@@ -119,7 +119,9 @@ def drop_rejected(
     name, key = spare_name(docs, "key"), identity(_as_text(host))
     measured = with_measures(docs.select(key.alias(name), _as_text(host).alias("host"), "text"))
     rejected = judge(measured.drop("text"), "host", rules, max_failure_rate).where("NOT kept")
-    return docs.withColumn(name, key).join(stage(rejected.select(name)), name, "anti").drop(name)
+    # Rejected ids grow with the corpus, so they are not broadcast at any size.
+    rejected = rejected.select(name).hint("merge")
+    return docs.withColumn(name, key).join(rejected, name, "left_anti").drop(name)
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
