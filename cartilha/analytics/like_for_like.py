@@ -1,23 +1,28 @@
 """The national trend, corrected for which municipalities happened to report.
 
 Rates are fitted as a municipality effect plus a year effect. Taking each municipality's own mean
-out of its rates removes the first kind exactly. What remains is a linear system with one unknown
-per calendar year, which Spark sums up in two passes and which is then solved directly.
+out of its rates removes the first kind exactly. What remains is the Laplacian system of a graph
+that ties together the years in which a municipality reports. Spark sums up the graph's edges, and
+conjugate gradients solve it from those alone.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.model import CODE, RATE, YEAR
 from cartilha.operators.years import yearly_rates
-from cartilha.runtime import checkpoint
+from cartilha.runtime import checkpoint, stage
 
-# The system is a square of this side at most; more years than this are not calendar years.
-MAX_YEARS = 1_000
+# A set of more years than this is tied to a node of its own rather than pair by pair. The two
+# forms have the same solution, and this one has as many edges as years.
+_PAIRED_YEARS = 64
+_FIRST_HUB = 2**31
+
+_PRECISION = 1e-14
 
 
 def adjusted_trend(silver: DataFrame) -> DataFrame:
@@ -39,54 +44,74 @@ def adjusted_trend(silver: DataFrame) -> DataFrame:
             F.sum(F.col(RATE) - F.col("own_mean")).alias("excess"),
         )
     )
-    years = by_year.orderBy(YEAR).take(MAX_YEARS + 1)
-    if len(years) > MAX_YEARS:
-        raise ValueError(f"The table has over {MAX_YEARS} different years")
-
-    adjusted = []
-    if years:
-        overlap = _overlap(histories, np.array([row[YEAR] for row in years]))
-        effects = _year_effects(overlap, np.array([row.excess for row in years]))
-        for index, effect in effects.items():
-            adjusted += [F.lit(years[index][YEAR]), F.lit(years[-1].plain_mean + effect)]
-    adjusted_mean = F.try_element_at(F.create_map(*adjusted).cast("map<int, double>"), YEAR)
-    return by_year.drop("excess").withColumn("adjusted_mean", adjusted_mean)
+    years, means, excess = _arrays(by_year.select(YEAR, "plain_mean", "excess"))
+    if len(years):
+        one, other, weights = _arrays(_edges(histories))
+        nodes = np.unique(np.concatenate([years, other]))
+        one, other, places = (nodes.searchsorted(it) for it in (one, other, years))
+        base = places[years.argmax()]
+        linked = _reached(one, other, base, len(nodes))
+        free = linked & (np.arange(len(nodes)) != base)
+        effects = _solve(one, other, weights, np.bincount(places, excess, len(nodes)), free)
+        known = linked[places]
+        years, means = years[known], means[years.argmax()] + effects[places[known]]
+    adjusted = silver.sparkSession.createDataFrame(pa.table({YEAR: years, "adjusted_mean": means}))
+    return by_year.drop("excess").join(adjusted, YEAR, "left")
 
 
-def _overlap(histories: DataFrame, years: np.ndarray) -> np.ndarray:
+def _edges(histories: DataFrame) -> DataFrame:
     """For two years, the municipalities that report in both, each weighted by 1 / its reports."""
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(years), len(years)))
-        for patterns in batches:
-            lengths = patterns["years"].map(len).to_numpy()
-            reported = np.zeros((len(patterns), len(years)))
-            columns = np.searchsorted(years, np.concatenate(patterns["years"].to_list()))
-            reported[np.repeat(np.arange(len(patterns)), lengths), columns] = 1
-            total += (reported.T * (patterns["count"].to_numpy() / lengths)) @ reported
-        filled = np.flatnonzero(total)
-        yield pd.DataFrame({"entry": filled, "weight": total.flat[filled]})
-
-    entries = (
-        histories.groupBy(F.sort_array(F.col(f"reports.{YEAR}")).alias("years"))
-        .count()
-        .mapInPandas(accumulate, "entry long, weight double")
-        .groupBy("entry")
+    patterns = histories.groupBy(F.sort_array(F.col(f"reports.{YEAR}")).alias("years")).count()
+    patterns = stage(patterns.withColumn("hub", F.monotonically_increasing_id() + _FIRST_HUB))
+    is_short, year = F.size("years") <= _PAIRED_YEARS, F.explode("years").alias("one")
+    pairs = (
+        patterns.where(is_short)
+        .select("years", year, (F.col("count") / F.size("years")).alias("weight"))
+        .select("one", F.explode("years").alias("other"), "weight")
+        .where("one < other")
+        .groupBy("one", "other")
         .sum("weight")
     )
-    overlap = np.zeros((len(years), len(years)))
-    for entry, weight in entries.collect():
-        overlap.flat[entry] = weight
-    return overlap
-
-
-def _year_effects(overlap: np.ndarray, excess: np.ndarray) -> dict[int, float]:
-    """By index, the effect of each year that is linked to the last one, relative to it."""
-    base = len(excess) - 1
-    linked = overlap[base] > 0
-    while (reached := overlap[linked].any(axis=0)).sum() > linked.sum():
-        linked = reached
-    others = np.flatnonzero(linked[:base])
-    system = (np.diag(overlap.sum(axis=1)) - overlap)[np.ix_(others, others)]
-    effects = np.linalg.solve(system, excess[others])
-    return {**dict(zip(others.tolist(), effects.tolist(), strict=True)), base: 0.0}
+    return pairs.union(patterns.where(~is_short).select(year, "hub", "count"))
+
+
+def _reached(one: np.ndarray, other: np.ndarray, start: int, nodes: int) -> np.ndarray:
+    neighbours = defaultdict(list)
+    for a, b in zip(one.tolist(), other.tolist(), strict=True):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    reached, waiting = np.zeros(nodes, bool), [start]
+    while waiting:
+        node = waiting.pop()
+        reached[node] = True
+        waiting += neighbours.pop(node, [])
+    return reached
+
+
+def _solve(
+    one: np.ndarray, other: np.ndarray, weights: np.ndarray, excess: np.ndarray, free: np.ndarray
+) -> np.ndarray:
+    """Effects by conjugate gradients, scaled by degree. Nodes that are not `free` stay at 0."""
+    nodes = len(excess)
+
+    def laplacian(values: np.ndarray) -> np.ndarray:
+        flow = weights * (values[one] - values[other])
+        return free * (np.bincount(one, flow, nodes) - np.bincount(other, flow, nodes))
+
+    degree = np.bincount(one, weights, nodes) + np.bincount(other, weights, nodes)
+    degree = np.where(free, degree, 1)
+    effects, residual = np.zeros(nodes), free * excess
+    direction = residual / degree
+    energy = residual @ direction
+    enough = energy * _PRECISION**2
+    while energy > enough:
+        image = laplacian(direction)
+        step = energy / (direction @ image)
+        effects, residual = effects + step * direction, residual - step * image
+        previous, energy = energy, residual @ (residual / degree)
+        direction = residual / degree + energy / previous * direction
+    return effects
+
+
+def _arrays(rows: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.toArrow().columns]

@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.measures import is_percentage
 from cartilha.lake import Lake
 from cartilha.model import CODE, FEATURES, RATE, STATE
+from cartilha.operators.clusters import refine_clusters
 from cartilha.operators.keys import lookup
 from cartilha.operators.neighbours import nearest_neighbours
+from cartilha.operators.ordering import value_positions
 from cartilha.operators.scaling import standard_scores
 from cartilha.operators.years import in_latest_year
 from cartilha.runtime import checkpoint
@@ -23,38 +23,36 @@ PEERS = 5
 
 _CLUSTERED = ("mean_rate", *FEATURES)
 
-# Sampling passes of the k-means seeding. More are tried only if a cluster came out empty.
-_SEEDING_STEPS = (2, 5, 10)
-
 
 def vulnerability_clusters(
     silver: DataFrame, profiles: DataFrame, lake: Lake, clusters: int = CLUSTERS
 ) -> DataFrame:
     """Cluster municipalities by literacy and profile; cluster 1 has the lowest literacy.
 
+    The clusters grow out of equal-sized groups cut by literacy, and are never looser than those.
     The size and mean features of each cluster are stored as a report.
     """
-    points = checkpoint(
-        _mean_rates(silver.where(is_percentage(RATE))).join(
-            profiles.select(CODE, *FEATURES).dropna(), CODE
-        )
-    )
+    known = profiles.select(CODE, *FEATURES).dropna()
+    rows = _mean_rates(silver.where(is_percentage(RATE))).join(known, CODE)
+    rows = rows.select(F.lit(0).alias("all"), F.struct("mean_rate", CODE, *FEATURES).alias("row"))
+    points = checkpoint(value_positions(rows, ["all"], "row").select("row.*", "below", "total"))
     if points.isEmpty():
         return points.select(CODE, "mean_rate", F.lit(1).alias("cluster_id"))
-    features = array_to_vector(F.array(*standard_scores(points, _CLUSTERED)))
-    points = points.withColumn("features", features)
 
-    for steps in _SEEDING_STEPS:
-        model = KMeans(k=clusters, seed=steps, initSteps=steps, maxIter=100, tol=0.005).fit(points)
-        assigned = model.transform(points)
-        summary = checkpoint(
-            assigned.groupBy("prediction").agg(
-                F.count("*").alias("municipalities"), *[F.avg(it).alias(it) for it in _CLUSTERED]
-            )
+    # Rows that do not divide evenly can be spread over the groups or go to the first ones.
+    size, spare = f"(total DIV {clusters})", f"(total % {clusters})"
+    cuts = (
+        F.expr(f"int(below * {clusters} DIV total)"),
+        F.expr(f"int(greatest(below DIV ({size} + 1), (below - {spare}) DIV nullif({size}, 0)))"),
+    )
+    cluster = refine_clusters(points, standard_scores(points, _CLUSTERED), cuts, clusters)
+    assigned = points.withColumn("prediction", cluster)
+    summary = checkpoint(
+        assigned.groupBy("prediction").agg(
+            F.count("*").alias("municipalities"), *[F.avg(it).alias(it) for it in _CLUSTERED]
         )
-        found = sorted(summary.collect(), key=lambda row: row.mean_rate)
-        if len(found) == clusters or model.summary.trainingCost < 1e-12:
-            break
+    )
+    found = sorted(summary.collect(), key=lambda row: (row.mean_rate, row.prediction))
 
     order = F.lit([row.prediction for row in found])
     cluster_id = F.array_position(order, F.col("prediction")).cast("int").alias("cluster_id")

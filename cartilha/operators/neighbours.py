@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.keys import first_per_key, lookup
-from cartilha.runtime import checkpoint, parallelism
+from cartilha.runtime import checkpoint, parallelism, stage
 
 CELL_SITES = 256
 
@@ -144,26 +144,35 @@ def _visit_cells(sites: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 
 def _compare(visitors: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
-    """For each visit, the `keys` and `distance` of the cell's nearest sites within the radius."""
+    """For each visit, the `keys` and `distance` of the cell's nearest sites within the radius.
 
-    def nearest(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for start in range(0, len(guests) if len(hosts) else 0, _VISITORS_AT_ONCE):
-            some = guests[start : start + _VISITORS_AT_ONCE]
-            distances = _distances(np.stack(some["point"]), np.stack(hosts["point"]))
-            bound = np.minimum(_nth_least(distances, wanted), some["radius"].to_numpy())
-            guest, host = np.nonzero(distances <= bound[:, None])
-            keys, distance = hosts["keys"].to_numpy()[host], distances[guest, host]
-            found.append(some.iloc[guest][["group", "point"]].assign(keys=keys, distance=distance))
-        return pd.concat(found) if found else pd.DataFrame()
+    A cell may have any number of visitors, so they come in blocks, each with a copy of its sites.
+    """
 
+    def nearest(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        if guests.empty or hosts.empty:
+            return pd.DataFrame()
+        distances = _distances(np.stack(guests["point"]), np.stack(hosts["point"]))
+        bound = np.minimum(_nth_least(distances, wanted), guests["radius"].to_numpy())
+        guest, host = np.nonzero(distances <= bound[:, None])
+        keys, distance = hosts["keys"].to_numpy()[host], distances[guest, host]
+        return guests.iloc[guest][["group", "point"]].assign(keys=keys, distance=distance)
+
+    visitors = stage(visitors)
+    blocks = F.ceil(F.count("*") / _VISITORS_AT_ONCE).alias("blocks")
+    loads = stage(visitors.groupBy(*_CELL).agg(blocks))
+    guests = lookup(visitors, loads, _CELL).withColumn("block", F.expr("pmod(hash(point), blocks)"))
+    every_block = F.expr("explode(sequence(0, blocks - 1))")
+    hosts = lookup(sites, loads, _CELL, "inner").withColumn("block", every_block)
     schema = sites.select("group", "point", "keys", F.lit(0.0).alias("distance")).schema
-    return _by_cell(visitors).cogroup(_by_cell(sites)).applyInPandas(nearest, schema)
+    guests, hosts = (_by_cell(side.drop("blocks"), "block") for side in (guests, hosts))
+    return guests.cogroup(hosts).applyInPandas(nearest, schema)
 
 
-def _by_cell(rows: DataFrame):
+def _by_cell(rows: DataFrame, *within: str):
     """Cells are few bytes but much arithmetic, so the task count is not left to their size."""
-    return rows.repartition(parallelism(rows.sparkSession), *_CELL).groupBy(*_CELL)
+    keys = (*_CELL, *within)
+    return rows.repartition(parallelism(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

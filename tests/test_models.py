@@ -39,6 +39,22 @@ def with_other_rates(silver, after: int):
     return silver.withColumn(RATE, F.expr(f"IF(ano > {after}, 100 - {RATE}, {RATE})"))
 
 
+def assert_tight_clusters(points: pd.DataFrame, found) -> None:
+    points = points.sort_values(["rate", CODE]).set_index(CODE)
+    scores = ((points - points.mean()) / points.std(ddof=0)).fillna(0)
+
+    def scatter(groups) -> float:
+        return ((scores - scores.groupby(groups).transform("mean")) ** 2).sum().sum()
+
+    cluster = found.toPandas().set_index(CODE).cluster_id
+    assert sorted(cluster.index) == sorted(points.index)
+    centres = scores.groupby(cluster).mean()
+    assert list(centres.index) == [1, 2, 3, 4, 5] and centres.rate.is_monotonic_increasing
+    nearest = np.linalg.norm(scores.to_numpy()[:, None] - centres.to_numpy(), axis=2).argmin(axis=1)
+    assert (nearest + 1 == cluster[scores.index]).mean() >= 0.98
+    assert scatter(cluster) <= scatter(np.arange(len(scores)) * 5 // len(scores))
+
+
 def test_yearly_regressions_match_least_squares(spark, data_dir):
     examples = table(data_dir, f"FROM {PROFILED_RATES} WHERE rate BETWEEN 0 AND 100")
     expected = []
@@ -81,18 +97,33 @@ def test_like_for_like_trend_needs_a_chain_to_the_latest_year(spark):
     assert_same_rows(trend.select("ano", "adjusted_mean"), expected)
 
 
-def test_rate_predictions_rival_least_squares(spark, medium_dir):
+@pytest.mark.parametrize("span", [2, 1_500])
+def test_like_for_like_trend_of_very_many_years(spark, span):
+    rows = [
+        (str(first), year, first % 11 + year % 7 / 2)
+        for first in range(1_500 - span + 1)
+        for year in range(first, first + span)
+    ]
+    trend = like_for_like.adjusted_trend(spark.createDataFrame(rows, SILVER))
+    expected = [(year, (1_500 - span) % 11 + year % 7 / 2) for year in range(1_500)]
+    assert_same_rows(trend.select("ano", "adjusted_mean"), expected)
+
+
+def test_rate_predictions_rival_least_squares(spark, medium_dir, lake):
     examples = table(medium_dir, f"FROM {PROFILED_RATES} WHERE rate BETWEEN 0 AND 100")
     held_out, inputs = examples.ano == examples.ano.max(), examples[["ano", *FEATURES]]
     design = with_intercept(inputs.fillna(inputs[~held_out].mean()))
     rival = design[held_out] @ np.linalg.lstsq(design[~held_out], examples.rate[~held_out])[0]
 
-    scored = models.predict_literacy_rate(spark, medium_dir).toPandas()
+    inputs = history(spark, medium_dir), profiles(spark, medium_dir)
+    scored = prediction.predict_rates(*inputs, lake).toPandas()
 
     assert sorted(scored[CODE]) == sorted(examples[CODE][held_out])
     assert scored.predicted_rate.between(0, 100).all()
     error = np.linalg.norm(scored.predicted_rate - scored.actual_rate)
     assert error <= np.linalg.norm(rival - examples.rate[held_out])
+    reported = lake.report("literacy_rate_accuracy").read().first()
+    assert reported.rmse == pytest.approx(error / np.sqrt(len(scored)))
 
 
 def test_miss_risks_beat_the_last_rate(spark, medium_dir, lake):
@@ -180,20 +211,24 @@ def test_clusters_are_tight_and_ordered_by_literacy(spark, data_dir):
             FROM literacy_history JOIN municipality_profiles USING ({CODE})
             WHERE {RATE} BETWEEN 0 AND 100 GROUP BY ALL ORDER BY rate, {CODE}""",
     )
-    points = points.dropna().set_index(CODE)
-    scores = (points - points.mean()) / points.std(ddof=0)
+    assert_tight_clusters(points.dropna(), models.cluster_vulnerability(spark, data_dir))
 
-    def scatter(groups) -> float:
-        return ((scores - scores.groupby(groups).transform("mean")) ** 2).sum().sum()
-
-    cluster = models.cluster_vulnerability(spark, data_dir).toPandas().set_index(CODE).cluster_id
 
-    assert sorted(cluster.index) == sorted(points.index)
-    centres = scores.groupby(cluster).mean()
-    assert list(centres.index) == [1, 2, 3, 4, 5] and centres.rate.is_monotonic_increasing
-    nearest = np.linalg.norm(scores.to_numpy()[:, None] - centres.to_numpy(), axis=2).argmin(axis=1)
-    assert (nearest + 1 == cluster[scores.index]).mean() >= 0.98
-    assert scatter(cluster) <= scatter(np.arange(len(scores)) * 5 // len(scores))
+@pytest.mark.parametrize(
+    "place",
+    [
+        lambda n: (n / 10, n, n, n),
+        lambda n: (50, 1, 1, n % 5 * (n % 40 < 5)),
+        lambda n: (n % 97, n % 13, n % 7, 1e9 * n if n < 3 else n % 5),
+    ],
+    ids=["even_line", "heavy_ties", "far_outliers"],
+)
+def test_clusters_of_awkward_shapes(spark, lake, place):
+    rows = [(f"{n:04}", *map(float, place(n))) for n in range(1_000)]
+    silver = spark.createDataFrame([(code, 2023, rate) for code, rate, *_ in rows], SILVER)
+    known = spark.createDataFrame([(code, *rest) for code, _, *rest in rows], PROFILES)
+    points = pd.DataFrame(rows, columns=[CODE, "rate", *FEATURES])
+    assert_tight_clusters(points, segments.vulnerability_clusters(silver, known, lake))
 
 
 @pytest.mark.parametrize("places", [1, 5])
