@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.measures import is_percentage, varies
 from cartilha.model import CODE, FEATURES, RATE, REGION, STATE, YEAR
-from cartilha.operators.ordering import average_rank, with_rank
+from cartilha.operators.keys import lookup
+from cartilha.operators.ordering import average_rank, value_positions
 from cartilha.operators.years import yearly_rates
-from cartilha.runtime import checkpoint
+from cartilha.runtime import checkpoint, stage
 
 FIT_COLUMNS = ("intercept", "coef_idh", "coef_infraestrutura", "coef_investimento", "r_squared")
 
@@ -26,8 +27,13 @@ def correlations(silver: DataFrame, profiles: DataFrame, regions: DataFrame) ->
     pairs = examples.unpivot([REGION, YEAR, RATE], list(FEATURES), "feature", "value").dropna()
 
     groups = [REGION, YEAR, "feature"]
-    ranked = with_rank(pairs, groups, RATE, average_rank().alias("rate_rank"))
-    ranked = with_rank(ranked, groups, "value", average_rank().alias("value_rank"), among=pairs)
+    both = pairs.unpivot(groups, [RATE, "value"], "variable", "number")
+    positions = value_positions(both, [*groups, "variable"], "number")
+    ranks = stage(positions.select("variable", *groups, "number", average_rank().alias("rank")))
+    ranked = pairs
+    for variable, rank in {RATE: "rate_rank", "value": "value_rank"}.items():
+        own = ranks.where(F.col("variable") == variable).drop("variable")
+        ranked = lookup(ranked, own.toDF(*groups, variable, rank), [variable, *groups])
     return ranked.groupBy(*groups).agg(
         F.count("*").alias("pair_count"),
         _correlation(RATE, "value").alias("pearson"),

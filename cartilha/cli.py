@@ -7,15 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.lake import BRONZE, Lake
-from cartilha.location import Location
+from cartilha.lake import Lake
 from cartilha.model import TARGET
 from cartilha.operators.cleaning import latest_measures
-from cartilha.plans import bronze, end_to_end, gold, quality, serving, silver
+from cartilha.plans import bronze, end_to_end, gold, quality, serving, silver, updates
 from cartilha.runtime import build_session
 from cartilha.sources.inputs import follow, load
-from cartilha.sources.objects import follow_objects
-from cartilha.streaming import files, lines
+from cartilha.streaming import files, lines, watchers
 from cartilha.streaming.job import StreamJob
 
 log = logging.getLogger("cartilha")
@@ -68,6 +66,11 @@ def _silver(lake: Lake, args: argparse.Namespace) -> None:
     silver.run(lake, _silver_options(args))
 
 
+def _update(lake: Lake, args: argparse.Namespace) -> int:
+    """Carry a drop folder's new and revised files through Bronze, Silver and Gold."""
+    return _copy_status(updates.run(lake, args.drop_folder), "outcome")
+
+
 def _upsert(lake: Lake, args: argparse.Namespace) -> None:
     """Merge the rates of a table of indicator lines into Silver."""
     delivered = load(lake.spark, args.tables, "indicator_lines")
@@ -86,7 +89,7 @@ def _gold(lake: Lake, _: argparse.Namespace) -> None:
 
 
 def _catalog(lake: Lake, args: argparse.Namespace) -> None:
-    """Register Silver and Gold as tables."""
+    """Find every table under Silver and Gold, and register it."""
     serving.register_tables(lake, args.database)
 
 
@@ -116,15 +119,15 @@ def _run(lake: Lake, args: argparse.Namespace) -> int:
     return max([*statuses, _verdict(gate) if gate else 0])
 
 
-def _watch_drop(lake: Lake, args: argparse.Namespace) -> None:
+def _watch_drop(lake: Lake, args: argparse.Namespace) -> int:
     """Ingest files as they appear in a drop folder, keeping the newest edition of each."""
-    dropped = follow_objects(Location.of(lake.spark, args.drop_folder))
-    _keep_current(files.bronze_ingestion(dropped, lake), args.every)
+    _keep_current(watchers.drop_folder(lake, args.drop_folder), args.every)
+    return 0 if files.failed_copies(lake).read_or_empty().isEmpty() else COPY_FAILED
 
 
 def _watch_bronze(lake: Lake, args: argparse.Namespace) -> None:
     """Clean each feed file as it appears in Bronze."""
-    _keep_current(files.file_cleaning(follow_objects(lake.root, BRONZE), lake), args.every)
+    _keep_current(watchers.bronze(lake), args.every)
 
 
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
@@ -136,9 +139,10 @@ def _stream(lake: Lake, args: argparse.Namespace) -> None:
     _keep_current(build(*inputs, lake), args.every)
 
 
-def _keep_current(job: StreamJob, every: str | None) -> None:
+def _keep_current(job: StreamJob | watchers.Watcher, every: str | None) -> None:
     if every:
-        job.start(every).awaitTermination()
+        job.start(every)
+        job.lake.spark.streams.awaitAnyTermination()
     else:
         job.catch_up()
 
@@ -189,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest).add_argument("drop_folder")
     add(_reconcile)
     add(_silver, *cleaning)
+    add(_update).add_argument("drop_folder")
     add(_upsert, unknown).add_argument("tables", help="folder that holds indicator_lines.parquet")
     add(_harmonize)
     add(_gold)

@@ -50,6 +50,10 @@ def bad_text_sql(cell: str) -> str:
     return f"({cell} IS NOT NULL AND NOT {missing_token_sql(cell)} AND {number_sql(cell)} IS NULL)"
 
 
+def or_not_reported_sql(cell: str, fill_null: bool = True) -> str:
+    return f"IF(coalesce({missing_token_sql(cell)}, {fill_null}), {literal(NOT_REPORTED)}, {cell})"
+
+
 def is_missing(name: str, if_null: bool = True) -> Column:
     """Whether the cell holds a missing-value token. Never null."""
     return F.expr(f"coalesce({missing_token_sql(quoted(name))}, {if_null})")
@@ -58,13 +62,12 @@ def is_missing(name: str, if_null: bool = True) -> Column:
 def present(name: str) -> Column:
     """The cell unchanged, or null if it is missing."""
     cell = quoted(name)
-    return F.expr(f"IF({missing_token_sql(cell)}, NULL, {cell})")
+    return F.expr(f"IF({missing_token_sql(f'string({cell})')}, NULL, {cell})")
 
 
 def or_not_reported(name: str, fill_null: bool = True) -> Column:
     """The cell unchanged, or the not-reported marker if it is missing."""
-    cell, marker = quoted(name), literal(NOT_REPORTED)
-    return F.expr(f"IF(coalesce({missing_token_sql(cell)}, {fill_null}), {marker}, {cell})")
+    return F.expr(or_not_reported_sql(quoted(name), fill_null))
 
 
 def number(name: str, decimal_comma: bool = False) -> Column:

@@ -39,7 +39,10 @@ def first_record(text: Column | str) -> Column:
 
 def records(text: Column | str) -> Column:
     """Every record, the header included and blank lines left out."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+    lines = F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
+    plain = F.filter(lines, lambda line: F.btrim(line, F.lit(" \t")) != "")
+    with_quotes = F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+    return F.when(F.contains(text, F.lit('"')), with_quotes).otherwise(plain)
 
 
 def runs_of_records(text: Column | str, lines: int) -> Column:

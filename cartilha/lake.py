@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from cartilha.location import Location
@@ -11,6 +13,7 @@ from cartilha.sources.table import Table
 
 BRONZE = "bronze/"
 SILVER = "silver/"
+GOLD = "gold/"
 SILVER_TABLE = "alfabetizacao_integrado"
 
 
@@ -19,6 +22,7 @@ class Lake:
 
     bronze/FEED/FILE      raw files, byte for byte
     manifests/bronze      one JSON ingestion record per raw file
+    cleaned/              the files that updates have read, and their cleaned lines
     silver/NAME           cleaned and joined tables
     gold/NAME             analytical datasets
     reports/NAME          what each job rejected, removed or checked on its last run
@@ -26,6 +30,8 @@ class Lake:
     models/NAME/ID        every trained version of each model
     runs/ID               progress of end-to-end runs
     checkpoints/NAME      progress and state of streams
+    arrivals/NAME         the files that each watcher has noticed
+    workspace/PATH        drafts and retired editions of the table at PATH
     """
 
     def __init__(self, spark: SparkSession, root: object):
@@ -37,13 +43,17 @@ class Lake:
         """An empty lake in the shared folder that lasts until the application ends."""
         return cls(spark, scratch_folder(spark))
 
+    def table(self, path: str, partitions: Mapping[str, str] | None = None, **details) -> Table:
+        workspace = self.root / "workspace" / path
+        return Table(self.root / path, partitions or {}, workspace=workspace, **details)
+
     @property
     def silver(self) -> Table:
         """Rates joined to targets, one folder per year and state."""
-        return Table(self.root / f"{SILVER}{SILVER_TABLE}", {YEAR: "int", STATE: "string"})
+        return self.table(f"{SILVER}{SILVER_TABLE}", {YEAR: "int", STATE: "string"}, is_open=True)
 
     def gold(self, name: str) -> Table:
-        return Table(self.root / "gold" / name)
+        return self.table(f"{GOLD}{name}")
 
     def report(self, name: str) -> Table:
-        return Table(self.root / "reports" / name)
+        return self.table(f"reports/{name}")

@@ -54,6 +54,18 @@ class Location:
         file_system, path = self.hadoop()
         file_system.create(path).close()
 
+    def move_to(self, target: Location) -> None:
+        """Rename this to `target`, which must not exist yet."""
+        file_system, path = self.hadoop()
+        file_system.mkdirs(target.parent.hadoop()[1])
+        if target.exists() or not file_system.rename(path, target.hadoop()[1]):
+            raise OSError(f"Cannot move {self} to {target}")
+
+    def discard(self) -> None:
+        """Remove a working file or folder. Only the code that has just made it may do so."""
+        file_system, path = self.hadoop()
+        file_system.delete(path, True)
+
     def hadoop(self):
         """The Hadoop `FileSystem` and `Path` of this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)

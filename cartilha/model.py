@@ -33,9 +33,6 @@ FEATURES = (DEVELOPMENT, INFRASTRUCTURE, SPENDING)
 
 NOT_REPORTED = "NAO_INFORMADO"
 
-# Schemas are open, but files with more distinct column names than this do not form a table.
-MAX_COLUMNS = 2_000
-
 
 @dataclass(frozen=True)
 class Feed:

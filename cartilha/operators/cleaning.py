@@ -3,10 +3,10 @@
 The order matters. Lines with an invalid key are dropped last, so they do feed the medians.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions import cells
@@ -37,6 +37,17 @@ class CleaningRules:
     decimal_comma: also accept `85,5` as a number.
     null_is_missing: turn off where null means that the file has no such column, which stays null.
     task_lines: the most lines of one scope that a single task may be given.
+    number_map: a map of further numbers by column name, whose null values are all gaps.
+    carried: columns that pass unchanged.
+
+    The other fields are preset for the literacy feeds.
+
+    keys: lines that agree on these, trimmed, restate each other. Keys are never filled.
+    order: of such lines, the greatest by these columns is kept.
+    group: gaps take the median of this group first, if the lines have the column.
+    code: must be a valid municipality code, if the lines have the column.
+    year: the key that is read as a whole year and not as text.
+    required: keys that must not be null.
     """
 
     numbers: Sequence[str]
@@ -45,10 +56,30 @@ class CleaningRules:
     decimal_comma: bool = False
     null_is_missing: bool = True
     task_lines: int = MAX_TASK_LINES
+    number_map: str | None = None
+    carried: Sequence[str] = ()
+    keys: Sequence[str] = KEY
+    order: Sequence[str] = LINE
+    group: str | None = STATE
+    code: str | None = CODE
+    year: str | None = YEAR
+    required: Sequence[str] = (YEAR,)
 
     @property
     def columns(self) -> list[str]:
-        return list(dict.fromkeys([*self.scope, *LINE, *KEY, *self.texts, *self.numbers]))
+        named = [*self.scope, *self.order, *self.keys, *self.texts, *self.numbers, *self.carried]
+        return list(dict.fromkeys(filter(None, [*named, self.number_map])))
+
+    def parsed_key(self, name: str) -> Column:
+        return cells.year(name) if name == self.year else cells.code(name)
+
+
+@dataclass(frozen=True)
+class Extent:
+    """The lines of all scopes together, and those of the longest."""
+
+    total: int = 0
+    longest: int = 0
 
 
 def parse_keys(lines: DataFrame) -> DataFrame:
@@ -76,33 +107,46 @@ def accepted(reviewed: DataFrame, rules: CleaningRules) -> DataFrame:
     return reviewed.where(F.col(VALID)).select(rules.columns)
 
 
-def review(lines: DataFrame, rules: CleaningRules, sizes: DataFrame | None = None) -> DataFrame:
+def review(
+    lines: DataFrame,
+    rules: CleaningRules,
+    sizes: DataFrame | None = None,
+    extent: Extent | None = None,
+) -> DataFrame:
     """One cleaned row per key, valid or not, with the evidence that audits need.
 
     Besides `rules.columns` there are `VALID` and the columns that `impute` describes.
 
-    The lines of each scope are counted first, unless `sizes` has that `count` already. Scopes
-    that fit a task take a single shuffle for all steps. Any larger scope is shuffled by key and
-    filled from value counts.
+    The lines of each scope are counted first, unless `sizes` has that `count` already and `extent`
+    sums it up. Scopes that fit a task take a single shuffle for all steps. Any larger scope is
+    shuffled by key and filled from value counts.
     """
     scope, tasks = list(rules.scope), parallelism(lines.sparkSession)
-    state = cells.present(STATE) if STATE in lines.columns else F.lit(None).cast("string")
-    lines = lines.select(*rules.columns, state.alias(_GROUP))
+    if rules.group not in lines.columns:
+        group = F.lit(None).cast("string")
+    else:
+        group = (rules.parsed_key if rules.group in rules.keys else cells.present)(rules.group)
+    lines = lines.select(*map(quoted, rules.columns), group.alias(_GROUP))
+
+    def filled(kept: DataFrame, fill: Callable) -> DataFrame:
+        if rules.number_map:
+            key = list(dict.fromkeys([*scope, *rules.keys]))
+            kept = impute.fill_map(kept, rules.number_map, key, scope, _GROUP, fill)
+        return fill(kept, rules.numbers, scope, _GROUP) if rules.numbers else kept
 
     def in_one_task_each(small: DataFrame) -> DataFrame:
         kept = deduplicate(small.repartition(tasks, *scope), rules)
-        return impute.fill_small_scopes(kept, rules.numbers, scope, _GROUP)
+        return filled(kept, impute.fill_small_scopes)
 
     def over_many_tasks(large: DataFrame) -> DataFrame:
-        kept = stage(deduplicate(large, rules))
-        return impute.fill_large_scopes(kept, rules.numbers, scope, _GROUP)
+        return filled(stage(deduplicate(large, rules)), impute.fill_large_scopes)
 
     if not scope:
         return over_many_tasks(lines)
     sizes = lines.groupBy(scope).count() if sizes is None else sizes
-    total, longest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    limit = min(max(2 * total // tasks, MIN_TASK_LINES), rules.task_lines)
-    if longest <= limit:
+    extent = extent or Extent(*sizes.selectExpr("sum(count)", "max(count)").fillna(0).first())
+    limit = min(max(2 * extent.total // tasks, MIN_TASK_LINES), rules.task_lines)
+    if extent.longest <= limit:
         return in_one_task_each(lines)
     oversized = stage(sizes.where(f"count > {limit}").select(scope))
     return in_one_task_each(lookup(lines, oversized, scope, "left_anti")).unionByName(
@@ -112,10 +156,15 @@ def review(lines: DataFrame, rules: CleaningRules, sizes: DataFrame | None = Non
 
 def deduplicate(lines: DataFrame, rules: CleaningRules) -> DataFrame:
     """The last line of each scope and key, typed and flagged but with its gaps still open."""
-    order = [name for name in LINE if name not in rules.scope]
-    kept = keep_last(parse_keys(lines), [*KEY, *rules.scope], order)
-
-    typed = {VALID: cells.has_valid_key()}
+    codes = [rules.code] if rules.code in lines.columns else []
+    parsed = lines.withColumns({name: rules.parsed_key(name) for name in (*rules.keys, *codes)})
+    order = [name for name in rules.order if name not in rules.scope]
+    kept = keep_last(parsed, [*rules.keys, *rules.scope], order)
+
+    valid = cells.is_valid_code(rules.code) if codes else F.lit(True)
+    for name in rules.required:
+        valid &= F.isnotnull(quoted(name))
+    typed = {VALID: valid}
     for name in rules.texts:
         typed[name] = cells.or_not_reported(name, rules.null_is_missing)
     for name in rules.numbers:

@@ -1,11 +1,13 @@
 """Operators on the set of columns, for tables whose schema is open."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartilha.functions.names import plain_name
+from cartilha.functions.sql import quoted
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -29,6 +31,11 @@ def select_existing(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.select([name for name in names if name in existing])
 
 
+def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The table with the named columns cast to other types."""
+    return rows.withColumns({name: F.col(quoted(name)).cast(to) for name, to in types.items()})
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by name; a column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

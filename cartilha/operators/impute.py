@@ -9,7 +9,7 @@ Both record what they did in `source_of(column)` and `donors_of(column)`, which
 unless they are selected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +94,35 @@ def fill_large_scopes(
     return _fill(lookup(rows, stage(fills), [*scope, group]), columns)
 
 
+def fill_map(
+    rows: DataFrame, name: str, key: Sequence[str], scope: Sequence[str], group: str, fill: Callable
+) -> DataFrame:
+    """Fill the null values of a map of numbers, each entry's name standing for a column.
+
+    `fill` is one of the two functions above, and sees one row per entry, so the plan is the same
+    for any number of names. `key` must tell rows apart; if it includes the scope, rows that are
+    partitioned by scope are not shuffled.
+    """
+    value, others = "entry:value", [it for it in rows.columns if it not in (*key, name)]
+    entries = rows.selectExpr(
+        "*", f"posexplode_outer({quoted(name)}) AS (`entry:place`, `entry:name`, `entry:value`)"
+    ).selectExpr(
+        *map(quoted, [*key, group, "entry:name", value]),
+        f"`entry:value` IS NULL AS {quoted(gap_of(value))}",
+        f"IF(`entry:place` > 0, NULL, struct({listed(others)})) AS `entry:others`",
+    )
+    filled = "IF(`entry:name` IS NULL, NULL, struct(`entry:name`, `entry:value`))"
+    return (
+        fill(entries, [value], [*scope, "entry:name"], group)
+        .groupBy(*map(quoted, key))
+        .agg(
+            F.expr("first(`entry:others`, true) AS `entry:others`"),
+            F.expr(f"map_from_entries(collect_list({filled})) AS {quoted(name)}"),
+        )
+        .select(*map(quoted, [*key, name]), "`entry:others`.*")
+    )
+
+
 def _statistics_of(column: str) -> list[str]:
     parts = ("group_median", "group_total", "scope_median", "scope_total")
     return [f"{column}:{part}" for part in parts]

@@ -12,27 +12,41 @@ from cartilha.operators.columns import has_columns
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
 
-# A key with more than about this many target lines is joined in up to `SALTS` tasks.
+# A key with more than about this many target lines, or pairs, is joined in up to `SALTS` tasks.
 CROWDED_LINES = 1_000
+CROWDED_PAIRS = 1_000_000
 SALTS = 128
 
 _PROBED_SHARE = 0.01
 _SALT = "key:salt"
 
 
-def crowded_keys(target_lines: DataFrame) -> DataFrame | None:
-    """The keys with very many target lines, each with the salts of the files that report it.
+def crowded_keys(indicator_lines: DataFrame, target_lines: DataFrame) -> DataFrame | None:
+    """The keys that make very many pairs, each with the salts of the target files that report it.
 
     Returns None if there is no such key. Lines may be raw or cleaned, since cleaning keeps every
     valid key of every file. A sample tells which keys are crowded; that only decides how the join
-    is divided, never which rows it gives.
+    is divided, never which rows it gives. Indicators are looked at only if some key has hundreds
+    of targets; below that, their bytes show adaptive execution what to split.
     """
-    lines = target_lines.selectExpr(SRC_FILE, *[f"string({name}) AS {name}" for name in KEY])
-    counts = with_valid_keys(lines.sample(_PROBED_SHARE, seed=0)).groupBy(*KEY).count()
-    frequent = counts.where(f"count > {CROWDED_LINES * _PROBED_SHARE}")
+
+    def keys_of(lines: DataFrame) -> DataFrame:
+        return lines.selectExpr(SRC_FILE, *[f"string({name}) AS {name}" for name in KEY])
+
+    def estimate(lines: DataFrame, name: str) -> DataFrame:
+        # PySpark ignores a named seed unless the fraction is named too.
+        sample = keys_of(lines).sample(fraction=_PROBED_SHARE, seed=0)
+        counts = with_valid_keys(sample).groupBy(*KEY).count()
+        return counts.where("count > 2").selectExpr(*KEY, f"count / {_PROBED_SHARE} AS {name}")
+
+    targets = estimate(target_lines, "targets")
+    if targets.isEmpty():
+        return None
+    both = targets.join(estimate(indicator_lines, "rates"), list(KEY), "left")
+    frequent = stage(both.where(f"targets > {CROWDED_LINES} OR targets * rates > {CROWDED_PAIRS}"))
     if frequent.isEmpty():
         return None
-    of_frequent = lookup(parse_keys(lines), stage(frequent), KEY, "inner")
+    of_frequent = lookup(parse_keys(keys_of(target_lines)), frequent, KEY, "inner")
     return stage(of_frequent.select(*KEY, _salt().alias(_SALT)).distinct())
 
 
@@ -64,11 +78,13 @@ def join_feeds(
     targets = targets.drop(*shared)
     left, right = indicators.columns, targets.columns
     taken, keys = {*left, *right}, [name for name in (*KEY, _SALT) if name in left]
+    renamed = {INDICATORS: {}, TARGETS: {}}
     for name in [name for name in left if name in right and name not in keys]:
-        names = [free_name(name, feed.suffix, taken) for feed in (INDICATORS, TARGETS)]
-        indicators = indicators.withColumnRenamed(name, names[0])
-        targets = targets.withColumnRenamed(name, names[1])
-        taken.update(names)
+        for feed, names in renamed.items():
+            names[name] = free_name(name, feed.suffix, taken)
+            taken.add(names[name])
+    indicators = indicators.toDF(*[renamed[INDICATORS].get(name, name) for name in left])
+    targets = targets.toDF(*[renamed[TARGETS].get(name, name) for name in right])
     return indicators.join(targets, keys, "left").drop(_SALT)
 
 

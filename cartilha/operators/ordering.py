@@ -1,11 +1,9 @@
 """Exact ranks, quantiles and sorts for groups of any size.
 
 `rank()` sorts a whole group in one task and `median()` holds its distinct values in one task's
-memory. Here the number line is cut into narrow slices. A histogram of slices tells how many rows
-come before each, equal values are counted rather than sorted, and a task only ever orders the
-distinct values of one slice.
-
-Inputs are read more than once, so they must give the very same values each time.
+memory. Here equal values are counted rather than sorted, and the counts are cut into slices of
+about equal length, wherever the values crowd. A histogram of slices tells how many rows come
+before each, so a task only ever orders one slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,21 +15,35 @@ from cartilha.functions.sql import listed, quoted
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
 
-# Slices per unit of the logarithm, so each is 0.024% wide at any magnitude. The range 1 to 100
-# takes some 19,000 of them, however many rows there are.
-SLICE_DENSITY = 2**12
-
 
-def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Where each distinct non-null value stands in its group.
+def value_positions(
+    rows: DataFrame, groups: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """Where each distinct non-null value stands in its group, if a row counts `weight` times.
 
     Returns the groups, the value and three row counts: `ties` with that value, `below` it, and
     the group's `total`.
     """
-    counts = _add_up(_sliced(rows, groups, value), [*groups, "slice", value])
+    counts = sliced_counts(rows, groups, value, weight)
     return _place(_join_slices(counts, _histogram(counts, groups), groups), groups, value)
 
 
+def sliced_counts(
+    rows: DataFrame, groups: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """Each group's distinct non-null values, with their `ties` and a `slice` that rises with them.
+
+    The cuts come from a sample, so the result is staged to keep them fixed.
+    """
+    keys = [*map(quoted, groups), quoted(value)]
+    counts = (
+        rows.where(f"{quoted(value)} IS NOT NULL")
+        .groupBy(*keys)
+        .agg(F.expr(f"sum({quoted(weight) if weight else 1}) AS ties"))
+    )
+    return stage(counts.repartitionByRange(*keys).withColumn("slice", F.spark_partition_id()))
+
+
 def rank_from_top() -> Column:
     """Over `value_positions`: 1 for the greatest value; ties share a rank and leave gaps."""
     return F.expr("total - below - ties + 1")
@@ -42,19 +54,12 @@ def average_rank() -> Column:
     return F.expr("below + (ties + 1) / 2")
 
 
-def with_rank(
-    rows: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    rank: Column,
-    among: DataFrame | None = None,
-) -> DataFrame:
+def with_rank(rows: DataFrame, groups: Sequence[str], value: str, rank: Column) -> DataFrame:
     """Add the aliased expression `rank` of each row's value; a null value has a null rank.
 
-    Values are ranked `among` the rows themselves by default. When chaining ranks, pass the
-    original table there, so that later ranks do not wait for earlier ones.
+    `rows` is read twice, and must give the very same values each time.
     """
-    positions = value_positions(rows if among is None else among, groups, value)
+    positions = value_positions(rows, groups, value)
     return lookup(rows, positions.select(*groups, value, rank), [value, *groups])
 
 
@@ -74,9 +79,8 @@ def quantiles(
     holds_one = " OR ".join(
         f"(before <= ceil({place}) AND floor({place}) < before + size)" for place in places.values()
     )
-    values = _sliced(rows, groups, value, weight)
-    wanted = stage(_histogram(values, groups).where(holds_one))
-    counts = _add_up(_join_slices(values, wanted, groups), [*wanted.columns, value])
+    counts = sliced_counts(rows, groups, value, weight)
+    counts = _join_slices(counts, _histogram(counts, groups).where(holds_one), groups)
 
     def value_at(place: str) -> str:
         return f"max({quoted(value)}) FILTER (WHERE {place} >= below AND {place} < below + ties)"
@@ -107,29 +111,11 @@ def sort_evenly(stored: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return numbered.orderBy(*order, "row:id").drop("row:id")
 
 
-def _sliced(
-    rows: DataFrame, groups: Sequence[str], value: str, weight: str | None = None
-) -> DataFrame:
-    """The non-null values, with their weight as `ties` and a `slice` that rises with them."""
-    number = quoted(value)
-    # Adding 750 makes the logarithm of any double positive.
-    magnitude = f"floor((ln(abs({number})) + 750) * {SLICE_DENSITY})"
-    return rows.where(f"{number} IS NOT NULL").selectExpr(
-        *map(quoted, groups),
-        number,
-        f"IF({number} = 0, 0, bigint(sign({number})) * {magnitude}) AS slice",
-        f"{quoted(weight) if weight else 1} AS ties",
-    )
-
-
-def _add_up(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(F.expr("sum(ties) AS ties"))
-
-
 def _histogram(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and slice: its `size` in rows, the rows `before` it and the group's `total`."""
     in_group = f"PARTITION BY {listed(groups)}"
-    return _add_up(values, [*groups, "slice"]).selectExpr(
+    slices = values.groupBy(*map(quoted, groups), "slice").agg(F.expr("sum(ties) AS ties"))
+    return slices.selectExpr(
         *map(quoted, groups),
         "slice",
         "ties AS size",

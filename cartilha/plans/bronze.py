@@ -94,26 +94,28 @@ def land_archives(archives: DataFrame, lake: Lake) -> DataFrame:
 def ingest_files(files: DataFrame, lake: Lake, ingested_at: datetime | None = None) -> DataFrame:
     """Copy the new and changed files of an object table, record them, and report on every file.
 
-    What to do with each file is decided and saved before any is copied. A copy task that is run
-    again therefore cannot mistake its own earlier work for a file that was there before.
+    What to do with each file is decided from paths, sizes and digests, and saved before any is
+    copied. A copy task that is run again therefore cannot mistake its own earlier work for a file
+    that was there before.
     """
-    candidates = flag_repeated(with_destinations(files), ["destination"], "collides")
+    files = with_destinations(files)
+    candidates = flag_repeated(objects.without_content(files), ["destination"], "collides")
     outcome = (
         F.when(F.col("collides"), COLLISION)
         .when(F.col("previous_bytes").isNull(), NEW)
         .when(F.col("same_sha256").isNotNull(), UNCHANGED)
         .otherwise(REPLACED)
     )
-    body, to_copy = objects.body_of(files), F.col("outcome").isin(NEW, REPLACED)
-    plan = stage(
-        objects.compare_with_stored(candidates, lake.root, "destination")
-        .withColumn("outcome", outcome)
-        .withColumn(body, F.when(to_copy, F.col(body)))
-    )
-
-    copied = objects.copy_objects(plan.where(to_copy), lake.root, "destination")
-    left_alone = plan.where(~to_copy).drop(body).withColumn("sha256", F.col("same_sha256"))
-    done = checkpoint(union_all([copied, left_alone]))
+    compared = objects.compare_with_stored(candidates, lake.root, "destination", skip="collides")
+    plan = stage(compared.withColumn("outcome", outcome))
+
+    needed = F.col("outcome").isin(NEW, REPLACED)
+    to_copy = plan.where(needed)
+    if "content" in files.columns:
+        to_copy = files.select("path", "content").join(to_copy, "path")
+    copied = objects.copy_objects(to_copy, lake.root, "destination")
+    left_alone = plan.where(~needed).withColumn("sha256", F.col("same_sha256"))
+    done = stage(union_all([copied, left_alone]))
     report = done.select(
         "path",
         "destination",
@@ -128,8 +130,9 @@ def ingest_files(files: DataFrame, lake: Lake, ingested_at: datetime | None = No
 
     manifest = manifest_of(lake)
     manifest.table.recover()
-    records = manifest_records(done.dropna(subset=["sha256"]), lake, ingested_at or utc_now())
-    manifest.merge(records.join(manifest.read(), ["destination", "sha256"], "left_anti"))
+    stored = done.where((F.col("outcome") != COLLISION) & F.col("error").isNull())
+    records = manifest_records(stored, lake, ingested_at or utc_now())
+    manifest.upsert(records.join(manifest.read(), ["destination", "sha256"], "left_anti"))
     return file_report(report, lake, "ingestion", "outcome")
 
 

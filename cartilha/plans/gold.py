@@ -1,11 +1,13 @@
 """Gold: the four analytical datasets, each a function of Silver.
 
 A Silver that lacks columns degrades the datasets instead of failing: they lose those columns or
-come out empty, and an empty dataset never replaces a published one.
+come out empty, and an empty dataset never replaces a published one. No dataset is replaced until
+all are written, so a run that fails leaves the earlier ones as they were.
 """
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,8 @@ from cartilha.lake import Lake
 from cartilha.model import CODE, GAP, MET, RATE, SILVER_COLUMNS, STATE, YEAR
 from cartilha.operators.columns import has_columns, select_existing
 from cartilha.operators.integrate import complete_target_gap
-from cartilha.operators.ordering import rank_from_top, with_rank
+from cartilha.operators.keys import lookup
+from cartilha.operators.ordering import rank_from_top, value_positions
 from cartilha.operators.years import in_latest_year
 from cartilha.runtime import checkpoint, concurrently
 
@@ -78,12 +81,19 @@ def municipality_ranking(silver: DataFrame) -> DataFrame:
     if not has_columns(silver, (YEAR, RATE)):
         return silver.withColumn(NATIONAL_RANK, F.lit(None).cast("int")).limit(0)
     latest = in_latest_year(silver.drop(NATIONAL_RANK, STATE_RANK))
-    rank = rank_from_top().cast("int")
-    ranked = with_rank(latest, [YEAR], RATE, rank.alias(NATIONAL_RANK))
-    if STATE not in silver.columns:
-        return ranked
+    has_state = STATE in silver.columns
+
+    # Both ranks come from one table of counts, in which the nation is one more area.
+    state = F.col(STATE) if has_state else F.lit(None).cast("string")
+    areas = latest.select(RATE, state.alias(STATE), F.explode(F.lit([True, False])).alias("nation"))
+    areas = areas.withColumn(STATE, F.when(~F.col("nation"), F.col(STATE)))
+    positions, rank = value_positions(areas, ["nation", STATE], RATE), rank_from_top().cast("int")
+    ranks = positions.where("nation").select(RATE, rank.alias(NATIONAL_RANK))
+    if not has_state:
+        return lookup(latest, ranks, [RATE])
     state_rank = F.when(F.col(STATE).isNotNull(), rank).alias(STATE_RANK)
-    return with_rank(ranked, [STATE], RATE, state_rank, among=latest)
+    ranks = ranks.join(positions.where("NOT nation").select(RATE, STATE, state_rank), RATE)
+    return lookup(latest, ranks, [RATE, STATE])
 
 
 @dataclass(frozen=True)
@@ -119,17 +129,25 @@ def publish(
     silver: DataFrame, lake: Lake, datasets: Sequence[Dataset] = DATASETS
 ) -> dict[str, int]:
     """Replace each dataset and return the rows written by name; 0 means that it was skipped."""
-
-    def publish_one(dataset: Dataset) -> tuple[str, int]:
-        rows, table = dataset.build(silver), lake.gold(dataset.name)
-        written = table.publish(rows, dataset.sort_keys(rows))
-        if written:
-            log.info("Wrote %d rows to %s", written, table.location)
-        else:
-            log.warning("Skipped %s, which is empty; any earlier version stays", dataset.name)
-        return dataset.name, written
-
-    return dict(concurrently(lake.spark, publish_one, datasets))
+    with ExitStack() as stack:
+        drafts = {it.name: stack.enter_context(lake.gold(it.name).draft()) for it in datasets}
+
+        def build(dataset: Dataset) -> tuple[str, int]:
+            rows = dataset.build(silver)
+            return dataset.name, drafts[dataset.name].write(rows, dataset.sort_keys(rows))
+
+        try:
+            written = dict(concurrently(lake.spark, build, datasets))
+        except Exception:
+            log.error("Gold could not be built; no published dataset was replaced")
+            raise
+        for name, count in written.items():
+            if count:
+                lake.gold(name).install(drafts[name])
+                log.info("Wrote %d rows to %s", count, lake.gold(name).location)
+            else:
+                log.warning("Skipped %s, which is empty; any earlier version stays", name)
+    return written
 
 
 def refresh_state_trend(reloaded: DataFrame, lake: Lake) -> DataFrame:
@@ -141,7 +159,7 @@ def refresh_state_trend(reloaded: DataFrame, lake: Lake) -> DataFrame:
     table.recover()
     fresh = checkpoint(state_trend(reloaded))
     trend = stored_trend(lake).join(fresh, groups, "left_anti").unionByName(fresh)
-    table.rewrite(trend, STATE_TREND.sort_keys(trend))
+    table.publish(trend, STATE_TREND.sort_keys(trend))
     return fresh.select(groups)
 
 

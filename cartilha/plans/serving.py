@@ -1,24 +1,40 @@
-"""Serving: Silver and Gold as catalog tables, and SQL over them."""
+"""Serving: everything under Silver and Gold as catalog tables, and SQL over them."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.functions.names import free_name
-from cartilha.lake import SILVER_TABLE, Lake
+from cartilha.functions.names import free_name, plain_name
+from cartilha.functions.sql import literal, quoted
+from cartilha.lake import GOLD, SILVER, SILVER_TABLE, Lake
 from cartilha.location import Location
-from cartilha.plans import gold
-from cartilha.runtime import concurrently, new_id, tuned
+from cartilha.runtime import concurrently, new_id, scratch_scope, stage, tuned
 from cartilha.sources import catalog
-from cartilha.sources.table import LISTING_SETTINGS, Table
+from cartilha.sources.catalog import Folder
+from cartilha.sources.layout import survey
+from cartilha.sources.objects import list_objects
+from cartilha.sources.table import LISTING_SETTINGS
 
 log = logging.getLogger(__name__)
 
 DATABASE = "alfabetizacao"
 
+_KINDS = {
+    "TEXT": ("string",),
+    "INTEGER": ("tinyint", "smallint", "int", "bigint"),
+    "FLOAT": ("float", "double"),
+    "BOOLEAN": ("boolean",),
+    "TIMESTAMP": ("timestamp", "timestamp_ntz"),
+}
+_PROFILE = (
+    "layer string, table_name string, column_name string, column_kind string, partition_pos int, "
+    "row_count bigint, null_count bigint, distinct_count bigint"
+)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -28,28 +44,70 @@ class Export:
 
 def register_tables(
     lake: Lake, database: str = DATABASE, silver_schema: StructType | None = None
-) -> list[str]:
-    """Register whichever of Silver and the Gold datasets are stored, and return their names.
+) -> dict[str, Folder]:
+    """Find every table under Silver and Gold, whichever job wrote it, and register it.
 
-    Run it again after a load, to pick up new partitions and columns. Giving `silver_schema` saves
-    looking into every Silver file, and registers the table even while it has none.
+    Returns the folders by table name. A table is named after its folder, or `LAYER_FOLDER` where
+    two folders would share a name. No data is copied or changed. Run it again to pick up new
+    tables, partitions and columns. Giving `silver_schema` saves looking into every file of the
+    main Silver table, and registers it even while it has none.
     """
-    tables = {SILVER_TABLE: lake.silver} | {it.name: lake.gold(it.name) for it in gold.DATASETS}
-    schemas = {SILVER_TABLE: silver_schema}
-    names = [name for name, table in tables.items() if schemas.get(name) or table.has_files()]
+    with scratch_scope(lake.spark):
+        found = {it.path: it for it in catalog.discover(list_objects(lake.root, SILVER, GOLD))}
+    main = f"{SILVER}{SILVER_TABLE}"
+    if silver_schema or (main in found and [*found[main].partitions] == [*lake.silver.partitions]):
+        is_even = main not in found or found[main].is_even
+        found[main] = Folder(main, dict(lake.silver.partitions), is_even)
+
+    claims = Counter(plain_name(path.partition("/")[2]) for path in found)
+    folders: dict[str, Folder] = {}
+    for path, folder in found.items():
+        name = plain_name(path.partition("/")[2])
+        name = name if claims[name] == 1 else plain_name(path)
+        folders[free_name(name, "_", set(folders))] = folder
 
     def register(name: str) -> None:
-        catalog.register_table(tables[name], database, name, schemas.get(name))
+        folder = folders[name]
+        table = lake.table(folder.path, folder.partitions)
+        if folder.is_even:
+            schema = silver_schema if folder.path == main else None
+            catalog.register_table(table, database, name, schema)
+        else:
+            files = survey(table.location, folder.partitions)
+            catalog.register_view(table.location, files, database, name)
 
     catalog.create_database(database, lake.root / "warehouse")
-    concurrently(lake.spark, register, names)
-    log.info("Registered in %s: %s", database, ", ".join(names) or "nothing")
-    return names
+    concurrently(lake.spark, register, folders)
+    log.info("Registered in %s: %s", database, ", ".join(folders) or "nothing")
+    return folders
+
+
+def crawl(lake: Lake, database: str = DATABASE) -> DataFrame:
+    """Register all tables, and describe each of their columns as SQL by table name finds it."""
+
+    def profile(name: str, folder: Folder) -> DataFrame:
+        table = lake.spark.table(catalog.qualified_name(database, name))
+        levels = {column: level for level, column in enumerate(folder.partitions, 1)}
+
+        def facts(column: str, type_: str) -> str:
+            kind = next((kind for kind, types in _KINDS.items() if type_ in types), "OTHER")
+            labels = ", ".join(map(literal, (*folder.path.split("/"), column, kind)))
+            counts = f"count_if({quoted(column)} IS NULL), count(DISTINCT {quoted(column)})"
+            return f"struct({labels}, int({levels.get(column, 'NULL')}), count(*), {counts})"
+
+        columns = ", ".join(facts(*column) for column in table.dtypes)
+        return table.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+
+    report = lake.spark.createDataFrame([], _PROFILE).limit(0)
+    for name, folder in register_tables(lake, database).items():
+        report = report.union(profile(name, folder))
+    with tuned(lake.spark, LISTING_SETTINGS):
+        return stage(report)
 
 
 def export_sql(lake: Lake, statement: str, database: str = DATABASE) -> Export:
     """Run a query over the registered tables and save its result in a new folder."""
-    table = Table(lake.root / "results" / new_id())
+    table = lake.table(f"results/{new_id()}")
     with tuned(lake.spark, LISTING_SETTINGS):
         saved = table.store(_storable(catalog.query_in(lake.spark, database, statement)))
     log.info("Saved the result in %s", table.location)

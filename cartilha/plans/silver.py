@@ -1,8 +1,9 @@
 """Silver: both feeds cleaned and joined, one row per indicator and target of a key."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.functions import cells
 from cartilha.functions.names import free_name
+from cartilha.functions.sql import literal, quoted
 from cartilha.lake import BRONZE, Lake
 from cartilha.model import (
     FEEDS,
@@ -27,7 +29,7 @@ from cartilha.model import (
     Feed,
 )
 from cartilha.operators import cleaning
-from cartilha.operators.cleaning import CleaningRules
+from cartilha.operators.cleaning import CleaningRules, Extent
 from cartilha.operators.columns import select_existing, union_all
 from cartilha.operators.impute import gap_of
 from cartilha.operators.integrate import (
@@ -37,9 +39,17 @@ from cartilha.operators.integrate import (
     with_target_gap,
 )
 from cartilha.operators.keys import keep_last, lookup
+from cartilha.plans import quality
 from cartilha.plans.reports import file_report
-from cartilha.runtime import checkpoint, concurrently, scratch_scope, stage, utc_now
-from cartilha.sources.feed_files import ColumnUse, FeedScan, position
+from cartilha.runtime import checkpoint, concurrently, scratch_scope, stage, tuned, utc_now
+from cartilha.sources.feed_files import (
+    EXTRA_NUMBERS,
+    EXTRA_TEXTS,
+    ColumnUse,
+    FeedScan,
+    column_uses,
+    position,
+)
 from cartilha.sources.objects import list_objects
 
 log = logging.getLogger(__name__)
@@ -47,15 +57,28 @@ log = logging.getLogger(__name__)
 UPDATED = "UPDATED"
 INSERTED = "INSERTED"
 
+# The columns in which a row can name the two files that it came from.
+ORIGINS = {INDICATORS: "indicator_file", TARGETS: "target_file"}
+
 # Names that an extra column of a feed file cannot keep, because Silver uses them or cannot.
-_RESERVED = {*SILVER_COLUMNS, *LINE, "", PROCESSED_AT} | {PROCESSED_AT + f.suffix for f in FEEDS}
+_RESERVED = {*SILVER_COLUMNS, *LINE, *ORIGINS.values(), "", PROCESSED_AT}
+_RESERVED |= {PROCESSED_AT + feed.suffix for feed in FEEDS}
+
+# Adaptive execution would cut a feed without valid rows out of the plan, and its counts with it.
+_KEEP_EMPTY_SIDES = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
 
 
 @dataclass(frozen=True)
 class SilverOptions:
     """Departures from the default cleaning.
 
-    whole_feed: deduplicate and fill across all files of a feed, so that later files win.
+    whole_feed: deduplicate and fill across all files of a feed, so that later files win. A column
+        that a file lacks counts as missing, each loaded key is left with one row in the whole
+        table, and the Silver checks are run on the result and reported.
     decimal_comma: accept `85,5` as a rate or target.
     unknown_is_miss: whether a row without a rate or target counts as below target.
     """
@@ -70,6 +93,7 @@ class CleanedFeed:
     rows: DataFrame
     duplicates_removed: int
     invalid_removed: int
+    is_validated: bool = True
 
 
 @dataclass(frozen=True)
@@ -95,7 +119,7 @@ def load_files(
     Broken files are reported and left out. Nothing is written unless each feed has a usable file.
     """
     with scratch_scope(lake.spark):
-        scan = scan_and_report(lake_objects, lake)
+        scan = FeedScan.of(lake_objects)
         return _load_scan(scan, lake, options or SilverOptions(), processed_at or utc_now())
 
 
@@ -146,7 +170,7 @@ def clean_both_feeds(
     steps = [
         lambda: clean(indicator_lines, INDICATORS),
         lambda: clean(target_lines, TARGETS),
-        lambda: crowded_keys(cleaning.with_valid_keys(target_lines)),
+        lambda: crowded_keys(indicator_lines, target_lines),
     ]
     return salt_crowded_keys(*concurrently(indicator_lines.sparkSession, call, steps))
 
@@ -176,6 +200,8 @@ def upsert_rates(
     """
     table = lake.silver
     table.recover()
+    if schema is None and table.is_partitioned():
+        changes = table.conform(changes)
     silver = table.read() if schema is None else table.read_or_empty(schema)
     partitions = [name for name in table.partitions if name in silver.columns]
     changes = checkpoint(select_existing(changes, silver.columns))
@@ -196,65 +222,100 @@ def upsert_rates(
     return updates.unionByName(inserts.select(*KEY, F.lit(INSERTED).alias("outcome")))
 
 
+def review_files(scan: FeedScan, feed: Feed, options: SilverOptions, extent: Extent) -> DataFrame:
+    """A feed's usable files cleaned, before rows that are not `cleaning.VALID` are dropped.
+
+    An extra column is cleaned as numbers in the files where it is numeric, as text elsewhere.
+    """
+    rules = CleaningRules(
+        [feed.measure],
+        [NAME, STATE],
+        scope=() if options.whole_feed else (SRC_FILE,),
+        decimal_comma=options.decimal_comma,
+        null_is_missing=options.whole_feed,
+        number_map=EXTRA_NUMBERS,
+        carried=[EXTRA_TEXTS],
+    )
+    scan = scan.only(feed.name)
+    lines = scan.lines_with_extras({name: position(name) for name in feed.known_columns})
+    reviewed = cleaning.review(lines, rules, scan.sizes(), extent)
+    return reviewed.select(*rules.columns, cleaning.VALID)
+
+
+def join_files(
+    cleaned: dict[Feed, DataFrame],
+    columns: dict[str, dict[str, ColumnUse]],
+    crowded: DataFrame | None,
+    options: SilverOptions,
+) -> DataFrame:
+    """Silver rows, with their `ORIGINS`, from both feeds' valid and stamped rows."""
+    sides = [_with_extras(cleaned[feed], columns[feed.name], feed) for feed in FEEDS]
+    indicators, targets = (
+        side.withColumnRenamed(SRC_FILE, ORIGINS[feed])
+        for feed, side in zip(FEEDS, salt_crowded_keys(*sides, crowded), strict=True)
+    )
+    return with_target_gap(join_feeds(indicators, targets), options.unknown_is_miss)
+
+
 def _load_scan(
     scan: FeedScan, lake: Lake, options: SilverOptions, processed_at: datetime
 ) -> SilverLoad:
-    columns = scan.columns()
+    keys = [scan.only(feed.name).lines({name: position(name) for name in KEY}) for feed in FEEDS]
+    first_looks = [
+        partial(report_broken_files, scan.broken(), lake),
+        partial(column_uses, scan.files()),
+        scan.extents,
+        lambda: None if options.whole_feed else crowded_keys(*keys),
+    ]
+    _, columns, extents, crowded = concurrently(lake.spark, call, first_looks)
     if lacking := [feed.name for feed in FEEDS if feed.name not in columns]:
         log.warning("Silver was not written: no usable file of %s", " or ".join(lacking))
         return SilverLoad()
 
-    def clean(feed: Feed) -> CleanedFeed:
-        files = scan.only(feed.name)
-        return _clean_files(files, columns[feed.name], feed, lake, options, processed_at)
-
-    indicators, targets = concurrently(lake.spark, clean, FEEDS)
-    sides = salt_crowded_keys(indicators.rows, targets.rows, crowded_keys(targets.rows))
-    joined = join_feeds(*[side.drop(SRC_FILE) for side in sides])
-    rows = with_target_gap(joined, options.unknown_is_miss)
-    if STATE not in columns[INDICATORS.name]:
-        rows = rows.drop(STATE)
-    load = SilverLoad(
-        lake.silver.write(rows),
-        indicators.duplicates_removed + targets.duplicates_removed,
-        indicators.invalid_removed + targets.invalid_removed,
-    )
-    log.info("Wrote %d rows to %s", load.rows_written, lake.silver.location)
-    return load
+    # The counts are taken on the way to the table, so the feeds are not stored a second time.
+    seen = {feed: Observation() for feed in FEEDS}
 
+    def clean(feed: Feed) -> tuple[Feed, DataFrame]:
+        counts = F.expr("count(1) AS kept"), F.count_if(cleaning.VALID).alias("valid")
+        rows = review_files(scan, feed, options, extents[feed.name]).observe(seen[feed], *counts)
+        return feed, rows.where(F.col(cleaning.VALID)).withColumn(PROCESSED_AT, F.lit(processed_at))
 
-def _clean_files(
-    scan: FeedScan,
-    columns: dict[str, ColumnUse],
-    feed: Feed,
-    lake: Lake,
-    options: SilverOptions,
-    processed_at: datetime,
-) -> CleanedFeed:
-    """An extra column is cleaned as numbers in the files where it is numeric, as text elsewhere.
+    cleaned = dict(concurrently(lake.spark, clean, FEEDS))
+    rows = join_files(cleaned, columns, crowded, options).drop(*ORIGINS.values())
+    with tuned(lake.spark, _KEEP_EMPTY_SIDES):
+        written = _write_unique(rows, lake) if options.whole_feed else lake.silver.write(rows)
 
-    It is stored as doubles only if it is numeric in all files.
-    """
-    positions = {name: position(name) for name in feed.known_columns}
-    numbers, texts, extras = [feed.measure], [NAME, STATE], {}
+    kept, valid = (sum(it.get[name] for it in seen.values()) for name in ("kept", "valid"))
+    load = SilverLoad(written, sum(it.total for it in extents.values()) - kept, kept - valid)
+    log.info("Loaded %s: %s", lake.silver.location, load)
+    return load
+
+
+def _write_unique(rows: DataFrame, lake: Lake) -> int:
+    """Write a load of unique keys, withdraw their rows under other states, and check the table."""
+    table = lake.silver
+    had_rows = table.has_files()
+    rows = stage(rows) if had_rows else rows
+    written = table.write(rows)
+    if had_rows:
+        place = [*KEY, STATE]
+        of_loaded_keys = table.read().select(place).join(rows, list(KEY), "left_semi")
+        moved = stage(lookup(of_loaded_keys, rows.select(place), place, "left_anti"))
+        if not moved.isEmpty():
+            table.merge(rows.limit(0), moved)
+    file_report(quality.check_silver(table.read_or_empty()), lake, "silver_checks")
+    return written
+
+
+def _with_extras(rows: DataFrame, columns: dict[str, ColumnUse], feed: Feed) -> DataFrame:
+    """Turn the maps of extras into columns. One holds doubles only if no file has text in it."""
+    extras, taken = [], _RESERVED | set(columns)
     for name, use in columns.items():
         if name in feed.known_columns:
             continue
-        as_number, as_text = f"{name}:number", f"{name}:text"
-        if use.numeric:
-            numbers.append(as_number)
-            positions[as_number] = position(name, is_text=False)
-        if use.text:
-            texts.append(as_text)
-            positions[as_text] = position(name, is_text=True)
-        stored_name = free_name(name, feed.suffix, _RESERVED | ({*columns, *extras} - {name}))
-        if use.numeric and use.text:
-            extras[stored_name] = F.coalesce(as_text, F.col(as_number).cast("string"))
-        else:
-            extras[stored_name] = F.col(as_number if use.numeric else as_text)
-
-    scope = () if options.whole_feed else (SRC_FILE,)
-    rules = CleaningRules(numbers, texts, scope, options.decimal_comma, null_is_missing=False)
-    cleaned = clean_feed(scan.lines(positions), rules, feed, lake, processed_at, scan.sizes())
-    kept = [SRC_FILE, *feed.known_columns, *extras, PROCESSED_AT]
-    return replace(cleaned, rows=cleaned.rows.withColumns(extras).select(kept))
+        stored_name = free_name(name, feed.suffix, taken) if name in _RESERVED else name
+        taken.add(stored_name)
+        number, text = (f"{values}[{literal(name)}]" for values in (EXTRA_NUMBERS, EXTRA_TEXTS))
+        value = f"coalesce({text}, string({number}))" if use.text else number
+        extras.append(f"{value} AS {quoted(stored_name)}")
+    return rows.selectExpr(SRC_FILE, *feed.known_columns, *extras, PROCESSED_AT)

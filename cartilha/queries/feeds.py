@@ -25,6 +25,7 @@ from cartilha.model import (
 )
 from cartilha.operators.cleaning import CleaningRules, clean
 from cartilha.operators.columns import union_all
+from cartilha.plans import recovery
 from cartilha.plans.reports import file_report
 from cartilha.plans.silver import clean_feed
 from cartilha.queries.tables import both_feeds, history, indicator_lines, target_lines
@@ -76,6 +77,12 @@ def quarantine_bad_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("feed", *LINE, *raw_key, "reason")
 
 
+def recover_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each line without a valid code, whether its name and state point to exactly one."""
+    found = recovery.run(*both_feeds(spark, data_dir), Lake.scratch(spark))
+    return found.select("feed", *LINE, "raw_code", "candidate_count", "status", CODE)
+
+
 def parse_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's rate when a decimal comma is accepted."""
     return cleaning_effects.comma_rates(indicator_lines(spark, data_dir))

@@ -8,6 +8,7 @@ from cartilha.queries.common_sql import (
     last_lines,
     number,
     present,
+    trimmed,
     typed_lines,
 )
 
@@ -169,3 +170,27 @@ SELECT co_municipio, ano,
 FROM stored FULL JOIN delivered USING (co_municipio, ano)
 WHERE change_kind <> 'REVISED' OR old_rate IS DISTINCT FROM new_rate
 """
+
+
+def _plain(cell: str) -> str:
+    accents = "'àáâãäèéêëìíîïòóôõöùúûüç', 'aaaaaeeeeiiiiooooouuuuc'"
+    folded = f"translate(lower({trimmed(cell)}), {accents})"
+    return f"regexp_replace({folded}, '[^a-z0-9_]', '_', 'g')"
+
+
+RECOVERED_CODES = f"""
+WITH placed AS (
+    SELECT DISTINCT feed, src_file, src_pos, raw_code, co_municipio, {VALID_CODE} AS is_valid,
+           {_plain("no_municipio")} AS name, {_plain("uf")} AS state
+    FROM {_BOTH_FEEDS}
+), candidates AS (
+    SELECT name, state, count(DISTINCT co_municipio) AS found, min(co_municipio) AS code
+    FROM placed WHERE is_valid GROUP BY name, state
+)
+SELECT feed, src_file, src_pos, raw_code, coalesce(found, 0) AS candidate_count,
+       CASE WHEN found = 1 THEN 'RECOVERED' WHEN found > 1 THEN 'AMBIGUOUS' ELSE 'UNKNOWN' END
+           AS status,
+       CASE WHEN found = 1 THEN code END AS co_municipio
+FROM placed LEFT JOIN candidates USING (name, state)
+WHERE NOT is_valid
+"""

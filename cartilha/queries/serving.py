@@ -10,7 +10,7 @@ from cartilha.plans import gold, serving
 from cartilha.queries.tables import history, regions
 from cartilha.runtime import checkpoint, tuned
 from cartilha.sources import catalog
-from cartilha.sources.table import LISTING_SETTINGS, Table
+from cartilha.sources.table import LISTING_SETTINGS
 
 STATE_SHORTFALL = """
 WITH compared AS (
@@ -53,11 +53,10 @@ def register_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_sql_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask by SQL how far each state falls short in the latest year, and save the answer."""
     lake, silver = Lake.scratch(spark), history(spark, data_dir)
-    database, states = scratch_database(lake), Table(lake.root / "silver/state_regions")
+    database, states = scratch_database(lake), lake.table("silver/state_regions")
     lake.silver.write(silver)
     states.write(regions(spark, data_dir))
     serving.register_tables(lake, database, silver.schema)
-    catalog.register_table(states, database, "state_regions")
     return serving.export_sql(lake, STATE_SHORTFALL, database).rows
 
 

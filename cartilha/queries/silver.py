@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.lake import SILVER, Lake
+from cartilha.lake import BRONZE, SILVER, Lake
 from cartilha.model import (
     CODE,
     INDICATORS,
@@ -21,11 +21,13 @@ from cartilha.model import (
     YEAR,
     Feed,
 )
+from cartilha.operators.columns import union_all
 from cartilha.operators.integrate import join_feeds, with_target_gap
 from cartilha.operators.keys import lookup
-from cartilha.plans import bronze, silver
+from cartilha.plans import bronze, silver, updates
 from cartilha.queries.tables import both_feeds, history, indicator_lines, lake_objects
 from cartilha.runtime import stage
+from cartilha.sources.inputs import load
 from cartilha.sources.mixed_parquet import read_parquet_objects
 from cartilha.sources.objects import under
 
@@ -43,6 +45,35 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read_or_empty(_SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
+def build_silver_whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver job with each feed cleaned as a whole and decimal commas accepted.
+
+    Each municipality and year is stored once, with the values of the last file that reports it.
+    """
+    lake, options = Lake.scratch(spark), silver.SilverOptions(whole_feed=True, decimal_comma=True)
+    silver.load_files(lake_objects(spark, data_dir), lake, options)
+    return lake.silver.read_or_empty(_SILVER_SCHEMA).select(*SILVER_COLUMNS)
+
+
+def apply_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake from Bronze, update it from the drop folder, and show Silver afterwards.
+
+    Each row names its two files, and says whether the drop folder brought or replaced either.
+    """
+    lake, origins = Lake.scratch(spark), list(silver.ORIGINS.values())
+    bronze.restore_objects(under(lake_objects(spark, data_dir), BRONZE), lake)
+    updates.catch_up(lake)
+    report = updates.apply_files(load(spark, data_dir, "landing_files"), lake)
+
+    copied = report.where(F.col("outcome").isin(bronze.NEW, bronze.REPLACED))
+    rows = lake.silver.read_or_empty(_SILVER_SCHEMA + "".join(f", {it} string" for it in origins))
+    for origin in origins:
+        path = F.replace("destination", F.lit("//"), F.lit("/")).alias(origin)
+        rows = lookup(rows, copied.select(path, F.lit(True).alias(f"new_{origin}")), [origin])
+    redelivered = F.coalesce(*[f"new_{origin}" for origin in origins], F.lit(False))
+    return rows.select(*SILVER_COLUMNS, *origins, redelivered.alias("redelivered"))
+
+
 def integrate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rates beside their cleaned targets, with the file that each came from."""
     rows = with_target_gap(join_feeds(*silver.clean_both_feeds(*both_feeds(spark, data_dir))))
@@ -68,9 +99,9 @@ def refresh_silver_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds over the existing Silver table and show what became of each partition."""
     table, partition = Lake.scratch(spark).silver, [YEAR, STATE]
     existing = history(spark, data_dir)
-    load = stage(silver.rows_from_lines(*both_feeds(spark, data_dir)))
+    loaded = stage(silver.rows_from_lines(*both_feeds(spark, data_dir)))
     table.write(existing)
-    table.write(load)
+    table.write(loaded)
 
     stored = table.read_or_empty(_SILVER_SCHEMA)
     partitions = stored.groupBy(partition).agg(
@@ -78,7 +109,7 @@ def refresh_silver_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(RATE).alias("rate_sum"),
         F.sum(TARGET).alias("target_sum"),
     )
-    for flag, rows in {"existed": existing, "loaded": load}.items():
+    for flag, rows in {"existed": existing, "loaded": loaded}.items():
         flags = rows.select(*partition, F.lit(True).alias(flag)).distinct()
         partitions = lookup(partitions, flags, partition)
     outcome = (
@@ -111,4 +142,5 @@ def harmonize_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze.restore_objects(under(lake_objects(spark, data_dir), SILVER), lake)
     lake.silver.harmonize()
-    return lake.silver.read_or_empty(_EARLIER_SCHEMA).select(*SILVER_COLUMNS[:6], PUPILS)
+    rows = union_all([spark.createDataFrame([], _EARLIER_SCHEMA).limit(0), lake.silver.read()])
+    return rows.select(*SILVER_COLUMNS[:6], PUPILS)

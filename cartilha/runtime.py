@@ -114,8 +114,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(outer)
+        folder.discard()
         file_system, path = folder.hadoop()
-        file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
 
 

@@ -3,12 +3,19 @@
 Archives are read twice: once to list and verify their members, and once to store those that were
 chosen. Unpacked bytes are only ever streamed, so neither a shuffle nor a task has to hold them.
 A large archive is shared among tasks, each taking the members that start in its part of the file.
+
+Damage to an archive is a result. A failure of storage is not: the read is tried again, and then
+the task fails, so that no sound archive is set aside for it.
 """
 
+import io
 import lzma
 import struct
 import zipfile
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,23 +50,27 @@ def list_members(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
     An archive with any damage gives a single row instead, which has only the `error`.
     """
 
-    def members(body, part):
-        try:
-            with file_io.open_body(body) as source, zipfile.ZipFile(source) as archive:
-                _check_whole(source, archive)
-                last_byte = source.size() - 1
-                return [
-                    (index, member.filename, *_measure(archive, member), None)
-                    for index, member in enumerate(archive.infolist())
-                    if min(max(member.header_offset, 0), last_byte) // part_bytes == part
-                    and not member.filename.endswith("/")
-                ]
-        except _DAMAGE as error:
-            return [(None, None, None, None, repr(error))]
+    def members(body, part, parts):
+        with _guarded(body) as source:
+            try:
+                with zipfile.ZipFile(source) as archive:
+                    _check_whole(source, archive)
+                    return [
+                        (index, member.filename, *_measure(archive, member), None)
+                        for index, member in enumerate(archive.infolist())
+                        if min(max(member.header_offset, 0) // part_bytes, parts - 1) == part
+                        and not member.filename.endswith("/")
+                    ]
+            except _DAMAGE as error:
+                return [(None, None, None, None, repr(error))]
+
+    def listed(*share):
+        return file_io.patiently(lambda: members(*share))
 
     adds = "member_index int, member_name string, size bigint, sha256 string, error string"
-    parts = objects.in_parts(archives, part_bytes).drop("size")
-    found = stage(objects.read_bodies(parts, members, adds, ["part"]))
+    body = objects.body_of(archives)
+    shares = _dealt(objects.in_parts(archives, part_bytes).drop("size"))
+    found = stage(objects.expand_rows(shares, listed, [body, "part", "parts"], adds, [body]))
     damaged = keep_last(found.where("error IS NOT NULL"), ["archive_id"], ["part"])
     return found.join(damaged, "archive_id", "left_anti").unionByName(damaged)
 
@@ -71,33 +82,85 @@ def store_members(archives: DataFrame, members: DataFrame, root: Location) -> Da
     """
     root_uri = root.uri
 
+    def store(archive, member):
+        with archive.open(archive.infolist()[member["member_index"]]) as unpacked:
+            file_io.store(unpacked, root_uri, member["destination"])
+
     def unpack(body, wanted):
-        with file_io.open_body(body) as source, zipfile.ZipFile(source) as archive:
-            listing = archive.infolist()
+        with _guarded(body) as source, zipfile.ZipFile(source) as archive:
             for member in wanted:
                 try:
-                    with archive.open(listing[member["member_index"]]) as unpacked:
-                        file_io.store(unpacked, root_uri, member["destination"])
+                    file_io.patiently(partial(store, archive, member))
                 except (OSError, ValueError) as error:
                     yield member["member_index"], repr(error)
 
+    def failures(*work):
+        return file_io.patiently(lambda: list(unpack(*work)))
+
     # No longer than the archive's own directory, which the task that opens it reads anyway.
     wanted = members.groupBy("archive_id", "part").agg(
         F.collect_list(F.struct("member_index", "destination")).alias("wanted")
     )
     inputs = [objects.body_of(archives), "wanted"]
-    work = (
-        archives.join(wanted, "archive_id")
-        .select("archive_id", "part", *inputs)
-        .repartition(parallelism(root.spark), "archive_id", "part")
-    )
-    failures = objects.expand_rows(work, unpack, inputs, "member_index int, error string", inputs)
-    return failures.drop("part")
+    if "content" in archives.columns:
+        # The join takes over this partitioning, so the bytes cross one shuffle and not two.
+        work = _dealt(archives).join(wanted, "archive_id")
+    else:
+        work = _dealt(archives.join(wanted, "archive_id"))
+    work = work.select("archive_id", *inputs)
+    return objects.expand_rows(work, failures, inputs, "member_index int, error string", inputs)
+
+
+class _StorageFailure(Exception):
+    """Carries an error of storage through `zipfile`, which would take an `OSError` for damage."""
+
+
+class _Source(io.RawIOBase):
+    """A file on which only reads reach storage, so that a wild seek is no storage failure."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("The archive points before its own start")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self._position
+        size = left if size < 0 else min(size, left)
+        try:
+            data = self._file.read_at(size, self._position) if size > 0 else b""
+        except OSError as error:
+            raise _StorageFailure from error
+        self._position += len(data)
+        return data
+
+
+@contextmanager
+def _guarded(body: bytes | str) -> Iterator[_Source]:
+    with file_io.open_body(body) as file:
+        try:
+            yield _Source(file)
+        except _StorageFailure as failure:
+            raise failure.__cause__ from None
+
+
+def _dealt(archives: DataFrame) -> DataFrame:
+    """Unpacking is heavy for its bytes, so even a few small archives are dealt over all cores."""
+    unit = [name for name in ("archive_id", "part") if name in archives.columns]
+    return archives.repartition(parallelism(archives.sparkSession), *unit)
 
 
-def _check_whole(source: pa.NativeFile, archive: zipfile.ZipFile) -> None:
+def _check_whole(source: _Source, archive: zipfile.ZipFile) -> None:
     """An archive that was cut short may end in an inner ZIP, which `zipfile` takes for it."""
-    starts_with_member = source.read_at(len(_MEMBER_MARK), 0) == _MEMBER_MARK
+    source.seek(0)
+    starts_with_member = source.read(len(_MEMBER_MARK)) == _MEMBER_MARK
     if starts_with_member and all(member.header_offset for member in archive.infolist()):
         raise zipfile.BadZipFile("The directory does not list the archive's first member")
 

@@ -1,12 +1,57 @@
-"""Lake folders as external tables of the Spark catalog."""
+"""Lake folders as external tables of the Spark catalog, and how to find such folders."""
+
+from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.functions.sql import listed, literal, quoted
 from cartilha.location import Location
+from cartilha.sources import layout
 from cartilha.sources.table import Table
 
+_PLAIN_INTEGER = rf"^(0|-?[1-9][0-9]{{0,8}}|{layout.NULL_PARTITION})$"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder of Parquet files. It `is_even` if every file lies under exactly its partitions."""
+
+    path: str
+    partitions: dict[str, str]
+    is_even: bool
+
+
+def discover(lake_objects: DataFrame) -> list[Folder]:
+    """The folders `LAYER/NAME` that hold Parquet files at any depth, in order of path.
+
+    A partition is an integer if all its values are written as one, so `uf=01` stays text.
+    """
+    steps = layout.data_files(lake_objects).selectExpr("split(path, '/') AS steps")
+    level = f"""named_struct(
+        'name', regexp_extract(step, '^([^=]+)='),
+        'is_integer', substr(step, instr(step, '=') + 1) RLIKE {literal(_PLAIN_INTEGER)})"""
+    shapes = steps.where("size(steps) > 2").select(
+        F.concat_ws("/", F.slice("steps", 1, 2)),
+        F.expr(f"transform(slice(steps, 3, size(steps) - 3), step -> {level})"),
+    )
+    by_folder = defaultdict(list)
+    for path, levels in sorted(shapes.distinct().collect()):
+        by_folder[path].append(levels)
+
+    def describe(path: str, found: list[list]) -> Folder:
+        partitions = {}
+        for levels in sorted(found, key=len, reverse=True):
+            for name, is_integer in levels:
+                if name:
+                    partitions[name] = partitions.get(name, "int") if is_integer else "string"
+        is_even = all([name for name, _ in levels] == [*partitions] for levels in found)
+        return Folder(path, partitions, is_even)
+
+    return [describe(path, found) for path, found in by_folder.items()]
+
 
 def create_database(database: str, folder: Location) -> None:
     """Create the database unless it exists. Tables that users create in it will go to `folder`."""
@@ -20,30 +65,45 @@ def register_table(
     """Make `database.name` show the folder as it is now, without copying any data.
 
     The entry is replaced only if the folder or its columns have changed. Partitions take the
-    table's schema, whichever columns their own files have.
+    table's schema, whichever columns their own files have. Files that no one schema reads
+    rightly are registered by `register_view`.
     """
+    schema = schema or table.uniform_schema()
+    if schema is None or table.shortened_partitions():
+        register_view(table.location, table.layout(), database, name)
+        return
     spark, full_name = table.spark, qualified_name(database, name)
-    schema, comment = schema or table.read().schema, f"Lake folder {table.location}"
-    if spark.catalog.tableExists(full_name):
-        entry = spark.catalog.getTable(full_name)
-        if entry.tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} exists and is not an external table")
-        if entry.description != comment or _types(spark.table(full_name).schema) != _types(schema):
-            spark.sql(f"DROP TABLE {full_name}")
-
+    _drop_outdated(table.location, full_name, schema)
     is_plain = table.has_files() and not table.is_partitioned()
     partitions = "" if is_plain else listed(table.partitions)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {full_name} ({schema.toNullable().toDDL()}) "
         f"USING {table.format} OPTIONS (pathGlobFilter '*.{table.format}') "
         + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-        + f"LOCATION {literal(table.location.uri)} COMMENT {literal(comment)}"
+        + f"LOCATION {literal(table.location.uri)} COMMENT {literal(_comment(table.location))}"
     )
     if table.is_partitioned():
-        spark.catalog.recoverPartitions(full_name)
+        spark.sql(f"MSCK REPAIR TABLE {full_name} SYNC PARTITIONS")
     spark.catalog.refreshTable(full_name)
 
 
+def register_view(folder: Location, files: layout.Layout, database: str, name: str) -> None:
+    """Make `database.name` a view over one external table for each group of like files."""
+    spark, comment, selects = folder.spark, literal(_comment(folder)), []
+    for number, scan in enumerate(files.scans):
+        group = qualified_name(database, f"{name}__files_{number}")
+        _drop_outdated(folder, group)
+        spark.sql(
+            f"CREATE TABLE {group} ({scan.schema}) USING parquet "
+            "OPTIONS (pathGlobFilter '*.parquet', recursiveFileLookup 'true') "
+            f"LOCATION {literal(folder.uri)} COMMENT {comment}"
+        )
+        selects.append(f"SELECT {', '.join(scan.columns)} FROM {group} WHERE {scan.condition}")
+    view = qualified_name(database, name)
+    _drop_outdated(folder, view)
+    spark.sql(f"CREATE VIEW {view} COMMENT {comment} AS {' UNION ALL '.join(selects)}")
+
+
 def query_in(spark: SparkSession, database: str, statement: str) -> DataFrame:
     """The result of a SQL statement whose bare table names refer to `database`."""
     previous = spark.catalog.currentDatabase()
@@ -58,5 +118,26 @@ def qualified_name(database: str, name: str) -> str:
     return f"{quoted(database)}.{quoted(name)}"
 
 
+def _drop_outdated(folder: Location, full_name: str, schema: StructType | None = None) -> None:
+    """Drop an entry unless it shows the folder with this schema. No entry that owns data goes."""
+    spark = folder.spark
+    if not spark.catalog.tableExists(full_name):
+        return
+    entry = spark.catalog.getTable(full_name)
+    if entry.tableType == "VIEW" and (entry.description or "").startswith(_comment("")):
+        spark.sql(f"DROP VIEW {full_name}")
+    elif entry.tableType != "EXTERNAL":
+        raise ValueError(f"{full_name} exists and is not an external table")
+    elif (entry.description, _types(spark.table(full_name).schema)) != (
+        _comment(folder),
+        _types(schema or StructType()),
+    ):
+        spark.sql(f"DROP TABLE {full_name}")
+
+
+def _comment(folder: object) -> str:
+    return f"Lake folder {folder}"
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -16,7 +16,8 @@ from cartilha.functions import cells, csv_text, paths
 from cartilha.functions.names import column_name
 from cartilha.functions.sql import literal, quoted
 from cartilha.lake import BRONZE
-from cartilha.model import CODE, FEEDS, KEY, LINE, MAX_COLUMNS, NAME, SRC_FILE, SRC_POS, STATE, YEAR
+from cartilha.model import CODE, FEEDS, KEY, LINE, NAME, SRC_FILE, SRC_POS, STATE, YEAR
+from cartilha.operators.cleaning import Extent
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
 from cartilha.sources.file_parts import PART_BYTES, file_parts, file_starts
@@ -25,6 +26,9 @@ from cartilha.sources.objects import under
 OK = "OK"
 UNROUTED = "UNROUTED"
 
+EXTRA_NUMBERS = "extra_numbers"
+EXTRA_TEXTS = "extra_texts"
+
 # A staged row can be a megabyte of lines, and a reader unpacks a whole row group into memory.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": 4 * 2**20,
@@ -113,6 +117,21 @@ class ColumnUse:
     text: bool
 
 
+def column_uses(files: DataFrame) -> dict[str, dict[str, ColumnUse]]:
+    """Per feed with a usable file among `FeedScan.files`, the columns that occur in those files."""
+    is_text = F.array_contains("text_extras", F.col("name"))
+    found = (
+        files.where("problem IS NULL")
+        .select("feed", "text_extras", F.explode("names").alias("name"))
+        .groupBy("feed", "name")
+        .agg(F.bool_or(~is_text), F.bool_or(is_text))
+    )
+    columns: dict[str, dict[str, ColumnUse]] = {}
+    for feed, name, numeric, text in sorted(found.collect()):
+        columns.setdefault(feed, {})[name] = ColumnUse(numeric, text)
+    return columns
+
+
 @dataclass(frozen=True)
 class FeedScan:
     """Feed files that were read and parsed once, to be looked at in several ways.
@@ -154,31 +173,23 @@ class FeedScan:
     def only(self, feed: str) -> FeedScan:
         return replace(self, parts=self.parts.where(F.col("feed") == feed))
 
+    def files(self) -> DataFrame:
+        """Each file's `path`, `feed`, `problem`, column `names` and `text_extras`."""
+        return self.parts.where("part = 0")["path", "feed", "problem", "names", "text_extras"]
+
     def broken(self) -> DataFrame:
         """The `path`, `feed` and `status` of each file that cannot be loaded."""
-        first_parts = self.parts.where("part = 0 AND problem IS NOT NULL")
-        return first_parts.select("path", "feed", F.col("problem").alias("status"))
+        return self.files().dropna(subset="problem").selectExpr("path", "feed", "problem AS status")
 
     def sizes(self) -> DataFrame:
         """The `count` of lines of each usable file."""
         files = self.usable.groupBy("feed", F.col("path").alias(SRC_FILE))
         return files.agg(F.sum("record_count").alias("count"))
 
-    def columns(self) -> dict[str, dict[str, ColumnUse]]:
-        """Per feed with a usable file, the columns that occur in those files."""
-        is_text = F.array_contains("text_extras", F.col("name"))
-        found = (
-            self.usable.select("feed", "text_extras", F.explode("names").alias("name"))
-            .groupBy("feed", "name")
-            .agg(F.bool_or(~is_text), F.bool_or(is_text))
-            .take(MAX_COLUMNS + 1)
-        )
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"The feed files have over {MAX_COLUMNS} different column names")
-        columns: dict[str, dict[str, ColumnUse]] = {}
-        for feed, name, numeric, text in sorted(found):
-            columns.setdefault(feed, {})[name] = ColumnUse(numeric, text)
-        return columns
+    def extents(self) -> dict[str, Extent]:
+        """Per feed with a usable file, its lines and those of its longest file."""
+        found = self.sizes().groupBy("feed").agg(F.sum("count"), F.max("count"))
+        return {feed: Extent(*lines) for feed, *lines in found.collect()}
 
     def lines(self, positions: Mapping[str, Column]) -> DataFrame:
         """One row per record of the usable files, with the raw cell at each named position.
@@ -187,18 +198,32 @@ class FeedScan:
         """
         return self._records(positions).select("feed", *LINE, *positions)
 
+    def lines_with_extras(self, positions: Mapping[str, Column]) -> DataFrame:
+        """As `lines`, plus the extra columns by name in two maps, whatever their number.
+
+        `EXTRA_NUMBERS` has those that are numeric throughout the file, null where missing.
+        `EXTRA_TEXTS` has the others, with the not-reported marker where missing.
+        """
+
+        def by_name(which: str, value: str) -> str:
+            chosen = f"filter(extras, it -> {which})"
+            return f"map_from_entries(transform({chosen}, it -> struct(it.column_name, {value})))"
+
+        cell = "get(record, it.index)"
+        return self._records(positions).selectExpr(
+            "feed",
+            *LINE,
+            *map(quoted, positions),
+            f"{by_name('NOT it.is_text', cells.number_sql(cell))} AS {EXTRA_NUMBERS}",
+            f"{by_name('it.is_text', cells.or_not_reported_sql(cell))} AS {EXTRA_TEXTS}",
+        )
+
     def extra_cells(self) -> DataFrame:
         """One row per record and extra `column_name`, with the record's key and state cells.
 
         The raw cell is `number_value` if the file's whole column is numeric, else `text_value`.
         """
-        extras = F.expr(f"""filter(
-            transform(names, (name, index) -> named_struct(
-                'column_name', name, 'index', index, 'is_text', array_contains(text_extras, name))),
-            it -> {_is_extra("it.column_name")})""")
-        records = replace(self, parts=self.parts.withColumn("extras", extras))._records(
-            {name: position(name) for name in (*KEY, STATE)}
-        )
+        records = self._records({name: position(name) for name in (*KEY, STATE)})
         return records.select("*", F.inline("extras")).select(
             *LINE,
             *KEY,
@@ -209,8 +234,12 @@ class FeedScan:
         )
 
     def _records(self, positions: Mapping[str, Column]) -> DataFrame:
+        extras = F.expr(f"""filter(
+            transform(names, (name, index) -> named_struct(
+                'column_name', name, 'index', index, 'is_text', array_contains(text_extras, name))),
+            it -> {_is_extra("it.column_name")})""")
         records = (
-            self.usable.withColumns(dict(positions))
+            self.usable.withColumns({**positions, "extras": extras})
             .select("*", F.posexplode("lines").alias("offset", "line"))
             .withColumn("record", csv_text.fields(F.col("line")))
         )

@@ -3,9 +3,12 @@
 This code is shipped to executors with each task, so it must not refer to the session.
 """
 
+import errno
 import hashlib
+import os
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from typing import BinaryIO
 
@@ -15,10 +18,25 @@ from pyarrow import fs
 _IN_FLIGHT = "._COPYING_"
 _CHUNK_BYTES = 2**20
 
+_PAUSES = (0.05, 0.5)
+_LASTING_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOENT, errno.ENOTDIR}
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+def patiently[T](work: Callable[[], T]) -> T:
+    """Do `work`, and again after a pause if storage fails in a way that may pass."""
+    for pause in _PAUSES:
+        try:
+            return work()
+        except OSError as error:
+            if error.errno in _LASTING_ERRORS:
+                raise
+            time.sleep(pause)
+    return work()
+
+
 def open_body(body: bytes | str) -> pa.NativeFile:
     """A seekable file over the given bytes, or over those at the given URI."""
     if isinstance(body, bytes):
@@ -52,10 +70,14 @@ def size_of(uri: str) -> int | None:
 def entries(folder_uri: str, recursive: bool) -> Iterator[tuple[str, int | None, int]]:
     """The URI, size and time in microseconds of what a folder holds. Folders have no size."""
     file_system, folder = connect(folder_uri)
-    selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-    for info in file_system.get_file_info(selector):
-        if not info.path.endswith(_IN_FLIGHT):
-            yield folder_uri + info.path[len(folder) :], info.size, (info.mtime_ns or 0) // 1000
+    if folder_uri.startswith("file:"):
+        found = _mounted_entries(folder, recursive)
+    else:
+        selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+        found = ((it.path, it.size, it.mtime_ns) for it in file_system.get_file_info(selector))
+    for path, size, nanos in found:
+        if not path.endswith(_IN_FLIGHT):
+            yield folder_uri + path[len(folder) :], size, (nanos or 0) // 1000
 
 
 def store(source: BinaryIO, root_uri: str, path: str) -> str:
@@ -98,3 +120,14 @@ def connect(uri: str) -> tuple[fs.FileSystem, str]:
         _connections[service] = fs.FileSystem.from_uri(service)
     file_system, base = _connections[service]
     return file_system, f"{base.rstrip('/')}/{path}".rstrip("/")
+
+
+def _mounted_entries(folder: str, recursive: bool) -> Iterator[tuple[str, int | None, int]]:
+    """Page through a folder of a mounted file system. Arrow would return its listing whole."""
+    with suppress(FileNotFoundError), os.scandir(folder) as listing:
+        for entry in listing:
+            with suppress(FileNotFoundError):
+                status = entry.stat()
+                yield entry.path, None if entry.is_dir() else status.st_size, status.st_mtime_ns
+            if recursive and entry.is_dir():
+                yield from _mounted_entries(entry.path, recursive)

@@ -1,4 +1,8 @@
-"""A table with one row per key that takes frequent upserts."""
+"""A table with one row per key that takes frequent upserts.
+
+Its folder is plain files, current after every upsert. With `BUCKET` among the partitions, an
+upsert reads and rewrites only the buckets of its own keys.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,92 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.location import Location
-from cartilha.operators.columns import union_all
-from cartilha.operators.keys import keep_last, lookup
-from cartilha.runtime import checkpoint
+from cartilha.operators.keys import lookup
+from cartilha.runtime import scratch_scope, stage
 from cartilha.sources.table import Table
 
-_WRITTEN = "_WRITTEN_"
-_MERGED = "_MERGED_"
+BUCKET = "bucket"
+
+# A table must keep the number of buckets that it was first written with.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An upsert writes only the changed rows, to one of a few folders that are used in turn.
-
-    `read` lays these over the table. They are merged into it when the folders run out and on
-    `compact`, so a stream rewrites partitions once per `slots` micro-batches, not in every one.
-    The table's partition columns must be among the keys.
-    """
+    """Apart from `BUCKET`, the table's partition columns must be among the keys."""
 
     table: Table
     keys: Sequence[str]
     schema: StructType
-    slots: int = 16
+    buckets: int = BUCKETS
 
     def read(self) -> DataFrame:
-        stored = self.table.read_or_empty(self.schema).select(self.schema.names)
-        waiting = self._waiting()
-        return self._overlay(stored, self._changes(waiting)) if waiting else stored
+        return self._stored().select(self.schema.names)
+
+    def beside(self, changes: DataFrame) -> DataFrame:
+        """The stored rows, with their bucket, of the partitions that `changes` fall into."""
+        if not self.table.partitions:
+            return self._stored()
+        return self.table.in_partitions_of(self._stored(), self._bucketed(changes))
 
     def upsert(self, changes: DataFrame) -> None:
-        """Add or replace rows, given at most one per key. Repeating an upsert changes nothing."""
-        changes = changes.select(self.schema.names)
+        """Add or replace rows, given at most one per key. Repeating an upsert changes nothing.
+
+        `changes` may read this table.
+        """
+        changes = self._bucketed(changes.select(self.schema.names))
         self.table.recover()
         if not self.table.has_files():
             self.table.write(changes)
             return
-        if len(self._waiting()) == self.slots:
-            self.compact()
-        number = max(self._marked(_WRITTEN), default=0) + 1
-        self._slot(number).write(changes)
-        (self._slot(number).location / f"{_WRITTEN}{number}").touch()
-
-    def merge(self, changes: DataFrame) -> None:
-        """Upsert and compact at once, as a batch job does. `changes` may read this table."""
-        changes = checkpoint(changes)
-        if not changes.isEmpty():
-            self.upsert(changes)
-        self.compact()
-
-    def compact(self) -> None:
-        """Merge waiting changes, after which the table's own folder is complete for any reader."""
-        waiting = self._waiting()
-        if not waiting:
-            return
-        self.table.recover()
-        stored, changes = self.table.read_or_empty(self.schema), self._changes(waiting)
-        if self.table.partitions:
-            stored = self.table.in_partitions_of(stored, changes)
-        self.table.rewrite(self._overlay(stored, changes))
-        (self._slot(waiting[-1]).location / f"{_MERGED}{waiting[-1]}").touch()
+        with scratch_scope(self.table.spark):
+            changes = stage(changes)
+            if not changes.isEmpty():
+                others = lookup(self.beside(changes), changes.select(*self.keys), self.keys, "anti")
+                self.table.rewrite(others.unionByName(changes))
 
-    @property
-    def _folder(self) -> Location:
-        return self.table.location.parent / "_changes" / self.table.location.name
+    def _stored(self) -> DataFrame:
+        schema = StructType([*self.schema])
+        if BUCKET in self.table.partitions:
+            schema.add(BUCKET, "integer")
+        return self.table.read_or_empty(schema)
 
-    def _slot(self, number: int) -> Table:
-        return Table(self._folder / str(number % self.slots))
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        is_bucketed = BUCKET in self.table.partitions
+        return with_bucket(rows, self.keys, self.buckets) if is_bucketed else rows
 
-    def _marked(self, marker: str) -> list[int]:
-        return [int(found.name.removeprefix(marker)) for found in self._folder.glob(f"*/{marker}*")]
 
-    def _waiting(self) -> list[int]:
-        """The numbers of the upserts that are written but not merged.
-
-        A merge mark goes when its folder is used again, but by then so have all older upserts.
-        """
-        merged = max(self._marked(_MERGED), default=0)
-        return sorted(number for number in self._marked(_WRITTEN) if number > merged)
-
-    def _changes(self, numbers: list[int]) -> DataFrame:
-        numbered = union_all(
-            self._slot(number).read_or_empty(self.schema).withColumn("upsert", F.lit(number))
-            for number in numbers
-        )
-        return keep_last(numbered, self.keys, ["upsert"]).drop("upsert")
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = lookup(stored, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changes)
+def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))

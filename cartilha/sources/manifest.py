@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.lake import BRONZE, Lake
 from cartilha.sources import objects
-from cartilha.sources.keyed_table import KeyedTable
-from cartilha.sources.table import Table
+from cartilha.sources.keyed_table import BUCKET, KeyedTable
 
 MANIFEST_SCHEMA = (
     "fonte string, arquivo string, s3_path string, ingestao_timestamp timestamp, "
@@ -28,7 +27,7 @@ _ISO_INSTANT = (
 
 def manifest_of(lake: Lake) -> KeyedTable:
     """One JSON record per file that was ingested into Bronze."""
-    table = Table(lake.root / "manifests/bronze", format="json")
+    table = lake.table("manifests/bronze", {BUCKET: "int"}, format="json")
     return KeyedTable(table, ["destination"], StructType.fromDDL(MANIFEST_SCHEMA))
 
 

@@ -1,31 +1,24 @@
-"""Parquet files that disagree in their columns and number types, read as one table.
+"""Parquet files that an object table holds, read as one table although their columns differ.
 
-Spark's own reader refuses a column that is an integer in one file and a double in another, and
-it cannot read files that a table holds as bytes. Here tasks read and cast each file with Arrow.
+Spark's own reader cannot read files that a table holds as bytes, so tasks read and cast each one
+with Arrow. A folder of such files is better read as a `Table`.
 """
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartilha.location import Location
-from cartilha.model import MAX_COLUMNS
-from cartilha.runtime import stage
+from cartilha.functions.sql import quoted
 from cartilha.sources import file_io, objects
+from cartilha.sources.layout import column_types, common_type, read_footers, unreadable
 
 # A file is read by one task per this many bytes, which take its row groups in turn.
 PART_BYTES = 128 * 2**20
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_INTEGERS = {"tinyint", "smallint", "int", "bigint"}
-_NUMBERS = _INTEGERS | {"float", "double"}
-
 
 def read_parquet_objects(
     lake_objects: DataFrame,
@@ -50,21 +43,11 @@ def read_parquet_objects(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                path, size, body, part = (cell.as_py() for cell in row)
-                turns = slice(part, None, max(math.ceil(size / part_bytes), 1))
-                yield from _read_row_groups(path, body, turns, target)
-
-    return objects.spread(objects.in_parts(files, part_bytes)).mapInArrow(read, columns)
-
+                path, body, parts, part = (cell.as_py() for cell in row)
+                yield from _read_row_groups(path, body, slice(part, None, parts), target)
 
-def read_mixed_folder(folder: Location, partitions: Mapping[str, str]) -> DataFrame:
-    """A table's folder read with the widest types. As in Spark, folder names give partitions."""
-    rows = read_parquet_objects(objects.list_objects(folder).where("path NOT RLIKE '^[._]'"), "")
-    for name, type_ in partitions.items():
-        escaped = F.regexp_extract("path", f"(?:^|/){name}=([^/]*)/", 1)
-        value = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        rows = rows.withColumn(name, F.nullif(value, F.lit(_NULL_PARTITION)).try_cast(type_))
-    return stage(rows.drop("path"))
+    shares = objects.in_parts(files, part_bytes).drop("size")
+    return objects.spread(shares).mapInArrow(read, columns)
 
 
 def _read_row_groups(
@@ -83,7 +66,7 @@ def _read_row_groups(
                 arrays = [pa.repeat(path, len(batch)), *columns]
                 yield pa.record_batch(list(map(_cast, arrays, target.types)), schema=target)
     except (pa.ArrowException, OSError) as error:
-        raise _unreadable(path, error) from error
+        raise unreadable(path, error) from error
 
 
 def _cast(values: pa.Array, to: pa.DataType) -> pa.Array:
@@ -92,34 +75,5 @@ def _cast(values: pa.Array, to: pa.DataType) -> pa.Array:
 
 
 def _widest(files: DataFrame) -> str:
-    def columns(body, path):
-        try:
-            with file_io.open_body(body) as source:
-                schema = pq.read_schema(source)
-        except (pa.ArrowException, OSError) as error:
-            raise _unreadable(path, error) from error
-        for place, field in enumerate(schema):
-            yield field.name, place, from_arrow_type(field.type).simpleString()
-
-    found = (
-        objects.read_bodies(files, columns, "name string, place int, type string", ["path"])
-        .groupBy("name")
-        .agg(F.avg("place").alias("place"), F.collect_set("type").alias("types"))
-        .orderBy("place", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The Parquet files have over {MAX_COLUMNS} different column names")
-    return ", ".join(f"`{row.name}` {_common_type(set(row.types) - {'void'})}" for row in found)
-
-
-def _common_type(types: set[str]) -> str:
-    if len(types) == 1:
-        return next(iter(types))
-    if types and types <= _NUMBERS:
-        return "bigint" if types <= _INTEGERS else "double"
-    return "string"
-
-
-def _unreadable(path: str, error: Exception) -> ValueError:
-    return ValueError(f"Cannot read the Parquet file {path!r}: {error}")
+    found = column_types(read_footers(files, []))
+    return ", ".join(f"{quoted(name)} {common_type(it)}" for name, it in found.items())

@@ -4,7 +4,7 @@ An *object table* has one row per file: its relative `path`, `modified_at`, `siz
 The body is either the bytes themselves, as `content`, or the `uri` where they lie. Jobs accept
 both kinds. With `uri` only metadata is shuffled, and bytes are streamed, so files of any size pass.
 
-Batch jobs do not use Spark's `binaryFile` source, because it hides empty files and names that
+Jobs do not use Spark's `binaryFile` source, because it hides empty files and names that
 start with `_`, both of which a lake holds and its checks must see.
 """
 
@@ -41,12 +41,12 @@ def under(objects: DataFrame, prefix: str, *suffixes: str) -> DataFrame:
     return objects.where(path.startswith(prefix) & has_suffix)
 
 
-def list_objects(root: Location, folder: str = "") -> DataFrame:
-    """A snapshot of all files in `folder` at any depth, with paths relative to `root`."""
+def list_objects(root: Location, *folders: str) -> DataFrame:
+    """A snapshot of all files under `root`, or in these folders of it, with relative paths."""
     spark = root.spark
-    start = (root / folder).uri.rstrip("/")
+    starts = [(root / folder).uri.rstrip("/") for folder in folders or [""]]
     entries = spark.range(1, numPartitions=1).select(
-        F.lit(start).alias("uri"),
+        F.explode(F.lit(starts)).alias("uri"),
         F.lit(None).cast("long").alias("size"),
         F.lit(None).cast("long").alias("micros"),
     )
@@ -58,27 +58,6 @@ def list_objects(root: Location, folder: str = "") -> DataFrame:
     return stage(files.select(path, modified_at, "size", "uri"))
 
 
-def follow_objects(root: Location, folder: str = "") -> DataFrame:
-    """A stream of the files that appear in `folder`, with paths relative to `root`.
-
-    Spark's file stream sees each path once, and passes over empty files and names that start
-    with `_` or `.`. The batch jobs find those too.
-    """
-    found = root.spark.readStream.load(
-        (root / folder).uri,
-        "binaryFile",
-        "path string, modificationTime timestamp, length long, content binary",
-        recursiveFileLookup=True,
-        maxFileAge="36500d",
-    )
-    return found.selectExpr(
-        f"substr(path, {len(root.uri) + 2}) AS path",
-        "modificationTime AS modified_at",
-        "length AS size",
-        "path AS uri",
-    )
-
-
 def copy_objects(objects: DataFrame, root: Location, destination: str) -> DataFrame:
     """Copy each body to the path in column `destination` under `root`, once the result is used.
 
@@ -86,10 +65,13 @@ def copy_objects(objects: DataFrame, root: Location, destination: str) -> DataFr
     """
     root_uri = root.uri
 
+    def store(body, path):
+        with file_io.open_body(body) as source:
+            return file_io.store(source, root_uri, path)
+
     def copy(body, path):
         try:
-            with file_io.open_body(body) as source:
-                outcome = file_io.store(source, root_uri, path), None
+            outcome = file_io.patiently(lambda: store(body, path)), None
         except (OSError, ValueError) as error:
             outcome = None, repr(error)
         yield outcome
@@ -97,26 +79,35 @@ def copy_objects(objects: DataFrame, root: Location, destination: str) -> DataFr
     return read_bodies(objects, copy, "sha256 string, error string", [destination])
 
 
-def compare_with_stored(objects: DataFrame, root: Location, destination: str) -> DataFrame:
-    """Look at what `root` holds at each object's destination, without changing anything.
+def without_content(objects: DataFrame) -> DataFrame:
+    """Rows to plan with. Each has a `uri`, or else the `digest` of the bytes that it held."""
+    nothing = F.lit(None).cast("string")
+    if body_of(objects) == "uri":
+        return objects.withColumn("digest", nothing)
+    return objects.withColumns({"uri": nothing, "digest": F.sha2("content", 256)}).drop("content")
+
+
+def compare_with_stored(plans: DataFrame, root: Location, destination: str, skip: str) -> DataFrame:
+    """Look at what `root` holds at the destination of each row of `without_content`.
 
     Adds that file's size as `previous_bytes` and, if it has the very same bytes, `same_sha256`.
-    Bytes are read only where the sizes agree.
+    Bytes are read only where the sizes agree and the column `skip` is false.
     """
     root_uri = root.uri
 
-    def compare(body, path, size):
+    def compare(uri, digest, size, path, is_skipped):
         stored_size = same_digest = None
         with suppress(OSError, ValueError):
-            uri = file_io.child_uri(root_uri, path)
-            stored_size = file_io.size_of(uri)
-            if stored_size == size:
-                digest = file_io.digest_of(body)
-                same_digest = digest if digest == file_io.digest_of(uri) else None
+            stored = file_io.child_uri(root_uri, path)
+            stored_size = file_io.patiently(lambda: file_io.size_of(stored))
+            if stored_size == size and not is_skipped:
+                digest = digest or file_io.digest_of(uri)
+                same_digest = digest if digest == file_io.digest_of(stored) else None
         yield stored_size, same_digest
 
+    plans = plans.repartition(parallelism(root.spark), "path")
     adds = "previous_bytes bigint, same_sha256 string"
-    return expand_rows(spread(objects), compare, [body_of(objects), destination, "size"], adds)
+    return expand_rows(plans, compare, ["uri", "digest", "size", destination, skip], adds)
 
 
 def with_content(objects: DataFrame) -> DataFrame:
@@ -135,9 +126,13 @@ def with_digest(objects: DataFrame) -> DataFrame:
 
 
 def in_parts(objects: DataFrame, part_bytes: int) -> DataFrame:
-    """Each object once per `part_bytes` of its size, numbered as `part`, for a task each."""
-    last_part = f"int(greatest(size - 1, 0) DIV {part_bytes})"
-    return objects.withColumn("part", F.expr(f"explode(sequence(0, {last_part}))"))
+    """Each object once per `part_bytes` of its size, as `part` from 0 of `parts`, for a task each.
+
+    Bytes that a table holds are in one task already, and stay one part rather than be copied.
+    """
+    parts = f"int(greatest(size - 1, 0) DIV {part_bytes}) + 1" if body_of(objects) == "uri" else "1"
+    counted = objects.withColumn("parts", F.expr(parts))
+    return counted.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
 
 
 def spread(objects: DataFrame) -> DataFrame:

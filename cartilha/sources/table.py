@@ -1,24 +1,34 @@
-"""A folder of Parquet or JSON files that jobs read, replace and rewrite.
+"""A folder of plain Parquet or JSON files that jobs read, replace and rewrite.
 
-A table has one writer at a time.
+A table has one writer at a time. Work in progress lies in its workspace, outside the folder:
+
+draft-ID     a whole new edition, while it is written
+ready        that edition once it is complete, until it has taken the table's place
+pending/ID   the rows of a partial rewrite, until they are in the table
+retired/ID   editions and emptied partitions that were replaced; these are kept
 """
 
+from __future__ import annotations
+
 import logging
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from cartilha.functions.sql import quoted
 from cartilha.location import Location
-from cartilha.operators.columns import has_columns
+from cartilha.operators.columns import has_columns, union_all, with_types
+from cartilha.operators.keys import lookup
 from cartilha.operators.ordering import sort_evenly
-from cartilha.runtime import checkpoint, tuned
-from cartilha.sources.mixed_parquet import read_mixed_folder
+from cartilha.runtime import checkpoint, new_id, scratch_scope, stage, tuned
+from cartilha.sources.layout import Layout, common_type, full_value, survey
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +43,24 @@ _FORMAT_OPTIONS = {
     "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"},
 }
 
+_FOLDER_NAME_BYTES = 255
+_STAND_IN = "sha256-"
+
 Order = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
 class Table:
-    """`partitions` maps the columns that become folders to their types."""
+    """`partitions` maps the columns that become folders to their types.
+
+    `is_open` says that loads may differ in their columns, or that other tools have left files.
+    """
 
     location: Location
     partitions: Mapping[str, str] = field(default_factory=dict)
     format: str = "parquet"
+    workspace: Location | None = None
+    is_open: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -57,28 +75,15 @@ class Table:
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows, with every column that any file has unless `schema` is given.
 
-        Raises `FileNotFoundError` if the folder is absent or has no data files.
+        Without a schema, clashing types are widened and a file's own column wins over a folder's
+        name. Raises `FileNotFoundError` if the folder is absent or has no data files.
         """
         if not self.has_files():
             raise FileNotFoundError(f"There is no table at {self.location}")
         if schema is not None:
-            return self._load(schema)
-        partitions = self.partitions if self.partitions and self.is_partitioned() else {}
-        try:
-            inferred = self._load(None)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            raise FileNotFoundError(f"There is no table at {self.location}") from error
-        except Py4JJavaError as error:
-            if "CANNOT_MERGE_SCHEMAS" not in str(error):
-                raise
-            return read_mixed_folder(self.location, partitions)
-        if not partitions:
-            return inferred
-        # Read again rather than cast: inference would have turned a folder `uf=01` into 1.
-        declared = {name: F.col(name).cast(type_) for name, type_ in partitions.items()}
-        return self._load(inferred.withColumns(declared).schema)
+            return self._load_declared(schema)
+        uniform = self.uniform_schema()
+        return self._load(uniform) if uniform else self._load_mixed(self.layout())
 
     def read_or_empty(self, schema: StructType | str | None = None) -> DataFrame:
         """As `read`, but a table without files has no rows. Other errors still surface."""
@@ -87,54 +92,146 @@ class Table:
         except FileNotFoundError:
             return self.spark.createDataFrame([], schema or StructType()).limit(0)
 
-    def write(self, rows: DataFrame) -> int:
+    def uniform_schema(self) -> StructType | None:
+        """The schema under which any reader gets the right rows, or None if there is none."""
+        try:
+            schema = self._load(None, recursiveFileLookup="true").schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            raise FileNotFoundError(f"There is no table at {self.location}") from error
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            return None
+        schema, partitions = StructType([*schema]), self._stored_partitions()
+        if partitions and self.location.holds(f"*.{self.format}"):
+            return None
+        for name, type_ in partitions.items():
+            if {name, full_value(name)} & set(schema.names):
+                return None
+            schema.add(name, DataType.fromDDL(type_))
+        return schema
+
+    def shortened_partitions(self) -> list[str]:
+        """The partition columns of which some value has a digest for its folder name."""
+        return [
+            name
+            for depth, (name, type_) in enumerate(self.partitions.items())
+            if type_ == "string" and self.location.holds(f"{'*/' * depth}*={_STAND_IN}*")
+        ]
+
+    def layout(self) -> Layout:
+        return survey(self.location, self._stored_partitions())
+
+    def write(self, rows: DataFrame, order_by: Order = ()) -> int:
         """Replace the partitions that `rows` holds, leave all others, and count the rows.
 
-        Rows without the partition columns replace the whole table with plain files, unless it is
-        partitioned already; then they go to the partitions for null.
+        Rows without the partition columns replace the whole table with plain files, in the given
+        order, unless it is partitioned already; then they go to the partitions for null.
         """
         self.recover()
-        return self._overwrite(rows)
+        if self.is_open and (has_columns(rows, self.partitions) or self.is_partitioned()):
+            rows = self.conform(rows)
+        # The sampling for a sort and the sort itself would each compute the rows.
+        return self._overwrite(sort_evenly(checkpoint(rows), order_by) if order_by else rows)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and return the table as it is stored afterwards."""
         self.write(rows)
-        return self.read_or_empty(rows.schema).select(rows.columns)
+        return self.read_or_empty(rows.schema).select(*map(quoted, rows.columns))
 
     def publish(self, rows: DataFrame, order_by: Order = ()) -> int:
-        """As `write`, in the given order. Without rows, the earlier version stays in place."""
+        """Replace the whole table once its successor is written. Without rows, it stays."""
+        with self.draft() as draft:
+            if count := draft.write(rows, order_by):
+                self.install(draft)
+        return count
+
+    @contextmanager
+    def draft(self) -> Iterator[Table]:
+        """An empty table in which to write the next edition. Unless installed, it is discarded."""
         self.recover()
-        if order_by:
-            # The test for rows, the sampling for the sort and the sort would each compute them.
-            rows = checkpoint(rows)
-        return 0 if rows.isEmpty() else self._overwrite(rows, order_by)
+        draft = Table(self._workspace / f"draft-{new_id()}", self.partitions, self.format)
+        try:
+            yield draft
+        finally:
+            draft.location.discard()
+
+    def install(self, draft: Table) -> None:
+        """Put a written draft in the table's place by renames, which `recover` can finish."""
+        draft.location.move_to(self._workspace / "ready")
+        self._swap()
 
-    def rewrite(self, rows: DataFrame, order_by: Order = ()) -> int:
+    def rewrite(self, rows: DataFrame) -> int:
         """As `write`, for rows derived from the table itself. Call `recover` before reading it.
 
         Spark deletes a partition before it moves the new one in, and a stop in between would lose
-        rows that exist nowhere else. So the new rows are first saved beside the table, and the
+        rows that exist nowhere else. So the new rows are first saved in the workspace, and the
         next writer finishes the job from there if this one does not.
         """
-        pending = self._pending / uuid.uuid4().hex
+        pending = self._workspace / "pending" / new_id()
         rows.write.parquet(pending.uri)
         (pending / "_READY").touch()
-        count = self._overwrite(self.spark.read.schema(rows.schema).parquet(pending.uri), order_by)
+        count = self._overwrite(self.spark.read.schema(rows.schema).parquet(pending.uri))
 
-        # Only the folder made above is removed, and its mark first, lest half of it be replayed.
-        file_system, folder = pending.hadoop()
-        file_system.delete((pending / "_READY").hadoop()[1], False)
-        file_system.delete(folder, True)
+        # The mark goes first, lest half of the folder be replayed.
+        (pending / "_READY").discard()
+        pending.discard()
         return count
 
+    def merge(self, rows: DataFrame, withdrawn: DataFrame) -> None:
+        """Remove the stored rows that match a row of `withdrawn` in its columns, and add `rows`.
+
+        Only partitions that lose or gain a row are rewritten, and emptied ones are retired. If
+        `withdrawn` covers `rows` too, a merge can be repeated after a stop.
+        """
+        self.recover()
+        if not self.has_files():
+            self._overwrite(rows)
+            return
+        keys, partition = withdrawn.columns, list(self.partitions)
+        with scratch_scope(self.spark):
+            rows = stage(self.conform(rows) if self.is_open else rows)
+            stored = self.read(None if self.is_open else rows.schema)
+            losing = lookup(stored, withdrawn, keys, "left_semi")
+            stored = self.in_partitions_of(stored, losing[partition].union(rows[partition]))
+            merged = union_all([lookup(stored, withdrawn, keys, "left_anti"), rows])
+            emptied = self._folders(lookup(losing[partition], merged[partition], partition, "anti"))
+            self.rewrite(merged)
+            for (folder,) in emptied.toLocalIterator():
+                self._retire(Location(self.spark, unquote(folder)))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Make the table fit to have partitions replaced by `rows`, and cast these to its types.
+
+        If a column must widen, or some stored row is not in its own partition's folder, the whole
+        table is first written anew with all its rows.
+        """
+        if not self.has_files():
+            return rows
+        layout = survey(self.location, self.partitions)
+        wider = {
+            name: common_type({type_, layout.types[name]})
+            for name, type_ in rows.dtypes
+            if layout.types.get(name, type_) != type_ and name not in self.partitions
+        }
+        if layout.misplaced or not wider.items() <= layout.types.items():
+            log.warning("Rewriting %s, whose files do not fit the new load", self.location)
+            self._replace(with_types(self._load_mixed(layout), wider))
+        return with_types(rows, wider)
+
     def harmonize(self) -> int:
-        """Rewrite all files with one schema and in as few files as their size allows."""
+        """Write the same rows anew with one schema, each in the folder of its own values."""
         self.recover()
-        return self.rewrite(self.read())
+        return self._replace(self.read())
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run left half done."""
-        for ready in self._pending.glob("*/_READY"):
+        """Finish a replacement or a rewrite that an earlier run left half done."""
+        if (self._workspace / "ready").exists():
+            log.warning("Finishing an interrupted replacement of %s", self.location)
+            self._swap()
+        for ready in self._workspace.glob("pending/*/_READY"):
             applied = ready.parent / "_APPLIED"
             if not applied.exists():
                 log.warning("Finishing an interrupted rewrite of %s", self.location)
@@ -144,40 +241,106 @@ class Table:
     def in_partitions_of(self, stored: DataFrame, other: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `other` has rows for; the rest is not read.
 
-        The partition values become a literal filter. There is one per folder of the table, whose
-        listing the session has to hold in any case.
+        This is the shape of join for which Spark prunes partitions at run time: on equality, with
+        a filtered side that it has measured as small.
         """
         partition = F.to_json(F.struct(*self.partitions))
-        touched = other.select(*self.partitions).distinct().select(partition).collect()
-        values = F.split(F.lit("\n".join(row[0] for row in touched)), "\n")
-        return stored.where(F.array_contains(values, partition))
+        touched = stage(other.select(*self.partitions).distinct().select(partition.alias("name")))
+        touched = touched.where("name <> ''")
+        return stored.join(touched, partition == touched["name"], "left_semi")
 
     @property
-    def _pending(self) -> Location:
-        return self.location.parent / "_pending" / self.location.name
+    def _workspace(self) -> Location:
+        return self.workspace or self.location.parent / "_workspace" / self.location.name
 
-    def _load(self, schema: StructType | str | None) -> DataFrame:
-        options = {"pathGlobFilter": f"*.{self.format}", **_FORMAT_OPTIONS[self.format]}
+    def _stored_partitions(self) -> Mapping[str, str]:
+        return self.partitions if self.partitions and self.is_partitioned() else {}
+
+    def _load(self, schema: StructType | str | None, **options: str) -> DataFrame:
+        options |= {"pathGlobFilter": f"*.{self.format}", **_FORMAT_OPTIONS[self.format]}
         with tuned(self.spark, LISTING_SETTINGS):
             return self.spark.read.load(self.location.uri, self.format, schema, **options)
 
-    def _overwrite(self, rows: DataFrame, order_by: Order = ()) -> int:
+    def _load_declared(self, schema: StructType | str) -> DataFrame:
+        shortened = self.shortened_partitions()
+        schema = StructType([*(StructType.fromDDL(schema) if isinstance(schema, str) else schema)])
+        for name in shortened:
+            schema.add(full_value(name), "string")
+        rows = self._load(schema)
+        for name in shortened:
+            rows = rows.withColumn(name, F.coalesce(full_value(name), name)).drop(full_value(name))
+        return rows
+
+    def _load_mixed(self, layout: Layout) -> DataFrame:
+        return union_all(
+            self._load(scan.schema, recursiveFileLookup="true")
+            .where(scan.condition)
+            .selectExpr(*scan.columns)
+            for scan in layout.scans
+        )
+
+    def _folders(self, partitions: DataFrame) -> DataFrame:
+        """The percent-encoded URI of each of these partitions that holds rows."""
+        names = partitions.withColumns({it: _folder_name(it) for it in self._text_partitions()})
+        stored = self._load(", ".join(f"{name} {type_}" for name, type_ in self.partitions.items()))
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        found = self.in_partitions_of(stored.select("*", folder), names)
+        return stage(found.select("folder").distinct())
+
+    def _text_partitions(self) -> list[str]:
+        return [name for name, type_ in self.partitions.items() if type_ == "string"]
+
+    def _replace(self, rows: DataFrame) -> int:
+        with self.draft() as draft:
+            count = draft.write(rows)
+            self.install(draft)
+        return count
+
+    def _swap(self) -> None:
+        if self.location.exists():
+            self._retire(self.location)
+        (self._workspace / "ready").move_to(self.location)
+
+    def _retire(self, folder: Location) -> None:
+        folder.move_to(self._workspace / "retired" / new_id() / folder.name)
+
+    def _overwrite(self, rows: DataFrame) -> int:
         by = list(self.partitions)
         keep_others = bool(by) and self.is_partitioned()
         if keep_others:
             absent = [name for name in by if name not in rows.columns]
             rows = rows.withColumns({n: F.lit(None).cast(self.partitions[n]) for n in absent})
-        if not has_columns(rows, by):
-            by = []
+        if not by or not has_columns(rows, by):
+            return self._save(rows, [], keep_others=False)[0]
+
+        texts = self._text_partitions()
+        folders = {name: _folder_name(name) for name in texts}
+        shortened = " OR ".join(["false", *(f"{name} LIKE '{_STAND_IN}%'" for name in texts)])
+        count, long_ones = self._save(rows.withColumns(folders), by, keep_others, shortened)
+        if long_ones:
+            # Only these rare partitions get a column for the full value, in a second write.
+            full = rows.withColumns({full_value(name): F.col(name) for name in texts} | folders)
+            self._save(full.where(shortened), by, keep_others=True)
+        return count
+
+    def _save(
+        self, rows: DataFrame, by: list[str], keep_others: bool, noted: str = "false"
+    ) -> tuple[int, int]:
+        """Write, and count all rows and those that meet the condition `noted`."""
         if by:
             # Gathers small partitions into one file each and spreads large ones over many tasks.
             rows = rows.hint("rebalance", *by)
-        elif order_by:
-            rows = sort_evenly(rows, order_by)
-
         written = Observation()
-        writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(by)
+        counts = F.expr("count(1) AS rows"), F.expr(f"count_if({noted}) AS noted")
+        writer = rows.observe(written, *counts).write.partitionBy(by)
         writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         with tuned(rows.sparkSession, _WRITE_SETTINGS if by else {}):
             writer.save(self.location.uri, self.format, "overwrite", **_FORMAT_OPTIONS[self.format])
-        return written.get["rows"]
+        return written.get["rows"], written.get["noted"]
+
+
+def _folder_name(partition: str) -> Column:
+    """The value itself, or a digest of one that would not survive as a name once it is escaped."""
+    value, room = F.col(partition), (_FOLDER_NAME_BYTES - len(partition) - 1) // 3
+    fits = F.octet_length(value).between(1, room) & ~value.contains("\0")
+    return F.when(fits, value).otherwise(F.concat(F.lit(_STAND_IN), F.sha2(value, 256)))

@@ -7,12 +7,14 @@ from pyspark.sql.types import StructType
 from cartilha.lake import SILVER, Lake
 from cartilha.model import KEY, NAME, SRC_FILE, STATE
 from cartilha.operators.cleaning import CleaningRules, clean
+from cartilha.operators.columns import union_all
 from cartilha.operators.keys import keep_last
 from cartilha.plans.bronze import with_destinations
 from cartilha.runtime import scratch_scope, stage, utc_now
 from cartilha.sources.feed_files import FeedScan, measure_position, position
 from cartilha.sources.manifest import manifest_of, manifest_records
 from cartilha.sources.objects import copy_objects
+from cartilha.sources.table import Table
 from cartilha.streaming.job import AppendTable, StreamJob
 
 _CLEANED = (
@@ -26,27 +28,40 @@ def bronze_ingestion(files: DataFrame, lake: Lake) -> StreamJob:
 
     The manifest tells which edition is stored, so file contents never enter the stream's state.
     It is updated after the copies, and a batch that is repeated in between copies the same files.
+    A file that fails to copy is reported, and tried again with every batch and at every start.
     """
-    manifest, failures = manifest_of(lake), failed_copies(lake)
+    files, manifest, failures = with_destinations(files), manifest_of(lake), failed_copies(lake)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def ingest(*arrived: DataFrame) -> None:
         manifest.table.recover()
+        failures.recover()
         edition = F.struct("modified_at", F.col("source_path").alias("path"))
-        stored = manifest.read().select("destination", edition.alias("stored"))
+        stored = manifest.read().select("destination", edition.alias("stored"), "tamanho_bytes")
+        waiting = union_all([*arrived, failures.read_or_empty(files.schema)])
+        this, held = F.struct("modified_at", "path"), F.col("stored")
+        was_rewritten = (this == held) & (F.col("size") != F.col("tamanho_bytes"))
         newer = (
-            keep_last(batch, ["destination"], ["modified_at", "path"])
+            keep_last(waiting, ["destination"], ["modified_at", "path"])
             .join(stored, "destination", "left")
-            .where("stored IS NULL OR struct(modified_at, path) > stored")
-            .drop("stored")
+            .where(held.isNull() | (this > held) | was_rewritten)
+            .select(files.columns)
         )
         with scratch_scope(lake.spark):
             copied = stage(copy_objects(newer, lake.root, "destination"))
-            failed = copied.where("error IS NOT NULL").select(failures.schema.names)
-            if not failed.isEmpty():
-                failures.append(failed, batch_id)
+            errors = copied.dropna(subset="error").select("path", "error")
+            has_failures = failures.has_files() or not errors.isEmpty()
+            failed = stage(newer.join(errors, "path")) if has_failures else None
             manifest.upsert(manifest_records(copied.where("error IS NULL"), lake, utc_now()))
+            if has_failures:
+                failures.rewrite(failed)
+
+    def retry() -> None:
+        if not failures.read_or_empty(files.schema).isEmpty():
+            ingest()
 
-    return StreamJob("bronze_ingestion", lake, with_destinations(files), write_batch, manifest)
+    return StreamJob(
+        "bronze_ingestion", lake, files, lambda batch, _: ingest(batch), manifest, resume=retry
+    )
 
 
 def file_cleaning(lake_objects: DataFrame, lake: Lake) -> StreamJob:
@@ -69,10 +84,9 @@ def file_cleaning(lake_objects: DataFrame, lake: Lake) -> StreamJob:
     return StreamJob("file_cleaning", lake, lake_objects, write_batch, table)
 
 
-def failed_copies(lake: Lake) -> AppendTable:
-    """The files that the ingestion stream could not store."""
-    schema = StructType.fromDDL("path string, destination string, error string")
-    return AppendTable(lake.report("stream_failed_copies").location, schema)
+def failed_copies(lake: Lake) -> Table:
+    """The files that the ingestion stream has not been able to store, each with its `error`."""
+    return lake.report("stream_failed_copies")
 
 
 def rejected_files(lake: Lake) -> AppendTable:

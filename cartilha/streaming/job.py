@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check guards chained state against rows that a watermark drops, and there is none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -42,7 +44,8 @@ class StreamJob:
     """A stream, and what to do with each of its micro-batches to keep `table` current.
 
     Progress and state are kept in the lake under the job's name. After a stop, Spark hands the
-    unfinished batch to `write_batch` again, which must then leave the same result.
+    unfinished batch to `write_batch` again, which must then leave the same result. `resume` is
+    run at every start, for work that earlier runs had to put off.
     """
 
     name: str
@@ -50,12 +53,16 @@ class StreamJob:
     rows: DataFrame
     write_batch: Callable[[DataFrame, int], None]
     table: KeyedTable | AppendTable
+    output_mode: str = "update"
+    resume: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process new input at an interval such as "1 minute", or else only what is there now."""
+        if self.resume:
+            self.resume()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.rows.writeStream.outputMode("update")
+            self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", (self.lake.root / "checkpoints" / self.name).uri)
             .trigger(**trigger)
@@ -67,6 +74,4 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived since the last run, and return the stored table."""
         self.start().awaitTermination()
-        if isinstance(self.table, KeyedTable):
-            self.table.compact()
         return self.table.read()

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions import cells
-from cartilha.functions.measures import utc_date
-from cartilha.lake import SILVER, Lake
+from cartilha.functions.measures import two_places, utc_date
+from cartilha.lake import GOLD, SILVER, Lake
 from cartilha.model import (
     GAP,
     KEY,
@@ -25,20 +25,20 @@ from cartilha.model import (
 from cartilha.operators.cleaning import parse_keys, with_valid_keys
 from cartilha.operators.columns import union_all
 from cartilha.operators.integrate import with_target_gap
-from cartilha.plans.gold import rate_summary
+from cartilha.plans.gold import MEAN_RATE
 from cartilha.runtime import scratch_scope, stage
-from cartilha.sources.keyed_table import KeyedTable
-from cartilha.sources.table import Table
+from cartilha.sources.keyed_table import BUCKET, KeyedTable
+from cartilha.streaming.arrivals import first_arrivals
 from cartilha.streaming.job import AppendTable, StreamJob
 
 _BY_YEAR = {YEAR: "int"}
+_BY_YEAR_AND_BUCKET = {YEAR: "int", BUCKET: "int"}
 
 
 def latest_indicators(lines: DataFrame, lake: Lake) -> StreamJob:
     """Keep the last rate sent for each municipality and year."""
     rows = _latest_indicators(lines)
-    table = KeyedTable(Table(lake.root / f"{SILVER}indicador_atual", _BY_YEAR), KEY, rows.schema)
-    return _upserting("latest_indicators", lake, rows, table)
+    return _upserting("latest_indicators", lake, rows, _by_key(lake, "indicador_atual", rows))
 
 
 def integrated_feeds(indicator_lines: DataFrame, target_lines: DataFrame, lake: Lake) -> StreamJob:
@@ -57,44 +57,61 @@ def integrated_feeds(indicator_lines: DataFrame, target_lines: DataFrame, lake:
         .select(*KEY, "line.*", f"target_line.{TARGET}")
     )
     rows = with_target_gap(latest).select(*SILVER_COLUMNS)
-    table = KeyedTable(Table(lake.root / f"{SILVER}integrado_atual", _BY_YEAR), KEY, rows.schema)
-    return _upserting("integrated_feeds", lake, rows, table)
+    return _upserting("integrated_feeds", lake, rows, _by_key(lake, "integrado_atual", rows))
 
 
 def state_trend(lines: DataFrame, lake: Lake) -> StreamJob:
     """Keep each state's yearly figures over the last rate sent for each key.
 
     A correction can withdraw a state's lowest or highest rate, which no running aggregate can
-    undo. So the last rates are stored by year, and the years that a batch touches are summed up
-    again. Replacing a whole year also removes a state that lost its last municipality.
+    undo. So the last rates are stored by year and bucket, each with its subtotals by state. A batch
+    sums up only the buckets that it touches, and the trend of their years follows from the
+    subtotals. Replacing a year of the trend also removes a state that lost its last municipality.
     """
     rows = _latest_indicators(lines, [STATE]).select(*KEY, STATE, RATE)
-    rates = KeyedTable(Table(lake.root / f"{SILVER}taxa_atual", _BY_YEAR), KEY, rows.schema)
-    stored = Table(lake.gold("evolucao_atual_uf").location, _BY_YEAR)
-
-    def summarize(latest: DataFrame) -> DataFrame:
-        municipalities = F.count("*").alias("qtd_municipios")
-        return latest.groupBy(STATE, YEAR).agg(*rate_summary(), municipalities)
+    rates = _by_key(lake, "taxa_atual", rows)
+    subtotals = lake.table("checkpoints/state_trend_subtotals", _BY_YEAR_AND_BUCKET)
+    trend = lake.table(f"{GOLD}evolucao_atual_uf", _BY_YEAR)
+
+    def add_up(latest: DataFrame) -> DataFrame:
+        return latest.groupBy(STATE, YEAR, BUCKET).agg(
+            F.sum(RATE).alias("total"),
+            F.count(RATE).alias("rated"),
+            F.min(RATE).alias("lowest"),
+            F.max(RATE).alias("highest"),
+            F.count("*").alias("keys"),
+        )
+
+    def summarize(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(STATE, YEAR).agg(
+            two_places(F.try_divide(F.sum("total"), F.sum("rated"))).alias(MEAN_RATE),
+            F.min("lowest").alias("taxa_minima"),
+            F.max("highest").alias("taxa_maxima"),
+            F.sum("keys").alias("qtd_municipios"),
+        )
 
     def write_batch(batch: DataFrame, _: int) -> None:
         with scratch_scope(lake.spark):
             changes = stage(batch)
             rates.upsert(changes)
-            stored.write(summarize(rates.table.in_partitions_of(rates.read(), changes)))
+            fresh = add_up(rates.beside(changes))
+            subtotals.write(fresh)
+            stored = subtotals.read_or_empty(fresh.schema)
+            trend.write(summarize(trend.in_partitions_of(stored, changes)))
 
-    table = KeyedTable(stored, (STATE, YEAR), summarize(rows).schema)
+    schema = summarize(add_up(rows.withColumn(BUCKET, F.lit(0)))).schema
+    table = KeyedTable(trend, (STATE, YEAR), schema)
     return StreamJob("state_trend", lake, rows, write_batch, table)
 
 
 def below_target_alerts(lines: DataFrame, targets: DataFrame, lake: Lake) -> StreamJob:
     """Append an alert for each line below its key's target, given a table of one target per key."""
     targets = stage(targets.dropna(subset=[TARGET]))
-    rates = (
+    rates = first_arrivals(
         with_valid_keys(lines)
-        .select(*LINE, SENT_AT, *KEY, cells.number(RATE).alias(RATE))
+        .select(*LINE, F.unix_micros(SENT_AT).alias(SENT_AT), *KEY, cells.number(RATE).alias(RATE))
         .dropna(subset=[RATE])
-        .dropDuplicates(list(LINE))
-    )
+    ).withColumn(SENT_AT, F.timestamp_micros(SENT_AT))
 
     def alerts(new_rates: DataFrame) -> DataFrame:
         compared = with_target_gap(new_rates.join(targets, list(KEY)))
@@ -107,7 +124,7 @@ def below_target_alerts(lines: DataFrame, targets: DataFrame, lake: Lake) -> Str
             table.append(alerts(stage(batch)), batch_id)
 
     table = AppendTable(lake.gold("alertas_abaixo_da_meta").location, alerts(rates).schema)
-    return StreamJob("below_target_alerts", lake, rates, write_batch, table)
+    return StreamJob("below_target_alerts", lake, rates, write_batch, table, output_mode="append")
 
 
 def daily_quality(lines: DataFrame, lake: Lake) -> StreamJob:
@@ -118,11 +135,9 @@ def daily_quality(lines: DataFrame, lake: Lake) -> StreamJob:
         "bad_rates": cells.is_bad_text(RATE),
         "rates_out_of_range": ~cells.number(RATE).between(0, 100),
     }
+    flags = [F.coalesce(defect, F.lit(False)).alias(name) for name, defect in defects.items()]
     rows = (
-        parse_keys(lines)
-        .withColumns({"sent_day": utc_date(SENT_AT), **defects})
-        .select(*LINE, "sent_day", *defects)
-        .dropDuplicates(list(LINE))
+        first_arrivals(parse_keys(lines).select(*LINE, utc_date(SENT_AT).alias("sent_day"), *flags))
         .groupBy("sent_day")
         .agg(F.count("*").alias("line_count"), *[F.count_if(name).alias(name) for name in defects])
     )
@@ -147,5 +162,9 @@ def _latest_indicators(lines: DataFrame, texts: list[str] | None = None) -> Data
     )
 
 
+def _by_key(lake: Lake, name: str, rows: DataFrame) -> KeyedTable:
+    return KeyedTable(lake.table(f"{SILVER}{name}", _BY_YEAR_AND_BUCKET), KEY, rows.schema)
+
+
 def _upserting(name: str, lake: Lake, rows: DataFrame, table: KeyedTable) -> StreamJob:
     return StreamJob(name, lake, rows, lambda batch, _: table.upsert(batch), table)

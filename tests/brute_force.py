@@ -11,7 +11,11 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from cartilha.functions.cells import MISSING_TOKENS
+# The cells that mean "no value", written out here so that a slip in the library's list shows.
+MISSING_TOKENS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
 
 MEASURES = {
     "indicador_alfabetizacao": "taxa_alfabetizacao",
@@ -119,6 +123,20 @@ def silver_rows(files: list[FeedFile]) -> list[tuple]:
     return rows
 
 
+def pooled(files: list[FeedFile], feed: str) -> FeedFile:
+    """A feed's usable files as one, with every known column and decimal commas as points."""
+    names = ["co_municipio", "ano", "no_municipio", "uf", MEASURES[feed]]
+    records = [
+        {name: record.get(name, "") for name in names}
+        for file in sorted(files, key=lambda file: file.path)
+        for record in file.records
+        if file.feed == feed
+    ]
+    for record in records:
+        record[MEASURES[feed]] = record[MEASURES[feed]].replace(",", ".")
+    return FeedFile(feed, feed, names, "OK", records)
+
+
 def state_trend(silver: list[tuple]) -> list[tuple]:
     trend = []
     for (state, year), rows in grouped(silver, lambda row: row[2:4]).items():

@@ -3,13 +3,15 @@ import json
 import zipfile
 
 import pytest
+from pyspark.errors import PythonException
 
 from cartilha import cli
 from cartilha.location import Location
 from cartilha.plans import bronze
 from cartilha.queries.bronze import land_archives
-from cartilha.sources import archives
-from cartilha.sources.objects import list_objects
+from cartilha.sources import archives, file_io
+from cartilha.sources.manifest import manifest_of
+from cartilha.sources.objects import in_parts, list_objects
 from tests import awkward, brute_force
 from tests.awkward import read_files, write_files, zipped
 from tests.compare import assert_same_rows
@@ -20,7 +22,7 @@ def outcomes(report) -> dict[str, str]:
 
 
 def manifest_lines(lake_dir) -> list[str]:
-    files = (lake_dir / "manifests/bronze").glob("*.json")
+    files = (lake_dir / "manifests/bronze").rglob("*.json")
     return sorted(line for file in files for line in file.read_text().splitlines())
 
 
@@ -83,6 +85,38 @@ def test_a_large_archive_is_shared_among_tasks_and_fails_as_a_whole(lake, lake_d
     assert read_files(lake_dir) == members
 
 
+def test_bytes_that_a_table_holds_are_not_repeated_for_each_part(spark):
+    held = spark.createDataFrame([(1000, b"x" * 1000)], "size long, content binary")
+    assert in_parts(held, part_bytes=100).count() == 1
+
+
+def test_a_storage_fault_is_retried_and_never_taken_for_damage(lake, tmp_path, monkeypatch):
+    downloads = write_files(tmp_path / "downloads", {"feed.zip": zipped({"a.csv": b"a"})})
+    open_body, tried = file_io.open_body, tmp_path / "tried"
+
+    def fails_once(body):
+        if not tried.exists():
+            tried.touch()
+            raise OSError("connection reset")
+        return open_body(body)
+
+    monkeypatch.setattr(file_io, "open_body", fails_once)
+    assert [row.status for row in bronze.run_landing(lake, str(downloads)).collect()] == ["LANDED"]
+    assert tried.exists()
+
+    gone = lake.spark.sql(f"SELECT 1 AS archive_id, 9 AS size, 'file:{tmp_path}/gone' AS uri")
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        archives.list_members(gone)
+
+
+def test_colliding_files_get_no_record_even_if_they_equal_the_stored_one(lake, lake_dir, tmp_path):
+    write_files(lake_dir, {"bronze/feed/a.csv": b"same"})
+    drop = write_files(tmp_path / "drop", {"1/feed/a.csv": b"same", "2/feed/a.csv": b"same"})
+    report = bronze.run_ingestion(lake, str(drop))
+    assert report.select("outcome", "previous_bytes").collect() == [("COLLISION", 4)] * 2
+    assert manifest_of(lake).read().isEmpty()
+
+
 def test_ingestion_copies_only_what_is_new_or_changed(lake, lake_dir, tmp_path):
     files = {"a/b/c/d/feed/revisão.csv": b"one", "feed/_empty.xlsx": b"", "feed/notes.txt": b"x"}
     drop = write_files(tmp_path / "drop", files)

@@ -5,6 +5,8 @@ from cartilha.model import INDICATORS, KEY, LINE, NAME, PUPILS, RATE, REMARK, ST
 from cartilha.operators import cleaning
 from cartilha.operators.cleaning import CleaningRules
 from cartilha.operators.integrate import join_feeds, with_target_gap
+from cartilha.plans import recovery
+from cartilha.plans.custom_feed import clean_table
 from cartilha.plans.silver import clean_feed
 from cartilha.queries.tables import indicator_lines
 from tests.awkward import START
@@ -63,3 +65,44 @@ def test_a_row_without_a_target_may_stay_undecided(spark):
     row = row.withColumn("meta_alfabetizacao", F.lit(None).cast("double"))
     assert with_target_gap(row).first().atingiu_meta is False
     assert with_target_gap(row, unknown_is_miss=False).first().atingiu_meta is None
+
+
+def test_a_custom_feed_is_cleaned_by_its_own_columns(spark, caplog):
+    rows = [
+        (1, "a", "N", "0000001", "1", "x"),
+        (2, " a ", "N", "0000001 ", "10", "NA"),
+        (3, "b", "N", "0000002", "", None),
+        (4, "c", "S", "bad", "40", "y"),
+        (5, None, "S", "0000003", "--", "z"),
+    ]
+    table = spark.createDataFrame(rows, ["Nº", "Escola", "Zona", "Código", "Nota", "Obs"])
+    columns = {"keys": ["escola"], "order": ["n_"], "numbers": ["nota"]}
+
+    cleaned = clean_table(table, **columns, group="zona", code="codigo")
+    assert (cleaned.duplicates_removed, cleaned.invalid_removed) == (1, 1)
+    assert_same_rows(
+        cleaned.rows,
+        [
+            (2, "a", "N", "0000001", 10.0, "NAO_INFORMADO"),
+            (3, "b", "N", "0000002", 10.0, "NAO_INFORMADO"),
+            (5, None, "S", "0000003", None, "z"),
+        ],
+    )
+
+    unchecked = clean_table(table.drop("Zona", "Código"), **columns, group="zona", code="codigo")
+    assert not unchecked.is_validated and "Validation was skipped" in caplog.text
+    assert_same_rows(unchecked.rows["n_", "nota"], [(2, 10.0), (3, 25.0), (4, 40.0), (5, None)])
+
+
+def test_recovered_lines_are_stored_with_their_cells_and_the_found_code(spark, lake):
+    def feed(*cells: tuple):
+        rows = [("f.csv", place, *line, f"cell {place}") for place, line in enumerate(cells)]
+        return spark.createDataFrame(rows, [*LINE, "co_municipio", NAME, STATE, REMARK])
+
+    rates = feed(("12", " SÃO JOÃO", "sp"), ("", "Twin", "RJ"), (None, "Twin", "NA"))
+    targets = feed(*[(f"000000{n}", "Twin", "RJ") for n in (1, 2)], ("0000003", "Sao Joao", "SP"))
+    report = recovery.run(rates.union(rates), targets, lake)
+    expected = [(0, 1, "RECOVERED"), (1, 2, "AMBIGUOUS"), (2, 0, "UNKNOWN")]
+    assert_same_rows(report["src_pos", "candidate_count", "status"], expected)
+    stored = recovery.recovered_lines(lake, INDICATORS).read()
+    assert stored.collect() == [("f.csv", 0, "0000003", " SÃO JOÃO", "sp", "cell 0")]

@@ -65,6 +65,12 @@ def test_silver_job(spark, data_dir, files):
     assert_same_rows(silver.build_silver(spark, data_dir), brute_force.silver_rows(files))
 
 
+def test_silver_job_on_whole_feeds(spark, data_dir, files):
+    feeds = [brute_force.pooled(files, feed) for feed in brute_force.MEASURES]
+    stored = silver.build_silver_whole_feed(spark, data_dir)
+    assert_same_rows(stored, brute_force.silver_rows(feeds))
+
+
 def test_scan(spark, data_dir, files):
     expected = [
         (file.feed, file.path, place, *[present(record.get(name)) for name in KNOWN])

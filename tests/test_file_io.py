@@ -22,6 +22,16 @@ def test_a_copy_that_breaks_leaves_the_earlier_file_and_nothing_else(tmp_path):
     assert read_files(tmp_path) == {"feed/a.csv": b"earlier"}
 
 
+def test_a_listing_is_read_as_it_is_used(tmp_path):
+    for number in range(3):
+        (tmp_path / str(number)).write_bytes(b"")
+    listing = file_io.entries(f"file:{tmp_path}", recursive=True)
+    assert next(listing)[1] == 0
+    for file in tmp_path.iterdir():
+        file.write_bytes(b"grown")
+    assert [size for _, size, _ in listing] == [5, 5]
+
+
 @pytest.mark.parametrize("path", ["../a", "a/../../b", "a/.", "a/", ""])
 def test_paths_that_name_no_file_inside_the_root_are_refused(path):
     with pytest.raises(ValueError, match="inside the lake"):

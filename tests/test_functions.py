@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from cartilha.functions import cells, measures, paths
 from cartilha.functions.names import column_name, plain_name
 from cartilha.operators.columns import normalize_columns, select_existing, union_all
+from tests.brute_force import MISSING_TOKENS
 
 HEADERS = {
     "Taxa (%)": "taxa____",
@@ -37,7 +38,8 @@ def test_years_are_cut_toward_zero(spark):
 
 
 def test_missing_tokens_match_exactly(spark):
-    cases = dict.fromkeys([None, *cells.MISSING_TOKENS], True)
+    assert set(cells.MISSING_TOKENS) == set(MISSING_TOKENS)
+    cases = dict.fromkeys([None, *MISSING_TOKENS], True)
     assert_maps(spark, cells.is_missing, cases | dict.fromkeys([" ", " NA", "na", "NAN"], False))
 
 

@@ -1,3 +1,7 @@
+from dataclasses import replace
+
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartilha.model import GAP, MET, RATE, STATE, TARGET, YEAR
@@ -22,6 +26,19 @@ def test_an_empty_dataset_spares_the_published_one(spark, awkward_dir, lake, lak
     assert lake.gold("indicador_municipio_ano").read().columns == silver.columns[:5]
 
 
+def test_a_run_that_fails_replaces_no_dataset(spark, awkward_dir, lake, lake_dir):
+    silver, datasets = history(spark, awkward_dir), [gold.STATE_TREND, gold.MUNICIPALITY_YEAR]
+    gold.publish(silver.where("ano < 2022"), lake, datasets)
+    before = read_files(lake_dir)
+
+    def fails_midway(rows):
+        return rows.withColumn(RATE, F.expr(f"IF(ano = 2022, raise_error('lost'), {RATE})"))
+
+    with pytest.raises(PySparkException, match="lost"):
+        gold.publish(silver, lake, [datasets[0], replace(datasets[1], build=fails_midway)])
+    assert read_files(lake_dir) == before
+
+
 def test_datasets_degrade_with_absent_columns(spark, awkward_dir):
     silver = history(spark, awkward_dir)
     assert gold.state_trend(silver.drop(YEAR)).isEmpty()

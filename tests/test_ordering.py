@@ -47,3 +47,10 @@ def test_quantiles_interpolate_linearly(rows, groups):
 def test_a_weight_repeats_its_value(spark):
     rows = spark.sql("SELECT 1 AS g, * FROM VALUES (1D, 3), (2D, 1), (9D, 2) AS t(value, weight)")
     assert ordering.medians(rows, ["g"], "value", "weight").collect() == [(1, 6, 1.5)]
+
+
+def test_values_that_crowd_together_are_still_cut_into_even_slices(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(100_000).selectExpr("1 AS g", "99.99D + id / 1e7 AS value")
+    sizes = ordering.sliced_counts(rows, ["g"], "value").groupBy("slice").count().collect()
+    assert max(size for _, size in sizes) < 25_000

@@ -7,7 +7,7 @@ import pytest
 
 from cartilha.model import RATE
 from cartilha.operators.cleaning import CleaningRules, clean
-from cartilha.operators.integrate import CROWDED_LINES
+from cartilha.operators.integrate import CROWDED_LINES, crowded_keys
 from cartilha.operators.keys import flag_repeated, keep_last
 from cartilha.operators.ordering import rank_from_top, with_rank
 from cartilha.plans import gold
@@ -85,10 +85,20 @@ def test_pairs_of_a_key_from_many_files_are_whole_and_spread(spark, tmp_path, se
     assert max(per_task.values()) < per_task.total() / 3
 
 
+def test_a_key_is_crowded_by_its_pairs_and_not_only_by_its_targets(spark):
+    def lines(files: int):
+        key = "7777777 AS co_municipio", "2023 AS ano"
+        return spark.range(files).selectExpr("id AS src_file", *key)
+
+    assert crowded_keys(lines(10), lines(600)) is None
+    assert crowded_keys(lines(50_000), lines(600)).count() > 100
+
+
 def test_partition_filters_reach_the_scan(spark, awkward_dir, lake, executed_plan):
     lake.silver.write(history(spark, awkward_dir))
     silver = lake.silver.read()
     latest_year = executed_plan(gold.target_comparison(silver))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2022", latest_year)
     touched = lake.silver.in_partitions_of(silver, spark.sql("SELECT 2021 AS ano, 'SP' AS uf"))
-    assert "PartitionFilters: []" not in executed_plan(touched)
+    pruned_at_run_time = r"PartitionFilters: \[dynamicpruningexpression\((?!true)"
+    assert re.search(pruned_at_run_time, executed_plan(touched))

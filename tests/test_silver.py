@@ -8,6 +8,7 @@ from tests.awkward import START, read_files
 from tests.compare import assert_same_rows
 
 RATES, TARGETS = "bronze/indicador_alfabetizacao", "bronze/metas_compromisso"
+NO_TARGETS = {f"{TARGETS}/a.csv": "co_municipio;ano"}
 
 
 @pytest.fixture
@@ -55,8 +56,43 @@ def test_options_let_corrections_and_decimal_commas_through(lake, objects):
     }
     options = SilverOptions(whole_feed=True, decimal_comma=True, unknown_is_miss=False)
     assert silver.load_files(objects(files), lake, options) == SilverLoad(1, 1, 0)
-    assert lake.silver.read().select(RATE, "atingiu_meta").collect() == [(85.5, None)]
-    assert not lake.silver.is_partitioned()
+    stored = lake.silver.read().select("uf", RATE, "atingiu_meta")
+    assert stored.collect() == [("NAO_INFORMADO", 85.5, None)]
+
+
+def test_a_whole_feed_leaves_one_row_for_a_key_that_changed_its_state(lake, objects):
+    first = "0000001;2023;SP\n0000002;2023;SP\n0000003;2023;AC"
+    for records in (first, "0000001;2023;RJ\n0000003;2023;RJ"):
+        files = {f"{RATES}/a.csv": f"co_municipio;ano;uf\n{records}", **NO_TARGETS}
+        silver.load_files(objects(files), lake, SilverOptions(whole_feed=True))
+    stored = lake.silver.read().select("co_municipio", "uf")
+    assert_same_rows(stored, [("0000001", "RJ"), ("0000002", "SP"), ("0000003", "RJ")])
+    checks = dict(lake.report("silver_checks").read().select("check_name", "status").collect())
+    assert (checks["duplicate_keys"], checks["null_rate"]) == ("PASS", "FAIL")
+
+
+def test_loads_without_states_or_with_other_types_keep_each_other(spark, lake, objects):
+    loads = [
+        "co_municipio;ano;rede\n0000001;2020;1\n0000001;2021;2",
+        "co_municipio;ano;rede;uf\n0000001;2023;Municipal;SP",
+        f"co_municipio;ano;rede;uf\n0000001;2024;3;{'x' * 300}",
+    ]
+    for text in loads:
+        silver.load_files(objects({f"{RATES}/a.csv": text, **NO_TARGETS}), lake)
+    plain = spark.read.parquet(lake.silver.location.uri).select("ano", "rede")
+    assert_same_rows(plain, [(2020, "1.0"), (2021, "2.0"), (2023, "Municipal"), (2024, "3.0")])
+    assert_same_rows(lake.silver.read().select("uf"), [(None,), (None,), ("SP",), ("x" * 300,)])
+
+
+def test_thousands_of_column_names_are_loaded(lake, objects):
+    header = "co_municipio;ano;" + ";".join(f"c{n}" for n in range(2_500))
+    records = ["0000001;2023" + ";1" * 2_499 + ";a", "0000002;2023" + ";4" * 2_499, "0000003;2023"]
+    files = {f"{RATES}/wide.csv": "\n".join([header, *records]), **NO_TARGETS}
+    assert silver.load_files(objects(files), lake).rows_written == 3
+    assert_same_rows(
+        lake.silver.read().select("c0", "c2498", "c2499"),
+        [(1.0, 1.0, "a"), (4.0, 4.0, "NAO_INFORMADO"), (2.5, 2.5, "NAO_INFORMADO")],
+    )
 
 
 def test_a_key_in_very_many_target_files_meets_each_once(lake, objects):

@@ -40,6 +40,7 @@ STATEMENTS = {
     feeds.imputation_trace: feeds_sql.FILL_TRACE,
     feeds.imputation_impact: feeds_sql.FILL_IMPACT,
     feeds.quarantine_bad_keys: feeds_sql.BAD_KEYS,
+    feeds.recover_municipality_codes: feeds_sql.RECOVERED_CODES,
     feeds.parse_decimal_comma: feeds_sql.COMMA_RATES,
     feeds.profile_feed_columns: feeds_sql.COLUMN_PROFILES,
     feeds.cross_file_duplicates: feeds_sql.KEYS_IN_SEVERAL_FILES,

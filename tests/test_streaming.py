@@ -1,6 +1,8 @@
 """Every stream must reach the batch result from shuffled input, across restarts and a crash."""
 
+import os
 import random
+import time
 from dataclasses import replace
 from functools import partial
 
@@ -12,8 +14,9 @@ from cartilha.operators.cleaning import latest_measures
 from cartilha.queries import streams, streams_sql
 from cartilha.queries.tables import target_lines
 from cartilha.sources.inputs import follow
-from cartilha.streaming import files, lines
+from cartilha.streaming import files, lines, watchers
 from tests import awkward, brute_force
+from tests.awkward import read_files, write_files
 from tests.brute_force import MEASURES
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -109,3 +112,65 @@ def test_a_state_goes_when_its_last_municipality_moves_away(spark, lake, tmp_pat
 def test_a_table_that_is_a_single_file_can_be_followed(spark, medium_dir):
     counts = streams.stream_daily_quality(spark, medium_dir)
     assert_matches_sql(counts, streams_sql.DAILY_QUALITY, medium_dir)
+
+
+def test_any_reader_sees_each_batch_and_a_correction_rewrites_one_bucket(
+    spark, lake, lake_dir, tmp_path
+):
+    rates, folder = {}, lake_dir / "silver/indicador_atual"
+    for batch, codes in enumerate([range(100), [7], [7]]):
+        cells = (None, "SP", "2023", str(batch), None, None, awkward.START)
+        sent = [(f"{batch}.csv", n, f"{n:07}", *cells) for n in codes]
+        awkward.write_table(tmp_path, "indicator_lines", sent, batch)
+        rates |= {line[2]: float(batch) for line in sent}
+        before = read_files(folder)
+
+        job = lines.latest_indicators(follow(spark, str(tmp_path), "indicator_lines"), lake)
+        job.start().awaitTermination()
+
+        stored = spark.read.parquet(str(folder)).select("co_municipio", "taxa_alfabetizacao")
+        assert_same_rows(stored, rates.items())
+        touched = {os.path.dirname(path) for path in read_files(folder).keys() ^ before.keys()}
+        assert len(touched) == 1 if batch else len(touched) > 10
+
+
+def test_seen_lines_take_a_row_of_state_per_block_and_not_per_line(spark, awkward_dir, lake):
+    query = lines.daily_quality(follow(spark, awkward_dir, "indicator_lines"), lake).start()
+    query.awaitTermination()
+    progress = query.recentProgress[0]
+    assert progress.numInputRows > 250
+    assert max(operator.numRowsUpdated for operator in progress.stateOperators) == 5
+
+
+def test_watchers_take_empty_hidden_rewritten_and_once_blocked_files(lake, lake_dir, tmp_path):
+    feed, text = "metas_compromisso", b"co_municipio;ano\n0000001;2023"
+    dropped = {f"{feed}/empty.csv": b"", f"{feed}/_hidden.csv": text, "blocked/a.csv": b"a"}
+    drop = write_files(tmp_path / "drop", {**dropped, "other/b.csv": b"old"})
+    obstacle = write_files(lake_dir / "bronze", {"blocked": b"not a folder"}) / "blocked"
+    watcher = watchers.drop_folder(lake, str(drop))
+
+    watcher.catch_up()
+    assert [row.path for row in files.failed_copies(lake).read().collect()] == ["blocked/a.csv"]
+    obstacle.unlink()
+    write_files(drop, {"other/b.csv": b"new"})
+    assert watcher.catch_up().count() == 4
+
+    assert read_files(lake_dir / "bronze") == read_files(drop)
+    assert files.failed_copies(lake).read().isEmpty()
+    cleaned = watchers.bronze(lake).catch_up()
+    assert [row.path for row in cleaned.collect()] == [f"bronze/{feed}/_hidden.csv"]
+    assert files.rejected_files(lake).read().first().path == f"bronze/{feed}/empty.csv"
+
+
+def test_a_running_watcher_notices_later_files(lake, lake_dir, tmp_path):
+    drop = write_files(tmp_path / "drop", {"notes.txt": b""})
+    running = watchers.drop_folder(lake, str(drop)).start("1 second")
+    try:
+        write_files(drop, {"feed/late.csv": b"late"})
+        deadline = time.monotonic() + 120
+        while not (lake_dir / "bronze/feed/late.csv").exists():
+            assert time.monotonic() < deadline and all(query.isActive for query in running)
+            time.sleep(0.2)
+    finally:
+        for query in running:
+            query.stop()

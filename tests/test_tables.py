@@ -7,9 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from cartilha.location import Location
 from cartilha.queries.silver import harmonize_silver_files, read_mixed_silver_files
 from cartilha.sources import catalog
-from cartilha.sources.keyed_table import KeyedTable
+from cartilha.sources.keyed_table import BUCKET, KeyedTable
 from cartilha.sources.mixed_parquet import read_parquet_objects
 from cartilha.sources.objects import list_objects
 from cartilha.sources.table import Table
@@ -17,6 +18,7 @@ from tests.awkward import parquet_bytes, read_files, read_table, write_files
 from tests.compare import assert_same_rows
 
 SCHEMA = "n int, ano int, uf string"
+SILVER = "silver/alfabetizacao_integrado"
 
 
 @pytest.fixture
@@ -132,18 +134,97 @@ def test_reading_parquet_objects_fails_clearly(lake, lake_dir):
     assert (empty.columns, empty.collect()) == (["path", "n", "ano", "uf"], [])
 
 
-def test_upserts_are_visible_before_and_after_compaction(lake, rows):
+def test_any_reader_sees_each_upsert(spark, lake, rows):
     first = rows((0, 2021, "SP"), (0, 2022, "SP"), (0, 2022, None))
-    table = KeyedTable(Table(lake.root / "t", {"ano": "int"}), ["ano", "uf"], first.schema, slots=2)
+    table = KeyedTable(lake.table("t", {"ano": "int", BUCKET: "int"}), ["ano", "uf"], first.schema)
     table.upsert(first)
     expected = {row[1:]: tuple(row) for row in first.collect()}
     keys = [(2022, None), (2022, None), (2023, "SP"), (2022, None), (2023, "RJ")]
     for number, key in enumerate(keys, 1):
         expected[key] = (number, *key)
         table.upsert(rows(expected[key]))
-        assert_same_rows(table.read(), expected.values())
-    table.compact()
-    assert_same_rows(table.table.read().select(first.columns), expected.values())
+        plain = spark.read.parquet(table.table.location.uri)
+        assert_same_rows(plain.select(first.columns), expected.values())
+
+
+def test_a_plain_table_keeps_its_rows_when_it_gets_partitions(lake, rows):
+    lake.silver.write(rows((1, 2020, None), (2, 2021, None)).drop("uf"))
+    lake.silver.write(rows((3, 2023, "SP")))
+    assert_same_rows(lake.silver.read(), [(1, 2020, None), (2, 2021, None), (3, 2023, "SP")])
+
+
+def test_values_that_cannot_name_a_folder_read_back(spark, lake, rows):
+    values = [(1, 2023, "é" * 300), (2, 2023, "#" * 90), (3, 2023, "a\0b"), (4, 2023, "SP")]
+    for _ in range(2):
+        assert lake.silver.write(rows(*values)) == 4
+    catalog.create_database("long_states", lake.root / "warehouse")
+    catalog.register_table(lake.silver, "long_states", "silver")
+    for found in (lake.silver.read(), lake.silver.read(SCHEMA), spark.table("long_states.silver")):
+        assert_same_rows(found, values)
+
+
+def test_harmonizing_keeps_each_row_once_with_its_own_values(spark, lake, lake_dir):
+    files = {
+        "ano=2006/uf=S#P/a.parquet": parquet_bytes(n=[1]),
+        "ano=2006/uf=SP/a.parquet": parquet_bytes(n=[2, 3], ano=[2007, 2006], uf=["RJ", None]),
+        "ano=2006/uf=SP/b.parquet": parquet_bytes(n=[4], ano=[2006], uf=["SP"]),
+    }
+    write_files(lake_dir / SILVER, files)
+    expected = [(1, 2006, "S#P"), (2, 2007, "RJ"), (3, 2006, None), (4, 2006, "SP")]
+    assert_same_rows(lake.silver.read(), expected)
+    assert lake.silver.harmonize() == 4
+    assert_same_rows(spark.read.parquet(str(lake_dir / SILVER)), expected)
+
+
+def test_a_write_replaces_a_partition_whose_folder_is_not_escaped(lake, lake_dir, rows):
+    files = {f"ano=2006/uf={state}/a.parquet": parquet_bytes(n=[1]) for state in ("S#P", "RJ")}
+    write_files(lake_dir / SILVER, files)
+    lake.silver.write(rows((2, 2006, "S#P")))
+    assert_same_rows(lake.silver.read(), [(1, 2006, "RJ"), (2, 2006, "S#P")])
+
+
+def test_mixed_files_of_other_partitions_are_not_opened(lake, lake_dir):
+    rates = {2005: 1, 2006: 2, 2007: 3.5}
+    paths = {year: f"ano={year}/uf=SP/a.parquet" for year in rates}
+    files = {paths[year]: parquet_bytes(rate=[rate], ano=[year]) for year, rate in rates.items()}
+    write_files(lake_dir / SILVER, files)
+    table = lake.silver.read()
+    # Deliberately corrupted once the table is planned, so that opening them would fail.
+    write_files(lake_dir / SILVER, {paths[2005]: b"x", paths[2007]: b"x"})
+    assert table.where("ano = 2006").collect() == [(2.0, 2006, "SP")]
+
+
+def test_thousands_of_column_names_are_harmonized(lake, lake_dir):
+    wide = parquet_bytes(**{f"c{n}": [n] for n in range(2_500)})
+    files = {"ano=2006/uf=SP/a.parquet": wide, "ano=2006/uf=SP/b.parquet": parquet_bytes(c7=[0.5])}
+    write_files(lake_dir / SILVER, files)
+    assert lake.silver.harmonize() == 2
+    assert_same_rows(lake.silver.read().select("c7", "c2499"), [(7.0, 2499), (0.5, None)])
+
+
+def test_a_merge_retires_the_partitions_that_it_empties(spark, lake, lake_dir, rows):
+    lake.silver.write(rows((1, 2022, "a b%"), (2, 2022, "SP"), (3, 2022, "SP"), (4, 2023, "SP")))
+    before = read_files(lake_dir / SILVER / "ano=2023")
+    lake.silver.merge(rows((1, 2022, "RJ")), spark.sql("SELECT explode(array(1, 2)) AS n"))
+    assert_same_rows(lake.silver.read(), [(1, 2022, "RJ"), (3, 2022, "SP"), (4, 2023, "SP")])
+    assert {it.name for it in (lake_dir / SILVER / "ano=2022").iterdir()} == {"uf=RJ", "uf=SP"}
+    assert read_files(lake_dir / SILVER / "ano=2023") == before
+
+
+def test_a_replacement_that_stops_between_its_renames_is_finished(lake, rows, monkeypatch):
+    table, move_to = lake.gold("kept"), Location.move_to
+    table.publish(rows((1, 2022, "SP")))
+
+    def stop_before_the_last(self, target):
+        if target == table.location:
+            raise InterruptedError
+        move_to(self, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop_before_the_last)
+        table.publish(rows((2, 2023, "RJ")))
+    table.recover()
+    assert table.read().collect() == [(2, 2023, "RJ")]
 
 
 def test_registering_again_picks_up_partitions_and_columns(spark, lake, rows):
