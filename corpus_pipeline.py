@@ -5,7 +5,6 @@ but the last return the columns they were given, extra ones included. An empty t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartilha.llm import line_dedup, near_dedup, quality_rules, queries
 from cartilha.runtime import stage, stage_result
