@@ -6,6 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 
 _FIRST_BATCH = 64
+_LARGEST_BATCH = 1_024
+
+# As one integer, an entry sorts by its distance, which is several times faster than an argsort.
+_ENTRY = np.dtype([("row", "<i4"), ("distance", "<f4")])
 
 
 @dataclass(frozen=True)
@@ -52,13 +56,23 @@ def split(points: np.ndarray, leaf_size: int) -> tuple[Cells, list[np.ndarray]]:
 
 
 class KdTree:
-    """Hands out its points in order of distance, opening no more leaves than that takes."""
+    """Hands out its points in order of distance, opening no more leaves than that takes.
+
+    Distances are in single precision.
+    """
 
     def __init__(self, points: np.ndarray, leaf_size: int = 128):
-        self._points = points
-        _, self._leaves = split(points, leaf_size)
-        self._low = np.array([points[rows].min(axis=0, initial=np.inf) for rows in self._leaves])
-        self._high = np.array([points[rows].max(axis=0, initial=-np.inf) for rows in self._leaves])
+        _, leaves = split(points, leaf_size)
+        self._low = np.array([points[rows].min(axis=0, initial=np.inf) for rows in leaves])
+        self._high = np.array([points[rows].max(axis=0, initial=-np.inf) for rows in leaves])
+
+        # A leaf is one block, padded with row -1. With its squared length and a 1 beside each
+        # point, the distances of whole leaves are a single matrix product.
+        self._rows = np.full((len(leaves), len(leaves[-1])), -1, np.int32)
+        for block, rows in zip(self._rows, leaves, strict=True):
+            block[: len(rows)] = rows
+        extended = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+        self._blocks = extended.astype(np.float32)[self._rows]
 
     def nearest_first(
         self, point: np.ndarray, reach: Callable[[], float]
@@ -70,24 +84,26 @@ class KdTree:
         bounds = _box_distances(self._low, self._high, point)
         order = bounds.argsort()
         bounds = np.append(bounds[order], np.inf)
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        opened, batch = 0, _FIRST_BATCH
+        weights = np.append(-2 * point, [1, point @ point]).astype(np.float32)
+        waiting, opened, batch = np.empty(0, "<i8"), 0, _FIRST_BATCH
         while opened < len(order) and bounds[opened] <= reach():
             leaves = order[opened : 4 * opened + 2]
             opened += len(leaves)
-            fresh = np.concatenate([self._leaves[leaf] for leaf in leaves])
-            gaps = self._points.take(fresh, axis=0) - point
-            rows = np.concatenate([rows, fresh])
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", gaps, gaps)])
+            waiting = np.concatenate([waiting, self._entries(leaves, weights, reach())])
 
             # No leaf that is still closed can hold a point nearer than these.
-            ready = np.flatnonzero(distances <= min(bounds[opened], reach()))
-            ready = ready[distances[ready].argsort()]
-            while count := distances[ready[:batch]].searchsorted(reach(), side="right"):
-                yield rows[ready[:count]], distances[ready[:count]]
-                ready, batch = ready[count:], 2 * batch
-            waiting = distances > bounds[opened]
-            rows, distances = rows[waiting], distances[waiting]
+            is_ready = waiting.view(_ENTRY)["distance"] <= bounds[opened]
+            ready, waiting = np.sort(waiting[is_ready]).view(_ENTRY), waiting[~is_ready]
+            while count := np.count_nonzero(ready["distance"][:batch] <= reach()):
+                yield ready["row"][:count], ready["distance"][:count]
+                ready, batch = ready[count:], min(2 * batch, _LARGEST_BATCH)
+
+    def _entries(self, leaves: np.ndarray, weights: np.ndarray, reach: float) -> np.ndarray:
+        rows = self._rows[leaves].ravel()
+        distances = np.abs(self._blocks[leaves].reshape(-1, len(weights)) @ weights)
+        entries = np.empty(len(rows), _ENTRY)
+        entries["row"], entries["distance"] = rows, distances
+        return entries.view("<i8").compress((rows >= 0) & (distances <= reach))
 
 
 def _box_distances(low: np.ndarray, high: np.ndarray, point: np.ndarray) -> np.ndarray:

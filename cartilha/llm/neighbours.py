@@ -7,8 +7,8 @@ A search takes rows in order of projected distance and scores them on their orig
 stops when a row that beats its k-th best would, with the chosen confidence, have come up by now.
 
 The top of the kd-tree is fitted on a bounded sample and deals all rows into shards; each task
-builds the rest of the tree for its shard. A query first searches the shard it falls into, and
-then only those that the stopping test does not yet rule out.
+builds the rest of the tree for its shard. A query first searches the shard with most of the sampled
+rows nearest to it, and then only those that the stopping test does not yet rule out.
 """
 
 import math
@@ -28,7 +28,10 @@ from cartilha.runtime import parallelism, stage, stage_result
 
 # Each cell rests on at least half as many sampled rows, so the sample bounds the number of cells.
 _MIN_CELL_SAMPLE = 16
-_ROUNDING = 1e-12
+_LANDMARKS = 4_096
+
+# Covers the rounding of projected distances, which can then only widen a search.
+_ROUNDING = 1e-3
 _ANSWER = (
     "id long, shard long, reach double, n_verified long, "
     "found array<struct<vec_id: long, score: double>>"
@@ -62,12 +65,16 @@ class Projection:
 
 @dataclass(frozen=True)
 class Index:
-    """`rows` holds id, vector and shard. Cell c has the shards `starts[c]` to `starts[c + 1]`."""
+    """`rows` holds id, vector and shard. Cell c has the shards `starts[c]` to `starts[c + 1]`.
+
+    `landmarks` are the projections of some sampled rows.
+    """
 
     rows: DataFrame
     projection: Projection
     cells: kd_tree.Cells
     starts: np.ndarray
+    landmarks: np.ndarray
 
 
 def build_index(
@@ -101,7 +108,8 @@ def build_index(
     rows = stage(rows.withColumn("cell", _cell(cells, _projected(projection, Projection.of_rows))))
     sizes = dict(rows.groupBy("cell").count().collect())
     starts = np.cumsum([0, *(math.ceil(sizes.get(c, 1) / shard_rows) for c in range(len(cells)))])
-    return Index(rows.select("id", "vector", _shard(starts)), projection, cells, starts)
+    rows = rows.select("id", "vector", _shard(starts))
+    return Index(rows, projection, cells, starts, points[:_LANDMARKS])
 
 
 def search(
@@ -124,6 +132,14 @@ def search(
     projection, cells, starts = index.projection, index.cells, index.starts
     critical = chi_square.quantile(confidence, projection.matrix.shape[1])
 
+    # A query may lie far from all rows, so the cell that holds it need not hold good ones.
+    landmarks = index.landmarks
+    homes, lengths = cells.locate(landmarks), (landmarks**2).sum(axis=1)
+
+    def home_cell(point: list[float]) -> int:
+        nearest = (lengths - 2 * (landmarks @ point)).argsort()[:k]
+        return np.bincount(homes[nearest], minlength=1).argmax()
+
     def shards_in_reach(visit: dict) -> np.ndarray:
         near = cells.distances(np.array(visit["point"])) <= visit["reach"]
         shards = np.flatnonzero(near.repeat(np.diff(starts)))
@@ -132,7 +148,7 @@ def search(
     def answers() -> DataFrame:
         placed = _usable(queries).withColumn("point", _projected(projection, Projection.of_queries))
         placed = stage(placed)
-        at_home = placed.withColumn("cell", _cell(cells, F.col("point"))).select(
+        at_home = placed.withColumn("cell", per_value(home_cell, "long", F.col("point"))).select(
             *placed.columns,
             _shard(starts),
             F.lit(math.inf).alias("reach"),
@@ -167,21 +183,29 @@ class _Shard:
         rows = rows.sort_by("id")
         self._ids = rows["id"].to_numpy()
         self._vectors = projection.dense(rows["vector"].combine_chunks())
+        self._rough = (self._vectors / projection.longest).astype(np.float32)
         self._tree = kd_tree.KdTree(projection.of_rows(self._vectors))
         self._longest, self._k, self._critical = projection.longest, k, critical
 
     def answer(self, vector: np.ndarray, point: np.ndarray, visit: dict) -> dict:
-        """The best rows that score at least the visit's floor, and the reach that is left."""
+        """The best rows, unless they fall short of the visit's floor, and the reach left."""
         reach, floor, verified = visit["reach"], visit["floor"], 0
-        scale = self._longest * np.linalg.norm(vector) or 1
+        length = np.linalg.norm(vector) or 1
+        scale, direction = self._longest * length, (vector / length).astype(np.float32)
+        error = (len(vector) + 4) * float(np.finfo(np.float32).eps)
         ids, scores, distances = np.empty(0, np.int64), np.empty(0), np.empty(0)
         for rows, projected in self._tree.nearest_first(point, lambda: reach):
             verified += len(rows)
+            # Single precision moves half the bytes, and dismisses only rows that surely lose.
+            rough = self._rough.take(rows, axis=0) @ direction
+            good = np.flatnonzero(rough >= floor / scale - error)
+            good = good[self._ids[rows[good]] != visit["id"]]
+            if not len(good):
+                continue
             # Unlike a matrix product, this gives copies of a vector exactly the same score.
-            exact = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), vector)
-            good = (exact >= floor) & (self._ids[rows] != visit["id"])
+            exact = np.einsum("ij,j->i", self._vectors[rows[good]], vector)
             ids = np.concatenate([ids, self._ids[rows[good]]])
-            scores = np.concatenate([scores, exact[good]])
+            scores = np.concatenate([scores, exact])
             distances = np.concatenate([distances, projected[good]])
             best = np.lexsort((ids, -scores))[: self._k]
             ids, scores, distances = ids[best], scores[best], distances[best]
