@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-A table of documents has the columns `doc_id` and `text`, and for some operators `source`. Unless
+A table of documents has an integer `doc_id`, a `text` and for some operators a `source`. Unless
 an operator says otherwise:
 
 - a null text is an empty one, and a text of any length is processed whole;

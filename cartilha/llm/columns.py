@@ -11,6 +11,8 @@ from pyspark.sql.types import DataType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_IDENTITY = "struct<unnamed: boolean, doc_id: long, version: long>"
+
 # Rows of an Arrow batch that exist as Python objects at one time.
 _SLICE_ROWS = 128
 
@@ -30,7 +32,8 @@ def words() -> Column:
 def identity(*also: Column) -> Column:
     """A join key that names and orders documents even where ids are null or repeated."""
     version = F.xxhash64(F.col("text").isNull(), whole_text(), *also)
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", version.alias("version"))
+    # Typed as it reads back from Parquet. A join would otherwise cast it and shuffle again.
+    return F.struct(F.isnull("doc_id"), "doc_id", version).cast(_IDENTITY)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
