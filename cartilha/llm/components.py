@@ -1,4 +1,8 @@
-"""Connected components by alternating large and small stars (Kiveris and others, 2014)."""
+"""Connected components by hooking and pointer jumping (after Shiloach and Vishkin, 1982).
+
+Classes are a table of `node` and `root`, in which roots and lone nodes have no row. Neighbours
+are only ever reduced to their minimum or joined, so a node may have any number of them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,34 +10,33 @@ from pyspark.sql import functions as F
 from cartilha.runtime import stage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked nodes, each `node` with `root`, the least node it reaches.
+def trees(parents: DataFrame) -> DataFrame:
+    """The classes of a forest, given as each node and its parent. Each pass halves its depth."""
+    classes = stage(parents.toDF("node", "root"))
+    while True:
+        jumped = stage(classes.join(classes.toDF("root", "above"), "root", "left"))
+        if jumped.dropna(subset="above").isEmpty():
+            return classes
+        classes = jumped.select("node", F.coalesce("above", "root").alias("root"))
+
+
+def joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after merging those that any of the pairs of nodes in `links` connect.
 
-    Roots themselves get no row. The number of passes grows with the logarithm of a component's
-    size. Neighbours are only ever reduced to their minimum, so a node may have any number.
+    A class with a link left merges within two passes, so their number is logarithmic.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = stage(edges.where("node != root").distinct())
-    while not _is_star_forest(edges):
-        # Large star: every edge moves its lower end on to the least neighbour of that end.
-        lowest = _lowest(edges).withColumnRenamed("node", "root")
-        moved = edges.join(lowest, "root", "left")
-        edges = stage(moved.select("node", F.coalesce("lowest", "root").alias("root")))
-
-        # Small star: a node's other lower neighbours are tied to its least one.
-        tied = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        moved = edges.join(_lowest(edges), "node")
-        edges = stage(moved.select(tied.alias("node"), F.col("lowest").alias("root")).distinct())
-    return edges
-
-
-def _lowest(edges: DataFrame) -> DataFrame:
-    return stage(edges.groupBy("node").agg(F.min("root").alias("lowest")))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_upper)")
-    tangled = F.bool_or("is_upper") & (F.count("node") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").count() == 0
+    while True:
+        ends = with_root(with_root(links.toDF("node", "other"), classes), classes, "other", "far")
+        across = ends.where("root != far")
+        links = stage(across.selectExpr("greatest(root, far) AS node", "least(root, far) AS other"))
+        if links.isEmpty():
+            return classes
+        classes = trees(classes.union(links.groupBy("node").min("other")))
+
+
+def with_root(
+    rows: DataFrame, classes: DataFrame, node: str = "node", root: str = "root"
+) -> DataFrame:
+    """Add the root of the class of each row's node."""
+    rooted = rows.join(classes.toDF(node, root), node, "left")
+    return rooted.withColumn(root, F.coalesce(root, node))

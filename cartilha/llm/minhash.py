@@ -23,6 +23,18 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """64-bit words in which each hash flips one of at least eight times as many bits.
+
+    Two sets differ in at least as many members as their bitmaps do in bits (Sandes, Teodoro and
+    Melo, 2020). The length is a power of two, and folding one half onto the other gives the
+    bitmap of half the length.
+    """
+    bits = max(8 << len(hashes).bit_length(), 64)
+    flips = np.bincount((hashes & np.uint64(bits - 1)).view(np.int64), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 class Sketcher:
     """One-permutation hashing with optimal densification (Shrivastava, 2017).
 

@@ -7,21 +7,27 @@
 3. Each node's strongest edge is confirmed on the full sets, and the links are joined into
    classes. Of the other edges, only those between different classes need confirming.
 4. Two members of a bucket may resemble each other but not its hub. So where a bucket's members
-   remain in several classes, an exact prefix filter finds all links among them.
+   remain in several classes, two filters that lose no link narrow down the pairs among them: one
+   on rare shingles picks the classes that can touch, and one on bitmaps picks their members.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.llm import minhash
+from cartilha.llm import components, minhash
 from cartilha.llm.columns import identity, per_value, spare_name, text_bytes
-from cartilha.llm.components import connected_components
+from cartilha.llm.components import with_root
+from cartilha.operators.keys import lookup
 from cartilha.runtime import stage, stage_result
 
 _SKETCH = "size long, digest binary, buckets array<long>"
 
+# A large class is compared in blocks of about this many members.
+_BLOCK_MEMBERS = 512
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -89,7 +95,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = stage(_with_root(nodes.drop("buckets"), _classes(nodes, texts, similarity)))
+        members = stage(with_root(nodes.drop("buckets"), _classes(nodes, texts, similarity)))
         keepers = stage(members.groupBy("root").agg(F.min("key").alias("keeper")))
         by_digest = members.join(keepers, "root").select("digest", "keeper")
         return sketches.join(by_digest, "digest", "left").select(
@@ -100,34 +106,33 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    spokes = stage(star_edges(nodes.select("node", "size", F.explode("buckets").alias("bucket"))))
-    involved = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    wanted = stage(nodes.join(involved, "node").select("key", "node", "size"))
+    spokes = star_edges(nodes.select("node", "size", F.explode("buckets").alias("bucket")))
+    comparable = f"100 * least(size, hub_size) >= {similarity.percent} * greatest(size, hub_size)"
+    spokes = spokes.withColumn("comparable", F.expr(comparable))
+    spokes = stage(spokes.selectExpr("bucket", "node", "hub AS other", "comparable"))
+
+    # Only the texts of nodes that share a bucket are kept, each beside its strongest edge.
+    ends = spokes.selectExpr("stack(2, node, IF(comparable, other, NULL), other, NULL)")
+    strength = F.struct(F.isnotnull("other"), "count", "other")
+    edges = ends.toDF("node", "other").groupBy("node", "other").count()
+    strongest = edges.groupBy("node").agg(F.max_by("other", strength).alias("strongest"))
+    wanted = nodes.join(strongest, "node").select("key", "node", "size", "strongest")
     texts = stage(texts.dropDuplicates(["key"]).join(wanted, "key").drop("key"))
+    first_edges = texts.withColumnRenamed("strongest", "other")
+    classes = components.trees(_confirmed(first_edges, texts, similarity))
 
-    sizes = ("size", "hub_size")
-    comparable = spokes.where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
-    strength = Window.partitionBy("node").orderBy(F.desc("count"), "other")
-    edges = comparable.groupBy("node", F.col("hub").alias("other")).count()
-    edges = stage(edges.select("node", "other", (F.rank().over(strength) == 1).alias("strongest")))
-    classes = connected_components(_confirmed(edges.where("strongest"), texts, similarity))
-
-    weaker = _with_root(_with_root(edges.where("NOT strongest"), classes), classes, "other", "far")
-    across = weaker.where("root != far").select("node", "other")
-    hidden = _prefix_pairs(texts.join(_unsettled(spokes, classes), "node"), similarity)
-    links = stage(_confirmed(stage(across.union(hidden).distinct()), texts, similarity))
-    return classes if links.isEmpty() else connected_components(classes.union(links))
-
-
-def _with_root(
-    rows: DataFrame, classes: DataFrame, node: str = "node", root: str = "root"
-) -> DataFrame:
-    rooted = rows.join(classes.toDF(node, root), node, "left")
-    return rooted.withColumn(root, F.coalesce(root, node))
+    spokes = stage(with_root(with_root(spokes, classes), classes, "other", "far"))
+    across = spokes.where("comparable AND root != far").select("node", "other")
+    mixed = stage(spokes.groupBy("bucket").agg(_several_classes()).where("mixed"))
+    unsettled = spokes.join(mixed, "bucket", "left_semi").select("node", "root").distinct()
+    pairs = stage(across.union(_hidden_pairs(stage(unsettled), texts, similarity)).distinct())
+    other_edges = pairs.join(texts, "node").where("other IS DISTINCT FROM strongest")
+    others = texts.join(pairs.selectExpr("other AS node"), "node", "left_semi")
+    return components.joined(classes, _confirmed(other_edges, others, similarity))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of `node` and `other` that are linked, judged on their words and not on hashes."""
+def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The edges from a `node` with its `text` to an `other` that hold, judged on the very words."""
 
     def linked(pair: list[bytes]) -> bool:
         left, right = (minhash.shingles(text, similarity.shingle_words) for text in pair)
@@ -135,50 +140,79 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         return 100 * shared >= similarity.percent * (len(left) + len(right) - shared)
 
     # Hubs are joined last, so that a hub's text is shuffled once and not once per edge.
-    others = texts.selectExpr("node AS other", "text AS other_text")
-    pairs = pairs.join(texts, "node").join(others, "other")
+    pairs = edges.join(texts.selectExpr("node AS other", "text AS other_text"), "other")
     verdict = per_value(linked, "boolean", F.array("text", "other_text"))
     return pairs.where(verdict).select("node", "other")
 
 
-def _unsettled(spokes: DataFrame, classes: DataFrame) -> DataFrame:
-    """The nodes, with their roots, that meet another class in a bucket and not as its hub."""
-    spokes = stage(_with_root(spokes.select("bucket", "node"), classes))
-    mixed = stage(spokes.groupBy("bucket").agg(_several_classes()).where("mixed"))
-    return spokes.join(mixed, "bucket", "left_semi").select("node", "root").distinct()
+def _hidden_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of these nodes from different classes, among which are all that are linked."""
+
+    def hashes(text: bytes) -> np.ndarray:
+        return minhash.shingle_hashes(text, similarity.shingle_words)
 
+    # Blocks sort by the size of their class, so that the smaller of two can be listed first.
+    number = F.pmod(F.hash("node"), F.ceil(F.col("count") / _BLOCK_MEMBERS)).alias("number")
+    bitmap = per_value(lambda it: minhash.parity_bitmap(hashes(it)), "array<long>", F.col("text"))
+    members = stage(
+        lookup(unsettled, unsettled.groupBy("root").count(), ["root"])
+        .join(texts, "node")
+        .withColumns({"block": F.struct("count", "root", number), "bitmap": bitmap})
+    )
+    shingles = per_value(lambda text: hashes(text).view(np.int64), "array<long>", F.col("text"))
+    postings = members.select("node", "root", "block", "size", F.explode(shingles).alias("shingle"))
+
+    near = members.select("block", "node", "size", "bitmap")
+    far = near.toDF("other_block", "other", "other_size", "other_bitmap")
+    size, other_size, percent = F.col("size"), F.col("other_size"), similarity.percent
+    allowed = F.floor((100 - percent) * (size + other_size) / (100 + percent))
+    return (
+        _touching_blocks(postings, percent)
+        .join(near, "block")
+        .join(far, "other_block")
+        .where(F.abs(size - other_size) <= allowed)
+        .where(_least_difference("bitmap", "other_bitmap") <= allowed)
+        .select("node", "other")
+    )
 
-def _prefix_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from different classes that include every such link among these texts.
+
+def _touching_blocks(postings: DataFrame, percent: int) -> DataFrame:
+    """The pairs of blocks from different classes that a prefix filter cannot keep apart.
 
     Shingles are ordered rarest first. Two sets overlap by no more than what either has left from
     their first common shingle on, so each shingle leaves `room` only for partners up to some
     size. A passage that many unlike texts share comes late in all of them and pairs none.
     """
-    percent = similarity.percent
-
-    def hashes(text: bytes):
-        return minhash.shingle_hashes(text, similarity.shingle_words).view("int64")
-
-    shingle = F.explode(per_value(hashes, "array<long>", F.col("text")))
-    postings = stage(texts).select("node", "root", "size", shingle.alias("shingle"))
     counts = postings.groupBy("shingle").agg(F.count("node").alias("count"), _several_classes())
     # Shingles that only one class has count as the rarest, and need no place of their own.
     shared = postings.join(stage(counts.where("mixed").drop("mixed")), "shingle")
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    prefixes = shared.withColumn("room", F.floor(left * (100.0 + percent) / percent) - F.col("size"))
-    prefixes = stage(prefixes.where(100 * F.col("room") >= percent * F.col("size")))
-
-    smaller = prefixes.where("size <= room").selectExpr(
-        "shingle", "root AS far", "node AS other", "size AS other_size", "room AS other_room"
+    prefixes = stage(
+        shared.withColumn("room", F.floor(left * (100.0 + percent) / percent) - F.col("size"))
+        .where(100 * F.col("room") >= percent * F.col("size"))
+        .groupBy("shingle", "block")
+        .agg(F.min("size").alias("size"), F.max("room").alias("room"))
     )
-    by_class = smaller.groupBy("shingle", "far").agg(
-        F.min("other_size").alias("other_size"), F.max("other_room").alias("other_room")
+    smaller = prefixes.where("size <= room").toDF("shingle", "far", "far_size", "far_room")
+    return (
+        prefixes.join(smaller, "shingle")
+        .where("block.root != far.root AND far_size <= room AND size <= far_room")
+        .selectExpr("least(block, far) AS block", "greatest(block, far) AS other_block")
+        .distinct()
     )
-    fits = "root != far AND other_size <= least(size, room) AND size <= other_room"
-    # Meeting whole classes first keeps the members of a large one from meeting each other.
-    probes = prefixes.join(stage(by_class), "shingle").where(fits).drop("other_size", "other_room")
-    return stage(probes).join(smaller, ["shingle", "far"]).where(fits).select("node", "other")
+
+
+def _least_difference(one: str, other: str) -> Column:
+    """A lower bound on the shingles that only one of two sets has, from their parity bitmaps."""
+    length = F.least(F.size(one), F.size(other))
+
+    def add(total: Column, word: Column) -> Column:
+        folded = F.coalesce(F.get(one, word + length), F.get(other, word + length), F.lit(0))
+        differing = F.get(one, word).bitwiseXOR(F.get(other, word)).bitwiseXOR(folded)
+        return total + F.bit_count(differing)
+
+    bits = F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0).cast("long"), add)
+    return F.when(F.size(one) + F.size(other) <= 3 * length, bits).otherwise(0)
 
 
 def _several_classes() -> Column:
