@@ -70,6 +70,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cartilha-")
+        file_system, path = Location.of(spark, folder).hadoop()
+        file_system.deleteOnExit(path)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
