@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions import cells
 from cartilha.functions.names import free_name
 from cartilha.model import GAP, INDICATORS, KEY, MET, NAME, RATE, SRC_FILE, STATE, TARGET, TARGETS
-from cartilha.operators.cleaning import parse_keys, with_valid_keys
+from cartilha.operators.cleaning import Extent, parse_keys, with_valid_keys
 from cartilha.operators.columns import has_columns
 from cartilha.operators.keys import lookup
 from cartilha.runtime import stage
@@ -18,9 +19,36 @@ CROWDED_PAIRS = 1_000_000
 SALTS = 128
 
 _PROBED_SHARE = 0.01
+_NOTABLE_PROBES = 3
 _SALT = "key:salt"
 
 
+def size_up(indicator_lines: DataFrame, target_lines: DataFrame) -> tuple[Extent, Extent, bool]:
+    """From one scan of the raw feeds: their extents, and whether to look for `crowded_keys`."""
+    is_probed = (F.rand(0) < _PROBED_SHARE).alias("is_probed")
+    keys = target_lines.select(SRC_FILE, *KEY, is_probed)
+    keys = parse_keys(keys.withColumns({it: F.when(F.col("is_probed"), F.col(it)) for it in KEY}))
+    lines = keys.select(
+        F.lit(True).alias("is_target"),
+        SRC_FILE,
+        F.when(cells.has_valid_key(), F.xxhash64(*KEY)).alias("key"),
+    ).union(indicator_lines.select(F.lit(False), SRC_FILE, F.lit(None)))
+    counts = lines.groupingSets([["is_target", SRC_FILE], ["key"]], *lines.columns).count()
+    *sizes, most_probes = (
+        counts.selectExpr(
+            *[
+                f"{total}(count) FILTER (WHERE is_target = {side})"
+                for side in (False, True)
+                for total in ("sum", "max")
+            ],
+            "max(count) FILTER (WHERE key IS NOT NULL)",
+        )
+        .fillna(0)
+        .first()
+    )
+    return Extent(*sizes[:2]), Extent(*sizes[2:]), most_probes >= _NOTABLE_PROBES
+
+
 def crowded_keys(indicator_lines: DataFrame, target_lines: DataFrame) -> DataFrame | None:
     """The keys that make very many pairs, each with the salts of the target files that report it.
 
@@ -37,7 +65,8 @@ def crowded_keys(indicator_lines: DataFrame, target_lines: DataFrame) -> DataFra
         # PySpark ignores a named seed unless the fraction is named too.
         sample = keys_of(lines).sample(fraction=_PROBED_SHARE, seed=0)
         counts = with_valid_keys(sample).groupBy(*KEY).count()
-        return counts.where("count > 2").selectExpr(*KEY, f"count / {_PROBED_SHARE} AS {name}")
+        notable = counts.where(F.col("count") >= _NOTABLE_PROBES)
+        return notable.selectExpr(*KEY, f"count / {_PROBED_SHARE} AS {name}")
 
     targets = estimate(target_lines, "targets")
     if targets.isEmpty():

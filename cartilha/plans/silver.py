@@ -36,6 +36,7 @@ from cartilha.operators.integrate import (
     crowded_keys,
     join_feeds,
     salt_crowded_keys,
+    size_up,
     with_target_gap,
 )
 from cartilha.operators.keys import keep_last, lookup
@@ -162,15 +163,16 @@ def clean_both_feeds(
     indicator_lines: DataFrame, target_lines: DataFrame, texts: tuple[str, ...] = (NAME, STATE)
 ) -> tuple[DataFrame, DataFrame]:
     """Each feed cleaned file by file and ready to join, with its measure and any of `texts`."""
+    rates_extent, targets_extent, may_be_crowded = size_up(indicator_lines, target_lines)
 
-    def clean(lines: DataFrame, feed: Feed) -> DataFrame:
-        kept = [name for name in texts if name in lines.columns]
-        return cleaning.clean(lines, CleaningRules([feed.measure], kept))
+    def clean(lines: DataFrame, feed: Feed, extent: Extent) -> DataFrame:
+        rules = CleaningRules([feed.measure], [name for name in texts if name in lines.columns])
+        return cleaning.accepted(cleaning.review(lines, rules, extent=extent), rules)
 
     steps = [
-        lambda: clean(indicator_lines, INDICATORS),
-        lambda: clean(target_lines, TARGETS),
-        lambda: crowded_keys(indicator_lines, target_lines),
+        lambda: clean(indicator_lines, INDICATORS, rates_extent),
+        lambda: clean(target_lines, TARGETS, targets_extent),
+        lambda: crowded_keys(indicator_lines, target_lines) if may_be_crowded else None,
     ]
     return salt_crowded_keys(*concurrently(indicator_lines.sparkSession, call, steps))
 
