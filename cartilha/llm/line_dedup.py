@@ -79,7 +79,8 @@ def winnow(hashes: list[bytes], words: list[int], shortest: RunLength) -> list[i
 def _cut(docs: DataFrame, shortest: RunLength, runs_name: str) -> DataFrame:
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     runs = stage_result(docs.sparkSession, lambda: _runs(_matches(docs, shortest)))
-    docs = docs.withColumn(key, identity()).join(runs.toDF(key, found), key, "left")
+    # Runs grow with the corpus, so they are not broadcast at any size.
+    docs = docs.withColumn(key, identity()).join(runs.toDF(key, found).hint("merge"), key, "left")
     text = F.when(F.isnull(found), F.col("text")).otherwise(_without(F.col(found)))
     added = {"text": text, runs_name: F.coalesce(found, F.array())}
     return docs.withColumns(added).drop(key, found)
