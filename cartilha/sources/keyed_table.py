@@ -35,8 +35,8 @@ class KeyedTable:
 
     def beside(self, changes: DataFrame) -> DataFrame:
         """The stored rows, with their bucket, of the partitions that `changes` fall into."""
-        if not self.table.partitions:
-            return self._stored()
+        if not self.table.is_partitioned():
+            return self._bucketed(self._stored())
         return self.table.in_partitions_of(self._stored(), self._bucketed(changes))
 
     def upsert(self, changes: DataFrame) -> None:

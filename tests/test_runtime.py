@@ -22,6 +22,17 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.count() == 3
 
 
+def test_a_staged_result_outlives_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(runtime.stage(spark.range(5)))
+        return steps[0].where("id > 1")
+
+    assert runtime.stage_result(spark, compute).count() == 3
+    assert not any(file.exists() for file in files_of(steps[0]))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):

@@ -147,6 +147,14 @@ def test_any_reader_sees_each_upsert(spark, lake, rows):
         assert_same_rows(plain.select(first.columns), expected.values())
 
 
+def test_an_upsert_keeps_rows_that_were_stored_without_buckets(lake, rows):
+    earlier = rows((1, 2021, "SP"))
+    lake.table("t").write(earlier)
+    table = KeyedTable(lake.table("t", {BUCKET: "int"}), ["n"], earlier.schema)
+    table.upsert(rows((2, 2022, "RJ")))
+    assert_same_rows(table.read(), [(1, 2021, "SP"), (2, 2022, "RJ")])
+
+
 def test_a_plain_table_keeps_its_rows_when_it_gets_partitions(lake, rows):
     lake.silver.write(rows((1, 2020, None), (2, 2021, None)).drop("uf"))
     lake.silver.write(rows((3, 2023, "SP")))
