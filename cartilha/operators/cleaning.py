@@ -5,6 +5,7 @@ The order matters. Lines with an invalid key are dropped last, so they do feed t
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +79,13 @@ class CleaningRules:
 class Extent:
     """The lines of all scopes together, and those of the longest."""
 
-    total: int = 0
-    longest: int = 0
+    total: int
+    longest: int
+
+    @classmethod
+    def of(cls, sizes: DataFrame) -> Self:
+        """From a table with the `count` of each scope."""
+        return cls(*sizes.selectExpr("sum(count)", "max(count)").fillna(0).first())
 
 
 def parse_keys(lines: DataFrame) -> DataFrame:
@@ -144,7 +150,7 @@ def review(
     if not scope:
         return over_many_tasks(lines)
     sizes = lines.groupBy(scope).count() if sizes is None else sizes
-    extent = extent or Extent(*sizes.selectExpr("sum(count)", "max(count)").fillna(0).first())
+    extent = extent or Extent.of(sizes)
     limit = min(max(2 * extent.total // tasks, MIN_TASK_LINES), rules.task_lines)
     if extent.longest <= limit:
         return in_one_task_each(lines)

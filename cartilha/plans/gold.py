@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.measures import target_status, two_places
@@ -87,13 +87,16 @@ def municipality_ranking(silver: DataFrame) -> DataFrame:
     state = F.col(STATE) if has_state else F.lit(None).cast("string")
     areas = latest.select(RATE, state.alias(STATE), F.explode(F.lit([True, False])).alias("nation"))
     areas = areas.withColumn(STATE, F.when(~F.col("nation"), F.col(STATE)))
-    positions, rank = value_positions(areas, ["nation", STATE], RATE), rank_from_top().cast("int")
-    ranks = positions.where("nation").select(RATE, rank.alias(NATIONAL_RANK))
+    rank = rank_from_top().cast("int")
+    national = F.max(F.when(F.col("nation"), rank)).over(Window.partitionBy(RATE))
+    ranks = (
+        value_positions(areas, ["nation", STATE], RATE)
+        .withColumns({NATIONAL_RANK: national, STATE_RANK: F.when(F.isnotnull(STATE), rank)})
+        .where("NOT nation")
+    )
     if not has_state:
-        return lookup(latest, ranks, [RATE])
-    state_rank = F.when(F.col(STATE).isNotNull(), rank).alias(STATE_RANK)
-    ranks = ranks.join(positions.where("NOT nation").select(RATE, STATE, state_rank), RATE)
-    return lookup(latest, ranks, [RATE, STATE])
+        return lookup(latest, ranks.select(RATE, NATIONAL_RANK), [RATE])
+    return lookup(latest, ranks.select(RATE, STATE, NATIONAL_RANK, STATE_RANK), [RATE, STATE])
 
 
 @dataclass(frozen=True)

@@ -224,7 +224,7 @@ def upsert_rates(
     return updates.unionByName(inserts.select(*KEY, F.lit(INSERTED).alias("outcome")))
 
 
-def review_files(scan: FeedScan, feed: Feed, options: SilverOptions, extent: Extent) -> DataFrame:
+def review_files(scan: FeedScan, feed: Feed, options: SilverOptions) -> DataFrame:
     """A feed's usable files cleaned, before rows that are not `cleaning.VALID` are dropped.
 
     An extra column is cleaned as numbers in the files where it is numeric, as text elsewhere.
@@ -240,7 +240,7 @@ def review_files(scan: FeedScan, feed: Feed, options: SilverOptions, extent: Ext
     )
     scan = scan.only(feed.name)
     lines = scan.lines_with_extras({name: position(name) for name in feed.known_columns})
-    reviewed = cleaning.review(lines, rules, scan.sizes(), extent)
+    reviewed = cleaning.review(lines, rules, scan.sizes(), scan.extent(feed.name))
     return reviewed.select(*rules.columns, cleaning.VALID)
 
 
@@ -262,33 +262,36 @@ def join_files(
 def _load_scan(
     scan: FeedScan, lake: Lake, options: SilverOptions, processed_at: datetime
 ) -> SilverLoad:
-    keys = [scan.only(feed.name).lines({name: position(name) for name in KEY}) for feed in FEEDS]
-    first_looks = [
+    # The counts are taken on the way to the table, so the feeds are not stored a second time.
+    seen = {feed: Observation() for feed in FEEDS}
+
+    def clean(feed: Feed) -> DataFrame:
+        counts = F.expr("count(1) AS kept"), F.count_if(cleaning.VALID).alias("valid")
+        rows = review_files(scan, feed, options).observe(seen[feed], *counts)
+        return rows.where(F.col(cleaning.VALID)).withColumn(PROCESSED_AT, F.lit(processed_at))
+
+    def probe() -> DataFrame | None:
+        keys = scan.lines({name: position(name) for name in KEY})
+        return crowded_keys(*[keys.where(F.col("feed") == feed.name) for feed in FEEDS])
+
+    preparations = [
         partial(report_broken_files, scan.broken(), lake),
         partial(column_uses, scan.files()),
-        scan.extents,
-        lambda: None if options.whole_feed else crowded_keys(*keys),
+        lambda: None if options.whole_feed else probe(),
+        *[partial(clean, feed) for feed in FEEDS],
     ]
-    _, columns, extents, crowded = concurrently(lake.spark, call, first_looks)
+    _, columns, crowded, *sides = concurrently(lake.spark, call, preparations)
     if lacking := [feed.name for feed in FEEDS if feed.name not in columns]:
         log.warning("Silver was not written: no usable file of %s", " or ".join(lacking))
         return SilverLoad()
 
-    # The counts are taken on the way to the table, so the feeds are not stored a second time.
-    seen = {feed: Observation() for feed in FEEDS}
-
-    def clean(feed: Feed) -> tuple[Feed, DataFrame]:
-        counts = F.expr("count(1) AS kept"), F.count_if(cleaning.VALID).alias("valid")
-        rows = review_files(scan, feed, options, extents[feed.name]).observe(seen[feed], *counts)
-        return feed, rows.where(F.col(cleaning.VALID)).withColumn(PROCESSED_AT, F.lit(processed_at))
-
-    cleaned = dict(concurrently(lake.spark, clean, FEEDS))
+    cleaned = dict(zip(FEEDS, sides, strict=True))
     rows = join_files(cleaned, columns, crowded, options).drop(*ORIGINS.values())
     with tuned(lake.spark, _KEEP_EMPTY_SIDES):
         written = _write_unique(rows, lake) if options.whole_feed else lake.silver.write(rows)
 
     kept, valid = (sum(it.get[name] for it in seen.values()) for name in ("kept", "valid"))
-    load = SilverLoad(written, sum(it.total for it in extents.values()) - kept, kept - valid)
+    load = SilverLoad(written, sum(scan.extent(it.name).total for it in FEEDS) - kept, kept - valid)
     log.info("Loaded %s: %s", lake.silver.location, load)
     return load
 

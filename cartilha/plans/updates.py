@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartilha.lake import BRONZE, Lake
 from cartilha.model import FEEDS, KEY, PROCESSED_AT, SRC_FILE, YEAR
-from cartilha.operators.cleaning import VALID, Extent
+from cartilha.operators.cleaning import VALID
 from cartilha.operators.columns import has_columns, union_all
 from cartilha.operators.integrate import crowded_keys
 from cartilha.plans import bronze, gold, silver
@@ -85,9 +85,8 @@ def catch_up(lake: Lake, processed_at: datetime | None = None) -> int:
 
 
 def _cleaned_lines(scan: FeedScan, processed_at: datetime) -> DataFrame:
-    extents = scan.extents()
     lines = union_all(
-        silver.review_files(scan, feed, SilverOptions(), extents.get(feed.name, Extent()))
+        silver.review_files(scan, feed, SilverOptions())
         .where(F.col(VALID))
         .withColumns({"feed": F.lit(feed.name), PROCESSED_AT: F.lit(processed_at)})
         for feed in FEEDS

@@ -71,6 +71,8 @@ def list_members(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
     body = objects.body_of(archives)
     shares = _dealt(objects.in_parts(archives, part_bytes).drop("size"))
     found = stage(objects.expand_rows(shares, listed, [body, "part", "parts"], adds, [body]))
+    if body == "content":
+        return found  # Every archive was one part, so no other part can have missed its damage.
     damaged = keep_last(found.where("error IS NOT NULL"), ["archive_id"], ["part"])
     return found.join(damaged, "archive_id", "left_anti").unionByName(damaged)
 

@@ -139,10 +139,12 @@ class FeedScan:
     `parts` is the result of `parse` without `records`, which are cheaper to split again than to
     store. It also has `text_extras`, the file's extra columns that hold text, and `before`, the
     position after which the part's lines count. `is_split` is whether any file has several parts.
+    `part_extents` counts each feed's usable lines, and those of its longest part.
     """
 
     parts: DataFrame
     is_split: bool
+    part_extents: Mapping[str, Extent]
 
     @classmethod
     def of(cls, objects: DataFrame, part_bytes: int = PART_BYTES) -> FeedScan:
@@ -153,10 +155,18 @@ class FeedScan:
             "shiftleft(bigint(part), 32) AS before",
         )
         seen = Observation()
-        parts = parts.drop("records").observe(seen, F.max("part").alias("last_part"))
-        parts = stage(parts, _SMALL_ROW_GROUPS)
-        is_split = bool(seen.get["last_part"])
-        return cls(_agree_across_parts(parts) if is_split else parts, is_split)
+        totals = [F.max("part").alias("last_part")] + [
+            F.expr(f"{total}(IF(feed = '{feed.name}' AND problem IS NULL, record_count, 0))")
+            .alias(f"{total} {feed.name}")
+            for feed in FEEDS
+            for total in ("sum", "max")
+        ]
+        parts = stage(parts.drop("records").observe(seen, *totals), _SMALL_ROW_GROUPS)
+        found = {name: value or 0 for name, value in seen.get.items()}
+        names = [feed.name for feed in FEEDS]
+        extents = {name: Extent(found[f"sum {name}"], found[f"max {name}"]) for name in names}
+        is_split = found["last_part"] > 0
+        return cls(_agree_across_parts(parts) if is_split else parts, is_split, extents)
 
     def numbered(self) -> FeedScan:
         """Make line positions consecutive; otherwise they are in order but jump between parts."""
@@ -186,10 +196,11 @@ class FeedScan:
         files = self.usable.groupBy("feed", F.col("path").alias(SRC_FILE))
         return files.agg(F.sum("record_count").alias("count"))
 
-    def extents(self) -> dict[str, Extent]:
-        """Per feed with a usable file, its lines and those of its longest file."""
-        found = self.sizes().groupBy("feed").agg(F.sum("count"), F.max("count"))
-        return {feed: Extent(*lines) for feed, *lines in found.collect()}
+    def extent(self, feed: str) -> Extent:
+        """The lines of the feed's usable files, and those of the longest."""
+        if not self.is_split:
+            return self.part_extents[feed]
+        return Extent.of(self.only(feed).sizes())
 
     def lines(self, positions: Mapping[str, Column]) -> DataFrame:
         """One row per record of the usable files, with the raw cell at each named position.
