@@ -21,12 +21,13 @@ from cartilha.llm import components, minhash
 from cartilha.llm.columns import identity, per_value, spare_name, text_bytes
 from cartilha.llm.components import with_root
 from cartilha.operators.keys import lookup
-from cartilha.runtime import stage, stage_result
+from cartilha.runtime import parallelism, stage, stage_result
 
 _SKETCH = "size long, digest binary, buckets array<long>"
 
-# A large class is compared in blocks of about this many members.
+# A large class is compared in blocks of about this many members, each by up to this many tasks.
 _BLOCK_MEMBERS = 512
+_BLOCK_SHARES = 8
 
 
 @dataclass(frozen=True)
@@ -162,18 +163,8 @@ def _hidden_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity
     shingles = per_value(lambda text: hashes(text).view(np.int64), "array<long>", F.col("text"))
     postings = members.select("node", "root", "block", "size", F.explode(shingles).alias("shingle"))
 
-    near = members.select("block", "node", "size", "bitmap")
-    far = near.toDF("other_block", "other", "other_size", "other_bitmap")
-    size, other_size, percent = F.col("size"), F.col("other_size"), similarity.percent
-    allowed = F.floor((100 - percent) * (size + other_size) / (100 + percent))
-    return (
-        _touching_blocks(postings, percent)
-        .join(near, "block")
-        .join(far, "other_block")
-        .where(F.abs(size - other_size) <= allowed)
-        .where(_least_difference("bitmap", "other_bitmap") <= allowed)
-        .select("node", "other")
-    )
+    blocks = _touching_blocks(postings, similarity.percent)
+    return _close_members(blocks, members["block", "node", "size", "bitmap"], similarity.percent)
 
 
 def _touching_blocks(postings: DataFrame, percent: int) -> DataFrame:
@@ -202,6 +193,27 @@ def _touching_blocks(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _close_members(blocks: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """From each pair of blocks, the pairs of members whose sizes and bitmaps allow a link."""
+    fullness = F.least(F.col("other_block.count") / _BLOCK_MEMBERS, F.lit(1))
+    shares = F.ceil(fullness * _BLOCK_SHARES)
+    guests = blocks.join(members, "block").withColumn("share", F.pmod(F.xxhash64("node"), shares))
+    hosts = members.toDF("other_block", "other", "other_size", "other_bitmap")
+    hosts = hosts.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+
+    # These are few bytes but much arithmetic, so the task count is not left to their size.
+    meeting, tasks = ["other_block", "share"], parallelism(blocks.sparkSession)
+    size, other_size = F.col("size"), F.col("other_size")
+    allowed = F.floor((100 - percent) * (size + other_size) / (100 + percent))
+    return (
+        guests.repartition(tasks, *meeting)
+        .join(hosts.repartition(tasks, *meeting), meeting)
+        .where(F.abs(size - other_size) <= allowed)
+        .where(_least_difference("bitmap", "other_bitmap") <= allowed)
+        .select("node", "other")
+    )
+
+
 def _least_difference(one: str, other: str) -> Column:
     """A lower bound on the shingles that only one of two sets has, from their parity bitmaps."""
     length = F.least(F.size(one), F.size(other))
