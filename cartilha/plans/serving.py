@@ -15,7 +15,7 @@ from cartilha.location import Location
 from cartilha.runtime import concurrently, new_id, scratch_scope, stage, tuned
 from cartilha.sources import catalog
 from cartilha.sources.catalog import Folder
-from cartilha.sources.layout import survey
+from cartilha.sources.layout import layout_of
 from cartilha.sources.objects import list_objects
 from cartilha.sources.table import LISTING_SETTINGS
 
@@ -73,7 +73,7 @@ def register_tables(
             schema = silver_schema if folder.path == main else None
             catalog.register_table(table, database, name, schema)
         else:
-            files = survey(table.location, folder.partitions)
+            files = layout_of(table.location, folder.partitions)
             catalog.register_view(table.location, files, database, name)
 
     catalog.create_database(database, lake.root / "warehouse")

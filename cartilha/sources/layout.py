@@ -52,7 +52,7 @@ class Layout:
     misplaced: bool
 
 
-def survey(folder: Location, partitions: Mapping[str, str]) -> Layout:
+def layout_of(folder: Location, partitions: Mapping[str, str]) -> Layout:
     """Look at every footer. Only the paths of files that differ from the rest reach the session."""
     with scratch_scope(folder.spark):
         footers = stage(read_footers(data_files(objects.list_objects(folder)), list(partitions)))

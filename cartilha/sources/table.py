@@ -28,7 +28,7 @@ from cartilha.operators.columns import has_columns, union_all, with_types
 from cartilha.operators.keys import lookup
 from cartilha.operators.ordering import sort_evenly
 from cartilha.runtime import checkpoint, new_id, scratch_scope, stage, tuned
-from cartilha.sources.layout import Layout, common_type, full_value, survey
+from cartilha.sources.layout import Layout, common_type, full_value, layout_of
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +122,7 @@ class Table:
         ]
 
     def layout(self) -> Layout:
-        return survey(self.location, self._stored_partitions())
+        return layout_of(self.location, self._stored_partitions())
 
     def write(self, rows: DataFrame, order_by: Order = ()) -> int:
         """Replace the partitions that `rows` holds, leave all others, and count the rows.
@@ -210,7 +210,7 @@ class Table:
         """
         if not self.has_files():
             return rows
-        layout = survey(self.location, self.partitions)
+        layout = layout_of(self.location, self.partitions)
         wider = {
             name: common_type({type_, layout.types[name]})
             for name, type_ in rows.dtypes
