@@ -120,7 +120,10 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: the known shapes counted and digested, and all spans listed."""
+    """Each document's secrets: the known shapes counted and digested, and all spans listed.
+
+    A span is the whole match of its shape, so that of an assignment begins with the name.
+    """
 
     def count(kind: str) -> Column:
         of_kind = F.filter("known_spans", lambda span: span["kind"] == kind)
@@ -130,7 +133,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
-    return secret_scan.find_secrets(load(spark, data_dir)).select(
+    return secret_scan.find_secrets(load(spark, data_dir), with_names=True).select(
         "doc_id",
         *map(count, secret_scan.PATTERNS),
         F.sha2(listed("known_spans"), 256).alias("base_sha256"),

@@ -44,16 +44,18 @@ _FINDINGS = (
 )
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, with_names: bool = False
+) -> DataFrame:
     """One row per input row: doc_id, `known_spans`, and `spans`, which adds the random strings.
 
-    A span has a kind, start and end, in code points with the end excluded, and covers the secret
-    alone, not the name it is assigned to. Spans are ordered by start and then by kind as listed
-    in `PATTERNS`; spans of different kinds may overlap. A random string that no known span covers
-    has the kind `random_` and its encoding. A null or empty text has no spans. Null ids and
-    repeated rows are scanned, and counted, like any other.
+    A span has a kind, start and end, in code points with the end excluded. It covers the secret
+    alone or, `with_names`, the whole assignment from the name on. Spans are ordered by start and
+    then by kind as listed in `PATTERNS`; spans of different kinds may overlap. A random string that
+    no known span covers has the kind `random_` and its encoding. A null or empty text has no
+    spans. Null ids and repeated rows are scanned, and counted, like any other.
     """
-    findings = per_value(_scan, _FINDINGS, text_bytes())
+    findings = per_value(lambda text: _scan(text, with_names), _FINDINGS, text_bytes())
     scanned = stage(docs.select("doc_id", findings.alias("found")).select("doc_id", "found.*"))
 
     # At most 64 bands, 14 orders and 15 decoy orders, whatever the size of the corpus.
@@ -96,10 +98,10 @@ def highest_orders(
     return bars
 
 
-def _scan(raw: bytes) -> tuple[list[tuple], list[tuple]]:
+def _scan(raw: bytes, with_names: bool) -> tuple[list[tuple], list[tuple]]:
     text = raw.decode(errors="replace")
     known = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if with_names else 1))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest

@@ -23,9 +23,9 @@ SHAPES = [
 ]
 
 
-def brute_force(text: str | None) -> list[tuple]:
+def brute_force(text: str | None, with_names: bool = True) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, pattern, group, shortest in SHAPES
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -84,16 +84,17 @@ def test_unlabelled_keys_are_found_among_long_words(docs, prose):
     assert all(spans == [("random_base62", 2, 2 + len(keys[n]))] for n, spans in found.items())
 
 
-def test_odd_rows(docs, prose):
+@pytest.mark.parametrize("with_names", [False, True])
+def test_odd_rows(docs, prose, with_names):
     digest = hashlib.sha1(b"made up").hexdigest()
     found = [None, "", f'😀 "ToKen" : \'{digest}\'', "secret: token = abcdefg", "toKen=abcdefg"]
     found += ["AKIA" + "X" * 15, "AKIA" + "X" * 16, "passwd=12345 apikey:123456", digest[:23]]
     found += [f"{prose.line(100_000)} password=not-a-real-one", "ab" * 200_000]
     rows = [*enumerate(found), (None, digest), (2, found[2])]
-    spans = find_secrets(with_clashing_columns(docs(rows))).collect()
+    spans = find_secrets(with_clashing_columns(docs(rows)), with_names=with_names).collect()
     assert_same_rows(
         [(row.doc_id, list(map(tuple, row.known_spans))) for row in spans],
-        [(doc_id, brute_force(text)) for doc_id, text in rows],
+        [(doc_id, brute_force(text, with_names)) for doc_id, text in rows],
     )
     assert all(set(row.known_spans) <= set(row.spans) for row in spans)
 
