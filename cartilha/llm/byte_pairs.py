@@ -1,29 +1,34 @@
 """Byte-level BPE whose merges are ordered by a hierarchical bitmap of ranks.
 
-Finding the next merge costs two find-first-set steps however long the pre-token is, so a run of
-a million letters takes about as long per byte as a short word.
+Many pre-tokens share one linked list and one queue. Find-first-set picks the lowest rank, and all
+positions in its bucket that are not stale merge at once. The number of steps thus depends on the
+vocabulary and not on the text, and a run of a million letters costs as much per byte as words do.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import regex
 
+from cartilha.llm.columns import even_slices
+
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Ids travel packed, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_ENTRIES = 600_000
+# Pre-tokens of about this many bytes in all share a list. A longer one is never cut.
+_LIST_BYTES = 2**20
+
+_MEMO_ENTRIES = 400_000
 _MEMO_PIECE_LENGTH = 32
 
 
@@ -47,38 +52,43 @@ class Vocabulary:
 
 
 class RankQueue:
-    """Positions by rank: lowest rank first, and leftmost first within a rank.
+    """Buckets of positions, taken out lowest rank first.
 
     A bit per rank, in words of 256, says whether its bucket holds anything. A summary has a bit
     per word.
     """
 
     def __init__(self, ranks: int):
-        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self._limit = ranks
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._words = [0] * ((ranks >> 8) + 1)
         self._summary = 0
 
-    def push(self, rank: int, position: int) -> None:
-        heappush(self._buckets[rank], position)
-        word = rank >> 8
-        self._words[word] |= 1 << (rank & 255)
-        self._summary |= 1 << word
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out ranks and positions until none is left. Pushes in between are honoured."""
-        buckets, words = self._buckets, self._words
-        while summary := self._summary:
-            word = (summary & -summary).bit_length() - 1
-            bits = words[word]
-            lowest = bits & -bits
-            rank = (word << 8) + lowest.bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                words[word] = bits ^ lowest
-                if bits == lowest:
-                    self._summary = summary & (summary - 1)
-            yield rank, position
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """File each position under its rank, unless that lies beyond the queue's ranks."""
+        order = ranks.argsort()[: np.count_nonzero(ranks < self._limit)]
+        if not len(order):
+            return
+        ranks, positions = ranks[order], positions[order]
+        firsts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        spans = pairwise([*firsts, len(ranks)])
+        for rank, (first, end) in zip(ranks[firsts].tolist(), spans, strict=True):
+            if rank not in self._buckets:
+                self._buckets[rank] = []
+                self._words[rank >> 8] |= 1 << (rank & 255)
+                self._summary |= 1 << (rank >> 8)
+            self._buckets[rank].append(positions[first:end])
+
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Take out ranks and their positions until none is left. Pushes in between are honoured."""
+        while self._summary:
+            word = _first_set(self._summary)
+            bit = _first_set(self._words[word])
+            self._words[word] ^= 1 << bit
+            if not self._words[word]:
+                self._summary ^= 1 << word
+            rank = (word << 8) + bit
+            yield rank, np.concatenate(self._buckets.pop(rank))
 
 
 class Codec:
@@ -86,68 +96,146 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = vocabulary.ranks
-        self._split = regex.compile(vocabulary.pattern)
-        self.tokens = np.full(max(self._ranks.values()) + 1, None)
+        self._merges = _Merges(self._ranks)
+        self._memo = _Memo()
+        self.pre_tokens = regex.compile(vocabulary.pattern).findall
+        self.tokens = np.full(self._merges.none, None)
         for token, rank in self._ranks.items():
             self.tokens[rank] = token
-        self._queue = RankQueue(len(self.tokens))
-        self._memo = _Memo(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self._memo.__getitem__, self._split.findall(text)))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text. Much faster than one by one, since the texts share their steps."""
+        pieces = [list(map(self._memo.__getitem__, self.pre_tokens(text))) for text in texts]
+        self._memo.settle(self._encode_pieces)
+        return list(map(b"".join, pieces))
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(self.tokens[np.frombuffer(packed, ID_TYPE)].tolist())
 
-    def _encode_piece(self, text: str) -> bytes:
-        piece = text.encode()
-        ids = [self._ranks[piece]] if piece in self._ranks else self._merge(piece)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _merge(self, piece: bytes) -> list[int]:
-        """Parts are a linked list, each named by its first byte. `pairs` ranks it with the next."""
-        rank_of, push, size = self._ranks.get, self._queue.push, len(piece)
-        after, before = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [None] * size
-        for start in range(size - 1):
-            if (rank := rank_of(piece[start : start + 2])) is not None:
-                pairs[start] = rank
-                push(rank, start)
-
-        for rank, start in self._queue.drain():
-            if pairs[start] != rank:
-                continue  # Stale: one of the two parts has merged elsewhere since.
-            middle = after[start]
-            end = after[start] = after[middle]
-            before[end] = start
-            pairs[middle] = None
-            pairs[start] = rank = rank_of(piece[start : after[end]]) if end < size else None
-            if rank is not None:
-                push(rank, start)
-            if start:
-                left = before[start]
-                pairs[left] = rank = rank_of(piece[left:end])
-                if rank is not None:
-                    push(rank, left)
-
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : after[start]]))
-            start = after[start]
-        return ids
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> Iterator[bytes]:
+        for some in even_slices(map(len, pieces), _LIST_BYTES):
+            merged = _Parts(pieces[some], self._merges).merge_all()
+            for piece, ids in zip(pieces[some], merged, strict=True):
+                # A pre-token that is a token stays whole, whether or not merges lead to it.
+                whole = self._ranks.get(piece)
+                yield ids if whole is None else whole.to_bytes(ID_TYPE.itemsize, "little")
+
+
+class _Merges:
+    """The rank of the token that two others spell together, or `none`, which is above all ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.none = max(ranks.values()) + 1
+        self.of_bytes = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        entries = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self._pairs, self._ranks = np.array([*sorted(entries), (2**63 - 1, self.none)]).T.copy()
+
+    def rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = np.left_shift(left, 32, dtype=np.int64) | right
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._ranks[found], self.none)
+
+
+class _Parts:
+    """Pre-tokens as one linked list, with a gap that merges with nothing around each of them.
+
+    A part is named by the position of its first byte. `_pairs` ranks it with the next part.
+    """
+
+    _ABSORBED = -1
+
+    def __init__(self, pieces: Sequence[bytes], merges: _Merges):
+        self._merges = merges
+        self._gaps = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+        self._ids = merges.of_bytes[np.frombuffer(b" ".join([b"", *pieces, b""]), np.uint8)]
+        self._ids[self._gaps] = merges.none
+        positions = np.arange(len(self._ids))
+        self._before, self._after = positions - 1, positions + 1
+        self._pairs = merges.rank(self._ids[:-1], self._ids[1:])
+        self._queue = RankQueue(merges.none)
+        self._queue.push(self._pairs, positions[:-1])
+
+    def merge_all(self) -> list[bytes]:
+        """The packed ids of each pre-token."""
+        for rank, starts in self._queue.drain():
+            # An entry is stale if one of its two parts has merged elsewhere since.
+            starts = starts[self._pairs[starts] == rank]
+            if len(starts):
+                starts.sort()
+                self._merge(rank, starts)
+        ids = self._ids[self._ids != self._ABSORBED].astype(ID_TYPE)
+        gaps = np.flatnonzero(ids == self._merges.none) * ID_TYPE.itemsize
+        packed = ids.tobytes()
+        return [packed[gap + ID_TYPE.itemsize : end] for gap, end in pairwise(gaps.tolist())]
+
+    def _merge(self, rank: int, waiting: np.ndarray) -> None:
+        """Join the parts at these ascending positions to their successors, as if one by one."""
+        starts = self._without_overlaps(waiting)
+        lefts, ends = self._before[starts], self._after[self._after[starts]]
+        left_ids = self._ids[lefts]
+        adjoining = (ends[:-1] == starts[1:]).nonzero()[0]
+        if len(adjoining):
+            lefts[adjoining + 1], left_ids[adjoining + 1] = starts[adjoining], rank
+        to_left = self._merges.rank(left_ids, rank)
+        to_right = self._merges.rank(rank, self._ids[ends])
+
+        # A merge may make a pair of lower rank, for which the rest of its pre-token has to wait.
+        urgent = np.minimum(to_left, to_right) < rank
+        if np.count_nonzero(urgent):
+            earlier, piece = urgent.cumsum() - urgent, self._gaps.searchsorted(starts)
+            now = earlier == earlier[piece.searchsorted(piece)]
+            starts, lefts, ends = starts[now], lefts[now], ends[now]
+            to_left, to_right = to_left[now], to_right[now]
+            self._queue.push(np.full(len(waiting), rank), waiting)
+
+        middles = self._after[starts]
+        self._ids[starts], self._ids[middles] = rank, self._ABSORBED
+        self._after[starts], self._before[ends] = ends, starts
+        self._pairs[middles] = self._merges.none
+        self._pairs[starts] = to_right
+        self._pairs[lefts] = to_left
+        self._queue.push(np.concatenate([to_left, to_right]), np.concatenate([lefts, starts]))
+
+    def _without_overlaps(self, starts: np.ndarray) -> np.ndarray:
+        """Of pairs that overlap, as in `aaaa`, every second one from the left."""
+        overlaps = self._after[starts[:-1]] == starts[1:]
+        if not np.count_nonzero(overlaps):
+            return starts
+        places = np.arange(len(starts))
+        heads = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, places))
+        return starts[(places - heads) % 2 == 0]
 
 
 class _Memo(dict):
-    """The ids of short pre-tokens. When full it forgets its newer half; common words come early."""
+    """The packed ids of short pre-tokens. Those of a new one are empty until `settle` is called."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+    def __init__(self):
+        self._pieces: list[bytes] = []
+        self._blanks: list[bytearray] = []
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = self._encode(piece)
+    def __missing__(self, piece: str) -> bytearray:
+        self._pieces.append(piece.encode())
+        self._blanks.append(blank := bytearray())
         if len(piece) <= _MEMO_PIECE_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                for _ in range(_MEMO_ENTRIES // 2):
-                    self.popitem()
-            self[piece] = packed
-        return packed
+            self[piece] = blank
+        return blank
+
+    def settle(self, encode: Callable[[Sequence[bytes]], Iterable[bytes]]) -> None:
+        """Fill in the new ids. A full memo then forgets its newest; common words come early."""
+        for blank, ids in zip(self._blanks, encode(self._pieces), strict=True):
+            blank[:] = ids
+        self._pieces, self._blanks = [], []
+        while len(self) > _MEMO_ENTRIES:
+            self.popitem()
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1

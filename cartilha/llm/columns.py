@@ -1,8 +1,9 @@
 """Column helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _IDENTITY = "struct<unnamed: boolean, doc_id: long, version: long>"
 
-# Rows of an Arrow batch that exist as Python objects at one time.
+# How much of an Arrow batch exists as Python objects at one time.
 _SLICE_ROWS = 128
+_SLICE_BYTES = 8 * 2**20
 
 
 def whole_text() -> Column:
@@ -72,6 +74,31 @@ def per_value(function: Callable, returns: str, values: Column) -> Column:
     return F.arrow_udf(apply, spark_type)(values)
 
 
+def per_slice(function: Callable[[list[bytes]], list], returns: str, values: Column) -> Column:
+    """As `per_value`, for a `function` that takes some megabytes of non-null binaries at once."""
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for some in even_slices(pc.binary_length(batch).to_pylist(), _SLICE_BYTES):
+                yield pa.array(function(batch[some].to_pylist()), arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(values)
+
+
+def even_slices(sizes: Iterable[int], total: int) -> Iterator[slice]:
+    """Slices that cover all items of these sizes. Each ends as soon as it holds `total`."""
+    start = end = held = 0
+    for end, size in enumerate(sizes, 1):
+        held += size
+        if held >= total:
+            yield slice(start, end)
+            start, held = end, 0
+    if start < end:
+        yield slice(start, end)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for tasks of what `build` makes, once per worker process and not once per task.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartilha.llm.byte_pairs import ID_TYPE, Codec, Vocabulary
 from cartilha.llm.columns import per_value, per_worker, whole_text
 
-# Longer texts may hold a pre-token on which tiktoken stalls or overflows. The ids are the same.
+# On a longer pre-token tiktoken stalls or overflows, so the codec takes over. The ids are the same.
 _TIKTOKEN_CHARACTERS = 50_000
 _COUNTS = (
     "array<struct<start: long, end: long, n_tokens: long, n_crossing: long, doc_tokens: long>>"
@@ -95,7 +95,8 @@ class _OffsetMapper:
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Each token's start and end in characters. One that holds part of a character spans it."""
-        if len(text) <= _TIKTOKEN_CHARACTERS:
+        pieces = [text] if len(text) <= _TIKTOKEN_CHARACTERS else self._codec.pre_tokens(text)
+        if max(map(len, pieces), default=0) <= _TIKTOKEN_CHARACTERS:
             ids = np.array(self._tiktoken.encode_ordinary(text), np.int64)
         else:
             ids = np.frombuffer(self._codec.encode(text), ID_TYPE)

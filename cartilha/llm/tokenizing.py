@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.byte_pairs import ID_TYPE, Codec, Vocabulary
-from cartilha.llm.columns import per_value, per_worker, text_bytes, with_fields
+from cartilha.llm.columns import per_slice, per_value, per_worker, text_bytes, with_fields
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids` and `n_tokens`. A null or empty text has none, and no token is special."""
     codec = _shared_codec(docs, vocabulary)
 
-    def ids(text: bytes) -> bytes:
-        return codec().encode(text.decode(errors="replace"))
+    def ids(texts: list[bytes]) -> list[bytes]:
+        return codec().encode_all(text.decode(errors="replace") for text in texts)
 
-    return _with_count(docs.withColumn("token_ids", per_value(ids, "binary", text_bytes())))
+    return _with_count(docs.withColumn("token_ids", per_slice(ids, "binary", text_bytes())))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -35,11 +35,11 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`encode` and then `decode`, with one transfer of the rows to Python in place of two."""
     codec = _shared_codec(docs, vocabulary)
 
-    def both(text: bytes) -> tuple[bytes, bytes]:
-        ids = codec().encode(text.decode(errors="replace"))
-        return ids, codec().decode(ids)
+    def both(texts: list[bytes]) -> list[tuple[bytes, bytes]]:
+        encoded = codec().encode_all(text.decode(errors="replace") for text in texts)
+        return [(ids, codec().decode(ids)) for ids in encoded]
 
-    result = per_value(both, "token_ids binary, decoded binary", text_bytes())
+    result = per_slice(both, "token_ids binary, decoded binary", text_bytes())
     return _with_count(with_fields(docs, result))
 
 

@@ -2,12 +2,13 @@ import hashlib
 import random
 import struct
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartilha.llm import queries, tokenizing
+from cartilha.llm import byte_pairs, queries, tokenizing
 from cartilha.llm.byte_pairs import Codec, RankQueue, Vocabulary
 from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
@@ -24,15 +25,14 @@ def codec(vocabulary) -> Codec:
     return Codec(vocabulary)
 
 
-def test_the_queue_gives_the_lowest_rank_and_leftmost_position_first():
+def test_the_queue_gives_the_bucket_of_the_lowest_rank_first():
     queue, taken = RankQueue(50_000), []
-    for entry in [(49_999, 0), (256, 9), (255, 4), (256, 2)]:
-        queue.push(*entry)
-    for entry in queue.drain():
-        taken.append(entry)
-        if entry == (256, 2):
-            queue.push(0, 7)
-    assert taken == [(255, 4), (256, 2), (0, 7), (256, 9), (49_999, 0)]
+    queue.push(np.array([49_999, 256, 50_000, 255, 256]), np.array([0, 9, 1, 4, 2]))
+    for rank, positions in queue.drain():
+        taken.append((rank, sorted(positions)))
+        if taken[-1] == (256, [2, 9]):
+            queue.push(np.array([256, 0]), np.array([9, 7]))
+    assert taken == [(255, [4]), (256, [2, 9]), (0, [7]), (256, [9]), (49_999, [0])]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -42,16 +42,30 @@ def test_any_text_is_encoded_as_the_library_does(codec, library_encoding, text):
     assert codec.decode(codec.encode(text)) == text.encode()
 
 
-def test_a_merge_may_make_a_pair_of_lower_rank():
-    chance = random.Random(4)
+@pytest.mark.parametrize("seed", range(8))
+def test_a_merge_may_make_a_pair_of_lower_rank(seed):
+    chance = random.Random(seed)
     merged = sorted({bytes(chance.choices(b"ab", k=chance.randint(2, 5))) for _ in range(50)})
     chance.shuffle(merged)
     ranks = {token: rank for rank, token in enumerate([*merged, *map(bytes, zip(range(256)))])}
     library = tiktoken.Encoding("mixed", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     codec = Codec(Vocabulary(ranks, ".+"))
-    for size in range(1, 200):
-        text = "".join(chance.choices("ab", k=size))
-        assert codec.encode(text) == packed(library.encode_ordinary(text))
+    texts = ["".join(chance.choices("ab", k=size)) for size in range(1, 200)]
+    texts += [unit * times for unit in ("a", "b", "ab", "aab") for times in range(40)]
+    expected = [packed(library.encode_ordinary(text)) for text in texts]
+    assert list(map(codec.encode, texts)) == expected
+    assert Codec(Vocabulary(ranks, ".+")).encode_all(texts) == expected
+
+
+def test_ids_do_not_depend_on_the_size_of_lists_or_of_the_memo(
+    monkeypatch, vocabulary, library_encoding, prose
+):
+    monkeypatch.setattr(byte_pairs, "_LIST_BYTES", 200)
+    monkeypatch.setattr(byte_pairs, "_MEMO_ENTRIES", 20)
+    codec, texts = Codec(vocabulary), ["", *(prose.line(size) for size in range(1, 30)), "x" * 500]
+    expected = [packed(library_encoding.encode_ordinary(text)) for text in texts]
+    assert codec.encode_all(texts) == codec.encode_all(texts) == expected
+    assert codec.encode_all([]) == []
 
 
 def test_very_long_pre_tokens(codec, library_encoding, prose):
