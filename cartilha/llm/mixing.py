@@ -13,13 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.columns import identity, spare_name, words
+from cartilha.llm.columns import WORD, identity, let, spare_name, whole_text, words
 from cartilha.llm.numbering import hash_stretch, with_total_before
 from cartilha.runtime import parallelism, stage
 
 # Slots are joined and ranked in stretches of this many, so no task gets all of a large source.
 _STRETCH_SLOTS = 8_192
 
+_SPACED_WORD = rf"[\x20\x09-\x0D]*+{WORD}[\x20\x09-\x0D]*"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -42,6 +44,33 @@ class Mix:
             "key.doc_id", "size", "source_size", "target", "taken", "origin.source", "first_slot"
         )
 
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """The mix itself, to be read by `slot` and `offset`: doc_id, source, epoch and `text`.
+
+        A row is the part of a document that falls into one block. White space stays as it is, so
+        the parts that an epoch takes of a whole document add up to its text.
+        """
+        bounds = (F.col(name).cast("int").alias(name) for name in ("start", "end"))
+        piece = F.struct("slot", "offset", "epoch", *bounds)
+        # A document's pieces are gathered first, so that a long text is moved and split only once.
+        pieces = self.pieces.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
+        texts = docs.select(_key().alias("key"), "source", whole_text().alias("text"))
+
+        def cut(spaced: Column) -> Column:
+            def with_text(it: Column) -> Column:
+                chosen = F.slice(spaced, it["start"] + 1, it["end"] - it["start"])
+                return it.withField("text", F.array_join(chosen, ""))
+
+            return F.transform("pieces", with_text)
+
+        parts = let(F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0), cut)
+        return (
+            texts.dropDuplicates(["key"])
+            .join(pieces, "key")
+            .select("key.doc_id", "source", F.inline(parts))
+            .select("slot", "offset", "doc_id", "source", "epoch", "text")
+        )
+
     def resample(self, docs: DataFrame) -> DataFrame:
         """The planned documents, unchanged, once for each epoch that takes at least half of one."""
         key, times = spare_name(docs, "key"), spare_name(docs, "times")

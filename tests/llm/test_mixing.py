@@ -1,5 +1,5 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -67,6 +67,22 @@ def test_blocks_are_full_evenly_spread_and_the_same_however_rows_are_dealt(spark
     assert_same_rows(again.pieces, mix.pieces)
 
 
+def test_the_texts_of_a_mix_fill_its_blocks_and_add_up_to_the_documents(spark, docs, prose):
+    rows = [(n, f" {prose.line(n)}\n\t{prose.line(3)} ", "ab"[n % 2]) for n in range(1, 40)]
+    rows += [(None, prose.line(5_000), None)]
+    table = with_clashing_columns(docs([*rows, rows[0], (50, None, "a"), (51, " ", "b")]))
+    weights = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "source string, weight int")
+    mix = mixing.plan_mix(table, weights, volume=2, block_words=16)
+
+    read, filled = defaultdict(str), Counter()
+    for part in mix.texts(table).orderBy("slot", "offset").collect():
+        read[part.doc_id, part.source, part.epoch] += part.text
+        assert part.offset == filled[part.slot]
+        filled[part.slot] += len(words(part.text))
+    assert read == {(n, source, epoch): text for n, text, source in rows for epoch in (0, 1)}
+    assert [*filled] == [*range(len(filled))] and sum(it != 16 for it in filled.values()) <= 3
+
+
 def test_odd_rows(docs, prose):
     rows = [(1, None, "Z"), (2, "", "Z"), (3, "a b", "a"), (3, "a b", "a"), (None, "c d e", "é")]
     rows += [(4, prose.line(100_000), None), (5, "f", "B")]
@@ -81,4 +97,5 @@ def test_odd_rows(docs, prose):
 
 
 def test_empty_table(docs):
-    assert queries.standard_mix(docs([])).usage().collect() == []
+    mix = queries.standard_mix(docs([]))
+    assert mix.usage().collect() == mix.texts(docs([])).collect() == []
