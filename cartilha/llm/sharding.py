@@ -67,11 +67,11 @@ def assign_shards(
     """Add `shard`, which `doc_id` and the layout alone decide, and `slot`.
 
     Slots number a shard's rows from 0 without gaps, in a shuffled order that is the same on every
-    run. Rows with one id, or with none, share a shard and take slots next to each other, in the
-    order of the `tie_break` columns. Texts play no part.
+    run. Rows with one id, or with none, share a shard. The `tie_break` columns shuffle them among
+    its other rows, so that no task numbers all of them. Texts play no other part.
     """
     key = F.col("doc_id").cast("long")
-    turn = F.xxhash64(key, F.lit(seed))
+    turn = F.xxhash64(key, F.lit(seed), *tie_break)
     return with_total_before(
         docs.withColumn("shard", shard_of(key, layout, seed)),
         "slot",

@@ -77,5 +77,12 @@ def test_odd_rows_are_placed_and_written(docs, tmp_path):
     assert_same_rows([row[:2] for shard in stored for row in shard], rows)
 
 
+def test_rows_without_an_id_are_spread_over_the_slots_of_their_shard(docs):
+    rows = docs((n if n % 3 else None, f"text {n}") for n in range(3_000))
+    found = assign_shards(rows, even_layout(1), tie_break=["text"]).toPandas()
+    assert_gapless(found)
+    assert found.doc_id.isna().groupby(found.slot // 500).mean().between(0.25, 0.42).all()
+
+
 def test_empty_table(docs):
     assert assign_shards(docs([]), even_layout(4)).collect() == []
