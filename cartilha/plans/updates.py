@@ -71,7 +71,8 @@ def catch_up(lake: Lake, processed_at: datetime | None = None) -> int:
         broken = files.dropna(subset="problem").withColumnRenamed("problem", "status")
         silver.report_broken_files(broken, lake)
 
-        new_lines = stage(_cleaned_lines(scan, processed_at or utc_now()))
+        new_lines = _cleaned_lines(scan, processed_at or utc_now())
+        new_lines = stage(with_bucket(new_lines, [SRC_FILE], lines))
         lines.merge(new_lines, changed.toDF(SRC_FILE))
         all_lines = lines.read_or_empty(new_lines.schema)
         # Nothing reaches Silver until each feed has a usable file, and then all that has waited.
@@ -91,7 +92,7 @@ def _cleaned_lines(scan: FeedScan, processed_at: datetime) -> DataFrame:
         .withColumns({"feed": F.lit(feed.name), PROCESSED_AT: F.lit(processed_at)})
         for feed in FEEDS
     )
-    return with_bucket(lines.drop(VALID), [SRC_FILE])
+    return lines.drop(VALID)
 
 
 def _update_silver(

@@ -17,8 +17,8 @@ from cartilha.sources.table import Table
 
 BUCKET = "bucket"
 
-# A table must keep the number of buckets that it was first written with.
-BUCKETS = 16
+BUCKETS_SETTING = "spark.cartilha.buckets"
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,6 @@ class KeyedTable:
     table: Table
     keys: Sequence[str]
     schema: StructType
-    buckets: int = BUCKETS
 
     def read(self) -> DataFrame:
         return self._stored().select(self.schema.names)
@@ -63,8 +62,27 @@ class KeyedTable:
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         is_bucketed = BUCKET in self.table.partitions
-        return with_bucket(rows, self.keys, self.buckets) if is_bucketed else rows
-
-
-def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        return with_bucket(rows, self.keys, self.table) if is_bucketed else rows
+
+
+def with_bucket(rows: DataFrame, keys: Sequence[str], table: Table) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(bucket_count(table)))
+    return rows.withColumn(BUCKET, bucket.cast("int"))
+
+
+def bucket_count(table: Table) -> int:
+    """A new table takes its number of buckets from the session, and keeps it ever after.
+
+    Under another number a key would miss its stored row. So any but the default is noted in the
+    name of an empty file beside the table, before the first row is written.
+    """
+    folder, mark = table.location.parent, f"_{table.location.name}.buckets-"
+    if noted := folder.glob(f"{mark}*"):
+        return int(noted[0].name.removeprefix(mark))
+    wanted = int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    if wanted < 1:
+        raise ValueError(f"{BUCKETS_SETTING} must be at least 1")
+    if wanted == DEFAULT_BUCKETS or table.is_partitioned():
+        return DEFAULT_BUCKETS
+    (folder / f"{mark}{wanted}").touch()
+    return wanted

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -76,9 +76,12 @@ class Table:
         """All rows, with every column that any file has unless `schema` is given.
 
         Without a schema, clashing types are widened and a file's own column wins over a folder's
-        name. Raises `FileNotFoundError` if the folder is absent or has no data files.
+        name. Raises `FileNotFoundError` if the folder is absent or has no data files, unless a
+        replacement stopped between its two renames; then the new edition is read where it waits.
         """
         if not self.has_files():
+            if self._ready.exists():
+                return replace(self, location=self._ready, workspace=None).read(schema)
             raise FileNotFoundError(f"There is no table at {self.location}")
         if schema is not None:
             return self._load_declared(schema)
@@ -160,7 +163,7 @@ class Table:
 
     def install(self, draft: Table) -> None:
         """Put a written draft in the table's place by renames, which `recover` can finish."""
-        draft.location.move_to(self._workspace / "ready")
+        draft.location.move_to(self._ready)
         self._swap()
 
     def rewrite(self, rows: DataFrame) -> int:
@@ -228,7 +231,7 @@ class Table:
 
     def recover(self) -> None:
         """Finish a replacement or a rewrite that an earlier run left half done."""
-        if (self._workspace / "ready").exists():
+        if self._ready.exists():
             log.warning("Finishing an interrupted replacement of %s", self.location)
             self._swap()
         for ready in self._workspace.glob("pending/*/_READY"):
@@ -253,6 +256,10 @@ class Table:
     def _workspace(self) -> Location:
         return self.workspace or self.location.parent / "_workspace" / self.location.name
 
+    @property
+    def _ready(self) -> Location:
+        return self._workspace / "ready"
+
     def _stored_partitions(self) -> Mapping[str, str]:
         return self.partitions if self.partitions and self.is_partitioned() else {}
 
@@ -297,12 +304,17 @@ class Table:
         return count
 
     def _swap(self) -> None:
-        if self.location.exists():
-            self._retire(self.location)
-        (self._workspace / "ready").move_to(self.location)
+        retired = self._retire(self.location) if self.location.exists() else None
+        try:
+            self._ready.move_to(self.location)
+        finally:
+            if retired and not self.location.exists():
+                retired.move_to(self.location)
 
-    def _retire(self, folder: Location) -> None:
-        folder.move_to(self._workspace / "retired" / new_id() / folder.name)
+    def _retire(self, folder: Location) -> Location:
+        retired = self._workspace / "retired" / new_id() / folder.name
+        folder.move_to(retired)
+        return retired
 
     def _overwrite(self, rows: DataFrame) -> int:
         by = list(self.partitions)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartilha.location import Location
 from cartilha.queries.silver import harmonize_silver_files, read_mixed_silver_files
 from cartilha.sources import catalog
-from cartilha.sources.keyed_table import BUCKET, KeyedTable
+from cartilha.sources.keyed_table import BUCKET, BUCKETS_SETTING, KeyedTable
 from cartilha.sources.mixed_parquet import read_parquet_objects
 from cartilha.sources.objects import list_objects
 from cartilha.sources.table import Table
@@ -147,6 +147,16 @@ def test_any_reader_sees_each_upsert(spark, lake, rows):
         assert_same_rows(plain.select(first.columns), expected.values())
 
 
+@pytest.mark.parametrize("buckets", [3, 16])
+def test_a_table_keeps_the_number_of_buckets_that_it_began_with(lake, rows, settings, buckets):
+    table = KeyedTable(lake.table("t", {BUCKET: "int"}), ["n"], rows().schema)
+    for count, state in ((buckets, "SP"), (40, "RJ")):
+        settings({BUCKETS_SETTING: str(count)})
+        table.upsert(rows(*[(n, 2023, state) for n in range(200)]))
+        assert len(table.table.location.glob(f"{BUCKET}=*")) == buckets
+    assert_same_rows(table.read(), [(n, 2023, "RJ") for n in range(200)])
+
+
 def test_an_upsert_keeps_rows_that_were_stored_without_buckets(lake, rows):
     earlier = rows((1, 2021, "SP"))
     lake.table("t").write(earlier)
@@ -231,8 +241,26 @@ def test_a_replacement_that_stops_between_its_renames_is_finished(lake, rows, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Location, "move_to", stop_before_the_last)
         table.publish(rows((2, 2023, "RJ")))
-    table.recover()
     assert table.read().collect() == [(2, 2023, "RJ")]
+    table.recover()
+    assert table.has_files() and table.read().collect() == [(2, 2023, "RJ")]
+
+
+def test_the_old_edition_comes_back_if_the_new_one_cannot_move_in(spark, lake, rows, monkeypatch):
+    table, move_to = lake.gold("kept"), Location.move_to
+    table.publish(rows((1, 2022, "SP")))
+
+    def refuse_the_new(self, target):
+        if self.name == "ready":
+            raise OSError("made to fail")
+        move_to(self, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", refuse_the_new)
+        table.publish(rows((2, 2023, "RJ")))
+    assert spark.read.parquet(table.location.uri).collect() == [(1, 2022, "SP")]
+    table.publish(rows((3, 2024, "AC")))
+    assert spark.read.parquet(table.location.uri).collect() == [(3, 2024, "AC")]
 
 
 def test_registering_again_picks_up_partitions_and_columns(spark, lake, rows):
