@@ -61,6 +61,28 @@ class Location:
         if target.exists() or not file_system.rename(path, target.hadoop()[1]):
             raise OSError(f"Cannot move {self} to {target}")
 
+    def move_each(self, pattern: str, target: Location, aside: Location) -> int:
+        """Rename what matches `pattern` to the same path below `target`, and count the matches.
+
+        Whatever is there already first moves to that path below `aside`.
+        """
+        file_system, path = (self / pattern).hadoop()
+        as_path = self.spark._jvm.org.apache.hadoop.fs.Path
+
+        def move(source, destination) -> None:
+            file_system.mkdirs(destination.getParent())
+            if not file_system.rename(source, destination):
+                raise OSError(f"Cannot move {source} to {destination}")
+
+        found = [status.getPath() for status in file_system.globStatus(path) or []]
+        for source in found:
+            name = "/".join(source.toString().split("/")[-len(pattern.split("/")) :])
+            place = as_path((target / name).uri)
+            if file_system.exists(place):
+                move(place, as_path((aside / name).uri))
+            move(source, place)
+        return len(found)
+
     def discard(self) -> None:
         """Remove a working file or folder. Only the code that has just made it may do so."""
         file_system, path = self.hadoop()

@@ -4,7 +4,7 @@ The order matters. Lines with an invalid key are dropped last, so they do feed t
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ MAX_TASK_LINES = 2_000_000
 
 VALID = "line:valid"
 _GROUP = "line:state"
+_SCOPE_HASH = "line:scope"
 
 
 @dataclass(frozen=True)
@@ -134,18 +135,22 @@ def review(
         group = (rules.parsed_key if rules.group in rules.keys else cells.present)(rules.group)
     lines = lines.select(*map(quoted, rules.columns), group.alias(_GROUP))
 
-    def filled(kept: DataFrame, fill: Callable) -> DataFrame:
+    def filled(kept: DataFrame, fill: Callable, scope: list[str]) -> DataFrame:
         if rules.number_map:
             key = list(dict.fromkeys([*scope, *rules.keys]))
             kept = impute.fill_map(kept, rules.number_map, key, scope, _GROUP, fill)
         return fill(kept, rules.numbers, scope, _GROUP) if rules.numbers else kept
 
     def in_one_task_each(small: DataFrame) -> DataFrame:
-        kept = deduplicate(small.repartition(tasks, *scope), rules)
-        return filled(kept, impute.fill_small_scopes)
+        # A sort is quick where the first bytes of its first column differ, and paths all begin
+        # alike. So each step sorts by a hash of the scope first, and then by the scope itself.
+        hashed = [_SCOPE_HASH, *scope]
+        small = small.repartition(tasks, *scope).withColumn(_SCOPE_HASH, F.xxhash64(*scope))
+        kept = deduplicate(small, replace(rules, scope=hashed))
+        return filled(kept, impute.fill_small_scopes, hashed).drop(_SCOPE_HASH)
 
     def over_many_tasks(large: DataFrame) -> DataFrame:
-        return filled(stage(deduplicate(large, rules)), impute.fill_large_scopes)
+        return filled(stage(deduplicate(large, rules)), impute.fill_large_scopes, scope)
 
     if not scope:
         return over_many_tasks(lines)
@@ -165,7 +170,7 @@ def deduplicate(lines: DataFrame, rules: CleaningRules) -> DataFrame:
     codes = [rules.code] if rules.code in lines.columns else []
     parsed = lines.withColumns({name: rules.parsed_key(name) for name in (*rules.keys, *codes)})
     order = [name for name in rules.order if name not in rules.scope]
-    kept = keep_last(parsed, [*rules.keys, *rules.scope], order)
+    kept = keep_last(parsed, [*rules.scope, *rules.keys], order)
 
     valid = cells.is_valid_code(rules.code) if codes else F.lit(True)
     for name in rules.required:

@@ -18,7 +18,7 @@ from cartilha.operators.columns import has_columns, union_all
 from cartilha.operators.integrate import crowded_keys
 from cartilha.plans import bronze, gold, silver
 from cartilha.plans.silver import ORIGINS, SilverOptions
-from cartilha.runtime import scratch_scope, stage, utc_now
+from cartilha.runtime import scratch_scope, stage, tuned, utc_now
 from cartilha.sources.feed_files import UNROUTED, FeedScan, column_uses, route
 from cartilha.sources.keyed_table import BUCKET, with_bucket
 from cartilha.sources.objects import list_objects
@@ -31,6 +31,10 @@ _LEDGER = (
     "names array<string>, text_extras array<string>"
 )
 
+# Spark counts 4 MB for opening a file. With a file per partition it then deals them out by number
+# rather than by size, and all the largest go to one task.
+_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "64kb"}
+
 
 def run(lake: Lake, drop_folder: str) -> DataFrame:
     """Ingest a drop folder and bring Silver and Gold up to date. Returns the ingestion report."""
@@ -55,29 +59,30 @@ def catch_up(lake: Lake, processed_at: datetime | None = None) -> int:
     ledger = lake.table("cleaned/files")
     lines = lake.table("cleaned/lines", {YEAR: "int", BUCKET: "int"})
     ledger.recover()
-    with scratch_scope(lake.spark):
+    with scratch_scope(lake.spark), tuned(lake.spark, _SCAN_SETTINGS):
         routed = route(list_objects(lake.root, BRONZE))
         stored = routed.where(F.col("feed") != UNROUTED).drop("feed")
         known = ledger.read_or_empty(_LEDGER)
-        fresh, outdated = stored.join(known, _EDITION, "anti"), known.join(stored, _EDITION, "anti")
+        fresh = stage(stored.join(known, _EDITION, "anti"))
+        outdated = known.join(stored, _EDITION, "anti")
         changed = stage(fresh.select("path").union(outdated.select("path")).distinct())
         if not (count := changed.count()):
             log.info("No feed file has changed")
             return 0
 
-        scan = FeedScan.of(stage(fresh))
+        scan = FeedScan.of(fresh)
         read = scan.files().join(fresh.select(_EDITION), "path")
         files = stage(known.join(changed, "path", "anti").unionByName(read))
         broken = files.dropna(subset="problem").withColumnRenamed("problem", "status")
         silver.report_broken_files(broken, lake)
 
-        new_lines = _cleaned_lines(scan, processed_at or utc_now())
-        new_lines = stage(with_bucket(new_lines, [SRC_FILE], lines))
-        lines.merge(new_lines, changed.toDF(SRC_FILE))
-        all_lines = lines.read_or_empty(new_lines.schema)
         # Nothing reaches Silver until each feed has a usable file, and then all that has waited.
         was_loading = len(column_uses(known)) == len(FEEDS)
-        _update_silver(lake, all_lines, new_lines if was_loading else all_lines, changed, files)
+        new_lines = with_bucket(_cleaned_lines(scan, processed_at or utc_now()), [SRC_FILE], lines)
+        new_lines = stage(new_lines) if was_loading else new_lines
+        lines.merge(new_lines, changed.toDF(SRC_FILE))
+        all_lines = lines.read_or_empty(new_lines.schema)
+        _update_silver(lake, all_lines, new_lines if was_loading else None, changed, files)
         if not lake.silver.read_or_empty().isEmpty():
             gold.run(lake)
         ledger.rewrite(files)
@@ -96,12 +101,15 @@ def _cleaned_lines(scan: FeedScan, processed_at: datetime) -> DataFrame:
 
 
 def _update_silver(
-    lake: Lake, lines: DataFrame, arriving: DataFrame, changed: DataFrame, files: DataFrame
+    lake: Lake, lines: DataFrame, arriving: DataFrame | None, changed: DataFrame, files: DataFrame
 ) -> None:
-    """Join again every key that `arriving` has, or that Silver holds from a `changed` file."""
+    """Join again every key that `arriving` has, or that Silver holds from a `changed` file.
+
+    Without `arriving`, all the lines arrive.
+    """
     table, columns = lake.silver, column_uses(files)
     table.recover()
-    stored, keys = table.read_or_empty(), arriving.select(*KEY)
+    stored, keys = table.read_or_empty(), (lines if arriving is None else arriving).select(*KEY)
     is_traced = has_columns(stored, ORIGINS.values())
     if len(columns) < len(FEEDS):
         log.warning("Silver takes no rows while a feed has no usable file")
@@ -112,8 +120,9 @@ def _update_silver(
 
     for origin in ORIGINS.values() if is_traced else ():
         keys = keys.union(stored.join(changed.toDF(origin), origin, "semi").select(*KEY))
-    keys = stage(keys.distinct())
-    of_keys = stage(lines.join(keys, list(KEY), "semi"))
-    sides = {feed: of_keys.where(F.col("feed") == feed.name) for feed in FEEDS}
-    rows = silver.join_files(sides, columns, crowded_keys(*sides.values()), SilverOptions())
-    table.merge(rows, keys)
+    keys = stage(keys.distinct()) if table.has_files() else keys
+    sides = {feed: lines.where(F.col("feed") == feed.name) for feed in FEEDS}
+    crowded = crowded_keys(*sides.values())
+    if arriving is not None:
+        sides = {feed: side.join(keys, list(KEY), "semi") for feed, side in sides.items()}
+    table.merge(silver.join_files(sides, columns, crowded, SilverOptions()), keys)

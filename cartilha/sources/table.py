@@ -5,7 +5,8 @@ A table has one writer at a time. Work in progress lies in its workspace, outsid
 draft-ID     a whole new edition, while it is written
 ready        that edition once it is complete, until it has taken the table's place
 pending/ID   the rows of a partial rewrite, until they are in the table
-retired/ID   editions and emptied partitions that were replaced; these are kept
+incoming/ID  the finished partitions of a merge, until they have moved into the table
+retired/ID   editions and partitions that were replaced or emptied; these are kept
 """
 
 from __future__ import annotations
@@ -186,24 +187,35 @@ class Table:
     def merge(self, rows: DataFrame, withdrawn: DataFrame) -> None:
         """Remove the stored rows that match a row of `withdrawn` in its columns, and add `rows`.
 
-        Only partitions that lose or gain a row are rewritten, and emptied ones are retired. If
-        `withdrawn` covers `rows` too, a merge can be repeated after a stop.
+        Only partitions that lose or gain a row are written, once, and moved in by renames that
+        `recover` can finish. Those replaced or emptied are retired. If `withdrawn` covers `rows`
+        too, a merge can be repeated after a stop.
+
+        Both arguments are read twice, and must give the very same rows each time.
         """
         self.recover()
         if not self.has_files():
             self._overwrite(rows)
             return
-        keys, partition = withdrawn.columns, list(self.partitions)
+        if not self.partitions:
+            raise ValueError(f"Cannot merge into {self.location}, which has no partitions")
         with scratch_scope(self.spark):
-            rows = stage(self.conform(rows) if self.is_open else rows)
+            rows = self.conform(rows) if self.is_open or not self.is_partitioned() else rows
             stored = self.read(None if self.is_open else rows.schema)
-            losing = lookup(stored, withdrawn, keys, "left_semi")
-            stored = self.in_partitions_of(stored, losing[partition].union(rows[partition]))
-            merged = union_all([lookup(stored, withdrawn, keys, "left_anti"), rows])
-            emptied = self._folders(lookup(losing[partition], merged[partition], partition, "anti"))
-            self.rewrite(merged)
-            for (folder,) in emptied.toLocalIterator():
-                self._retire(Location(self.spark, unquote(folder)))
+            touched = self._touched(stored, rows, withdrawn)
+            stored = self.in_partitions_of(stored, touched)
+            kept = lookup(stored, withdrawn, withdrawn.columns, "left_anti")
+            incoming = self._workspace / "incoming" / new_id()
+            with self.draft() as draft:
+                draft.write(union_all([kept, rows]))
+                draft.location.move_to(incoming)
+            self._move_in(incoming)
+            incoming.discard()
+
+            emptied = touched.where("emptied")
+            if not emptied.isEmpty():
+                for (folder,) in self._folders(emptied).toLocalIterator():
+                    self._retire(Location(self.spark, unquote(folder)))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Make the table fit to have partitions replaced by `rows`, and cast these to its types.
@@ -230,10 +242,13 @@ class Table:
         return self._replace(self.read())
 
     def recover(self) -> None:
-        """Finish a replacement or a rewrite that an earlier run left half done."""
+        """Finish a replacement, a merge or a rewrite that an earlier run left half done."""
         if self._ready.exists():
             log.warning("Finishing an interrupted replacement of %s", self.location)
             self._swap()
+        for incoming in self._workspace.glob("incoming/*"):
+            if self._move_in(incoming):
+                log.warning("Finished an interrupted merge into %s", self.location)
         for ready in self._workspace.glob("pending/*/_READY"):
             applied = ready.parent / "_APPLIED"
             if not applied.exists():
@@ -286,6 +301,15 @@ class Table:
             for scan in layout.scans
         )
 
+    def _touched(self, stored: DataFrame, rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        """The partitions that lose or gain a row in a merge, and whether each is `emptied`."""
+        partition, goes = list(self.partitions), F.col("row:goes").isNotNull()
+        marked = lookup(stored, withdrawn.withColumn("row:goes", F.lit(True)), withdrawn.columns)
+        old = marked.select(*partition, goes.alias("changes"), goes.alias("goes"))
+        new = rows[partition].distinct().select("*", F.lit(True), F.lit(False))
+        outcome = F.bool_or("changes").alias("touched"), F.bool_and("goes").alias("emptied")
+        return stage(old.union(new).groupBy(partition).agg(*outcome).where("touched"))
+
     def _folders(self, partitions: DataFrame) -> DataFrame:
         """The percent-encoded URI of each of these partitions that holds rows."""
         names = partitions.withColumns({it: _folder_name(it) for it in self._text_partitions()})
@@ -311,6 +335,11 @@ class Table:
             if retired and not self.location.exists():
                 retired.move_to(self.location)
 
+    def _move_in(self, incoming: Location) -> int:
+        """Put each partition that still waits in `incoming` in its place, and count them."""
+        folders = "/".join("*=*" for _ in self.partitions)
+        return incoming.move_each(folders, self.location, self._workspace / "retired" / new_id())
+
     def _retire(self, folder: Location) -> Location:
         retired = self._workspace / "retired" / new_id() / folder.name
         folder.move_to(retired)

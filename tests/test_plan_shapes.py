@@ -50,6 +50,11 @@ def test_cleaning_shuffles_once_and_reads_only_its_columns(spark, awkward_dir, e
     assert "observacao" not in plan and "Python" not in plan
 
 
+def test_cleaning_sorts_by_a_hash_before_it_compares_paths(spark, awkward_dir, executed_plan):
+    plan = executed_plan(clean(indicator_lines(spark, awkward_dir), CleaningRules([RATE])))
+    assert set(re.findall(r"Sort \[([^#]+)#", plan)) == {"line:scope"}
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(skewed, executed_plan):
     before_shuffle = executed_plan(keep_last(skewed, ["value"], ["id"])).split("Exchange")[1]
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)

@@ -229,6 +229,36 @@ def test_a_merge_retires_the_partitions_that_it_empties(spark, lake, lake_dir, r
     assert read_files(lake_dir / SILVER / "ano=2023") == before
 
 
+def test_a_merge_keeps_repeated_rows_and_odd_partitions(spark, lake, rows):
+    places = [(None, None), (2022, "é" * 300), (2022, "a:b/{c}* %"), (2022, "")]
+    lake.silver.write(rows(*[(n, *place) for place in places for n in (None, 1, 2, 2)]))
+    added = [(1, *place) for place in [*places, (2023, "SP")]]
+    for _ in range(2):
+        lake.silver.merge(rows(*added), spark.sql("SELECT explode(array(1, 1, NULL)) AS n"))
+        assert_same_rows(lake.silver.read(), added + [(2, *place) for place in places] * 2)
+
+
+def test_a_merge_that_stops_between_its_renames_is_finished(spark, lake, rows, monkeypatch):
+    table, move_each = lake.silver, Location.move_each
+    table.write(rows(*[(n, year, "SP") for n in (1, 2) for year in (2021, 2022, 2023)]))
+
+    def stop_in_the_second(self, _, target, aside):
+        move_each(self, "ano=2021/uf=SP", target, aside)
+        (target / "ano=2022/uf=SP").move_to(aside / "ano=2022/uf=SP")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_each", stop_in_the_second)
+        table.merge(rows((1, 2023, "RJ")), spark.sql("SELECT 1 AS n"))
+
+    table.recover()
+    others = [(2, 2021, "SP"), (2, 2023, "SP"), (1, 2023, "RJ")]
+    assert_same_rows(table.read(), [*others, (2, 2022, "SP")])
+    table.write(rows((3, 2022, "SP")))
+    table.recover()
+    assert_same_rows(table.read(), [*others, (3, 2022, "SP")])
+
+
 def test_a_replacement_that_stops_between_its_renames_is_finished(lake, rows, monkeypatch):
     table, move_to = lake.gold("kept"), Location.move_to
     table.publish(rows((1, 2022, "SP")))

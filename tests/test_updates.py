@@ -1,9 +1,10 @@
 """After every update, Silver and Gold must be what a full build from Bronze gives."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartilha import cli
-from cartilha.model import SILVER_COLUMNS
+from cartilha.model import RATE, SILVER_COLUMNS, SRC_FILE
 from cartilha.plans import gold, updates
 from cartilha.queries.silver import apply_new_deliveries
 from cartilha.sources.feed_files import FeedScan
@@ -88,6 +89,34 @@ def test_silver_has_rows_only_while_each_feed_has_a_usable_file(lake, lake_dir,
         assert lake.silver.read_or_empty().count() == row_count
 
 
+def test_an_update_makes_no_working_copy_of_stored_rows(lake, lake_dir, monkeypatch):
+    written = []
+
+    def noting(write):
+        def noted(writer, *args, **options):
+            if RATE in (rows := writer._df).columns:
+                written.append("lines" if SRC_FILE in rows.columns else "silver")
+            write(writer, *args, **options)
+
+        return noted
+
+    monkeypatch.setattr(gold, "run", lambda _: None)
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    first = {
+        f"bronze/{RATES}/a.csv": rates("0000001;2023;SP;10", "0000002;2023;SP;20"),
+        f"bronze/{TARGETS}/a.csv": targets("0000001;2023;5"),
+    }
+    second = {f"bronze/{TARGETS}/a.csv": targets("0000002;2023;25")}
+    # Only the delivered lines of a later run are written twice.
+    for files, writes in ((first, ["lines", "silver"]), (second, ["lines", "lines", "silver"])):
+        written.clear()
+        write_files(lake_dir, files)
+        updates.catch_up(lake)
+        assert written == writes
+    assert_same_rows(lake.silver.read().select(*SILVER_COLUMNS), full_build(first | second))
+
+
 def test_the_drop_folder_applied_to_the_lake(spark, medium_dir):
     stored = {it["path"]: it["content"] for it in awkward.read_table(medium_dir, "lake_objects")}
     dropped = brute_force.grouped(
