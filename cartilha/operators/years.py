@@ -6,13 +6,21 @@ from pyspark.sql import functions as F
 from cartilha.model import CODE, KEY, RATE, YEAR
 
 
-def latest_year(rows: DataFrame) -> Column:
-    """The table's greatest year, looked up now, so that filters on it reach the file scan."""
-    return F.lit(rows.agg(F.max(YEAR)).first()[0]).cast("int")
+def latest_year(rows: DataFrame, likely: int | None = None) -> Column:
+    """The table's greatest year, looked up now, so that filters on it reach the file scan.
 
+    Years before the `likely` one are read only if the table has nothing from that year on.
+    """
+    recent = rows if likely is None else rows.where(F.col(YEAR) >= likely)
+    year = recent.agg(F.max(YEAR)).first()[0]
+    if year is None and likely is not None:
+        return latest_year(rows)
+    return F.lit(year).cast("int")
 
-def in_latest_year(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(YEAR) == latest_year(rows))
+
+def in_latest_year(rows: DataFrame, year: Column | None = None) -> DataFrame:
+    """The rows of the `latest_year`, which is looked up unless it is given as `year`."""
+    return rows.where(F.col(YEAR) == (latest_year(rows) if year is None else year))
 
 
 def yearly_rates(silver: DataFrame) -> DataFrame:

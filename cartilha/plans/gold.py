@@ -8,7 +8,8 @@ all are written, so a run that fails leaves the earlier ones as they were.
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from cartilha.operators.columns import has_columns, select_existing
 from cartilha.operators.integrate import complete_target_gap
 from cartilha.operators.keys import lookup
 from cartilha.operators.ordering import rank_from_top, value_positions
-from cartilha.operators.years import in_latest_year
+from cartilha.operators.years import in_latest_year, latest_year
 from cartilha.runtime import checkpoint, concurrently
 
 log = logging.getLogger(__name__)
@@ -68,19 +69,19 @@ def rate_summary() -> list[Column]:
     ]
 
 
-def target_comparison(silver: DataFrame) -> DataFrame:
+def target_comparison(silver: DataFrame, year: Column | None = None) -> DataFrame:
     """The latest year's rows, each with a status in place of the target-met flag."""
     columns = select_existing(silver, SILVER_COLUMNS)
     if not has_columns(silver, (YEAR, MET)):
         return columns.drop(MET).withColumn("status", F.lit(None).cast("string")).limit(0)
-    return in_latest_year(columns).withColumn("status", target_status(F.col(MET))).drop(MET)
+    return in_latest_year(columns, year).withColumn("status", target_status(F.col(MET))).drop(MET)
 
 
-def municipality_ranking(silver: DataFrame) -> DataFrame:
+def municipality_ranking(silver: DataFrame, year: Column | None = None) -> DataFrame:
     """The latest year's rows with all their columns, ranked by rate in the nation and the state."""
     if not has_columns(silver, (YEAR, RATE)):
         return silver.withColumn(NATIONAL_RANK, F.lit(None).cast("int")).limit(0)
-    latest = in_latest_year(silver.drop(NATIONAL_RANK, STATE_RANK))
+    latest = in_latest_year(silver.drop(NATIONAL_RANK, STATE_RANK), year)
     has_state = STATE in silver.columns
 
     # Both ranks come from one table of counts, in which the nation is one more area.
@@ -125,7 +126,7 @@ def run(lake: Lake) -> dict[str, int]:
         silver = lake.silver.read()
     except FileNotFoundError as error:
         raise FileNotFoundError(f"{error}; run the Silver job first") from error
-    return publish(complete_target_gap(silver), lake)
+    return publish(complete_target_gap(silver), lake, _sharing_latest_year(silver, lake))
 
 
 def publish(
@@ -169,3 +170,16 @@ def refresh_state_trend(reloaded: DataFrame, lake: Lake) -> DataFrame:
 def stored_trend(lake: Lake) -> DataFrame:
     """The published state trend; no rows if there is none."""
     return lake.gold(STATE_TREND.name).read_or_empty(_TREND_SCHEMA)
+
+
+def _sharing_latest_year(silver: DataFrame, lake: Lake) -> Sequence[Dataset]:
+    """All datasets, with the latest year looked up once, starting at Silver's newest folder."""
+    if (YEAR, "int") not in silver.dtypes:
+        return DATASETS
+    folders = [it.name.partition("=")[2] for it in lake.silver.location.glob(f"{YEAR}=*")]
+    year = latest_year(silver, max((int(it) for it in folders if it.isdecimal()), default=None))
+    of_one_year = (TARGET_COMPARISON, RANKING)
+    return [
+        replace(it, build=partial(it.build, year=year)) if it in of_one_year else it
+        for it in DATASETS
+    ]

@@ -6,6 +6,7 @@ so a run that stops anywhere is finished by the next.
 """
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from cartilha.runtime import scratch_scope, stage, tuned, utc_now
 from cartilha.sources.feed_files import UNROUTED, FeedScan, column_uses, route
 from cartilha.sources.keyed_table import BUCKET, with_bucket
 from cartilha.sources.objects import list_objects
+from cartilha.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +59,6 @@ def catch_up(lake: Lake, processed_at: datetime | None = None) -> int:
     The rows of a file that was replaced, has become broken or is gone are withdrawn.
     """
     ledger = lake.table("cleaned/files")
-    lines = lake.table("cleaned/lines", {YEAR: "int", BUCKET: "int"})
     ledger.recover()
     with scratch_scope(lake.spark), tuned(lake.spark, _SCAN_SETTINGS):
         routed = route(list_objects(lake.root, BRONZE))
@@ -78,6 +79,7 @@ def catch_up(lake: Lake, processed_at: datetime | None = None) -> int:
 
         # Nothing reaches Silver until each feed has a usable file, and then all that has waited.
         was_loading = len(column_uses(known)) == len(FEEDS)
+        lines = _lines_by_feed(lake)
         new_lines = with_bucket(_cleaned_lines(scan, processed_at or utc_now()), [SRC_FILE], lines)
         new_lines = stage(new_lines) if was_loading else new_lines
         lines.merge(new_lines, changed.toDF(SRC_FILE))
@@ -90,6 +92,20 @@ def catch_up(lake: Lake, processed_at: datetime | None = None) -> int:
     return count
 
 
+def _lines_by_feed(lake: Lake) -> Table:
+    """The cleaned lines, in a folder per feed so that each side of the join reads only its own.
+
+    A table that was stored with both feeds in the same files is first written anew.
+    """
+    together = lake.table("cleaned/lines", {YEAR: "int", BUCKET: "int"})
+    by_feed = replace(together, partitions={"feed": "string", **together.partitions})
+    if not by_feed.location.holds("feed=*"):
+        together.recover()
+        if together.location.holds(f"{YEAR}=*/{BUCKET}=*"):
+            by_feed.publish(together.read())
+    return by_feed
+
+
 def _cleaned_lines(scan: FeedScan, processed_at: datetime) -> DataFrame:
     lines = union_all(
         silver.review_files(scan, feed, SilverOptions())
@@ -118,8 +134,9 @@ def _update_silver(
             table.merge(stage(stored.limit(0)), stage(traced.distinct()))
         return
 
-    for origin in ORIGINS.values() if is_traced else ():
-        keys = keys.union(stored.join(changed.toDF(origin), origin, "semi").select(*KEY))
+    if is_traced:
+        origins = stored.select(*KEY, F.explode(F.array(*ORIGINS.values())).alias("path"))
+        keys = keys.union(origins.join(changed, "path", "semi").select(*KEY))
     keys = stage(keys.distinct()) if table.has_files() else keys
     sides = {feed: lines.where(F.col("feed") == feed.name) for feed in FEEDS}
     crowded = crowded_keys(*sides.values())

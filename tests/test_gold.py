@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartilha.model import GAP, MET, RATE, STATE, TARGET, YEAR
+from cartilha.operators import years
 from cartilha.operators.integrate import with_target_gap
 from cartilha.plans import gold
 from cartilha.queries.gold import gold_municipality_ranking, gold_target_comparison
@@ -56,6 +57,31 @@ def test_partitions_of_earlier_loads_get_their_flag_derived(spark, lake):
     assert_same_rows(on_target, [(2006, 1), (2023, 1)])
 
 
+def test_the_latest_year_is_looked_up_once_from_the_newest_folder(spark, lake, monkeypatch):
+    row = f"'1' AS co_municipio, 'SP' AS uf, 60D AS {RATE}, 50D AS {TARGET}"
+    lake.silver.write(spark.sql(f"SELECT {row}, explode(array(NULL, -5, 999, 2023, 2023)) AS ano"))
+    lookups, latest_year = [], years.latest_year
+
+    def noting(rows, *likely):
+        lookups.append(likely)
+        return latest_year(rows, *likely)
+
+    for module in (years, gold):
+        monkeypatch.setattr(module, "latest_year", noting, raising=False)
+    gold.run(lake)
+
+    assert lookups == [(2023,)]
+    for dataset in (gold.TARGET_COMPARISON, gold.RANKING):
+        assert lake.gold(dataset.name).read().select(YEAR).collect() == [(2023,)] * 2
+
+
+@pytest.mark.parametrize("likely", [None, 2000, 2023, 2030])
+def test_a_wrong_guess_does_not_change_the_latest_year(spark, likely):
+    rows = spark.sql("SELECT explode(array(NULL, 2006, 2023)) AS ano")
+    found = [years.latest_year(it, likely) for it in (rows, rows.where("ano IS NULL"))]
+    assert rows.select(*found).first() == (2023, None)
+
+
 def test_a_refreshed_trend_equals_a_full_rebuild(spark, awkward_dir, lake):
     silver = history(spark, awkward_dir)
     gold.publish(silver, lake, [gold.STATE_TREND])

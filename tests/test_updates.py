@@ -1,13 +1,16 @@
 """After every update, Silver and Gold must be what a full build from Bronze gives."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from cartilha import cli
-from cartilha.model import RATE, SILVER_COLUMNS, SRC_FILE
+from cartilha.model import KEY, MET, RATE, SILVER_COLUMNS, SRC_FILE, YEAR
 from cartilha.plans import gold, updates
 from cartilha.queries.silver import apply_new_deliveries
 from cartilha.sources.feed_files import FeedScan
+from cartilha.sources.keyed_table import BUCKET
 from tests import awkward, brute_force
 from tests.awkward import read_files, write_files
 from tests.compare import assert_same_rows
@@ -117,6 +120,62 @@ def test_an_update_makes_no_working_copy_of_stored_rows(lake, lake_dir, monkeypa
     assert_same_rows(lake.silver.read().select(*SILVER_COLUMNS), full_build(first | second))
 
 
+def test_an_update_reads_one_feed_per_side_and_traces_both_origins_in_one_scan(
+    lake, lake_dir, settings, monkeypatch, capsys
+):
+    plans = {}
+
+    def noting(write):
+        def noted(writer, *args, **options):
+            if MET in (rows := writer._df).columns or rows.columns == list(KEY):
+                rows.explain()
+                plans["silver" if MET in rows.columns else "keys"] = capsys.readouterr().out
+            write(writer, *args, **options)
+
+        return noted
+
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr(gold, "run", lambda _: None)
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    first = {
+        f"bronze/{RATES}/a.csv": rates("0000001;2023;;10", "0000002;2023;SP;", ";2023;SP;30"),
+        f"bronze/{RATES}/b.csv": rates("0000001;2023;SP;40", *["0000003;2023;SP;50"] * 2),
+        f"bronze/{TARGETS}/a.csv": targets("0000001;2023;5"),
+    }
+    second = {f"bronze/{RATES}/b.csv": rates(), f"bronze/{TARGETS}/a.csv": targets("0000009;9;1")}
+    for files in (first, second):
+        write_files(lake_dir, files)
+        updates.catch_up(lake)
+
+    assert_same_rows(lake.silver.read().select(*SILVER_COLUMNS), full_build(first | second))
+    assert plans["keys"].count("silver/alfabetizacao_integrado]") == 1
+    pruned_by = re.findall(r"cleaned/lines\], PartitionFilters: \[([^\]]*)", plans["silver"])
+    feeds_read = {tuple(re.findall(r"feed#\d+ = (\w+)", filters)) for filters in pruned_by}
+    assert feeds_read == {(RATES,), (TARGETS,)}
+
+
+def test_lines_stored_with_both_feeds_together_are_kept(lake, lake_dir, monkeypatch):
+    first = {
+        f"bronze/{RATES}/a.csv": b"co_municipio;ano;uf;alunos\n0000001;2023;SP;7",
+        f"bronze/{TARGETS}/a.csv": targets("0000001;2023;5"),
+    }
+    second = {f"bronze/{TARGETS}/b.csv": targets("0000001;2023;25")}
+    together = lake.table("cleaned/lines", {YEAR: "int", BUCKET: "int"})
+    monkeypatch.setattr(gold, "run", lambda _: None)
+    with monkeypatch.context() as patch:
+        patch.setattr(updates, "_lines_by_feed", lambda _: together)
+        write_files(lake_dir, first)
+        updates.catch_up(lake)
+
+    write_files(lake_dir, second)
+    assert updates.catch_up(lake) == 1
+
+    expected = [(*row, 7.0) for row in full_build(first | second)]
+    assert_same_rows(lake.silver.read().select(*SILVER_COLUMNS, "alunos"), expected)
+    assert {it.name for it in together.location.glob("*=*")} == {f"feed={RATES}", f"feed={TARGETS}"}
+
+
 def test_the_drop_folder_applied_to_the_lake(spark, medium_dir):
     stored = {it["path"]: it["content"] for it in awkward.read_table(medium_dir, "lake_objects")}
     dropped = brute_force.grouped(
