Write far fewer small files in stream_integrate_feeds

Symptom: stream_integrate_feeds spent 83.6 JVM CPU seconds on 30 MB of input, at ten times sf0.1.
Evidence: A stateful stream runs without adaptive execution, so the writer's rebalance was dropped and every task wrote a file into every year and bucket. The state and write stage took 44.8 CPU seconds, and reading the table back took 672 tasks and 17.6.
Fix: A new table's buckets follow the tasks that hold the stream's state, so each task writes only its own share of them, with no further shuffle. The task count is noted beside the table; existing tables keep their buckets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1898 -> 662 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.48 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3328 -> 2156 s, shuffle 6.38 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.74 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1626 -> 604 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.48 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -38,6 +38,16 @@ class KeyedTable:
             return self._bucketed(self._stored())
         return self.table.in_partitions_of(self._stored(), self._bucketed(changes))
 
+    def align_with(self, changes: DataFrame) -> None:
+        """Let a new table's buckets follow the tasks of `changes`, which are shuffled by key.
+
+        Each task then writes its own share of the buckets, not a small file into every one. The
+        number of tasks is noted beside the table and kept, so any later changes find their rows.
+        """
+        self.table.recover()
+        if not self.table.has_files() and not _noted(self.table, "tasks"):
+            _note(self.table, "tasks", changes.rdd.getNumPartitions())
+
     def upsert(self, changes: DataFrame) -> None:
         """Add or replace rows, given at most one per key. Repeating an upsert changes nothing.
 
@@ -66,7 +76,12 @@ class KeyedTable:
 
 
 def with_bucket(rows: DataFrame, keys: Sequence[str], table: Table) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(bucket_count(table)))
+    count = bucket_count(table)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(count))
+    if tasks := _noted(table, "tasks"):
+        # A shuffle sends the key to this task, and each task gets an equal stretch of the buckets.
+        task = F.pmod(F.hash(*keys), F.lit(tasks)).cast("long")
+        bucket = F.floor((task * count + bucket) / tasks)
     return rows.withColumn(BUCKET, bucket.cast("int"))
 
 
@@ -76,13 +91,21 @@ def bucket_count(table: Table) -> int:
     Under another number a key would miss its stored row. So any but the default is noted in the
     name of an empty file beside the table, before the first row is written.
     """
-    folder, mark = table.location.parent, f"_{table.location.name}.buckets-"
-    if noted := folder.glob(f"{mark}*"):
-        return int(noted[0].name.removeprefix(mark))
+    if noted := _noted(table, "buckets"):
+        return noted
     wanted = int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
     if wanted < 1:
         raise ValueError(f"{BUCKETS_SETTING} must be at least 1")
     if wanted == DEFAULT_BUCKETS or table.is_partitioned():
         return DEFAULT_BUCKETS
-    (folder / f"{mark}{wanted}").touch()
+    _note(table, "buckets", wanted)
     return wanted
+
+
+def _note(table: Table, what: str, number: int) -> None:
+    (table.location.parent / f"_{table.location.name}.{what}-{number}").touch()
+
+
+def _noted(table: Table, what: str) -> int | None:
+    marks = table.location.parent.glob(f"_{table.location.name}.{what}-*")
+    return int(marks[0].name.rpartition("-")[2]) if marks else None

@@ -57,7 +57,8 @@ def integrated_feeds(indicator_lines: DataFrame, target_lines: DataFrame, lake:
         .select(*KEY, "line.*", f"target_line.{TARGET}")
     )
     rows = with_target_gap(latest).select(*SILVER_COLUMNS)
-    return _upserting("integrated_feeds", lake, rows, _by_key(lake, "integrado_atual", rows))
+    table = _by_key(lake, "integrado_atual", rows)
+    return _upserting("integrated_feeds", lake, rows, table, aligned=True)
 
 
 def state_trend(lines: DataFrame, lake: Lake) -> StreamJob:
@@ -166,5 +167,14 @@ def _by_key(lake: Lake, name: str, rows: DataFrame) -> KeyedTable:
     return KeyedTable(lake.table(f"{SILVER}{name}", _BY_YEAR_AND_BUCKET), KEY, rows.schema)
 
 
-def _upserting(name: str, lake: Lake, rows: DataFrame, table: KeyedTable) -> StreamJob:
-    return StreamJob(name, lake, rows, lambda batch, _: table.upsert(batch), table)
+def _upserting(
+    name: str, lake: Lake, rows: DataFrame, table: KeyedTable, aligned: bool = False
+) -> StreamJob:
+    def write_batch(batch: DataFrame, _: int) -> None:
+        # A stateful stream runs without adaptive execution, so its first batch is not gathered
+        # by partition: the tasks that hold the state write it as it stands.
+        if aligned:
+            table.align_with(batch)
+        table.upsert(batch)
+
+    return StreamJob(name, lake, rows, write_batch, table)

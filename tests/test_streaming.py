@@ -13,7 +13,9 @@ from cartilha.model import TARGET
 from cartilha.operators.cleaning import latest_measures
 from cartilha.queries import streams, streams_sql
 from cartilha.queries.tables import target_lines
+from cartilha.runtime import SHUFFLE_SETTING
 from cartilha.sources.inputs import follow
+from cartilha.sources.keyed_table import DEFAULT_BUCKETS
 from cartilha.streaming import files, lines, watchers
 from tests import awkward, brute_force
 from tests.awkward import read_files, write_files
@@ -134,6 +136,37 @@ def test_any_reader_sees_each_batch_and_a_correction_rewrites_one_bucket(
         assert len(touched) == 1 if batch else len(touched) > 10
 
 
+def sent(file: str, codes, measure: str | None, nulls: int) -> list[tuple]:
+    """A line for each code, the first of them twice, and two lines without a key."""
+    keys = [(f"{n:07}", "2023") for n in codes] + [(None, "2023"), ("0000001", None)]
+    rows = [
+        (file, place, code, None, "SP", year, measure, *[None] * nulls, awkward.START)
+        for place, (code, year) in enumerate(keys)
+    ]
+    return rows + rows[:1]
+
+
+@pytest.mark.parametrize("tasks", [5, 19])
+def test_joined_feeds_are_not_written_by_every_task_into_every_bucket(
+    spark, lake, lake_dir, tmp_path, settings, tasks
+):
+    def deliver(number: int, codes, rate: str | None) -> None:
+        awkward.write_table(tmp_path, "indicator_lines", sent(f"{number}", codes, rate, 2), number)
+        awkward.write_table(tmp_path, "target_lines", sent(f"{number}", codes[::2], "5", 1), number)
+        feeds = [follow(spark, str(tmp_path), it) for it in ("indicator_lines", "target_lines")]
+        table = lines.integrated_feeds(*feeds, lake).catch_up()
+        assert_matches_sql(table, streams_sql.LATEST_INTEGRATED, str(tmp_path))
+
+    settings({SHUFFLE_SETTING: str(tasks)})
+    deliver(0, range(1_000), "50")
+    stored = list((lake_dir / "silver/integrado_atual").rglob("*.parquet"))
+    assert len({it.parent for it in stored}) == DEFAULT_BUCKETS
+    assert len(stored) < tasks + DEFAULT_BUCKETS
+
+    settings({SHUFFLE_SETTING: "3"})
+    deliver(1, range(900, 1_100), None)
+
+
 def test_seen_lines_take_a_row_of_state_per_block_and_not_per_line(spark, awkward_dir, lake):
     query = lines.daily_quality(follow(spark, awkward_dir, "indicator_lines"), lake).start()
     query.awaitTermination()

@@ -157,6 +157,18 @@ def test_a_table_keeps_the_number_of_buckets_that_it_began_with(lake, rows, sett
     assert_same_rows(table.read(), [(n, 2023, "RJ") for n in range(200)])
 
 
+@pytest.mark.parametrize("began_aligned", [True, False])
+def test_a_key_stays_in_its_bucket_whatever_tasks_bring_it_later(lake, rows, began_aligned):
+    table, keys = KeyedTable(lake.table("t", {BUCKET: "int"}), ["n"], rows().schema), range(200)
+    for tasks, state, aligned in ((3, "SP", began_aligned), (7, "RJ", True)):
+        changes = rows(*[(n, 2023, state) for n in (None, *keys)]).repartition(tasks, "n")
+        if aligned:
+            table.align_with(changes)
+        table.upsert(changes if state == "SP" else changes.where("n IS NULL OR n < 3"))
+    expected = [(n, 2023, "RJ" if n < 3 else "SP") for n in keys]
+    assert_same_rows(table.read(), [(None, 2023, "RJ"), *expected])
+
+
 def test_an_upsert_keeps_rows_that_were_stored_without_buckets(lake, rows):
     earlier = rows((1, 2021, "SP"))
     lake.table("t").write(earlier)
