Write far fewer small files in stream_latest_indicator

Symptom: stream_latest_indicator spent 53.5 JVM CPU seconds on 20 MB of input, at ten times sf0.1.
Evidence: Every state task wrote a file into every year and bucket. The state and write stage took 28.8 CPU seconds, and reading the table back took 672 tasks and 16.7, against 8.0 for scanning and parsing the input.
Fix: A new table of latest rates lets its buckets follow the tasks that hold the stream's state, as the joined feeds do. Existing tables and checkpoints stay as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1606 -> 617 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.58 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2648 -> 1554 s, shuffle 4.02 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.37 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1439 -> 629 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.58 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -38,7 +38,8 @@ _BY_YEAR_AND_BUCKET = {YEAR: "int", BUCKET: "int"}
 def latest_indicators(lines: DataFrame, lake: Lake) -> StreamJob:
     """Keep the last rate sent for each municipality and year."""
     rows = _latest_indicators(lines)
-    return _upserting("latest_indicators", lake, rows, _by_key(lake, "indicador_atual", rows))
+    table = _by_key(lake, "indicador_atual", rows)
+    return _upserting("latest_indicators", lake, rows, table, aligned=True)
 
 
 def integrated_feeds(indicator_lines: DataFrame, target_lines: DataFrame, lake: Lake) -> StreamJob:

@@ -167,6 +167,23 @@ def test_joined_feeds_are_not_written_by_every_task_into_every_bucket(
     deliver(1, range(900, 1_100), None)
 
 
+def test_latest_rates_are_not_written_by_every_task_into_every_bucket(
+    spark, lake, lake_dir, tmp_path, settings
+):
+    def deliver(number: int, rows: list[tuple]) -> None:
+        awkward.write_table(tmp_path, "indicator_lines", rows, number)
+        job = lines.latest_indicators(follow(spark, str(tmp_path), "indicator_lines"), lake)
+        assert_matches_sql(job.catch_up(), streams_sql.LATEST_INDICATORS, str(tmp_path))
+
+    settings({SHUFFLE_SETTING: "4"})
+    deliver(0, sent("b.csv", range(1_000), "50", 2))
+    stored = list((lake_dir / "silver/indicador_atual").rglob("*.parquet"))
+    assert len(stored) == len({it.parent for it in stored}) == DEFAULT_BUCKETS
+
+    older, newer = sent("a.csv", range(100), "10", 2), sent("c.csv", range(950, 1_050), None, 2)
+    deliver(1, older + newer)
+
+
 def test_seen_lines_take_a_row_of_state_per_block_and_not_per_line(spark, awkward_dir, lake):
     query = lines.daily_quality(follow(spark, awkward_dir, "indicator_lines"), lake).start()
     query.awaitTermination()
